@@ -7,27 +7,32 @@ all fields of all tables, and rows of different tables are checked in the same p
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions.parsing import read_date, read_number
-from forecourt.schema import MONEY, Field
+from forecourt.schema import MONEY, TABLES, Field, Table
 
-_SPECS_TYPE = """array<struct<
-    name: string, kind: string, required: boolean, secret: boolean, max_length: int,
-    spellings: map<string, string>, bounds_rule: string, low: double, high: double
->>"""
+_SPECS_TYPE = """map<string, array<struct<
+    name: string, position: int, kind: string, required: boolean, max_length: int,
+    spellings: map<string, string>, bounds_rule: string, low: double, high: double,
+    unique: boolean, foreign_key_rule: string, parent: string
+>>>"""
 
 # Most numbers are already in their plainest form and fit every numeric column.
 _PLAIN_NUMBER = r"^[1-9][0-9]{0,7}\z"
 
 
-def field_specs(fields: Iterable[Field]) -> Column:
-    """A constant array with the spec of each field."""
-    return F.from_json(F.lit(json.dumps([_spec(field) for field in fields])), _SPECS_TYPE)
+def field_specs(table_name: Column, fields_of: Callable[[Table], Iterable[Field]]) -> Column:
+    """An array with the specs of the chosen fields of the named table; null for an unknown one."""
+    specs = {
+        name: [_spec(field, table.position(field.name)) for field in fields_of(table)]
+        for name, table in TABLES.items()
+    }
+    return F.try_element_at(F.from_json(F.lit(json.dumps(specs)), _SPECS_TYPE), table_name)
 
 
 def cell_value(cell: Column, spec: Column, today: date | None = None) -> Column:
@@ -83,15 +88,18 @@ def typed_columns(values: str, fields: Iterable[Field]) -> list[Column]:
     ]
 
 
-def _spec(field: Field) -> dict:
+def _spec(field: Field, position: int) -> dict:
     spec = {
         "name": field.name,
+        "position": position,
         "kind": field.kind,
         "required": field.required,
-        "secret": field.secret,
         "max_length": field.max_length,
         "spellings": {choice.lower(): choice for choice in field.choices} or None,
+        "unique": field.unique,
     }
     if field.bounds:
         spec.update(bounds_rule=field.bounds.rule, low=field.bounds.low, high=field.bounds.high)
+    if field.foreign_key:
+        spec.update(foreign_key_rule=field.foreign_key.rule, parent=field.foreign_key.parent)
     return spec

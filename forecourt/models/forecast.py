@@ -31,11 +31,11 @@ def forecast_sales(tables: Tables, first_month: date, months: int = FORECAST_MON
 
     Only earlier sales enter the forecast.
     """
-    first_month = months_after(first_month, 0)
-    calendar = sales_calendar(tables, months_after(first_month, -TREND_MONTHS), TREND_MONTHS + months)
-    step = F.col("step")
+    first_month, step = months_after(first_month, 0), F.col("step")
     calendar = checkpoint(
-        calendar.withColumn("step", F.months_between("month_start", F.lit(first_month)))
+        sales_calendar(
+            tables, months_after(first_month, -TREND_MONTHS), TREND_MONTHS + months
+        ).withColumn("step", F.months_between("month_start", F.lit(first_month)))
     )
 
     usual = F.median(F.nullifzero("cars_sold")).over(Window.partitionBy("store_id"))

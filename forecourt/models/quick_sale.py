@@ -32,7 +32,7 @@ _HASHED_COLUMNS = 512
 
 
 def listings(tables: Tables) -> DataFrame:
-    """The vehicles whose day of listing is known, with `listed_on` and whether they sold quickly."""
+    """The vehicles with a known day of listing, `listed_on`, and whether they sold quickly."""
     sold_quickly = F.datediff("sold_on", "listed_on") <= QUICK_DAYS
     return (
         vehicles_with_outcome(tables)
@@ -69,7 +69,8 @@ class QuickSaleModel:
 
     def with_probability(self, vehicles: DataFrame) -> DataFrame:
         scored = self.quick_sale.transform(_with_features(vehicles, self.asking_price))
-        return scored.select(*vehicles.columns, vector_to_array("probability")[1].alias("probability"))
+        chance = vector_to_array("probability")[1]
+        return scored.select(*vehicles.columns, chance.alias("probability"))
 
 
 def _with_features(vehicles: DataFrame, asking_price: LinearRegressionModel) -> DataFrame:

@@ -49,7 +49,7 @@ def recommend_models(sales: DataFrame, count: int = PICKS) -> DataFrame:
     )
 
     scored = (
-        from_own_brands.union(from_market)
+        from_own_brands.unionByName(from_market)
         .groupBy("buyer_id", "brand", "model")
         .agg(F.max("score").alias("score"))
     )

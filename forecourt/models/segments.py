@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,9 @@ def assign_segments(vehicles: DataFrame, count: int = SEGMENTS) -> DataFrame:
     )
     if cells.isEmpty():
         return points.withColumn("segment_no", F.lit(1))
-    learner = KMeans(k=count, featuresCol="point", weightCol="cars", seed=_SEED, tol=0.02)
-    assigned = learner.fit(cells).transform(points)
+    learner = KMeans(k=count, weightCol="cars", seed=_SEED, tol=0.02)
+    model = learner.fit(cells.withColumn("features", array_to_vector("point")))
+    assigned = model.transform(points.withColumn("features", array_to_vector("point")))
     return assigned.select(*points.columns, (F.col("prediction") + 1).alias("segment_no"))
 
 

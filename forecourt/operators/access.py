@@ -15,6 +15,7 @@ from forecourt.operators.ordering import highest, with_preceding
 OPEN_ROUTES = ("login", "logout", "register", "ping")
 ADMIN_ROUTES = ("admin_list", "admin_add", "admin_delete")
 ADMIN_ROLE = "Admin"
+REFUSALS = ("unauthenticated", "forbidden")
 
 # Routes that begin or end a session, and how long a session lasts.
 SESSION_ROUTES = ("login", "register", "logout")
@@ -31,6 +32,12 @@ def access_status(route: Column, role: Column) -> Column:
     )
 
 
+def acting_users(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Id and role of the `users` who sent any of `requests`; for a batch, few out of very many."""
+    actors = requests.select(F.col("actor_id").alias("user_id")).distinct()
+    return users.join(actors, "user_id", "semi").select("user_id", "user_role")
+
+
 def with_access_status(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Add the `status` that the role rules give each request. `requests` may be a stream."""
     roles = users.select(F.col("user_id").alias("actor_id"), "user_role")

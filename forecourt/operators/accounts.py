@@ -65,14 +65,31 @@ def duplicate_accounts(users: DataFrame, addresses: DataFrame) -> DataFrame:
     return people.join(users.select("user_id", "first_name", "last_name", "email"), "user_id")
 
 
+def duplicate_addresses(addresses: DataFrame, users: DataFrame) -> DataFrame:
+    """The later entries of addresses that were entered twice, and how many users each has."""
+    places = _places(addresses)
+    firsts = places.groupBy("place").agg(F.min("address_id").alias("first_address_id"))
+    residents = users.groupBy("address_id").agg(F.count("*").alias("users"))
+    return (
+        join_summary(places, firsts, ["place"])
+        .where(F.col("address_id") > F.col("first_address_id"))
+        .join(residents, "address_id", "left")
+        .select("address_id", "first_address_id", F.zeroifnull("users").alias("users_to_move"))
+    )
+
+
+def _places(addresses: DataFrame) -> DataFrame:
+    """Each address with a `place` that ignores case, accents, padding and an empty apartment."""
+    parts = ("zip_code", "street_no", "street_name", "apartment_no")
+    place = F.concat_ws("\n", *[F.coalesce(trimmed(part), F.lit("")) for part in parts])
+    return addresses.select("address_id", folded(place).alias("place"))
+
+
 def _accounts_sharing_a_contact(users: DataFrame, addresses: DataFrame) -> DataFrame:
     """One row per account and contact that another account with the same initial also has."""
-    parts = ("zip_code", "street_no", "street_name", "apartment_no")
-    place = F.concat_ws("|", *[F.coalesce(trimmed(part), F.lit("")) for part in parts])
-    places = addresses.select("address_id", folded(place).alias("place"))
     contacts = checkpoint(
         users.withColumn("address_id", _real_address_id())
-        .join(places, "address_id", "left")
+        .join(_places(addresses), "address_id", "left")
         .select(
             F.col("user_id").alias("node"),
             _letters("first_name").alias("given_name"),
@@ -105,6 +122,7 @@ def _letters(name: str) -> Column:
 def _one_letter_dropped(name: Column) -> Column:
     """`name` and its spellings with one letter less. Names one slip apart share one of them."""
     length = F.char_length(name)
-    shortened = F.transform(F.sequence(F.lit(1), length), lambda at: F.overlay(name, F.lit(""), at, 1))
+    places = F.sequence(F.lit(1), length)
+    shortened = F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1))
     spellings = F.array_union(F.array(name), shortened)
     return F.when(length >= MIN_LETTERS_FOR_A_TYPO, spellings).otherwise(F.array(name))

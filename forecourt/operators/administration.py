@@ -13,13 +13,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.access import with_access_status
+from forecourt.operators.access import acting_users, with_access_status
 from forecourt.operators.facts import unsold_vehicles
 from forecourt.operators.intake import ADD_ROUTE, add_vehicles, is_inserted, new_vehicles
 from forecourt.operators.joins import union_all
-from forecourt.operators.removal import DELETE_ROUTE, judge_deletions
+from forecourt.operators.removal import DELETE_ROUTE, deleted_ids, judge_deletions
 from forecourt.sources.tables import Tables
-from forecourt.workspace import checkpoint
+from forecourt.workspace import materialize
 
 APPLIED_STATUSES = ("inserted", "deleted")
 
@@ -29,11 +29,13 @@ class StockChanges:
     """What a log of requests does.
 
     `outcomes` has the `seq`, `route` and `status` of each request, and the `vehicle_id` it inserted
-    or deleted. `added` holds the new vehicles, also those that a later request deletes again.
+    or deleted. `added` holds the new vehicles, also those that a later request deletes again, and
+    `deleted` the ids of all that go.
     """
 
     outcomes: DataFrame
     added: DataFrame
+    deleted: DataFrame
 
     @property
     def refused(self) -> DataFrame:
@@ -42,8 +44,9 @@ class StockChanges:
 
 def judge_changes(requests: DataFrame, tables: Tables, first_id: int, today: date) -> StockChanges:
     """Settle the add and delete `requests` against `tables`, numbering from `first_id`."""
-    changes = requests.where(F.col("route").isin(ADD_ROUTE, DELETE_ROUTE)).drop("received_at")
-    checked = checkpoint(with_access_status(changes, tables.user_info))
+    changes = requests.where(F.col("route").isin(ADD_ROUTE, DELETE_ROUTE))
+    # A few accounts send nearly all changes. Picking them out spares the requests a shuffle.
+    checked = with_access_status(changes, materialize(acting_users(changes, tables.user_info)))
     is_allowed = F.col("status") == "allowed"
     allowed = checked.where(is_allowed).drop("status")
 
@@ -57,14 +60,13 @@ def judge_changes(requests: DataFrame, tables: Tables, first_id: int, today: dat
             checked.where(~is_allowed).select("seq", "route", "status").distinct(),
         ]
     )
-    return StockChanges(outcomes, new_vehicles(additions, today))
+    return StockChanges(outcomes, new_vehicles(additions, today), deleted_ids(deletions))
 
 
 def stock_movements(changes: StockChanges, tables: Tables) -> DataFrame:
     """The applied requests, each with the store and body style of its vehicle."""
-    applied = changes.outcomes.where(F.col("status").isin(*APPLIED_STATUSES))
-    vehicles = tables.vehicles.unionByName(changes.added)
-    return applied.join(vehicles, "vehicle_id").select(
+    moved = tables.vehicles.join(changes.deleted, "vehicle_id", "semi").unionByName(changes.added)
+    return changes.outcomes.join(moved, "vehicle_id").select(
         "seq", "status", "vehicle_id", "store_id", "body_style"
     )
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.graphs import reachable
 from forecourt.operators.joins import union_all
-from forecourt.operators.stores import per_store
 from forecourt.schema import TABLES
 from forecourt.sources.tables import Tables
-from forecourt.workspace import checkpoint, concurrently
+from forecourt.workspace import concurrently, materialize
 
 # Rows of these tables are in an extract only if they belong to one of its own stores.
 OWNED_TABLES = ("vehicles", "vehicle_sales", "vehicle_feat_map")
@@ -31,12 +30,12 @@ def extract(tables: Tables, store_ids: DataFrame) -> dict[str, DataFrame]:
     so on. Stores that come in this way do not bring their vehicles.
     """
     spark = store_ids.sparkSession
-    vehicles = checkpoint(tables.vehicles.join(per_store(store_ids, tables), "store_id", "semi"))
+    vehicles = materialize(tables.vehicles.join(store_ids, "store_id", "semi"))
     sales, links = concurrently(
         spark,
         [
-            lambda: checkpoint(tables.vehicle_sales.join(vehicles, "vehicle_id", "semi")),
-            lambda: checkpoint(tables.vehicle_feat_map.join(vehicles, "vehicle_id", "semi")),
+            lambda: materialize(tables.vehicle_sales.join(vehicles, "vehicle_id", "semi")),
+            lambda: materialize(tables.vehicle_feat_map.join(vehicles, "vehicle_id", "semi")),
         ],
     )
     cut = {"vehicles": vehicles, "vehicle_sales": sales, "vehicle_feat_map": links}
@@ -45,7 +44,7 @@ def extract(tables: Tables, store_ids: DataFrame) -> dict[str, DataFrame]:
     needed = reachable(_manager_links(tables), store_ids.union(buyers_stores).toDF("node"))
     cut["stores"] = tables.stores.join(needed.toDF("store_id"), "store_id", "semi")
     for name in ("user_info", "addresses"):
-        cut[name] = checkpoint(_pointed_to(tables, name, cut))
+        cut[name] = materialize(_pointed_to(tables, name, cut))
     for name in ("zip_codes", "vehicle_features"):
         cut[name] = _pointed_to(tables, name, cut)
     return {name: cut[name].select(*table.column_types) for name, table in TABLES.items()}

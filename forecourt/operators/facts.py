@@ -15,7 +15,7 @@ from forecourt.sources.tables import Tables
 
 
 def unsold_vehicles(tables: Tables) -> DataFrame:
-    return tables.vehicles.join(tables.vehicle_sales, "vehicle_id", "left_anti")
+    return tables.vehicles.join(tables.vehicle_sales, "vehicle_id", "anti")
 
 
 def sales_with_vehicles(tables: Tables) -> DataFrame:
@@ -32,7 +32,7 @@ def vehicles_with_outcome(tables: Tables) -> DataFrame:
 
 
 def with_tidy_names(vehicles: DataFrame) -> DataFrame:
-    """Trim and lower-case `brand` and `model`, so that the spellings of one model group together."""
+    """Trim and lower-case `brand` and `model`, so that spellings of one model group together."""
     return vehicles.withColumns({name: tidied(name) for name in ("brand", "model")})
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import broadcast_if_few, join_summary
-from forecourt.workspace import checkpoint
+from forecourt.operators.joins import join_summary
+from forecourt.workspace import checkpoint, materialize
 
 # How many pointers a node follows towards its leader in one step of a contraction.
 _HOPS_PER_STEP = 4
@@ -20,17 +20,14 @@ def reachable(links: DataFrame, seeds: DataFrame) -> DataFrame:
     doubles their span without adding to their number. A reached node is kept as a link from null.
     """
     arrived = seeds.select(F.lit(None).alias("src"), F.col("node").alias("dst"))
-    spans = checkpoint(links.dropna().unionByName(arrived).distinct())
-    at_most = 2 * spans.count()
+    spans = materialize(links.dropna().unionByName(arrived).distinct())
     is_reached = F.col("src").isNull()
     while True:
-        onward = spans.select(F.col("src").alias("via"), "dst")
-        longer = spans.select("src", F.col("dst").alias("via")).join(
-            broadcast_if_few(onward, at_most), "via"
-        )
-        spans = checkpoint(
+        links = spans.select("src", "dst")
+        longer = links.toDF("src", "via").join(links.toDF("via", "dst"), "via")
+        spans = materialize(
             longer.select("src", "dst", F.lit(True).alias("is_new"))
-            .union(spans.where(is_reached).select("src", "dst", F.lit(False)))
+            .unionByName(links.where(is_reached).withColumn("is_new", F.lit(False)))
             .groupBy("src", "dst")
             .agg(F.bool_and("is_new").alias("is_new"))
         )
@@ -54,7 +51,7 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Every `node` of the `edges` (`a`, `b`) with its `group_id`, the lowest node, and `group_size`.
+    """Every `node` of the `edges` (`a`, `b`) with its `group_id` (lowest node) and `group_size`.
 
     The graph is contracted until no edge is left (Boegeholz, Brand and Todor, "In-database
     connected component analysis", 2020). In each step every node points to the neighbour with the
@@ -62,25 +59,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrink by a constant factor per step, whatever its shape and numbering.
     """
     merges: list[DataFrame] = []
-    edges = checkpoint(edges.where(F.col("a") != F.col("b")))
-    while edge_count := edges.count():
-        leaders = broadcast_if_few(_leaders(edges, len(merges), 2 * edge_count), 2 * edge_count)
+    is_no_loop = F.col("a") != F.col("b")
+    edges = materialize(edges.where(is_no_loop))
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, step=len(merges)))
         merges.append(leaders)
         edges = _follow(_follow(edges, "a", leaders), "b", leaders)
         edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = checkpoint(edges.where(F.col("a") != F.col("b")).distinct())
+        edges = materialize(edges.where(is_no_loop).distinct())
 
     roots = merges.pop() if merges else edges.toDF("node", "leader")
     while merges:
         roots = _follow(merges.pop(), "leader", roots)
-    roots = checkpoint(roots)
+    roots = materialize(roots)
     groups = roots.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     return join_summary(roots, groups, ["leader"]).drop("leader")
 
 
-def _leaders(edges: DataFrame, step: int, node_bound: int) -> DataFrame:
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """For each `node` of `edges`, the `leader` it merges with in this step."""
     salt = F.lit(step)
     lower_end = F.when(F.xxhash64("a", salt) < F.xxhash64("b", salt), F.col("a"))
@@ -92,8 +90,8 @@ def _leaders(edges: DataFrame, step: int, node_bound: int) -> DataFrame:
     )
     leaders = pointers = checkpoint(pointers)
     for _ in range(_HOPS_PER_STEP - 1):
-        leaders = _follow(leaders, "leader", broadcast_if_few(pointers, node_bound))
-    return checkpoint(leaders)
+        leaders = _follow(leaders, "leader", pointers)
+    return leaders
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

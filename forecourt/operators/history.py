@@ -10,6 +10,7 @@ plus a running total of the changes.
 
 from __future__ import annotations
 
+import functools
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ from forecourt.operators.searches import SEARCH_ROUTE
 from forecourt.operators.stores import located_stores, per_store, store_profiles
 from forecourt.operators.transactions import recent_transactions
 from forecourt.sources.tables import Tables
-from forecourt.workspace import checkpoint, concurrently
+from forecourt.workspace import concurrently, materialize
 
 # Of requests that take effect at the same instant, those of an earlier log here go first.
 LOGS = ("registrations", "admin_requests", "api_requests")
@@ -58,15 +59,14 @@ def replay_history(tables: Tables, today: date) -> DataFrame:
 
     The logs hold no sales, so the sales reports are those of `today` throughout.
     """
+    first_id = functools.partial(next_id, tables)
     timeline, sign_ups, changes, fixed = concurrently(
         tables.vehicles.sparkSession,
         [
-            lambda: checkpoint(_timeline(tables)),
-            lambda: register_buyers(
-                tables.registrations, tables.user_info, next_id(tables, "user_info")
-            ),
-            lambda: judge_changes(tables.admin_requests, tables, next_id(tables, "vehicles"), today),
-            lambda: checkpoint(_fixed_list_sizes(tables, today)),
+            lambda: materialize(_timeline(tables)),
+            lambda: register_buyers(tables.registrations, tables.user_info, first_id("user_info")),
+            lambda: judge_changes(tables.admin_requests, tables, first_id("vehicles"), today),
+            lambda: materialize(_fixed_list_sizes(tables, today)),
         ],
     )
     newcomers = _at_moment(sign_ups.where(is_inserted()), timeline, "registrations").select(
@@ -76,8 +76,8 @@ def replay_history(tables: Tables, today: date) -> DataFrame:
     requests, stock = concurrently(
         timeline.sparkSession,
         [
-            lambda: checkpoint(_with_access(timeline, users)),
-            lambda: checkpoint(_stock_list_changes(tables, changes, timeline)),
+            lambda: materialize(_with_access(timeline, users)),
+            lambda: materialize(_stock_list_changes(tables, changes, timeline)),
         ],
     )
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.cells import cell_faults, cell_values, field_specs, typed_columns
 from forecourt.functions.dates import close_of_day
-from forecourt.functions.text import non_empty, trimmed
+from forecourt.functions.text import trimmed
 from forecourt.operators.identifiers import with_new_ids
 from forecourt.operators.payloads import VEHICLE_MEMBERS, with_members
-from forecourt.schema import VEHICLES, Field
+from forecourt.schema import VEHICLES
+from forecourt.workspace import spread
 
 ADD_ROUTE = "admin_add"
 FORM_FIELDS = tuple(field for field in VEHICLES.fields if field.name not in VEHICLES.key)
@@ -32,10 +33,13 @@ def judge_additions(requests: DataFrame, stores: DataFrame) -> DataFrame:
     if the values break a rule of the vehicles table or name no store, and else `inserted`.
     `reasons` lists the broken rules. `requests` may be a stream.
     """
-    specs, cells = field_specs(FORM_FIELDS), F.col("cells")
-    forms = with_members(requests.where(F.col("route") == ADD_ROUTE), VEHICLE_MEMBERS)
+    specs = field_specs(F.lit(VEHICLES.name), lambda table: table.fields[len(table.key) :])
+    cells, members = F.col("cells"), F.expr(f"array({', '.join(FORM_COLUMNS)})")
+    adds = requests.where(F.col("route") == ADD_ROUTE)
     read = (
-        forms.select("seq", F.array(*map(_as_entered, FORM_FIELDS)).alias("cells"))
+        with_members(spread(adds), VEHICLE_MEMBERS)
+        .withColumns({name: trimmed(name) for name in _TRIMMED_FIELDS})
+        .select("seq", F.zip_with(members, specs, _as_entered).alias("cells"))
         .withColumn("values", cell_values(cells, specs))
         .select("seq", "values", cell_faults(cells, F.col("values"), specs).alias("faults"))
     )
@@ -73,12 +77,13 @@ def rejected_additions(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(~is_inserted()).select("seq", "status", "reasons")
 
 
-def _as_entered(field: Field) -> Column:
+def _as_entered(member: Column, spec: Column) -> Column:
     """The cell that a form member stands for.
 
     An empty member is absent, except for the mileage, where it means 0. So does any blank number.
     """
-    text = trimmed(field.name) if field.name in _TRIMMED_FIELDS else F.col(field.name)
-    if field.name != "mileage":
-        text = non_empty(text)
-    return text if field.kind == "string" else F.when(trimmed(text) == "", "0").otherwise(text)
+    return (
+        F.when((member == "") & (spec["name"] != "mileage"), None)
+        .when((spec["kind"] != "string") & (trimmed(member) == ""), "0")
+        .otherwise(member)
+    )

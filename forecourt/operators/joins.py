@@ -27,10 +27,9 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
     return F.broadcast(rows) if stored_bytes(bounded_by) <= MAX_BROADCAST_SOURCE_BYTES else rows
 
 
-def broadcast_if_few(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Broadcast narrow `rows` if there are few. They are counted unless a bound is known."""
-    count = rows.count() if at_most is None else at_most
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast narrow `rows` if `at_most`, a proven bound on their number, is low enough."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
 def join_summary(

@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.graphs import reachable
-from forecourt.operators.joins import broadcast_if_few, union_all
-from forecourt.operators.quality import repeated_values
-from forecourt.operators.staging import read_rows, rows_of, stored_columns
-from forecourt.schema import TABLES, Table
-from forecourt.workspace import checkpoint, new_folder
+from forecourt.operators.joins import union_all
+from forecourt.operators.quality import parent_keys, pointers, repeated_values
+from forecourt.operators.staging import read_rows, stored_columns
+from forecourt.schema import TABLES
+from forecourt.workspace import materialize
 
-QUARANTINE_COLUMNS = ("line_no", "table_name", "outcome", "reasons", "cells")
+_FAULTY = "faulty"
 
 
 @dataclass(frozen=True)
 class SiftedLoad:
-    """The eight typed tables, and each rejected line with its `outcome` and broken rules."""
+    """The eight typed tables, and each rejected line with its `outcome`, `reasons` and `cells`."""
 
     tables: dict[str, DataFrame]
     quarantine: DataFrame
 
 
-def typed_tables(rows: DataFrame, today: date) -> dict[str, DataFrame]:
-    """The rows of `staging.read_rows` as eight stored tables. Nothing is checked."""
+def shelve(staged: DataFrame, today: date) -> DataFrame:
+    """Read the staged rows once, and keep the valid ones on one `shelf` per table.
+
+    Reading one table from the result skips the others. It has the columns of `staging.read_rows`,
+    but a valid row keeps only its `values` and a faulty one only its `cells`.
+    """
+    is_valid = F.array_size("faults").eqNullSafe(0)
+    kept = {
+        "shelf": F.when(is_valid, F.col("table_name")).otherwise(_FAULTY),
+        "values": F.when(is_valid, F.col("values")),
+        "cells": F.when(~is_valid, F.col("cells")),
+    }
+    return materialize(read_rows(staged, today).withColumns(kept), "shelf")
+
+
+def typed_tables(shelved: DataFrame, today: date) -> dict[str, DataFrame]:
+    """The valid rows of `shelve` as the eight stored tables."""
     return {
-        name: rows_of(rows, table).select(*stored_columns(table, today))
+        name: shelved.where(F.col("shelf") == name).select(*stored_columns(table, today))
         for name, table in TABLES.items()
     }
 
@@ -40,108 +54,72 @@ def sift(staged: DataFrame, today: date) -> SiftedLoad:
 
     A line is rejected as the first that applies of `misshapen`, `invalid` (it breaks a row rule),
     `duplicate` (it repeats an earlier valid line) and `orphaned` (it points to a row that is absent
-    or itself rejected, at any depth).
+    or itself rejected, at any depth). The last two are settled on keys and line numbers alone.
     """
-    judged = _judge_lines(staged, today)
-    candidates = {
-        name: judged.where(F.col("shelf") == name).select(
-            *QUARANTINE_COLUMNS, *stored_columns(table, today)
+    rows = shelve(staged, today)
+    valid = rows.where(F.col("shelf") != _FAULTY)
+    repeats = materialize(repeated_values(valid).select("line_no", "rule_name"))
+    unmet = _unmet_needs(valid.join(repeats, "line_no", "anti"))
+    rejects = materialize(
+        union_all(
+            broken.withColumn("outcome", F.lit(outcome))
+            for outcome, broken in (("duplicate", repeats), ("orphaned", unmet))
         )
-        for name, table in TABLES.items()
-    }
-    resolved = _cascade(candidates)
-    orphans = union_all(
-        rows.where(~_is_sound()).select(*QUARANTINE_COLUMNS) for rows in resolved.values()
+        .groupBy("line_no", "outcome")
+        .agg(F.sort_array(F.collect_set("rule_name")).alias("reasons"))
+    )
+    faulty = rows.where(F.col("shelf") == _FAULTY).withColumns(
+        {
+            "outcome": F.when(F.col("well_shaped"), "invalid").otherwise("misshapen"),
+            "reasons": F.coalesce("faults", F.array(F.lit("misshapen"))),
+        }
+    )
+    quarantine = faulty.unionByName(
+        valid.join(rejects, "line_no").withColumn("cells", F.col("values"))
     )
-    rejected = judged.where(F.col("shelf") == "rejected").select(*QUARANTINE_COLUMNS)
     return SiftedLoad(
-        tables={name: resolved[name].where(_is_sound()).drop(*QUARANTINE_COLUMNS) for name in TABLES},
-        quarantine=rejected.union(orphans.withColumn("outcome", F.lit("orphaned"))),
+        tables=typed_tables(valid.join(rejects, "line_no", "anti"), today),
+        quarantine=quarantine.select("line_no", "table_name", "outcome", "reasons", "cells"),
     )
 
 
-def _judge_lines(staged: DataFrame, today: date) -> DataFrame:
-    """Apply the rules that need no parent row.
+def _unmet_needs(candidates: DataFrame) -> DataFrame:
+    """The `line_no` and `rule_name` of each foreign key whose parent is absent or falls itself.
 
-    The lines are written to the workspace with one `shelf` per table and one for the rejected, so
-    that each later step reads only its own table.
+    Rejection spreads along the schema: from addresses to users and stores, around the cycle of
+    stores and managers, from stores to their staff and vehicles, and last to sales and links.
     """
-    rows = checkpoint(read_rows(staged, today))
-    is_valid = F.col("well_shaped") & (F.size("faults") == 0)
-    repeats = checkpoint(
-        repeated_values(rows.where(is_valid))
-        .groupBy("line_no")
-        .agg(F.sort_array(F.collect_list("rule_name")).alias("repeats"))
-    )
-    outcome = (
-        F.when(~F.col("well_shaped"), "misshapen")
-        .when(~is_valid, "invalid")
-        .when(F.col("repeats").isNotNull(), "duplicate")
-    )
-    judged = rows.join(broadcast_if_few(repeats), "line_no", "left").select(
-        "line_no",
-        "table_name",
-        "cells",
-        "values",
-        outcome.alias("outcome"),
-        F.coalesce("repeats", "faults", F.array(F.lit("misshapen"))).alias("reasons"),
-        F.when(outcome.isNull(), F.col("table_name")).otherwise("rejected").alias("shelf"),
+    needs = materialize(
+        pointers(candidates)
+        .join(parent_keys(candidates), ["parent", "value"], "left")
+        .select("line_no", "rule_name", "parent_line")
     )
-    folder = new_folder(staged.sparkSession, "judged-lines")
-    judged.write.partitionBy("shelf").parquet(folder)
-    return staged.sparkSession.read.schema(judged.schema).parquet(folder)
 
+    def unmet(fallen: DataFrame) -> DataFrame:
+        parents = fallen.select(F.col("line_no").alias("parent_line"))
+        return union_all([without_parent, needs.join(parents, "parent_line", "semi")])
 
-def _cascade(candidates: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Give every candidate its broken foreign keys as `reasons`, parents before children."""
-    resolved = dict(candidates)
-    keys: dict[str, DataFrame] = {}
+    without_parent = needs.where(F.col("parent_line").isNull())
+    fallen = materialize(unmet(without_parent).select("line_no"))
+    fallen = fallen.unionByName(_fallen_stores(needs, fallen))
+    fallen = materialize(fallen.unionByName(unmet(fallen).select("line_no")))
+    return unmet(fallen).select("line_no", "rule_name")
 
-    def resolve(name: str) -> DataFrame:
-        resolved[name] = _check_pointers(candidates[name], TABLES[name], keys)
-        return resolved[name].where(_is_sound()).select(*TABLES[name].key)
 
-    keys["zip_codes"] = resolve("zip_codes")
-    keys["vehicle_features"] = resolve("vehicle_features")
-    keys["addresses"] = checkpoint(resolve("addresses"))
-    keys["stores"] = broadcast_if_few(checkpoint(_sound_stores(candidates, keys)))
-    keys["user_info"] = checkpoint(resolve("user_info"))
-    keys["vehicles"] = resolve("vehicles")
-    for name in ("stores", "vehicle_feat_map", "vehicle_sales"):
-        resolve(name)
-    return resolved
+def _fallen_stores(needs: DataFrame, fallen: DataFrame) -> DataFrame:
+    """The lines of the stores that fall because of the lines that have `fallen`.
 
-
-def _sound_stores(candidates: Mapping[str, DataFrame], keys: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids of the stores that can be loaded, given the `keys` of the loadable addresses.
-
-    This settles the one cycle in the schema. A store needs its manager, who may need another
-    store, and so on: it stands unless that chain meets a row that fails for a reason of its own.
+    A store needs its manager, who may need another store, and so on. It stands unless this chain
+    meets a fallen line, so a store and a manager that need only each other both stand.
     """
-    users, stores = (
-        _check_pointers(candidates[name], TABLES[name], keys).where(_is_sound())
-        for name in ("user_info", "stores")
+    rule = F.col("rule_name")
+    managers = needs.where(rule == "fk_store_manager").select(
+        F.col("line_no").alias("dst"), F.col("parent_line").alias("manager")
+    )
+    workplaces = needs.where(rule == "fk_user_store").select(
+        F.col("line_no").alias("manager"), F.col("parent_line").alias("src")
     )
-    managers = users.select(F.col("user_id").alias("manager_id"), F.col("store_id").alias("needs"))
-    managed = checkpoint(stores.join(managers, "manager_id").select("needs", "store_id"))
-    standing = managed.select(F.col("store_id").alias("node"))
-    needed = managed.select(F.col("needs").alias("node")).dropna()
-    fallen = reachable(managed.toDF("src", "dst"), needed.join(standing, "node", "left_anti"))
-    return standing.join(fallen, "node", "left_anti")
-
-
-def _check_pointers(rows: DataFrame, table: Table, keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Set `reasons` to the foreign keys that a row breaks, among those to tables in `keys`."""
-    columns, broken = rows.columns, []
-    for field in table.pointers:
-        rule, parent = field.foreign_key.rule, field.foreign_key.parent
-        if parent in keys:
-            rows = rows.join(keys[parent].toDF(rule), F.col(field.name) == F.col(rule), "left")
-            broken.append(F.when(F.col(field.name).isNotNull() & F.col(rule).isNull(), rule))
-    if not broken:
-        return rows
-    return rows.withColumn("reasons", F.array_compact(F.array(*broken))).select(*columns)
-
-
-def _is_sound() -> Column:
-    return F.size("reasons") == 0
+    own_lines = managers.select("dst", F.explode(F.array("dst", "manager")).alias("line_no"))
+    seeds = own_lines.join(fallen, "line_no", "semi").select(F.col("dst").alias("node"))
+    links = managers.join(workplaces, "manager").select("src", "dst")
+    return reachable(links, seeds).toDF("line_no")

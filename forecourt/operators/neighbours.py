@@ -50,7 +50,8 @@ def similar_vehicles(vehicles: DataFrame, count: int = MATCHES) -> DataFrame:
     thinned = top_per_group(points, ["body_style", "point"], ["vehicle_id"], count + 1, "copy")
     searchers = checkpoint(_with_radius(thinned, count))
 
-    pairs = union_all([*_pairs_within_radius(searchers), _pairs_of_copies(points, searchers, count)])
+    copies = _pairs_of_copies(points, searchers, count)
+    pairs = union_all([copies, *_pairs_within_radius(searchers)])
     nearest_first = ["pair_distance", "similar_vehicle_id"]
     return top_per_group(pairs, ["vehicle_id"], nearest_first, count, "match_rank").select(
         "vehicle_id", "match_rank", "similar_vehicle_id", "pair_distance"
@@ -76,9 +77,9 @@ def _curve_position(point: Column) -> Column:
 
 
 def _with_radius(points: DataFrame, count: int) -> DataFrame:
-    """Add a `radius` that holds at least `count` other points, if there are so many, and its `level`.
+    """Add a `radius` that holds `count` other points, or all there are, and its grid `level`.
 
-    Any `count` points give a valid radius, so it does not matter where the curve is cut into slices.
+    Any `count` points give a valid radius, so it does not matter where the curve is cut.
     """
     point, curve = F.col("point"), [F.col("point.model_year"), F.col("position"), "vehicle_id"]
     stretch = Window.partitionBy("slice", "body_style").orderBy(*curve)
@@ -90,6 +91,7 @@ def _with_radius(points: DataFrame, count: int) -> DataFrame:
         points.withColumn("position", _curve_position(point))
         .repartitionByRange("body_style", *curve)
         .withColumn("slice", F.spark_partition_id())
+        .repartitionById(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slice")
         .withColumn("nearby", nearby)
         .select(*points.columns, radius.alias("radius"))
         .withColumn("level", level)
@@ -103,9 +105,10 @@ def _pairs_within_radius(searchers: DataFrame) -> Iterator[DataFrame]:
     their lookups are broadcast, so that the points are shuffled just for the busy levels.
     """
     cells_per_searcher = 2 ** len(AXIS_UNITS)
+    users = dict(searchers.groupBy("level").count().collect())
     rare, busy, lookups = [], [], 0
-    for level, users in sorted(searchers.groupBy("level").count().collect(), key=lambda row: row[1]):
-        lookups += users * cells_per_searcher
+    for level in sorted(users, key=users.get):
+        lookups += users[level] * cells_per_searcher
         (rare if lookups <= joins.MAX_BROADCAST_ROWS else busy).append((level, lookups))
 
     for group in filter(None, (rare, busy)):

@@ -24,17 +24,22 @@ def with_position(
     """`rows` sorted by `order` and numbered from 1 without gaps in the new column `name`."""
     marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     sliced = checkpoint(rows.orderBy(*order).withColumns(marks))
-    one_per_slice = sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()
-
-    shifts, next_position = {}, 1
-    for number, first_row, size in sorted(one_per_slice):
-        shifts[number] = next_position - first_row
-        next_position += size
-    by_slice = [shifts.get(number) for number in range(max(shifts, default=0) + 1)]
-    shift = F.from_json(F.lit(json.dumps(by_slice)), "array<bigint>")[F.col("_slice")]
+    shift = F.from_json(F.lit(json.dumps(_shifts(sliced))), "array<bigint>")[F.col("_slice")]
     return sliced.withColumn(name, F.col("_row") + shift).drop(*marks)
 
 
+def _shifts(sliced: DataFrame) -> list[int]:
+    """For each slice, what turns its consecutive `_row` numbers into positions in the whole."""
+    shifts = [1] * max(sliced.rdd.getNumPartitions(), 1)
+    if len(shifts) > 1:
+        next_position = 1
+        one_per_slice = sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()
+        for number, first_row, size in sorted(one_per_slice):
+            shifts[number] = next_position - first_row
+            next_position += size
+    return shifts
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate of `value` whose results over two runs of rows can be merged."""
@@ -69,29 +74,31 @@ def with_preceding(
     """
     marks = {"_group": F.struct(*group), "_slice": F.spark_partition_id()}
     sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumns(marks))
+    slice_count = max(sliced.rdd.getNumPartitions(), 1)
 
     earlier = Window.partitionBy(*marks).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within_slice = sliced.withColumns(
+    within_slice = sliced.repartitionById(slice_count, "_slice").withColumns(
         {name: each.aggregate(each.value).over(earlier) for name, each in aggregates.items()}
     )
     merged = {
         name: each.merge(F.col(name), F.col(f"_carried_{name}"))
         for name, each in aggregates.items()
     }
-    carried = _carried_into_slices(sliced, aggregates)
+    carried = _carried_into_slices(sliced, slice_count, aggregates)
     corrected = within_slice.join(carried, list(marks), "left").withColumns(merged)
     return corrected.select(*rows.columns, *aggregates)
 
 
-def _carried_into_slices(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+def _carried_into_slices(
+    sliced: DataFrame, slice_count: int, aggregates: Mapping[str, Running]
+) -> DataFrame:
     """For each piece of a group that is cut between slices, the aggregates of its earlier pieces.
 
     Only the last group of a slice can go on in the next, so there are at most two rows per slice.
     """
-    slice_count = sliced.rdd.getNumPartitions()
     last_groups = sliced.groupBy("_slice").agg(F.max("_group").alias("_group")).select("_group")
     pieces = (
-        sliced.join(broadcast_if_few(last_groups, slice_count), "_group", "left_semi")
+        sliced.join(broadcast_if_few(last_groups, slice_count), "_group", "semi")
         .groupBy("_group", "_slice")
         .agg(*[each.aggregate(each.value).alias(name) for name, each in aggregates.items()])
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import folded
 from forecourt.operators.joins import join_summary, union_all
-from forecourt.operators.staging import by_table, read_cells
-from forecourt.schema import TABLES, Table
+from forecourt.operators.staging import by_table, each_value, read_cells
+from forecourt.schema import TABLES, Field, Table
 
 VIOLATION_COLUMNS = ("table_name", "rule_name", "line_no")
 
@@ -22,7 +22,7 @@ VIOLATION_COLUMNS = ("table_name", "rule_name", "line_no")
 def null_cells(staged: DataFrame, today: date) -> DataFrame:
     """The nulls in required fields."""
     cells = read_cells(staged, today, lambda field: field.required)
-    return _violations(cells.where(F.col("cell").isNull() & F.col("spec.required")))
+    return _violations(cells.where(F.col("cell").isNull()))
 
 
 def misfit_cells(staged: DataFrame, today: date) -> DataFrame:
@@ -58,8 +58,7 @@ def unlisted_cells(staged: DataFrame, today: date) -> DataFrame:
 
 def repeated_values(rows: DataFrame) -> DataFrame:
     """The rows of `staging.read_rows` that repeat a key or unique value of an earlier line."""
-    claim = ["table_name", "rule_name", "value"]
-    claims = rows.select("table_name", "line_no", F.inline(by_table(_unique_values))).dropna()
+    claim, claims = ["table_name", "rule_name", "value"], _unique_values(rows)
     contested = (
         claims.groupBy(*claim)
         .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("holders"))
@@ -72,14 +71,36 @@ def repeated_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def orphan_cells(rows: DataFrame) -> DataFrame:
-    """The cells in rows of `staging.read_rows` that point to a key that no staged row has."""
+def pointers(rows: DataFrame) -> DataFrame:
+    """Each `value` by which a row of `staging.read_rows` points to a key of the table `parent`."""
+    return (
+        each_value(rows, lambda table: table.pointers)
+        .dropna(subset="value")
+        .select(
+            "table_name",
+            F.col("spec.foreign_key_rule").alias("rule_name"),
+            "line_no",
+            F.get("cells", F.col("spec.position")).alias("cell_text"),
+            "spec.parent",
+            "value",
+        )
+    )
+
+
+def parent_keys(rows: DataFrame) -> DataFrame:
+    """What `pointers` can point to: the `parent` table, key `value` and `parent_line` of rows."""
     parents = {field.foreign_key.parent for table in TABLES.values() for field in table.pointers}
-    keys = rows.where(F.col("table_name").isin(sorted(parents))).select(
-        F.col("table_name").alias("parent"), F.get("values", 0).alias("value")
+    return rows.where(F.col("table_name").isin(sorted(parents))).select(
+        F.col("table_name").alias("parent"),
+        F.get("values", 0).alias("value"),
+        F.col("line_no").alias("parent_line"),
     )
-    pointers = rows.select("table_name", "line_no", F.inline(by_table(_pointers))).dropna()
-    orphans = pointers.join(keys, ["parent", "value"], "left_anti")
+
+
+def orphan_cells(rows: DataFrame) -> DataFrame:
+    """The cells in rows of `staging.read_rows` that point to a key that no staged row has."""
+    key = ["parent", "value"]
+    orphans = join_summary(pointers(rows), parent_keys(rows).select(*key).distinct(), key, "anti")
     return orphans.select(*VIOLATION_COLUMNS, "cell_text")
 
 
@@ -112,32 +133,20 @@ def _violations(cells: DataFrame, *details: Column) -> DataFrame:
     return cells.select("table_name", F.col("fault").alias("rule_name"), "line_no", *details)
 
 
-def _unique_values(table: Table) -> Column:
-    """An array of the values of a row that no other row of `table` may have."""
+def _unique_values(rows: DataFrame) -> DataFrame:
+    """Each `value` of a row that no other row of its table may have, under its `rule_name`."""
 
-    def value_of(field_name: str) -> Column:
-        return F.get("values", table.position(field_name))
+    def key_and_unique_fields(table: Table) -> list[Field]:
+        return [table.fields[0], *(field for field in table.fields if field.unique)]
 
-    key = [part for name in table.key for part in (value_of(name), F.lit(":"))]
-    values = {"primary_key": F.concat(*key)}
-    for field in table.fields:
-        if field.unique:
-            value = value_of(field.name)
-            values[f"unique_{field.name}"] = folded(value) if field.kind == "string" else value
-    return F.array(
-        *[F.struct(F.lit(rule).alias("rule_name"), v.alias("value")) for rule, v in values.items()]
+    is_key = ~F.col("spec.unique")
+    first, second = F.get("values", 0), F.get("values", 1)
+    is_pair = by_table(lambda table: len(table.key)) == 2
+    key = F.when(is_pair, F.concat(first, F.lit(":"), second)).otherwise(first)
+    rule = F.when(is_key, "primary_key").otherwise(F.concat(F.lit("unique_"), "spec.name"))
+    value = F.when(is_key, key).otherwise(folded("value"))
+    return (
+        each_value(rows, key_and_unique_fields)
+        .where(F.when(is_key, key).otherwise(F.col("value")).isNotNull())
+        .select("table_name", "line_no", rule.alias("rule_name"), value.alias("value"))
     )
-
-
-def _pointers(table: Table) -> Column | None:
-    """An array of the keys that a row of `table` points to."""
-    pointers = [
-        F.struct(
-            F.lit(field.foreign_key.rule).alias("rule_name"),
-            F.lit(field.foreign_key.parent).alias("parent"),
-            F.get("values", table.position(field.name)).alias("value"),
-            F.get("cells", table.position(field.name)).alias("cell_text"),
-        )
-        for field in table.pointers
-    ]
-    return F.array(*pointers) if pointers else None

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.parsing import leading_integer
-from forecourt.operators.joins import broadcast_if_few, join_summary, union_all
+from forecourt.operators.joins import join_summary, union_all
 from forecourt.sources.tables import Tables
-from forecourt.workspace import checkpoint
+from forecourt.workspace import materialize
 
 DELETE_ROUTE = "admin_delete"
 STOCK_TABLES = ("vehicles", "vehicle_feat_map")
@@ -29,20 +29,18 @@ def read_deletions(requests: DataFrame) -> DataFrame:
     )
 
 
-def standing_of(vehicle_ids: DataFrame, tables: Tables, at_most: int) -> DataFrame:
-    """Whether each of `vehicle_ids` `is_stored` and `is_sold`, and its number of `links`.
+def standing_of(vehicle_ids: DataFrame, tables: Tables) -> DataFrame:
+    """Whether each of the distinct `vehicle_ids` `is_stored` and `is_sold`, and its `links`.
 
-    Ids that no table knows have no row. While there are `at_most` a few ids, the tables are only
-    scanned, not shuffled.
+    Ids that no table knows have no row.
     """
     evidence = union_all(
         tables[name].select("vehicle_id", F.lit(name).alias("found_in"))
         for name in ("vehicles", "vehicle_sales", "vehicle_feat_map")
     )
-    wanted = broadcast_if_few(vehicle_ids.select("vehicle_id").distinct(), at_most)
     found_in = F.col("found_in")
     return (
-        evidence.join(wanted, "vehicle_id", "semi")
+        evidence.join(vehicle_ids, "vehicle_id", "semi")
         .groupBy("vehicle_id")
         .agg(
             F.bool_or(found_in == "vehicles").alias("is_stored"),
@@ -61,33 +59,35 @@ def judge_deletions(
     `added` holds the `seq` and `vehicle_id` of vehicles that the same log inserts; each exists for
     the requests after its own.
     """
-    asked = checkpoint(read_deletions(requests).distinct())
-    known = join_summary(asked, standing_of(asked, tables, asked.count()), ["vehicle_id"], "left")
-    exists = F.col("is_stored")
-    if added is not None:
-        births = added.select("vehicle_id", F.col("seq").alias("added_seq"))
-        known = known.join(births, "vehicle_id", "left")
-        exists = exists | (F.col("added_seq") < F.col("seq"))
-    known = checkpoint(known)
-
-    firsts = known.where(exists).groupBy("vehicle_id").agg(F.min("seq").alias("first_seq"))
+    asked = read_deletions(requests)
+    births = (asked.limit(0) if added is None else added).select(
+        "vehicle_id", F.col("seq").alias("added_seq")
+    )
+    seq, added_seq = F.col("seq"), F.col("added_seq")
+    named = materialize(
+        asked.join(births, "vehicle_id", "left")
+        .groupBy("vehicle_id", added_seq.isNotNull().alias("is_new"))
+        .agg(F.min(F.when(added_seq.isNull() | (added_seq < seq), seq)).alias("first_seq"))
+    )
+    facts = named.join(standing_of(named, tables), "vehicle_id", "left")
+
+    is_first_hit = (F.col("is_stored") | F.col("is_new")) & (seq == F.col("first_seq"))
     status = (
         F.when(~F.col("is_valid"), "invalid_id")
         .when(F.col("is_sold"), "already_sold")
-        .when(F.col("seq") == F.col("first_seq"), "deleted")
+        .when(is_first_hit, "deleted")
         .otherwise("not_found")
     )
     links_removed = F.when(status == "deleted", F.zeroifnull("links")).otherwise(0)
-    return checkpoint(
-        join_summary(known, firsts, ["vehicle_id"], "left").select(
+    return materialize(
+        join_summary(asked.distinct(), facts, ["vehicle_id"]).select(
             "seq", status.alias("status"), "vehicle_id", links_removed.alias("links_removed")
         )
     )
 
 
 def deleted_ids(outcomes: DataFrame) -> DataFrame:
-    """The ids of the vehicles that `outcomes` delete, ready for a join with a large table."""
-    return broadcast_if_few(outcomes.where(F.col("status") == "deleted").select("vehicle_id"))
+    return outcomes.where(F.col("status") == "deleted").select("vehicle_id")
 
 
 def stock_without(tables: Tables, vehicle_ids: DataFrame) -> dict[str, DataFrame]:

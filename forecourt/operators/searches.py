@@ -148,7 +148,7 @@ def _stock_per_scope(stock: DataFrame, scopes: DataFrame) -> DataFrame:
     titles = stock.select("title").distinct()
     found_by = texts_in_titles(scopes.select("text").distinct(), titles)
     return (
-        stock.join(found_by.union(titles.withColumn("text", F.lit(_ANY))), "title")
+        stock.join(found_by.unionByName(titles.withColumn("text", F.lit(_ANY))), "title")
         .withColumn("store_zip", own_or_any("store_zip"))
         .withColumn("body_style", own_or_any("body_style"))
         .join(scopes, _SCOPE)

@@ -5,7 +5,7 @@ A row is well-shaped if it names one of the tables and has one cell for each of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,63 +21,66 @@ from forecourt.functions.cells import (
 )
 from forecourt.functions.dates import close_of_day
 from forecourt.functions.passwords import broken_password_rules
-from forecourt.schema import TABLES, USER_INFO, Field, Table
+from forecourt.schema import TABLES, Field, Table
+from forecourt.workspace import spread
 
 
-def by_table(choose: Callable[[Table], Column | int | None]) -> Column:
-    """A column whose value depends on the row's table; null for an unknown table."""
-    cases = F.when(F.lit(False), None)
-    for table in TABLES.values():
-        if (value := choose(table)) is not None:
-            cases = cases.when(F.col("table_name") == table.name, value)
-    return cases
+def by_table(number_of: Callable[[Table], int]) -> Column:
+    """A number that depends on the row's table; null for an unknown table."""
+    cases = (f"WHEN '{name}' THEN {number_of(table)}" for name, table in TABLES.items())
+    return F.expr(f"CASE table_name {' '.join(cases)} END")
 
 
 def read_rows(staged: DataFrame, today: date) -> DataFrame:
     """Every staged row with its `values` and the row rules it breaks, as `faults`.
 
-    Passwords end here: they are checked and then cut from `cells` and `values`. A misshapen row
-    loses all its cells, since any of them might be one.
+    Passwords end here: they are checked and cut from `cells` in the task that reads them. A
+    misshapen row loses all its cells, since any of them might be one.
     """
-    cells, values, specs = F.col("cells"), F.col("values"), F.col("specs")
-    is_user = F.col("table_name") == USER_INFO.name
-    password = F.when(is_user, F.get(cells, USER_INFO.position("password")))
+    table_name, cells = F.col("table_name"), F.col("cells")
     stored_width = by_table(lambda table: len(table.stored_fields))
+    secrets = F.slice(cells, stored_width + 1, 1)
+    secret_specs = field_specs(table_name, lambda table: table.fields[len(table.stored_fields) :])
+    secret_faults = F.concat(
+        cell_faults(secrets, secrets, secret_specs), broken_password_rules(F.get(secrets, 0))
+    )
+    harmless = staged.withColumn("cells", F.when(_is_well_shaped(), cells)).select(
+        "line_no",
+        "table_name",
+        cells.isNotNull().alias("well_shaped"),
+        F.slice(cells, 1, stored_width).alias("cells"),
+        secret_faults.alias("faults"),
+    )
+    specs = field_specs(table_name, lambda table: table.stored_fields)
     return (
-        _with_specs(staged)
-        .withColumn("cells", F.when(F.col("well_shaped"), cells))
+        spread(harmless)
         .withColumn("values", cell_values(cells, specs, today))
-        .select(
-            "line_no",
-            "table_name",
-            "well_shaped",
-            F.slice(cells, 1, stored_width).alias("cells"),
-            F.slice(values, 1, stored_width).alias("values"),
-            F.concat(cell_faults(cells, values, specs), broken_password_rules(password)).alias(
-                "faults"
-            ),
-        )
+        .withColumn("faults", F.concat(cell_faults(cells, F.col("values"), specs), "faults"))
     )
 
 
 def read_cells(staged: DataFrame, today: date, wanted: Callable[[Field], object]) -> DataFrame:
-    """One row per `wanted` cell of the well-shaped rows, with `spec`, `value` and `fault`."""
-    fields = {name: list(filter(wanted, table.fields)) for name, table in TABLES.items()}
-    names = sorted({field.name for chosen in fields.values() for field in chosen})
-    cell, spec = F.col("cell"), F.col("spec")
-    pairs = F.arrays_zip(F.col("cells").alias("cell"), F.col("specs").alias("spec"))
+    """One row per `wanted` cell of the well-shaped rows, with its `spec`, `value` and `fault`."""
+
+    def read(spec: Column) -> Column:
+        cell = F.get("cells", spec["position"])
+        value = cell_value(cell, spec, today)
+        return F.struct(spec.alias("spec"), cell.alias("cell"), value.alias("value"))
+
+    table_name = F.col("table_name")
+    concerned = [name for name, table in TABLES.items() if any(map(wanted, table.fields))]
+    specs = field_specs(table_name, lambda table: filter(wanted, table.fields))
     return (
-        _with_specs(staged.where(F.col("table_name").isin([t for t in fields if fields[t]])))
-        .where("well_shaped")
-        .select("line_no", "table_name", F.inline(pairs))
-        .where(spec["name"].isin(names))
-        .withColumn("value", cell_value(cell, spec, today))
-        .withColumn("fault", cell_fault(cell, F.col("value"), spec))
+        staged.where(table_name.isin(concerned) & _is_well_shaped())
+        .select("line_no", "table_name", F.inline(F.transform(specs, read)))
+        .withColumn("fault", cell_fault(F.col("cell"), F.col("value"), F.col("spec")))
     )
 
 
-def rows_of(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.where(F.col("table_name") == table.name)
+def each_value(rows: DataFrame, fields_of: Callable[[Table], Iterable[Field]]) -> DataFrame:
+    """The rows of `read_rows`, once for each chosen field, with that field's `spec` and `value`."""
+    fields = rows.withColumn("spec", F.explode(field_specs(F.col("table_name"), fields_of)))
+    return fields.withColumn("value", F.get("values", F.col("spec.position")))
 
 
 def stored_columns(table: Table, today: date) -> list[Column]:
@@ -89,18 +92,11 @@ def stored_columns(table: Table, today: date) -> list[Column]:
 def typed_rows(staged: DataFrame, table: Table, today: date) -> DataFrame:
     """The well-shaped rows of `table` as typed values, with a count of the unreadable cells."""
     unreadable = F.size(F.array_compact("cells")) - F.size(F.array_compact("values"))
-    return (
-        read_rows(rows_of(staged, table), today)
-        .where("well_shaped")
-        .select("line_no", *stored_columns(table, today), unreadable.alias("unreadable_cells"))
+    rows = read_rows(staged.where((F.col("table_name") == table.name) & _is_well_shaped()), today)
+    return rows.select(
+        "line_no", *stored_columns(table, today), unreadable.alias("unreadable_cells")
     )
 
 
-def _with_specs(staged: DataFrame) -> DataFrame:
-    well_shaped = F.array_size("cells") == by_table(lambda table: len(table.fields))
-    return staged.withColumns(
-        {
-            "specs": by_table(lambda table: field_specs(table.fields)),
-            "well_shaped": F.coalesce(well_shaped, F.lit(False)),
-        }
-    )
+def _is_well_shaped() -> Column:
+    return F.array_size("cells") == by_table(lambda table: len(table.fields))

@@ -68,7 +68,7 @@ def apply_admin_changes(
     first_id = next_id(tables, "vehicles")
     changes = administration.judge_changes(tables.admin_requests, tables, first_id, today)
     grown = tables.replacing(vehicles=tables.vehicles.unionByName(changes.added))
-    stock = removal.stock_without(grown, removal.deleted_ids(changes.outcomes))
+    stock = removal.stock_without(grown, changes.deleted)
     Target(spark, target).publish({**stock, "quarantine": changes.refused})
     return changes.outcomes
 

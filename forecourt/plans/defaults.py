@@ -8,6 +8,8 @@ from forecourt.operators.catalogue import VehicleSearch
 TODAY = date(2025, 5, 20)
 # The day on which the chain's records begin.
 HISTORY_START = date(2023, 6, 1)
+# The sales summary starts from the sales entered before this day.
+SUMMARY_FOUNDED = date(2025, 3, 1)
 
 ZIP_CODE = "00142"
 SEARCH = VehicleSearch(

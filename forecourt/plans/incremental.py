@@ -6,12 +6,12 @@ is therefore applied again in full, and one that was finished is skipped.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import month_start, months_after, start_of_day, utc_date
+from forecourt.functions.dates import month_start, start_of_day, utc_date
 from forecourt.operators import administration, removal, sales
 from forecourt.operators.identifiers import next_id
 from forecourt.operators.intake import is_inserted
@@ -47,7 +47,7 @@ def merge_admin_batch(target: Target, tables: Tables, batch: DataFrame, today: d
 
     current = tables.replacing(**{name: stock.read(name) for name in removal.STOCK_TABLES})
     changes = administration.judge_changes(batch, current, stock.state["next_vehicle_id"], today)
-    gone = removal.deleted_ids(changes.outcomes)
+    gone = changes.deleted
 
     draft = stock.draft()
     draft.merge("vehicles", remove=gone, add=changes.added.join(gone, "vehicle_id", "anti"))
@@ -87,35 +87,45 @@ def resume_admin_changes(
     return administration.reconcile(tables, after, final.read("movements"))
 
 
-def merge_sales_batch(target: Target, tables: Tables, batch: DataFrame, label: str) -> Snapshot:
-    """Add a `batch` of sales to the table `sales_summary`, unless its `label` was merged before.
+def merge_sales_batch(target: Target, tables: Tables, entered_before: datetime) -> Snapshot:
+    """Add to `sales_summary` the sales entered since the last merge and before the given instant.
 
-    The first batch founds the summary. A sale that was entered late corrects its own month.
+    The first merge founds the summary and also takes the sales without a stamp. A sale that was
+    entered late corrects the month in which it was made.
     """
-    draft = target.draft()
-    merged = draft.state.get("merged_batches", [])
-    if label in merged:
-        return draft.base
-    figures = sales.monthly_summary(tables.replacing(vehicle_sales=batch))
-    if merged:
+    draft, stamp = target.draft(), F.col("created_stamp")
+    if "sales_summary" in draft.base:
+        done = datetime.fromisoformat(draft.state["entered_before"])
+        if entered_before <= done:
+            return draft.base
+        batch = tables.vehicle_sales.where((stamp >= done) & (stamp < entered_before))
+        figures = sales.monthly_summary(tables.replacing(vehicle_sales=batch))
         changed = checkpoint(sales.add_to_summary(draft.base.read("sales_summary"), figures))
-        draft.merge("sales_summary", remove=changed.select(*sales.SUMMARY_KEY), add=changed)
+        draft.upsert("sales_summary", changed, sales.SUMMARY_KEY)
     else:
+        batch = tables.vehicle_sales.where(stamp.isNull() | (stamp < entered_before))
+        figures = sales.monthly_summary(tables.replacing(vehicle_sales=batch))
         draft.replace("sales_summary", figures.withColumn("merge_result", F.lit("unchanged")))
-    draft.state["merged_batches"] = [*merged, label]
+    draft.state["entered_before"] = entered_before.isoformat()
     return draft.commit()
 
 
-def by_month_of_entry(entered: DataFrame, first_month: date) -> dict[str, DataFrame]:
-    """Labelled batches of rows: all entered before `first_month`, then one for each month.
+def monthly_cutoffs(entered: DataFrame, since: date) -> list[datetime]:
+    """The start of `since`, then for each later month the instant just after its last entry."""
+    first, stamp = start_of_day(since), F.col("created_stamp")
+    per_month = entered.where(stamp >= first).groupBy(month_start(utc_date(stamp)))
+    elapsed = per_month.agg((F.max(stamp) - F.lit(first)).alias("elapsed")).collect()
+    return [first, *sorted(first + month.elapsed + timedelta.resolution for month in elapsed)]
 
-    Rows without a stamp belong to the first batch.
-    """
-    stamp = F.col("created_stamp")
-    is_later = stamp >= F.lit(start_of_day(first_month))
-    months = entered.where(is_later).select(month_start(utc_date(stamp))).distinct().collect()
-    batches = {f"before {first_month}": entered.where(stamp.isNull() | ~is_later)}
-    for (month,) in sorted(months):
-        begins, ends = (F.lit(start_of_day(months_after(month, step))) for step in (0, 1))
-        batches[f"{month:%Y-%m}"] = entered.where(is_later & (stamp >= begins) & (stamp < ends))
-    return batches
+
+def refresh_sales_summary(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    since: date = defaults.SUMMARY_FOUNDED,
+) -> DataFrame:
+    """Bring the stored monthly sales summary up to date, one month of entries at a time."""
+    tables, summary = open_tables(spark, source), Target(spark, target)
+    for cutoff in monthly_cutoffs(tables.vehicle_sales, since):
+        merge_sales_batch(summary, tables, cutoff)
+    return summary.current().read("sales_summary")

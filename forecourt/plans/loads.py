@@ -14,10 +14,10 @@ from forecourt.operators.joins import union_all
 from forecourt.operators.reports import register_views
 from forecourt.plans import defaults
 from forecourt.schema import TABLES, VEHICLE_SALES
-from forecourt.sources import changes
+from forecourt.sources import changes, jdbc, warehouse
 from forecourt.sources.snapshots import Snapshot, Target
 from forecourt.sources.tables import Tables, open_tables
-from forecourt.workspace import checkpoint
+from forecourt.workspace import materialize
 
 _ALL_REPORTS = """
 SELECT 'inventory' AS view_name, store_id, body_style AS group_label, available_vehicles AS cars
@@ -45,6 +45,20 @@ def load_tables(spark: SparkSession, source: str) -> DataFrame:
     return inspection.column_profile(open_tables(spark, source, verify=True))
 
 
+def load_jdbc(spark: SparkSession, database: jdbc.Database, target: str | None = None) -> DataFrame:
+    """Copy the eight tables out of a relational database and profile what arrived."""
+    copied = jdbc.copy_database(database, Target(spark, target))
+    return inspection.column_profile(Tables(copied.read))
+
+
+def build_warehouse(
+    spark: SparkSession, source: str, name: str, target: str, buckets: int = warehouse.BUCKETS
+) -> DataFrame:
+    """Copy the stored tables into a new catalog database in which vehicle joins need no shuffle."""
+    tables = open_tables(spark, source, verify=True)
+    return inspection.column_profile(warehouse.create_database(tables, name, target, buckets))
+
+
 def load_staged_sales(spark: SparkSession, source: str, today: date = defaults.TODAY) -> DataFrame:
     """Turn the staged sales into typed values, resolving dates given relative to today."""
     return staging.typed_rows(open_tables(spark, source).load_rows, VEHICLE_SALES, today)
@@ -63,7 +77,7 @@ def assign_ids(
 
 def load_all_or_nothing(staged: DataFrame, target: Target, today: date) -> Snapshot:
     """Replace the eight tables in `target` by `staged`, or raise `LoadRefused` and change none."""
-    rows = checkpoint(staging.read_rows(staged, today))
+    rows = loading.shelve(staged, today)
     per_rule = quality.all_violations(rows).groupBy("table_name", "rule_name").count().collect()
     if per_rule:
         raise LoadRefused({(table, rule): lines for table, rule, lines in per_rule})
@@ -118,7 +132,7 @@ def store_extract(
     `in_start` tells the rows of those stores from the rows that they merely point to.
     """
     tables = open_tables(spark, source)
-    own_stores = checkpoint(extract.stores_in(tables, zip_code))
+    own_stores = materialize(extract.stores_in(tables, zip_code))
     written = Target(spark, target).publish(extract.extract(tables, own_stores))
 
     def listed(name: str) -> DataFrame:

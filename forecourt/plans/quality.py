@@ -68,3 +68,8 @@ def check_stored_references(
     tables = open_tables(spark, source)
     written = Target(spark, target).publish({"orphans": inspection.orphan_rows(tables)})
     return inspection.orphan_counts(tables, written.read("orphans"))
+
+
+def check_conventions(spark: SparkSession, source: str, today: date = defaults.TODAY) -> DataFrame:
+    """Find stored rows that pass every rule yet look wrong, such as a sale before its listing."""
+    return inspection.convention_breaches(open_tables(spark, source), today)

@@ -29,6 +29,11 @@ def inventory_history(
     return stock.inventory_history(open_tables(spark, source), since, today)
 
 
+def time_to_sell(spark: SparkSession, source: str, today: date = defaults.TODAY) -> DataFrame:
+    """Estimate per body style what share of vehicles is still unsold after each week on offer."""
+    return stock.time_to_sell(open_tables(spark, source), today)
+
+
 def duplicate_listings(spark: SparkSession, source: str) -> DataFrame:
     """Find cars that were entered more than once, and tell which entries may be deleted."""
     return stock.duplicate_listings(open_tables(spark, source))

@@ -66,3 +66,9 @@ def match_duplicate_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Find accounts that belong to one person despite different emails."""
     tables = open_tables(spark, source)
     return accounts.duplicate_accounts(tables.user_info, tables.addresses)
+
+
+def duplicate_addresses(spark: SparkSession, source: str) -> DataFrame:
+    """Find addresses entered under several ids, and how many users a merge would move."""
+    tables = open_tables(spark, source)
+    return accounts.duplicate_addresses(tables.addresses, tables.user_info)

@@ -32,6 +32,14 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(pending, final):
             raise FileExistsError(final.toString())
 
+    def remove(self) -> None:
+        """Remove the folder now. Only for one that this run made."""
+        self._files.delete(self._root, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run made."""
+        self._files.deleteOnExit(self._root)
+
 
 def stored_bytes(table: DataFrame) -> int:
     """The size of the files behind a scan, found without running a job.

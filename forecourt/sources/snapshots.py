@@ -120,6 +120,10 @@ class Draft:
         else:
             self.replace(name, add)
 
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add `rows`, dropping any stored rows with the same `key`."""
+        self.merge(name, remove=rows.select(*key), add=rows)
+
     def commit(self, side_by_side: bool = True) -> Snapshot:
         """Write the changed tables and then make the new version the current one."""
         target, writes = self.base.target, self._changes.values()
@@ -147,13 +151,13 @@ class Draft:
         affected, kept = self.base.read(name), []
         if stored_bytes(affected) > REWRITE_WHOLE_BYTES:
             affected, kept = self._split_by_file(affected, remove)
-        rows = affected.join(remove, remove.columns, "left_anti").select(*affected.columns)
+        rows = affected.join(remove, remove.columns, "anti").select(*affected.columns)
         return self._write(name, rows if add is None else rows.unionByName(add), kept)
 
     def _split_by_file(self, stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows of the files that hold one of `keys`, and the paths of the other files."""
         located = stored.select(*keys.columns, "_metadata.file_path")
-        files = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        files = located.join(keys, keys.columns, "semi").select("file_path").distinct()
         touched = {_relative(row.file_path) for row in files.collect()}
         untouched = sorted(set(map(_relative, stored.inputFiles())) - touched)
         if not touched:

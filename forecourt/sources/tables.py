@@ -11,6 +11,8 @@ from forecourt.schema import DDL, TABLES, Table
 from forecourt.sources.snapshots import Target
 from forecourt.workspace import concurrently
 
+CATALOG_PREFIX = "catalog:"
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -53,22 +55,26 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, source: str, verify: bool = False) -> Tables:
-    """The tables in `source`: a folder with one `NAME.parquet` each, or a job's target.
+    """The tables in `source`: a folder with one `NAME.parquet` each, the target of a job, or
+    `catalog:DATABASE` for a database in Spark's catalog.
 
-    Parquet reads an absent column as nulls. With `verify`, the files of the eight stored tables
-    are first compared with the declared schemas, and a difference raises `SchemaMismatch`.
+    Parquet reads an absent column as nulls. With `verify`, the eight stored tables are first
+    compared with the declared schemas, and a difference raises `SchemaMismatch`.
     """
-    published = Target(spark, source).current()
+    published = None if source.startswith(CATALOG_PREFIX) else Target(spark, source).current()
 
-    def paths(name: str) -> list[str]:
-        return published.paths(name) if name in published else [f"{source}/{name}.parquet"]
+    def read(name: str, declared: bool = True) -> DataFrame:
+        if published is None:
+            return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+        paths = published.paths(name) if name in published else [f"{source}/{name}.parquet"]
+        return spark.read.load(paths, "parquet", DDL[name] if declared else None)
 
     def check(table: Table) -> None:
-        verify_columns(table, spark.read.parquet(*paths(table.name)))
+        verify_columns(table, read(table.name, declared=False))
 
     if verify:
         concurrently(spark, [functools.partial(check, table) for table in TABLES.values()])
-    return Tables(lambda name: spark.read.schema(DDL[name]).parquet(*paths(name)))
+    return Tables(read)
 
 
 def verify_columns(table: Table, rows: DataFrame) -> None:

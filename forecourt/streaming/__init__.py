@@ -1,6 +1,5 @@
 """Jobs that keep results current as sales, listings and requests arrive.
 
 Each job takes `Tables` in which one or two tables are streams, and a `Target`, and returns a stream
-writer for the caller to give a trigger and start. No job sets a watermark: input may come weeks
-late and must still count.
+writer for `runtime.start`. No job sets a watermark: input may come weeks late and must still count.
 """

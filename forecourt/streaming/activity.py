@@ -7,30 +7,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.dates import utc_hour
-from forecourt.operators.access import with_access_status
+from forecourt.operators.access import REFUSALS, acting_users, with_access_status
 from forecourt.operators.visits import SILENCE_SECONDS, merge_visits, visit_pieces
 from forecourt.sources.snapshots import Draft, Target
 from forecourt.sources.tables import Tables
-from forecourt.streaming.runtime import publish_batches, upsert_groups
+from forecourt.streaming.runtime import publish_batches
+from forecourt.workspace import checkpoint
 
 
 def access_denials(tables: Tables, target: Target) -> DataStreamWriter:
-    """Keep `access_denials`: requests and refusals per route and UTC hour that has a refusal."""
-    requests = tables.api_requests.select(
-        "seq", "actor_id", "route", utc_hour("received_at").alias("hour_start")
-    )
-    key, status = ("hour_start", "route"), F.col("status")
-    counts = (
-        with_access_status(requests.dropDuplicates(["seq"]), tables.user_info)
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("request_count"),
-            F.count_if(status == "unauthenticated").alias("unauthenticated"),
-            F.count_if(status == "forbidden").alias("forbidden"),
-        )
-        .where(F.col("unauthenticated") + F.col("forbidden") > 0)
-    )
-    return upsert_groups(counts, target, "access_denials", key)
+    """Keep `hourly_requests` per route and UTC hour, and those with a refusal as `access_denials`.
+
+    A batch is counted per actor before it meets the users, so a busy account is a few rows.
+    """
+    key, status, requests = ["hour_start", "route"], F.col("status"), F.col("requests")
+
+    def count(batch: DataFrame, draft: Draft) -> None:
+        per_actor = batch.groupBy(*key, "actor_id").agg(F.count("*").alias("requests"))
+        judged = with_access_status(per_actor, acting_users(batch, tables.user_info))
+        refused = [F.when(status == name, requests).otherwise(0).alias(name) for name in REFUSALS]
+        counts = judged.select(*key, requests.alias("request_count"), *refused)
+        if "hourly_requests" in draft.base:
+            stored, touched = draft.base.read("hourly_requests"), batch.select(*key).distinct()
+            counts = counts.unionByName(stored.join(touched, key, "semi"))
+        sums = [F.sum(name).alias(name) for name in ("request_count", *REFUSALS)]
+        totals = checkpoint(counts.groupBy(*key).agg(*sums))
+        draft.upsert("hourly_requests", totals, key)
+        draft.upsert("access_denials", totals.where(F.greatest(*REFUSALS) > 0), key)
+
+    hour = utc_hour("received_at").alias("hour_start")
+    distinct = tables.api_requests.select("seq", "actor_id", "route", hour).dropDuplicates(["seq"])
+    return publish_batches(distinct, target, count)
 
 
 def user_visits(tables: Tables, target: Target) -> DataStreamWriter:
@@ -57,7 +64,8 @@ def _visits_near(visits: DataFrame, pieces: DataFrame) -> DataFrame:
     """The `visits` that come within one silence of the span of their actor's new `pieces`."""
     silence = F.make_dt_interval(secs=F.lit(SILENCE_SECONDS))
     spans = pieces.groupBy("actor_id").agg(
-        (F.min("first_at") - silence).alias("span_from"), (F.max("last_at") + silence).alias("span_to")
+        (F.min("first_at") - silence).alias("span_from"),
+        (F.max("last_at") + silence).alias("span_to"),
     )
     return (
         visits.join(spans, "actor_id")

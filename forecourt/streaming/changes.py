@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.operators import intake, registration, removal
 from forecourt.operators.access import ADMIN_ROLE
 from forecourt.operators.identifiers import next_id, with_new_ids
-from forecourt.operators.joins import broadcast_if_few
+from forecourt.operators.joins import broadcast_if_small
 from forecourt.schema import USER_INFO
 from forecourt.sources.snapshots import Draft, Target
 from forecourt.sources.tables import Tables
 from forecourt.streaming.runtime import publish_batches
-from forecourt.workspace import checkpoint
+from forecourt.workspace import checkpoint, materialize
 
 
 def vehicle_intake(tables: Tables, target: Target, today: date) -> DataStreamWriter:
@@ -48,8 +48,9 @@ def register_buyers(tables: Tables, target: Target, today: date) -> DataStreamWr
         taken = registration.email_keys(tables.user_info).join(winners, "email_key", "semi")
         free = winners.join(taken, "email_key", "anti")
         if "new_users" in draft.base:
-            given = draft.base.read("new_users").select("email_key", F.col("user_id").alias("given"))
-            free = free.join(given.join(winners, "email_key", "semi"), "email_key", "left")
+            known = draft.base.read("new_users").join(winners, "email_key", "semi")
+            given = known.select("email_key", F.col("user_id").alias("given"))
+            free = free.join(given, "email_key", "left")
         else:
             free = free.withColumn("given", F.lit(None).cast("bigint"))
 
@@ -68,20 +69,19 @@ def register_buyers(tables: Tables, target: Target, today: date) -> DataStreamWr
 
 
 def vehicle_deletes(tables: Tables, target: Target) -> DataStreamWriter:
-    """Keep `vehicles` and `vehicle_feat_map` without the unsold vehicles that administrators delete.
+    """Keep `vehicles` and `vehicle_feat_map` without the unsold cars that administrators delete.
 
     `removed_vehicles` records for each its first request, how many named it and its lost links.
     """
 
     def remove(named: DataFrame, draft: Draft) -> None:
-        standing = removal.standing_of(named, tables, named.count())
-        removable = standing.where(F.col("is_stored") & ~F.col("is_sold"))
+        standing = named.join(removal.standing_of(named, tables), "vehicle_id")
         removed = checkpoint(
-            removable.join(named, "vehicle_id").select(
+            standing.where(F.col("is_stored") & ~F.col("is_sold")).select(
                 *named.columns, F.col("links").alias("links_removed")
             )
         )
-        gone = broadcast_if_few(removed.select("vehicle_id"))
+        gone = broadcast_if_small(removed.select("vehicle_id"), bounded_by=named)
         draft.merge("removed_vehicles", remove=gone, add=removed)
         for name, remaining in removal.stock_without(tables, gone).items():
             if name in draft.base:
@@ -90,7 +90,8 @@ def vehicle_deletes(tables: Tables, target: Target) -> DataStreamWriter:
                 draft.replace(name, remaining)
 
     admins = tables.user_info.where(F.col("user_role") == ADMIN_ROLE)
-    by_admins = tables.admin_requests.join(admins, F.col("actor_id") == F.col("user_id"), "semi")
+    admin_ids = materialize(admins.select(F.col("user_id").alias("actor_id")))
+    by_admins = tables.admin_requests.join(admin_ids, "actor_id", "semi")
     per_vehicle = (
         removal.read_deletions(by_admins)
         .dropna(subset="vehicle_id")

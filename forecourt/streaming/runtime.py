@@ -5,10 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.schema import DDL
 from forecourt.sources.snapshots import Draft, Target
+from forecourt.workspace import temporary_table
+
+# Without a watermark, state grows with history. RocksDB keeps it on disk and off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def read_stream(
@@ -31,19 +42,18 @@ def publish_batches(
 
     The number of a batch is published together with its changes. If Spark offers the batch again
     after a stop, it is computed, as the stream's state requires, but not applied.
+
+    `apply` gets the batch as a written table in the target's own session. It may read it several
+    times, and its joins enjoy adaptive execution, which Spark turns off in stateful streams.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.count()
+        with temporary_table(target.spark, batch) as rows:
             draft = target.draft()
             if batch_id > draft.state.get("batch_id", -1):
-                apply(batch, draft)
+                apply(rows, draft)
                 draft.state["batch_id"] = batch_id
                 draft.commit()
-        finally:
-            batch.unpersist()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     return writer.option("checkpointLocation", f"{target.root}/_stream")
@@ -53,8 +63,23 @@ def upsert_groups(
     aggregates: DataFrame, target: Target, table: str, key: Sequence[str]
 ) -> DataStreamWriter:
     """Keep `table` equal to streaming `aggregates` by upserting the groups a batch changes."""
+    return publish_batches(
+        aggregates, target, lambda changed, draft: draft.upsert(table, changed, key), "update"
+    )
 
-    def upsert(changed: DataFrame, draft: Draft) -> None:
-        draft.merge(table, remove=changed.select(*key), add=changed)
 
-    return publish_batches(aggregates, target, upsert, "update")
+def start(spark: SparkSession, job: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+    """Start a job that looks for input `every` interval, or else catches up once and stops.
+
+    `STATE_SETTINGS` apply to it unless the session makes any of these settings itself.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    is_configured = any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+    lent = {} if is_configured else STATE_SETTINGS
+    try:
+        for name, value in lent.items():
+            spark.conf.set(name, value)
+        return job.trigger(**trigger).start()
+    finally:
+        for name in lent:
+            spark.conf.unset(name)

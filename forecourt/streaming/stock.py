@@ -1,7 +1,7 @@
 """Live views of the stock. `tables.vehicles` and `tables.vehicle_sales` are both streams.
 
 A sale may arrive before its vehicle or years after it, so the joins keep a few columns of every
-row as state. On real volumes that calls for the RocksDB state store.
+row as state.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def available_inventory(tables: Tables, target: Target) -> DataStreamWriter:
 
     def add_up(batch: DataFrame, draft: Draft) -> None:
         if "available_inventory" in draft.base:
-            batch = draft.base.read("available_inventory").union(batch)
+            batch = draft.base.read("available_inventory").unionByName(batch)
         totals = batch.groupBy(*group).agg(
             F.sum("available_vehicles").alias("available_vehicles"),
             money_total("stock_value").alias("stock_value"),

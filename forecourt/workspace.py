@@ -1,18 +1,24 @@
-"""Intermediate results that outlive an executor, and running several Spark actions at once."""
+"""Keeping intermediate results safe from the loss of an executor, and keeping executors busy."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.files import Folder, stored_bytes
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MIN_BYTES_PER_TASK = 128 * 2**10
+_FULL_SPLIT_BYTES = 128 * 2**20
+
 T = TypeVar("T")
 
 
@@ -38,11 +44,48 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and keep them in the shared folder."""
+    """Compute `rows` now, once, and keep their partitions as they are in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Write `rows` as a Parquet table that lasts until the application ends, and read it back.
+
+    This costs a little more than a checkpoint, but Spark then knows the true size. It broadcasts
+    the table in a join only if it is small, and estimates do not multiply up in a loop.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    Folder(spark, folder).remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but read back in the session `spark` and removed after the block."""
+    folder = new_folder(spark, "table")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Folder(spark, folder).remove()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a modest input out to the idle cores before work that is costly per row.
+
+    A few well-compressed files would otherwise be parsed by a few tasks. Input with a full split
+    for every core is left alone, and so is a stream.
+    """
+    if rows.isStreaming:
+        return rows
+    size, cores = stored_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _MIN_BYTES_PER_TASK, cores)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_SPLIT_BYTES else rows
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
