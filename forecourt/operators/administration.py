@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.access import acting_users, with_access_status
+from forecourt.operators.access import ADMIN_ROLE, acting_users, with_access_status
 from forecourt.operators.facts import unsold_vehicles
 from forecourt.operators.intake import ADD_ROUTE, add_vehicles, is_inserted, new_vehicles
 from forecourt.operators.joins import union_all
@@ -46,9 +46,10 @@ def judge_changes(requests: DataFrame, tables: Tables, first_id: int, today: dat
     """Settle the add and delete `requests` against `tables`, numbering from `first_id`."""
     changes = requests.where(F.col("route").isin(ADD_ROUTE, DELETE_ROUTE))
     # A few accounts send nearly all changes. Picking them out spares the requests a shuffle.
-    checked = with_access_status(changes, materialize(acting_users(changes, tables.user_info)))
-    is_allowed = F.col("status") == "allowed"
-    allowed = checked.where(is_allowed).drop("status")
+    actors = materialize(acting_users(changes, tables.user_info))
+    admins = actors.where(F.col("user_role") == ADMIN_ROLE)
+    allowed = changes.join(admins, F.col("actor_id") == F.col("user_id"), "semi")
+    denied = with_access_status(changes, actors).where(F.col("status") != "allowed")
 
     additions = add_vehicles(allowed, tables.stores, first_id)
     deletions = judge_deletions(allowed, tables, added=additions.where(is_inserted()))
@@ -57,7 +58,7 @@ def judge_changes(requests: DataFrame, tables: Tables, first_id: int, today: dat
         [
             additions.select("seq", F.lit(ADD_ROUTE).alias("route"), "status", "vehicle_id"),
             deletions.select("seq", F.lit(DELETE_ROUTE).alias("route"), "status", deleted_id),
-            checked.where(~is_allowed).select("seq", "route", "status").distinct(),
+            denied.select("seq", "route", "status").distinct(),
         ]
     )
     return StockChanges(outcomes, new_vehicles(additions, today), deleted_ids(deletions))

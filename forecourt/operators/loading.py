@@ -30,12 +30,11 @@ def shelve(staged: DataFrame, today: date) -> DataFrame:
     """Read the staged rows once, and keep the valid ones on one `shelf` per table.
 
     Reading one table from the result skips the others. It has the columns of `staging.read_rows`,
-    but a valid row keeps only its `values` and a faulty one only its `cells`.
+    but a valid row keeps only its `values`, not its `cells`.
     """
     is_valid = F.array_size("faults").eqNullSafe(0)
     kept = {
         "shelf": F.when(is_valid, F.col("table_name")).otherwise(_FAULTY),
-        "values": F.when(is_valid, F.col("values")),
         "cells": F.when(~is_valid, F.col("cells")),
     }
     return materialize(read_rows(staged, today).withColumns(kept), "shelf")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import joins
 from forecourt.operators.joins import broadcast_if_few, join_summary, union_all
-from forecourt.operators.ordering import top_per_group
+from forecourt.operators.ordering import one_task_per_slice, top_per_group
 from forecourt.workspace import checkpoint
 
 MATCHES = 5
@@ -87,11 +87,13 @@ def _with_radius(points: DataFrame, count: int) -> DataFrame:
     distances = F.sort_array(F.transform("nearby", lambda other: _distance(point, other)))
     radius = F.coalesce(F.get(distances, count), F.lit(2.0 ** (_COARSEST_LEVEL - 1)))
     level = F.greatest(F.ceil(F.log2("radius")) + 1, F.lit(_FINEST_LEVEL)).cast("int")
-    return (
+    sliced = (
         points.withColumn("position", _curve_position(point))
         .repartitionByRange("body_style", *curve)
         .withColumn("slice", F.spark_partition_id())
-        .repartitionById(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slice")
+    )
+    return (
+        one_task_per_slice(sliced, "slice")
         .withColumn("nearby", nearby)
         .select(*points.columns, radius.alias("radius"))
         .withColumn("level", level)

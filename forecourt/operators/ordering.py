@@ -74,28 +74,32 @@ def with_preceding(
     """
     marks = {"_group": F.struct(*group), "_slice": F.spark_partition_id()}
     sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumns(marks))
-    slice_count = max(sliced.rdd.getNumPartitions(), 1)
 
     earlier = Window.partitionBy(*marks).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within_slice = sliced.repartitionById(slice_count, "_slice").withColumns(
+    within_slice = one_task_per_slice(sliced, "_slice").withColumns(
         {name: each.aggregate(each.value).over(earlier) for name, each in aggregates.items()}
     )
     merged = {
         name: each.merge(F.col(name), F.col(f"_carried_{name}"))
         for name, each in aggregates.items()
     }
-    carried = _carried_into_slices(sliced, slice_count, aggregates)
+    carried = _carried_into_slices(sliced, aggregates)
     corrected = within_slice.join(carried, list(marks), "left").withColumns(merged)
     return corrected.select(*rows.columns, *aggregates)
 
 
-def _carried_into_slices(
-    sliced: DataFrame, slice_count: int, aggregates: Mapping[str, Running]
-) -> DataFrame:
+def one_task_per_slice(rows: DataFrame, slice_number: str) -> DataFrame:
+    """Shuffle for a window over slices. Hashing them would pile several into some tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, slice_number)
+
+
+def _carried_into_slices(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
     """For each piece of a group that is cut between slices, the aggregates of its earlier pieces.
 
     Only the last group of a slice can go on in the next, so there are at most two rows per slice.
     """
+    slice_count = sliced.rdd.getNumPartitions()
     last_groups = sliced.groupBy("_slice").agg(F.max("_group").alias("_group")).select("_group")
     pieces = (
         sliced.join(broadcast_if_few(last_groups, slice_count), "_group", "semi")

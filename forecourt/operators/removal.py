@@ -65,7 +65,7 @@ def judge_deletions(
     )
     seq, added_seq = F.col("seq"), F.col("added_seq")
     named = materialize(
-        asked.join(births, "vehicle_id", "left")
+        join_summary(asked, births, ["vehicle_id"], "left")
         .groupBy("vehicle_id", added_seq.isNotNull().alias("is_new"))
         .agg(F.min(F.when(added_seq.isNull() | (added_seq < seq), seq)).alias("first_seq"))
     )

@@ -103,15 +103,14 @@ def texts_in_titles(texts: DataFrame, titles: DataFrame) -> DataFrame:
         F.substring("text", 1, 1).alias("initial"), F.char_length("text").alias("length")
     ).distinct()
     start, length = F.col("start"), F.col("length")
-    return (
+    pieces = (
         titles.withColumn("start", F.explode(F.sequence(F.lit(1), F.char_length("title"))))
         .withColumn("initial", F.substring("title", start, 1))
         .join(shapes, "initial")
         .where(start + length - 1 <= F.char_length("title"))
         .select("title", F.substring("title", start, length).alias("text"))
-        .join(texts, "text", "semi")
-        .distinct()
     )
+    return join_summary(pieces, texts, ["text"], "semi").distinct()
 
 
 def _criteria(requests: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
 def all_text_below(folder: Path | str) -> str:
     """Everything in the Parquet and JSON files below `folder`, for checking what was written."""
     tables = (pq.ParquetFile(path).read().to_pydict() for path in Path(folder).rglob("*.parquet"))
-    return "\n".join([*map(str, tables), *(path.read_text() for path in Path(folder).rglob("*.json"))])
+    texts = (path.read_text() for path in Path(folder).rglob("*.json"))
+    return "\n".join([*map(str, tables), *texts])
 
 
 class Stopped(Exception):
