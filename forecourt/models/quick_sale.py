@@ -22,6 +22,7 @@ from forecourt.models.registry import load_model, save_models, training_set
 from forecourt.operators.facts import vehicles_with_outcome
 from forecourt.sources.snapshots import Target
 from forecourt.sources.tables import Tables
+from forecourt.workspace import checkpoint
 
 QUICK_DAYS = 30
 LABEL = "sold_in_30_days"
@@ -51,11 +52,12 @@ class QuickSaleModel:
     @classmethod
     def train(cls, labelled: DataFrame) -> QuickSaleModel:
         """Learn from rows of `listings`."""
-        examples = training_set(labelled.select(*valuation.DESCRIPTION, "price", LABEL))
-        asking_price = valuation.train(examples, "price")
+        past = checkpoint(labelled.select(*valuation.DESCRIPTION, "price", LABEL))
+        asking_price = valuation.train(past, "price")
+        label = F.col(LABEL).cast("int").alias("label")
+        examples = training_set(_with_features(past, asking_price).select("features", label))
         learner = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4)
-        inputs = _with_features(examples, asking_price)
-        return cls(asking_price, learner.fit(inputs.withColumn("label", F.col(LABEL).cast("int"))))
+        return cls(asking_price, learner.fit(examples))
 
     @classmethod
     def load(cls, target: Target) -> QuickSaleModel:

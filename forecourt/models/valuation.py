@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import clamped
 from forecourt.functions.text import tidied
+from forecourt.models.registry import training_set
 
 # Values outside these ranges are taken for typing errors and moved to the nearer end.
 PLAUSIBLE_PRICES = (500, 500_000)
@@ -44,8 +45,8 @@ def wear() -> dict[str, Column]:
 
 def train(vehicles: DataFrame, price: str) -> LinearRegressionModel:
     """Learn the column `price` of `vehicles` from their description."""
-    examples = _with_features(vehicles).withColumn("label", log_price(price))
-    return LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+    examples = _with_features(vehicles).select("features", log_price(price).alias("label"))
+    return LinearRegression(solver="normal", regParam=_RIDGE).fit(training_set(examples))
 
 
 def with_value(vehicles: DataFrame, model: LinearRegressionModel, name: str) -> DataFrame:

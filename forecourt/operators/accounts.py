@@ -9,7 +9,7 @@ from forecourt.functions.text import folded, trimmed
 from forecourt.operators.graphs import linked_groups
 from forecourt.operators.joins import join_summary
 from forecourt.operators.registration import PLACEHOLDER_ADDRESS_ID
-from forecourt.workspace import checkpoint
+from forecourt.workspace import checkpoint, materialize
 
 MIN_PHONE_DIGITS = 7
 # In a shorter surname, one different letter more likely means another name than a typing error.
@@ -54,12 +54,16 @@ def duplicate_accounts(users: DataFrame, addresses: DataFrame) -> DataFrame:
     sharing = _accounts_sharing_a_contact(users, addresses)
     spelled = sharing.withColumn("spelling", F.explode(_one_letter_dropped(F.col("surname"))))
 
-    block = ["contact", "initial", "spelling"]
-    written_out = F.when(F.char_length("given_name") > 1, F.col("given_name"))
+    block, name = ["contact", "initial", "spelling"], F.xxhash64("given_name")
+    written_out = F.when(F.char_length("given_name") > 1, name)
     only_name = F.when(F.min(written_out) == F.max(written_out), F.min(written_out))
-    meanings = spelled.groupBy(*block).agg(only_name.alias("only_name"))
-    token = F.struct(*block, F.coalesce("only_name", "given_name").alias("given_name"))
-    holdings = join_summary(spelled, meanings, block).select("node", token.alias("token"))
+    shared_blocks = (
+        spelled.groupBy(*block)
+        .agg(only_name.alias("only_name"), F.count("*").alias("accounts"))
+        .where(F.col("accounts") > 1)
+    )
+    token = F.struct(*block, F.coalesce("only_name", name).alias("name")).alias("token")
+    holdings = join_summary(spelled, materialize(shared_blocks), block).select("node", token)
 
     people = linked_groups(checkpoint(holdings)).toDF("user_id", "person_id", "account_count")
     return people.join(users.select("user_id", "first_name", "last_name", "email"), "user_id")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import join_summary
+from forecourt.operators.joins import broadcast_if_small, join_summary
 from forecourt.workspace import checkpoint, materialize
 
 # How many pointers a node follows towards its leader in one step of a contraction.
@@ -68,9 +70,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = materialize(edges.where(is_no_loop).distinct())
 
-    roots = merges.pop() if merges else edges.toDF("node", "leader")
-    while merges:
-        roots = _follow(merges.pop(), "leader", roots)
+    roots = merges[-1] if merges else edges.toDF("node", "leader")
+    for later, earlier in itertools.pairwise(reversed(merges)):
+        roots = _follow(earlier, "leader", broadcast_if_small(roots, bounded_by=later))
     roots = materialize(roots)
     groups = roots.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")

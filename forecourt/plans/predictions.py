@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.models import forecast, quick_sale, recommendations, segments, valuation
 from forecourt.models.quick_sale import QuickSaleModel
-from forecourt.models.registry import load_model, save_models, training_set
+from forecourt.models.registry import load_model, save_models
 from forecourt.operators.facts import sales_with_vehicles, unsold_vehicles
 from forecourt.plans import defaults
 from forecourt.sources.snapshots import Target
@@ -27,8 +27,7 @@ def sale_price_model(
     tables, models = open_tables(spark, source), Target(spark, target)
     day = F.col("purchase_date")
     past = sales_with_vehicles(tables).where(day < training_end)
-    examples = training_set(past.select(*valuation.DESCRIPTION, "sale_price"))
-    save_models(models, {"sale_price": valuation.train(examples, "sale_price")})
+    save_models(models, {"sale_price": valuation.train(past, "sale_price")})
 
     held_out = (
         tables.vehicles.join(tables.vehicle_sales.drop("created_stamp"), "vehicle_id", "left")
