@@ -1,6 +1,7 @@
 """The command line: `forecourt JOB --source FOLDER ...`.
 
-Every job in `forecourt.plans` is a command, and its parameters are the options.
+Every job in `forecourt.plans` is a command, and its parameters are the options. `--today`
+defaults to the current date in UTC.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import sys
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -71,12 +72,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            is_required = parameter.default is parameter.empty
+            default = datetime.now(UTC).date() if parameter.name == "today" else parameter.default
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                required=is_required,
-                default=parameter.default,
-                help=None if is_required or parameter.default is None else "default: %(default)s",
+                required=default is parameter.empty,
+                default=default,
+                help=None if default in (parameter.empty, None) else "default: %(default)s",
                 **_how_to_read(hints[parameter.name]),
             )
         command.add_argument("--output", help="a new folder for the result, which is else printed")

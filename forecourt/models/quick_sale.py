@@ -9,8 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +19,16 @@ from forecourt.functions.numbers import clamped
 from forecourt.models import valuation
 from forecourt.models.registry import load_model, save_models, training_set
 from forecourt.operators.facts import vehicles_with_outcome
+from forecourt.schema import VEHICLES
 from forecourt.sources.snapshots import Target
 from forecourt.sources.tables import Tables
-from forecourt.workspace import checkpoint
+from forecourt.workspace import materialize, spread
 
 QUICK_DAYS = 30
 LABEL = "sold_in_30_days"
 
 # A wider gap between the logarithms of asked and usual price is a typing error, not a bargain.
 _WIDEST_PRICE_GAP = 0.5
-_HASHED_COLUMNS = 512
 
 
 def listings(tables: Tables) -> DataFrame:
@@ -52,7 +51,7 @@ class QuickSaleModel:
     @classmethod
     def train(cls, labelled: DataFrame) -> QuickSaleModel:
         """Learn from rows of `listings`."""
-        past = checkpoint(labelled.select(*valuation.DESCRIPTION, "price", LABEL))
+        past = spread(materialize(labelled.select(*valuation.DESCRIPTION, "price", LABEL)))
         asking_price = valuation.train(past, "price")
         label = F.col(LABEL).cast("int").alias("label")
         examples = training_set(_with_features(past, asking_price).select("features", label))
@@ -77,9 +76,11 @@ class QuickSaleModel:
 
 def _with_features(vehicles: DataFrame, asking_price: LinearRegressionModel) -> DataFrame:
     gap = valuation.log_price("price") - F.log("usual_price")
-    inputs = {"price_gap": clamped(gap, -_WIDEST_PRICE_GAP, _WIDEST_PRICE_GAP), **valuation.wear()}
-    hasher = FeatureHasher(
-        inputCols=[*inputs, *valuation.KINDS], outputCol="features", numFeatures=_HASHED_COLUMNS
-    )
+    is_of_kind = [
+        F.expr(f"double({field.name} = '{choice}')")
+        for field in VEHICLES.fields
+        for choice in field.choices[1:]
+    ]
+    numbers = [clamped(gap, -_WIDEST_PRICE_GAP, _WIDEST_PRICE_GAP), *valuation.wear().values()]
     valued = valuation.with_value(vehicles, asking_price, "usual_price")
-    return hasher.transform(valued.withColumns(inputs))
+    return valued.withColumn("features", array_to_vector(F.array(*numbers, *is_of_kind)))

@@ -16,7 +16,7 @@ from forecourt.schema import VEHICLES
 from forecourt.workspace import spread
 
 ADD_ROUTE = "admin_add"
-FORM_FIELDS = tuple(field for field in VEHICLES.fields if field.name not in VEHICLES.key)
+FORM_FIELDS = VEHICLES.non_key_fields
 FORM_COLUMNS = tuple(field.name for field in FORM_FIELDS)
 
 _TRIMMED_FIELDS = ("brand", "model", "exterior_color")
@@ -33,7 +33,7 @@ def judge_additions(requests: DataFrame, stores: DataFrame) -> DataFrame:
     if the values break a rule of the vehicles table or name no store, and else `inserted`.
     `reasons` lists the broken rules. `requests` may be a stream.
     """
-    specs = field_specs(F.lit(VEHICLES.name), lambda table: table.fields[len(table.key) :])
+    specs = field_specs(F.lit(VEHICLES.name), lambda table: table.non_key_fields)
     cells, members = F.col("cells"), F.expr(f"array({', '.join(FORM_COLUMNS)})")
     adds = requests.where(F.col("route") == ADD_ROUTE)
     read = (

@@ -15,35 +15,22 @@ from forecourt.operators.staging import read_rows, stored_columns
 from forecourt.schema import TABLES
 from forecourt.workspace import materialize
 
-_FAULTY = "faulty"
-
 
 @dataclass(frozen=True)
 class SiftedLoad:
-    """The eight typed tables, and each rejected line with its `outcome`, `reasons` and `cells`."""
+    """The eight typed tables, and each rejected line with its `outcome`, `reasons` and `cells`.
+
+    The cells of an invalid line are as given, and those of a duplicate or orphan as they were read.
+    """
 
     tables: dict[str, DataFrame]
     quarantine: DataFrame
 
 
-def shelve(staged: DataFrame, today: date) -> DataFrame:
-    """Read the staged rows once, and keep the valid ones on one `shelf` per table.
-
-    Reading one table from the result skips the others. It has the columns of `staging.read_rows`,
-    but a valid row keeps only its `values`, not its `cells`.
-    """
-    is_valid = F.array_size("faults").eqNullSafe(0)
-    kept = {
-        "shelf": F.when(is_valid, F.col("table_name")).otherwise(_FAULTY),
-        "cells": F.when(~is_valid, F.col("cells")),
-    }
-    return materialize(read_rows(staged, today).withColumns(kept), "shelf")
-
-
-def typed_tables(shelved: DataFrame, today: date) -> dict[str, DataFrame]:
-    """The valid rows of `shelve` as the eight stored tables."""
+def typed_tables(rows: DataFrame, today: date) -> dict[str, DataFrame]:
+    """Valid rows of `staging.read_rows` as the eight stored tables."""
     return {
-        name: shelved.where(F.col("shelf") == name).select(*stored_columns(table, today))
+        name: rows.where(F.col("table_name") == name).select(*stored_columns(table, today))
         for name, table in TABLES.items()
     }
 
@@ -55,8 +42,10 @@ def sift(staged: DataFrame, today: date) -> SiftedLoad:
     `duplicate` (it repeats an earlier valid line) and `orphaned` (it points to a row that is absent
     or itself rejected, at any depth). The last two are settled on keys and line numbers alone.
     """
-    rows = shelve(staged, today)
-    valid = rows.where(F.col("shelf") != _FAULTY)
+    is_valid = F.array_size("faults").eqNullSafe(0)
+    as_given = F.when(~is_valid, F.col("cells"))
+    rows = materialize(read_rows(staged, today).withColumns({"valid": is_valid, "cells": as_given}))
+    valid = rows.where("valid")
     repeats = materialize(repeated_values(valid).select("line_no", "rule_name"))
     unmet = _unmet_needs(valid.join(repeats, "line_no", "anti"))
     rejects = materialize(
@@ -67,7 +56,7 @@ def sift(staged: DataFrame, today: date) -> SiftedLoad:
         .groupBy("line_no", "outcome")
         .agg(F.sort_array(F.collect_set("rule_name")).alias("reasons"))
     )
-    faulty = rows.where(F.col("shelf") == _FAULTY).withColumns(
+    faulty = rows.where(~F.col("valid")).withColumns(
         {
             "outcome": F.when(F.col("well_shaped"), "invalid").otherwise("misshapen"),
             "reasons": F.coalesce("faults", F.array(F.lit("misshapen"))),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import joins
 from forecourt.operators.joins import broadcast_if_few, join_summary, union_all
 from forecourt.operators.ordering import one_task_per_slice, top_per_group
-from forecourt.workspace import checkpoint
+from forecourt.workspace import checkpoint, shuffle_width
 
 MATCHES = 5
 # The difference in each column that counts as a distance of 1.
@@ -89,7 +89,7 @@ def _with_radius(points: DataFrame, count: int) -> DataFrame:
     level = F.greatest(F.ceil(F.log2("radius")) + 1, F.lit(_FINEST_LEVEL)).cast("int")
     sliced = (
         points.withColumn("position", _curve_position(point))
-        .repartitionByRange("body_style", *curve)
+        .repartitionByRange(shuffle_width(points), "body_style", *curve)
         .withColumn("slice", F.spark_partition_id())
     )
     return (

@@ -11,11 +11,11 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import broadcast_if_few
-from forecourt.workspace import checkpoint
+from forecourt.operators.joins import broadcast_if_few, join_summary
+from forecourt.workspace import checkpoint, shuffle_width
 
 
 def with_position(
@@ -72,47 +72,50 @@ def with_preceding(
 
     `order` should tell the rows of a group apart, as equal rows cannot be spread over slices.
     """
-    marks = {"_group": F.struct(*group), "_slice": F.spark_partition_id()}
-    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumns(marks))
+    ranged = rows.repartitionByRange(*group, *order)
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
-    earlier = Window.partitionBy(*marks).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _rows_before(Window.partitionBy(*group, "_slice").orderBy(*order))
     within_slice = one_task_per_slice(sliced, "_slice").withColumns(
         {name: each.aggregate(each.value).over(earlier) for name, each in aggregates.items()}
     )
-    merged = {
-        name: each.merge(F.col(name), F.col(f"_carried_{name}"))
+    carried = _carried_into_slices(sliced, group, aggregates)
+    merged = [
+        each.merge(F.col(name), F.col(f"_carried_{name}")).alias(name)
         for name, each in aggregates.items()
-    }
-    carried = _carried_into_slices(sliced, aggregates)
-    corrected = within_slice.join(carried, list(marks), "left").withColumns(merged)
-    return corrected.select(*rows.columns, *aggregates)
+    ]
+    corrected = join_summary(within_slice, carried, [*group, "_slice"], "left")
+    return corrected.select(*rows.columns, *merged)
 
 
 def one_task_per_slice(rows: DataFrame, slice_number: str) -> DataFrame:
     """Shuffle for a window over slices. Hashing them would pile several into some tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(tasks, slice_number)
+    return rows.repartitionById(shuffle_width(rows), slice_number)
+
 
+def _rows_before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-def _carried_into_slices(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
-    """For each piece of a group that is cut between slices, the aggregates of its earlier pieces.
 
-    Only the last group of a slice can go on in the next, so there are at most two rows per slice.
+def _carried_into_slices(
+    sliced: DataFrame, group: Sequence[str], aggregates: Mapping[str, Running]
+) -> DataFrame:
+    """For each group that goes on from an earlier slice, the aggregates of its earlier pieces.
+
+    Only the first group of a slice can do so, which makes at most one row per slice.
     """
-    slice_count = sliced.rdd.getNumPartitions()
-    last_groups = sliced.groupBy("_slice").agg(F.max("_group").alias("_group")).select("_group")
-    pieces = (
-        sliced.join(broadcast_if_few(last_groups, slice_count), "_group", "semi")
-        .groupBy("_group", "_slice")
-        .agg(*[each.aggregate(each.value).alias(name) for name, each in aggregates.items()])
-    )
-    earlier = Window.partitionBy("_group").orderBy("_slice")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*group).orderBy("_slice")
     carried = [
-        each.aggregate(name).over(earlier).alias(f"_carried_{name}")
+        each.aggregate(name).over(_rows_before(in_order)).alias(f"_carried_{name}")
         for name, each in aggregates.items()
     ]
-    return broadcast_if_few(pieces.select("_group", "_slice", *carried), 2 * slice_count)
+    continued = (
+        sliced.groupBy(*group, "_slice")
+        .agg(*[each.aggregate(each.value).alias(name) for name, each in aggregates.items()])
+        .select(*group, "_slice", F.row_number().over(in_order).alias("_piece"), *carried)
+        .where(F.col("_piece") > 1)
+    )
+    return broadcast_if_few(continued, at_most=sliced.rdd.getNumPartitions())
 
 
 def top_per_group(

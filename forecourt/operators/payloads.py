@@ -7,25 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.schema import VEHICLES, application_name
+
 # The members of the two web forms, and the columns they stand for.
-VEHICLE_MEMBERS = {
-    "Brand": "brand",
-    "Model": "model",
-    "Year": "model_year",
-    "Mileage": "mileage",
-    "Price": "price",
-    "ExteriorColor": "exterior_color",
-    "InteriorColor": "interior_color",
-    "SeatingCapacity": "seating_capacity",
-    "VehicleCondition": "vehicle_condition",
-    "BodyStyle": "body_style",
-    "FuelType": "fuel_type",
-    "Drivetrain": "drivetrain",
-    "Transmission": "transmission",
-    "MPG": "mpg",
-    "RangeMiles": "range_miles",
-    "StoreID": "store_id",
-}
+VEHICLE_MEMBERS = {application_name(field.name): field.name for field in VEHICLES.non_key_fields}
 SIGN_UP_MEMBERS = {
     "firstName": "first_name",
     "lastName": "last_name",

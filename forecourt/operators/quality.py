@@ -73,18 +73,8 @@ def repeated_values(rows: DataFrame) -> DataFrame:
 
 def pointers(rows: DataFrame) -> DataFrame:
     """Each `value` by which a row of `staging.read_rows` points to a key of the table `parent`."""
-    return (
-        each_value(rows, lambda table: table.pointers)
-        .dropna(subset="value")
-        .select(
-            "table_name",
-            F.col("spec.foreign_key_rule").alias("rule_name"),
-            "line_no",
-            F.get("cells", F.col("spec.position")).alias("cell_text"),
-            "spec.parent",
-            "value",
-        )
-    )
+    rules = {"rule_name": F.col("spec.foreign_key_rule"), "parent": F.col("spec.parent")}
+    return each_value(rows, lambda table: table.pointers).dropna(subset="value").withColumns(rules)
 
 
 def parent_keys(rows: DataFrame) -> DataFrame:
@@ -99,9 +89,8 @@ def parent_keys(rows: DataFrame) -> DataFrame:
 
 def orphan_cells(rows: DataFrame) -> DataFrame:
     """The cells in rows of `staging.read_rows` that point to a key that no staged row has."""
-    key = ["parent", "value"]
-    orphans = join_summary(pointers(rows), parent_keys(rows).select(*key).distinct(), key, "anti")
-    return orphans.select(*VIOLATION_COLUMNS, "cell_text")
+    as_given = pointers(rows).withColumn("cell_text", F.get("cells", F.col("spec.position")))
+    return _without_parent(as_given, rows).select(*VIOLATION_COLUMNS, "cell_text")
 
 
 def all_violations(rows: DataFrame) -> DataFrame:
@@ -110,7 +99,7 @@ def all_violations(rows: DataFrame) -> DataFrame:
         {"table_name": F.lit("load_rows"), "rule_name": F.lit("misshapen")}
     )
     row_faults = rows.withColumn("rule_name", F.explode("faults"))
-    findings = (misshapen, row_faults, repeated_values(rows), orphan_cells(rows))
+    findings = (misshapen, row_faults, repeated_values(rows), _without_parent(pointers(rows), rows))
     return union_all(found.select(*VIOLATION_COLUMNS) for found in findings)
 
 
@@ -133,6 +122,11 @@ def _violations(cells: DataFrame, *details: Column) -> DataFrame:
     return cells.select("table_name", F.col("fault").alias("rule_name"), "line_no", *details)
 
 
+def _without_parent(pointing: DataFrame, rows: DataFrame) -> DataFrame:
+    key = ["parent", "value"]
+    return join_summary(pointing, parent_keys(rows).select(*key).distinct(), key, "anti")
+
+
 def _unique_values(rows: DataFrame) -> DataFrame:
     """Each `value` of a row that no other row of its table may have, under its `rule_name`."""
 

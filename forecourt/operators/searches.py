@@ -15,7 +15,7 @@ from forecourt.operators.facts import sales_with_vehicles
 from forecourt.operators.joins import join_summary, union_all
 from forecourt.operators.ordering import lowest, total, with_preceding
 from forecourt.sources.tables import Tables
-from forecourt.workspace import checkpoint, concurrently
+from forecourt.workspace import checkpoint, concurrently, materialize, spread
 
 SEARCH_ROUTE = "vehicles"
 ATTRIBUTION_DAYS = 30
@@ -24,6 +24,10 @@ ATTRIBUTION_DAYS = 30
 _SCOPE = ["text", "store_zip", "body_style"]
 _CRITERIA = [*_SCOPE, "min_price", "max_price", "year_from", "year_to"]
 _ANY = ""
+# Round amounts that price bounds tend to be multiples of. Each divides those before it.
+_PRICE_STEPS = (10**9, 5000, 2500, 500, 100, 1)
+# A row of stock falls into dozens of scopes, so little of it makes a task.
+_STOCK_BYTES_PER_TASK = 30_000
 
 
 def logged_searches(requests: DataFrame) -> DataFrame:
@@ -41,19 +45,19 @@ def replay_searches(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     3. A search drops two markers, at its price bounds, into each year of its scope. One sweep down
        the prices tells how many cars lie between them.
     """
-    asked = _criteria(requests)
-    distinct, stock = concurrently(
+    asked, stock = concurrently(
         requests.sparkSession,
         [
-            lambda: checkpoint(asked.groupBy(*_CRITERIA).agg(F.min("seq").alias("search_id"))),
-            lambda: checkpoint(_counted_stock(catalogue)),
+            lambda: checkpoint(_criteria(requests).distinct()),
+            lambda: materialize(_counted_stock(catalogue)),
         ],
     )
-    scopes = checkpoint(distinct.groupBy(*_SCOPE).agg(F.min("search_id").alias("scope_id")))
+    distinct = checkpoint(asked.groupBy(*_CRITERIA).agg(F.min("seq").alias("search_id")))
+    scopes = materialize(_scopes(distinct))
     offers = checkpoint(_stock_per_scope(stock, scopes))
-    answers = _sweep_prices(offers, join_summary(distinct, scopes, _SCOPE))
+    answers = _sweep_prices(offers, distinct.join(scopes, _SCOPE))
     answered = distinct.join(answers, "search_id").drop("search_id")
-    return join_summary(asked.distinct(), answered, _CRITERIA, "left").select(
+    return asked.join(answered, _CRITERIA, "left").select(
         "seq", F.zeroifnull("match_count").alias("match_count"), "lowest_price"
     )
 
@@ -133,26 +137,48 @@ def _criteria(requests: DataFrame) -> DataFrame:
     return read.fillna(_ANY, _SCOPE)
 
 
+def _scopes(searches: DataFrame) -> DataFrame:
+    """Each scope with an id and the widest `step` that all its price bounds are multiples of, or 0.
+
+    No search of the scope can tell prices apart that lie between the same two multiples.
+    """
+
+    def step_of(bound: Column) -> Column:
+        is_open = F.abs(bound) == math.inf
+        fitting = [F.when(is_open | (bound % step == 0), step) for step in _PRICE_STEPS]
+        return F.coalesce(*fitting, F.lit(0))
+
+    step = F.least(step_of(F.col("min_price")), step_of(F.col("max_price")))
+    return searches.groupBy(*_SCOPE).agg(
+        F.min("search_id").alias("scope_id"), F.min(step).alias("step")
+    )
+
+
 def _counted_stock(catalogue: DataFrame) -> DataFrame:
     alike = [searched_title().alias("title"), "store_zip", "body_style", "model_year", "price"]
     return catalogue.groupBy(*alike).agg(F.count("*").alias("cars"))
 
 
 def _stock_per_scope(stock: DataFrame, scopes: DataFrame) -> DataFrame:
-    """The number of `cars` per `scope_id`, `model_year` and `price`."""
+    """The `cars` and their lowest `price` per `scope_id`, `model_year` and price `level`."""
 
     def own_or_any(column: str) -> Column:
         return F.explode(F.array_distinct(F.array(column, F.lit(_ANY))))
 
+    price, step = F.col("price").cast("double"), F.col("step")
+    between_steps = (F.floor(price / step) + F.ceil(price / step)) * step / 2
+    level = F.when(step > 0, between_steps).otherwise(price)
     titles = stock.select("title").distinct()
     found_by = texts_in_titles(scopes.select("text").distinct(), titles)
+    found_by = materialize(found_by.unionByName(titles.withColumn("text", F.lit(_ANY))))
     return (
-        stock.join(found_by.unionByName(titles.withColumn("text", F.lit(_ANY))), "title")
+        spread(stock, _STOCK_BYTES_PER_TASK)
+        .join(found_by, "title")
         .withColumn("store_zip", own_or_any("store_zip"))
         .withColumn("body_style", own_or_any("body_style"))
         .join(scopes, _SCOPE)
-        .groupBy("scope_id", "model_year", "price")
-        .agg(F.sum("cars").alias("cars"))
+        .groupBy("scope_id", "model_year", level.alias("level"))
+        .agg(F.sum("cars").alias("cars"), F.min("price").alias("price"))
     )
 
 
@@ -170,10 +196,10 @@ def _sweep_prices(offers: DataFrame, searches: DataFrame) -> DataFrame:
         .withColumn("model_year", F.explode("years"))
         .where(F.col("model_year").between(F.col("year_from"), F.col("year_to")))
         .select(*lane, "search_id", bounds.alias("level", "side"))
+        .where((F.col("side") > 0) | (F.col("level") < math.inf))
     )
-    cars = offers.withColumns({"level": F.col("price").cast("double"), "side": F.lit(0)})
     swept = with_preceding(
-        union_all([cars, markers]),
+        union_all([offers.withColumn("side", F.lit(0)), markers]),
         lane,
         [F.desc("level"), "side", "search_id"],
         {"passed": total("cars"), "cheapest": lowest("price")},

@@ -28,8 +28,8 @@ PANEL_COLUMNS = (
     "store_name",
 )
 
-# How many of the latest sales are tried for each place on the panel before all sales are joined.
-_SHORTLIST_PER_PLACE = 20
+# The shortlists that are tried before all sales are joined, in sales per place on the panel.
+_SHORTLISTS = (4, 1000)
 
 
 def latest_first() -> list[Column]:
@@ -67,11 +67,11 @@ def recent_transactions(tables: Tables, size: int = PANEL_SIZE) -> DataFrame:
     A shortlist of the latest sales nearly always holds enough of them. All sales are joined only
     if it does not.
     """
-    tried = size * _SHORTLIST_PER_PLACE
-    shortlist = tables.vehicle_sales.orderBy(*latest_first()).limit(tried)
-    panel = checkpoint(latest_panel(sale_details(shortlist, tables, tried), size))
-    if panel.count() == size or tables.vehicle_sales.count() <= tried:
-        return panel
+    for tried in (size * per_place for per_place in _SHORTLISTS):
+        shortlist = tables.vehicle_sales.orderBy(*latest_first()).limit(tried)
+        panel = checkpoint(latest_panel(sale_details(shortlist, tables, tried), size))
+        if panel.count() == size or tables.vehicle_sales.count() <= tried:
+            return panel
     return latest_panel(sale_details(tables.vehicle_sales, tables), size)
 
 

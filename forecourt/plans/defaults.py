@@ -4,7 +4,7 @@ from datetime import date
 
 from forecourt.operators.catalogue import VehicleSearch
 
-# The business day. Jobs never read the clock, so that running one again gives the same result.
+# The business day. A job never reads the clock itself, so that a rerun gives the same result.
 TODAY = date(2025, 5, 20)
 # The day on which the chain's records begin.
 HISTORY_START = date(2023, 6, 1)

@@ -77,7 +77,7 @@ def assign_ids(
 
 def load_all_or_nothing(staged: DataFrame, target: Target, today: date) -> Snapshot:
     """Replace the eight tables in `target` by `staged`, or raise `LoadRefused` and change none."""
-    rows = loading.shelve(staged, today)
+    rows = materialize(staging.read_rows(staged, today).drop("cells"))
     per_rule = quality.all_violations(rows).groupBy("table_name", "rule_name").count().collect()
     if per_rule:
         raise LoadRefused({(table, rule): lines for table, rule, lines in per_rule})

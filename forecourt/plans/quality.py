@@ -51,7 +51,7 @@ def quality_report(
     spark: SparkSession, source: str, target: str | None = None, today: date = defaults.TODAY
 ) -> DataFrame:
     """Write every violation in a staged load and count them per table and rule."""
-    rows = checkpoint(read_rows(open_tables(spark, source).load_rows, today))
+    rows = checkpoint(read_rows(open_tables(spark, source).load_rows, today).drop("cells"))
     written = Target(spark, target).publish({"violations": quality.all_violations(rows)})
     return quality.violation_counts(rows, written.read("violations"))
 

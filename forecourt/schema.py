@@ -57,7 +57,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's input fields, in order. The stored table also ends with `created_stamp`."""
+    """A table's input fields, key first. The stored table also ends with `created_stamp`."""
 
     name: str
     key: tuple[str, ...]
@@ -67,6 +67,10 @@ class Table:
     def stored_fields(self) -> tuple[Field, ...]:
         return tuple(field for field in self.fields if not field.secret)
 
+    @property
+    def non_key_fields(self) -> tuple[Field, ...]:
+        return tuple(field for field in self.fields if field.name not in self.key)
+
     @property
     def pointers(self) -> tuple[Field, ...]:
         """The fields that point to a row of another table."""
@@ -229,3 +233,12 @@ INPUT_DDL = {
 }
 
 DDL = {**{name: table.ddl for name, table in TABLES.items()}, **INPUT_DDL}
+
+# The web application's names for columns, where they do not follow from ours by rule.
+_IRREGULAR_NAMES = {"model_year": "Year", "mpg": "MPG", "state_code": "State"}
+
+
+def application_name(column: str) -> str:
+    """What the web application calls a column: `store_id` is `StoreID`, `brand` is `Brand`."""
+    words = ("ID" if word == "id" else word.capitalize() for word in column.split("_"))
+    return _IRREGULAR_NAMES.get(column) or "".join(words)

@@ -7,23 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.schema import application_name
 from forecourt.sources.snapshots import Snapshot, Target
 
-# The front end's member names that do not follow from the column's name by rule.
-_IRREGULAR_MEMBERS = {"model_year": "Year", "mpg": "MPG", "state_code": "State"}
-
-
-def member_name(column: str) -> str:
-    """What the front end calls a column: `store_id` is `StoreID`, `body_style` is `BodyStyle`."""
-    words = ("ID" if word == "id" else word.capitalize() for word in column.split("_"))
-    return _IRREGULAR_MEMBERS.get(column) or "".join(words)
-
 
 def for_front_end(rows: DataFrame) -> DataFrame:
     """`rows` under the front end's names, with money as text so that no client loses a cent."""
     money = [column for column, kind in rows.dtypes if kind.startswith("decimal")]
     as_text = rows.withColumns({column: F.col(column).cast("string") for column in money})
-    return as_text.toDF(*map(member_name, rows.columns))
+    return as_text.toDF(*map(application_name, rows.columns))
 
 
 def export_for_front_end(target: Target, results: Mapping[str, DataFrame]) -> Snapshot:

@@ -16,7 +16,6 @@ from forecourt.sources.files import Folder, stored_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_MIN_BYTES_PER_TASK = 128 * 2**10
 _FULL_SPLIT_BYTES = 128 * 2**20
 
 T = TypeVar("T")
@@ -49,7 +48,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` as a Parquet table that lasts until the application ends, and read it back.
 
     This costs a little more than a checkpoint, but Spark then knows the true size. It broadcasts
@@ -57,7 +56,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.parquet(folder)
     Folder(spark, folder).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -73,16 +72,21 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
         Folder(spark, folder).remove()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, bytes_per_task: int = 200_000) -> DataFrame:
     """Deal a modest input out to the idle cores before work that is costly per row.
 
-    A few well-compressed files would otherwise be parsed by a few tasks. Input with a full split
+    A few well-compressed files would otherwise keep only a few tasks busy. Input with a full split
     for every core is left alone, and so is a stream.
     """
     if rows.isStreaming:
         return rows
     size, cores = stored_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(size // _MIN_BYTES_PER_TASK, cores)
+    tasks = min(size // bytes_per_task, cores)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_SPLIT_BYTES else rows
 
 

@@ -110,9 +110,10 @@ def test_the_panel_holds_the_75_highest_ids_of_one_busy_day(spark, sample):
     assert values(panel, "trans_id") == list(range(80, 5, -1))
 
 
-def test_the_panel_is_filled_even_if_all_shortlisted_sales_dangle(spark, sample):
+@pytest.mark.parametrize("dangling", [200, 3000])
+def test_the_panel_is_filled_even_if_all_shortlisted_sales_dangle(spark, sample, dangling):
     sample.sold_vehicles(3, date(2020, 1, 1))
-    sample.sold_vehicles(200, buyer_id=404)
+    sample.sold_vehicles(dangling, buyer_id=404)
     assert values(dashboard.recent_transactions(spark, sample.save(), size=2), "trans_id") == [3, 2]
 
 

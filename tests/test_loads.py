@@ -9,11 +9,12 @@ from datetime import UTC, date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt import open_tables
 from forecourt.operators.inspection import orphan_rows
 from forecourt.plans import dashboard, loads, quality
-from forecourt.schema import TABLES, VEHICLES
+from forecourt.schema import TABLES, VEHICLES, application_name
 from forecourt.sources import jdbc
 from forecourt.sources.tables import SchemaMismatch
 from tests.sample import PASSWORD
@@ -147,17 +148,20 @@ def test_sign_up_files_give_away_no_password(spark, tmp_path, target):
     assert PASSWORD not in str(tuples(batch)) + all_text_below(target.root)
 
 
-def test_tables_survive_a_trip_through_a_database(spark, odd_source, target):
+def test_tables_survive_a_trip_through_a_database(spark, odd_source, target, monkeypatch):
     """Derby runs in memory inside the session's own process, without a server."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     database = jdbc.Database(url, names={"stores": "shops"}, max_connections=3)
     original = open_tables(spark, odd_source)
     for name in TABLES:
-        rows = original[name].toDF(*map(str.upper, original[name].columns))
+        spell = application_name if name == "vehicles" else str
+        rows = original[name].toDF(*(spell(column).upper() for column in original[name].columns))
         rows.write.jdbc(url, database.names.get(name, name))
 
-    assert jdbc.read_table(spark, database, VEHICLES).rdd.getNumPartitions() == 3
+    monkeypatch.setattr(jdbc, "MIN_ROWS_PER_CONNECTION", 10)
+    parts = jdbc.read_table(spark, database, VEHICLES).groupBy(F.spark_partition_id()).count()
+    assert values(parts, "count") == [pytest.approx(original.vehicles.count() / 3, rel=0.1)] * 3
     loads.load_jdbc(spark, database, target.root)
     copied = open_tables(spark, target.root, verify=True)
     for name in TABLES:
