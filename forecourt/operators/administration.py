@@ -42,9 +42,13 @@ class StockChanges:
         return self.outcomes.where(~F.col("status").isin(*APPLIED_STATUSES)).drop("vehicle_id")
 
 
+def change_requests(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("route").isin(ADD_ROUTE, DELETE_ROUTE))
+
+
 def judge_changes(requests: DataFrame, tables: Tables, first_id: int, today: date) -> StockChanges:
     """Settle the add and delete `requests` against `tables`, numbering from `first_id`."""
-    changes = requests.where(F.col("route").isin(ADD_ROUTE, DELETE_ROUTE))
+    changes = change_requests(requests)
     # A few accounts send nearly all changes. Picking them out spares the requests a shuffle.
     actors = materialize(acting_users(changes, tables.user_info))
     admins = actors.where(F.col("user_role") == ADMIN_ROLE)

@@ -10,17 +10,20 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import alphabetical, folded
 from forecourt.operators.facts import unsold_vehicles
+from forecourt.operators.joins import union_all
 from forecourt.sources.tables import Tables
-from forecourt.workspace import checkpoint
+from forecourt.workspace import materialize, spread
 
 MIN_BUNDLE_SUPPORT = Fraction(2, 100)
 
+# A set of features holds dozens of bundles, so few sets make a task.
+_SETS_BYTES_PER_TASK = 20_000
+
 
 def named_links(tables: Tables) -> DataFrame:
     """The links of vehicles to features that exist, with the feature's name."""
@@ -64,22 +67,42 @@ def vehicles_with_features(tables: Tables, wanted: Sequence[str]) -> DataFrame:
 def feature_bundles(tables: Tables, min_support: Fraction = MIN_BUNDLE_SUPPORT) -> DataFrame:
     """Every set of two or more features that a share `min_support` of equipped vehicles has.
 
-    The share is turned into a count in exact arithmetic. FP-growth gets half a vehicle less, so
-    that its floating-point threshold cannot land on the wrong side.
+    Bundles grow by one feature per pass, and only frequent ones are extended (Apriori). Each pass
+    streams the distinct feature sets and shuffles nothing but partial counts. FP-growth would
+    gather all sets with a given feature in one task.
     """
-    baskets = checkpoint(
+    equipment = materialize(
         named_links(tables)
         .join(tables.vehicles, "vehicle_id", "semi")
         .groupBy("vehicle_id")
-        .agg(F.collect_set("feature_id").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_set("feature_id")).alias("rest"))
+        .groupBy("rest")
+        .agg(F.count("*").alias("cars"))
+    )
+    equipped = equipment.agg(F.sum("cars")).first()[0] or 1
+    needed = math.ceil(min_support * equipped)
+
+    held = spread(equipment, _SETS_BYTES_PER_TASK).withColumn("bundle", F.expr("array()"))
+    by_size: list[DataFrame] = []
+    while not by_size or not by_size[-1].isEmpty():
+        held = _with_one_more_feature(held)
+        counts = held.groupBy("bundle").agg(F.sum("cars").alias("vehicle_count"))
+        by_size.append(materialize(counts.where(F.col("vehicle_count") >= needed)))
+        held = held.join(by_size[-1], "bundle", "semi")
+
+    bundles = union_all(by_size).where(F.size("bundle") > 1)
+    return bundles.select(
+        F.array_join(F.col("bundle").cast("array<string>"), ",").alias("feature_ids"),
+        F.size("bundle").alias("bundle_size"),
+        "vehicle_count",
+        (F.col("vehicle_count") / equipped).alias("support"),
     )
-    equipped = max(baskets.count(), 1)
-    needed = max(math.ceil(min_support * equipped), 1)
-    frequent = FPGrowth(minSupport=(needed - 0.5) / equipped).fit(baskets).freqItemsets
-    return frequent.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("feature_ids"),
-        F.size("items").alias("bundle_size"),
-        F.col("freq").alias("vehicle_count"),
-        (F.col("freq") / equipped).alias("support"),
+
+
+def _with_one_more_feature(held: DataFrame) -> DataFrame:
+    """Extend each `bundle` by each of the `rest`, the higher features that its `cars` also have."""
+    return held.select("*", F.posexplode("rest").alias("place", "feature_id")).select(
+        F.concat("bundle", F.array("feature_id")).alias("bundle"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "cars",
     )

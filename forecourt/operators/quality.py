@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import folded
 from forecourt.operators.joins import join_summary, union_all
-from forecourt.operators.staging import by_table, each_value, read_cells
+from forecourt.operators.staging import at_field, by_table, each_field, is_well_shaped, read_cells
 from forecourt.schema import TABLES, Field, Table
 
 VIOLATION_COLUMNS = ("table_name", "rule_name", "line_no")
 
 
-def null_cells(staged: DataFrame, today: date) -> DataFrame:
+def null_cells(staged: DataFrame) -> DataFrame:
     """The nulls in required fields."""
-    cells = read_cells(staged, today, lambda field: field.required)
-    return _violations(cells.where(F.col("cell").isNull()))
+    required = each_field(
+        staged.where(is_well_shaped()),
+        lambda table: [field for field in table.fields if field.required],
+    )
+    nulls = required.where(at_field("cells").isNull())
+    return _violations(nulls.withColumn("fault", F.concat(F.lit("not_null_"), "spec.name")))
 
 
 def misfit_cells(staged: DataFrame, today: date) -> DataFrame:
@@ -73,8 +77,13 @@ def repeated_values(rows: DataFrame) -> DataFrame:
 
 def pointers(rows: DataFrame) -> DataFrame:
     """Each `value` by which a row of `staging.read_rows` points to a key of the table `parent`."""
-    rules = {"rule_name": F.col("spec.foreign_key_rule"), "parent": F.col("spec.parent")}
-    return each_value(rows, lambda table: table.pointers).dropna(subset="value").withColumns(rules)
+    described = {
+        "rule_name": F.col("spec.foreign_key_rule"),
+        "parent": F.col("spec.parent"),
+        "value": at_field("values"),
+    }
+    fields = each_field(rows, lambda table: table.pointers)
+    return fields.withColumns(described).dropna(subset="value")
 
 
 def parent_keys(rows: DataFrame) -> DataFrame:
@@ -89,7 +98,7 @@ def parent_keys(rows: DataFrame) -> DataFrame:
 
 def orphan_cells(rows: DataFrame) -> DataFrame:
     """The cells in rows of `staging.read_rows` that point to a key that no staged row has."""
-    as_given = pointers(rows).withColumn("cell_text", F.get("cells", F.col("spec.position")))
+    as_given = pointers(rows).withColumn("cell_text", at_field("cells"))
     return _without_parent(as_given, rows).select(*VIOLATION_COLUMNS, "cell_text")
 
 
@@ -138,9 +147,9 @@ def _unique_values(rows: DataFrame) -> DataFrame:
     is_pair = by_table(lambda table: len(table.key)) == 2
     key = F.when(is_pair, F.concat(first, F.lit(":"), second)).otherwise(first)
     rule = F.when(is_key, "primary_key").otherwise(F.concat(F.lit("unique_"), "spec.name"))
-    value = F.when(is_key, key).otherwise(folded("value"))
+    value = F.when(is_key, key).otherwise(folded(at_field("values")))
     return (
-        each_value(rows, key_and_unique_fields)
-        .where(F.when(is_key, key).otherwise(F.col("value")).isNotNull())
+        each_field(rows, key_and_unique_fields)
         .select("table_name", "line_no", rule.alias("rule_name"), value.alias("value"))
+        .dropna(subset="value")
     )

@@ -14,6 +14,7 @@ from forecourt.operators.identifiers import with_new_ids
 from forecourt.operators.joins import join_summary, union_all
 from forecourt.operators.payloads import SIGN_UP_MEMBERS, with_members
 from forecourt.schema import USER_INFO
+from forecourt.workspace import materialize
 
 # What a sign-up stores for the details that its form does not ask for.
 PLACEHOLDER_PHONE = "000-000-0000"
@@ -54,12 +55,13 @@ def register_buyers(registrations: DataFrame, users: DataFrame, first_id: int) -
     An email goes to its first flawless sign-up unless a user already has it. Later complete
     attempts are `email_taken`, whatever else is wrong with them. A rejection reserves nothing.
     """
-    sign_ups = read_sign_ups(registrations).distinct()
+    sign_ups = materialize(read_sign_ups(registrations).distinct())
     flaw, seq = F.col("flaw"), F.col("seq")
+    in_use = email_keys(users).join(sign_ups.select("email_key").distinct(), "email_key", "semi")
     claims = union_all(
         [
-            sign_ups.select("email_key", F.when(flaw.isNull(), seq).alias("seq")),
-            email_keys(users).withColumn("is_stored", F.lit(True)),
+            sign_ups.where(flaw.isNull()).select("email_key", "seq"),
+            in_use.withColumn("is_stored", F.lit(True)),
         ]
     )
     owners = claims.groupBy("email_key").agg(

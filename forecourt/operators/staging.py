@@ -31,6 +31,10 @@ def by_table(number_of: Callable[[Table], int]) -> Column:
     return F.expr(f"CASE table_name {' '.join(cases)} END")
 
 
+def is_well_shaped() -> Column:
+    return F.array_size("cells") == by_table(lambda table: len(table.fields))
+
+
 def read_rows(staged: DataFrame, today: date) -> DataFrame:
     """Every staged row with its `values` and the row rules it breaks, as `faults`.
 
@@ -44,7 +48,7 @@ def read_rows(staged: DataFrame, today: date) -> DataFrame:
     secret_faults = F.concat(
         cell_faults(secrets, secrets, secret_specs), broken_password_rules(F.get(secrets, 0))
     )
-    harmless = staged.withColumn("cells", F.when(_is_well_shaped(), cells)).select(
+    harmless = staged.withColumn("cells", F.when(is_well_shaped(), cells)).select(
         "line_no",
         "table_name",
         cells.isNotNull().alias("well_shaped"),
@@ -71,16 +75,20 @@ def read_cells(staged: DataFrame, today: date, wanted: Callable[[Field], object]
     concerned = [name for name, table in TABLES.items() if any(map(wanted, table.fields))]
     specs = field_specs(table_name, lambda table: filter(wanted, table.fields))
     return (
-        staged.where(table_name.isin(concerned) & _is_well_shaped())
+        staged.where(table_name.isin(concerned) & is_well_shaped())
         .select("line_no", "table_name", F.inline(F.transform(specs, read)))
         .withColumn("fault", cell_fault(F.col("cell"), F.col("value"), F.col("spec")))
     )
 
 
-def each_value(rows: DataFrame, fields_of: Callable[[Table], Iterable[Field]]) -> DataFrame:
-    """The rows of `read_rows`, once for each chosen field, with that field's `spec` and `value`."""
-    fields = rows.withColumn("spec", F.explode(field_specs(F.col("table_name"), fields_of)))
-    return fields.withColumn("value", F.get("values", F.col("spec.position")))
+def each_field(rows: DataFrame, fields_of: Callable[[Table], Iterable[Field]]) -> DataFrame:
+    """Each row once for each chosen field of its table, with that field's `spec`."""
+    return rows.withColumn("spec", F.explode(field_specs(F.col("table_name"), fields_of)))
+
+
+def at_field(array: str) -> Column:
+    """In a row of `each_field`, the field's element of `cells` or `values`."""
+    return F.get(array, F.col("spec.position"))
 
 
 def stored_columns(table: Table, today: date) -> list[Column]:
@@ -92,11 +100,7 @@ def stored_columns(table: Table, today: date) -> list[Column]:
 def typed_rows(staged: DataFrame, table: Table, today: date) -> DataFrame:
     """The well-shaped rows of `table` as typed values, with a count of the unreadable cells."""
     unreadable = F.size(F.array_compact("cells")) - F.size(F.array_compact("values"))
-    rows = read_rows(staged.where((F.col("table_name") == table.name) & _is_well_shaped()), today)
+    rows = read_rows(staged.where((F.col("table_name") == table.name) & is_well_shaped()), today)
     return rows.select(
         "line_no", *stored_columns(table, today), unreadable.alias("unreadable_cells")
     )
-
-
-def _is_well_shaped() -> Column:
-    return F.array_size("cells") == by_table(lambda table: len(table.fields))

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.formats import full_name
 from forecourt.operators.joins import broadcast_if_few
-from forecourt.operators.ordering import highest, total, with_preceding
+from forecourt.operators.ordering import highest, total, with_position, with_preceding
 from forecourt.operators.stores import store_names
 from forecourt.schema import MONEY_TOTAL
 from forecourt.sources.tables import Tables
-from forecourt.workspace import checkpoint
 
 PANEL_SIZE = 75
 PANEL_COLUMNS = (
@@ -55,10 +54,9 @@ def sale_details(sales: DataFrame, tables: Tables, at_most: int | None = None) -
 
 
 def latest_panel(details: DataFrame, size: int) -> DataFrame:
-    """The `size` latest of the described sales, numbered. The window sees only those."""
+    """The `size` latest of the described sales, numbered."""
     panel = details.select(*PANEL_COLUMNS).orderBy(*latest_first()).limit(size)
-    place = F.row_number().over(Window.orderBy(*latest_first()))
-    return panel.withColumn("list_position", place.cast("bigint"))
+    return with_position(panel, latest_first())
 
 
 def recent_transactions(tables: Tables, size: int = PANEL_SIZE) -> DataFrame:
@@ -69,7 +67,7 @@ def recent_transactions(tables: Tables, size: int = PANEL_SIZE) -> DataFrame:
     """
     for tried in (size * per_place for per_place in _SHORTLISTS):
         shortlist = tables.vehicle_sales.orderBy(*latest_first()).limit(tried)
-        panel = checkpoint(latest_panel(sale_details(shortlist, tables, tried), size))
+        panel = latest_panel(sale_details(shortlist, tables, tried), size)
         if panel.count() == size or tables.vehicle_sales.count() <= tried:
             return panel
     return latest_panel(sale_details(tables.vehicle_sales, tables), size)

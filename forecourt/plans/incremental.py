@@ -18,7 +18,7 @@ from forecourt.operators.intake import is_inserted
 from forecourt.plans import defaults
 from forecourt.sources.snapshots import Snapshot, Target
 from forecourt.sources.tables import Tables, open_tables
-from forecourt.workspace import checkpoint
+from forecourt.workspace import checkpoint, materialize
 
 
 def open_stock(target: Target, tables: Tables) -> Snapshot:
@@ -33,14 +33,13 @@ def open_stock(target: Target, tables: Tables) -> Snapshot:
 
 
 def merge_admin_batch(target: Target, tables: Tables, batch: DataFrame, today: date) -> Snapshot:
-    """Apply to the stock in `target` the requests of `batch` that follow the last applied `seq`.
+    """Apply to the stock in `target` those requests of `batch` that it has not seen yet.
 
     Only the files that lose a vehicle are rewritten. Applied requests are appended to the table
     `movements` and refused ones to `quarantine`.
     """
     stock = open_stock(target, tables)
-    if "last_seq" in stock.state:
-        batch = batch.where(F.col("seq") > stock.state["last_seq"])
+    batch = materialize(_unseen(administration.change_requests(batch), stock))
     last_seq = batch.agg(F.max("seq")).first()[0]
     if last_seq is None and "movements" in stock:
         return stock
@@ -56,10 +55,19 @@ def merge_admin_batch(target: Target, tables: Tables, batch: DataFrame, today: d
     draft.append("quarantine", changes.refused)
     draft.state["next_vehicle_id"] += changes.outcomes.where(is_inserted()).count()
     if last_seq is not None:
-        draft.state["last_seq"] = last_seq
+        draft.state["last_seq"] = max(last_seq, stock.state.get("last_seq", last_seq))
     return draft.commit()
 
 
+def _unseen(requests: DataFrame, stock: Snapshot) -> DataFrame:
+    """The `requests` after the last applied `seq`, and earlier ones that were delivered late."""
+    if "last_seq" not in stock.state:
+        return requests
+    is_later = F.col("seq") > stock.state["last_seq"]
+    seen = stock.read("movements").select("seq").union(stock.read("quarantine").select("seq"))
+    return requests.where(is_later).unionByName(requests.where(~is_later).join(seen, "seq", "anti"))
+
+
 def in_seq_order(requests: DataFrame, batches: int) -> list[DataFrame]:
     """Cut `requests` into at most `batches` consecutive ranges of `seq` of about equal size."""
     shares = [step / batches for step in range(1, batches + 1)]

@@ -15,9 +15,9 @@ from forecourt.sources.tables import open_tables
 from forecourt.workspace import checkpoint
 
 
-def check_not_null(spark: SparkSession, source: str, today: date = defaults.TODAY) -> DataFrame:
+def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """Find nulls in the required columns and keys of the staged rows."""
-    return quality.null_cells(open_tables(spark, source).load_rows, today)
+    return quality.null_cells(open_tables(spark, source).load_rows)
 
 
 def check_type_bounds(spark: SparkSession, source: str, today: date = defaults.TODAY) -> DataFrame:

@@ -36,6 +36,7 @@ def stream(
     today: date = defaults.TODAY,
     files_per_batch: int | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Feed a streaming job the Parquet files that land in a folder, resuming where it last stopped.
 
@@ -59,4 +60,4 @@ def stream(
         for table in streamed
     }
     writer = job(open_tables(spark, source).replacing(**streams), Target(spark, target))
-    runtime.start(spark, writer, every).awaitTermination()
+    runtime.start(spark, writer, every, state_partitions).awaitTermination()

@@ -33,8 +33,8 @@ def vehicle_intake(tables: Tables, target: Target, today: date) -> DataStreamWri
         draft.append("quarantine", intake.rejected_additions(outcomes))
         draft.state["next_id"] = first_id + accepted.count()
 
-    judged = intake.judge_additions(tables.admin_requests, tables.stores)
-    return publish_batches(judged.dropDuplicates(["seq"]), target, append)
+    adds = tables.admin_requests.where(F.col("route") == intake.ADD_ROUTE).dropDuplicates(["seq"])
+    return publish_batches(intake.judge_additions(adds, tables.stores), target, append)
 
 
 def register_buyers(tables: Tables, target: Target, today: date) -> DataStreamWriter:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.schema import DDL
+from forecourt.session import settings
 from forecourt.sources.snapshots import Draft, Target
 from forecourt.workspace import temporary_table
 
@@ -68,18 +69,21 @@ def upsert_groups(
     )
 
 
-def start(spark: SparkSession, job: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession,
+    job: DataStreamWriter,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Start a job that looks for input `every` interval, or else catches up once and stops.
 
-    `STATE_SETTINGS` apply to it unless the session makes any of these settings itself.
+    `STATE_SETTINGS` apply to it unless the session makes any of these settings itself. The first
+    start fixes `state_partitions` for good; the default is the session's shuffle partitions.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     is_configured = any(spark.conf.get(name, None) for name in STATE_SETTINGS)
-    lent = {} if is_configured else STATE_SETTINGS
-    try:
-        for name, value in lent.items():
-            spark.conf.set(name, value)
+    for_this_stream = {} if is_configured else dict(STATE_SETTINGS)
+    if state_partitions:
+        for_this_stream["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with settings(spark, for_this_stream):
         return job.trigger(**trigger).start()
-    finally:
-        for name in lent:
-            spark.conf.unset(name)

@@ -36,7 +36,7 @@ def recent_transactions(
     """
 
     def refresh(batch: DataFrame, draft: Draft) -> None:
-        contenders = [transactions.sale_details(batch, tables, at_most=batch.count())]
+        contenders = [transactions.recent_transactions(tables.replacing(vehicle_sales=batch), size)]
         if "recent_transactions" in draft.base:
             contenders.append(draft.base.read("recent_transactions"))
         draft.replace("recent_transactions", transactions.latest_panel(union_all(contenders), size))

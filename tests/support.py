@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -103,21 +101,6 @@ def executed_plan(rows: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def all_text_below(folder: Path | str) -> str:
     """Everything in the Parquet and JSON files below `folder`, for checking what was written."""
     tables = (pq.ParquetFile(path).read().to_pydict() for path in Path(folder).rglob("*.parquet"))

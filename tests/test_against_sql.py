@@ -24,7 +24,8 @@ from forecourt.plans import (
     users,
     users_sql,
 )
-from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, settings
+from forecourt.session import settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder
 
 SQL = {
     dashboard.inventory_by_body_type: dashboard_sql.INVENTORY_BY_BODY_TYPE,

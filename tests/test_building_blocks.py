@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import graphs, joins, neighbours, ordering
 from forecourt.operators.searches import texts_in_titles
-from tests.support import AS_IF_LARGE, assert_same_rows, by_key, settings, tuples, values
+from forecourt.session import settings
+from tests.support import AS_IF_LARGE, assert_same_rows, by_key, tuples, values
 
 
 @pytest.fixture

@@ -122,6 +122,16 @@ def test_batches_and_a_stop_give_the_same_stock_as_one_pass(
         assert sum(values(balance, f"vehicles_{status}")) == applied > 0
 
 
+def test_a_request_delivered_after_its_batch_is_still_applied_once(spark, sample, target):
+    sample.add_request(seq=20)
+    sample.delete_request("1", seq=30)
+    incremental.resume_admin_changes(spark, sample.save(), target.root, batches=1)
+    sample.add_request(seq=10)
+    incremental.resume_admin_changes(spark, sample.save(), target.root, batches=1)
+    assert values(target.current().read("vehicles"), "vehicle_id") == [2]
+    assert target.current().state == {"last_seq": 30, "next_vehicle_id": 3}
+
+
 def test_the_sales_summary_takes_each_sale_once_however_late(spark, sample, target):
     def sell(number, sold_in, entered_in):
         sample.vehicle(number)

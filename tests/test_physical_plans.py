@@ -12,14 +12,8 @@ from forecourt.operators import joins
 from forecourt.operators.catalogue import VehicleSearch, catalogue
 from forecourt.operators.facts import unsold_vehicles
 from forecourt.plans import dashboard, loads, quality, sales, stock, users
-from tests.support import (
-    AS_IF_LARGE,
-    assert_same_rows,
-    data_folder,
-    executed_plan,
-    settings,
-    tuples,
-)
+from forecourt.session import settings
+from tests.support import AS_IF_LARGE, assert_same_rows, data_folder, executed_plan, tuples
 
 # Scales Spark's idea of a hot partition down to test sizes, and leaves other rules at the default.
 TINY_SKEW_THRESHOLDS = {

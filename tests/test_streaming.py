@@ -14,6 +14,7 @@ from forecourt.operators.facts import sales_with_vehicles, unsold_vehicles
 from forecourt.operators.sales import monthly_summary
 from forecourt.plans import changes as batch_changes
 from forecourt.plans import dashboard, streams, users
+from forecourt.session import settings
 from forecourt.sources import snapshots
 from forecourt.streaming import activity, changes, runtime, sales, stock
 from tests.odd_rows import BIG
@@ -24,7 +25,6 @@ from tests.support import (
     all_text_below,
     assert_same_rows,
     by_key,
-    settings,
     tuples,
     values,
 )
