@@ -82,16 +82,18 @@ def _unmet_needs(candidates: DataFrame) -> DataFrame:
         .join(parent_keys(candidates), ["parent", "value"], "left")
         .select("line_no", "rule_name", "parent_line")
     )
+    without_parent = needs.where(F.col("parent_line").isNull())
 
     def unmet(fallen: DataFrame) -> DataFrame:
         parents = fallen.select(F.col("line_no").alias("parent_line"))
-        return union_all([without_parent, needs.join(parents, "parent_line", "semi")])
+        return without_parent.unionByName(needs.join(parents, "parent_line", "semi"))
 
-    without_parent = needs.where(F.col("parent_line").isNull())
-    fallen = materialize(unmet(without_parent).select("line_no"))
-    fallen = fallen.unionByName(_fallen_stores(needs, fallen))
-    fallen = materialize(fallen.unionByName(unmet(fallen).select("line_no")))
-    return unmet(fallen).select("line_no", "rule_name")
+    def one_level_down(fallen: DataFrame) -> DataFrame:
+        return materialize(union_all([fallen, unmet(fallen)]).select("line_no"))
+
+    before_cycle = one_level_down(without_parent)
+    after_cycle = one_level_down(before_cycle.unionByName(_fallen_stores(needs, before_cycle)))
+    return unmet(after_cycle).select("line_no", "rule_name")
 
 
 def _fallen_stores(needs: DataFrame, fallen: DataFrame) -> DataFrame:
