@@ -11,7 +11,7 @@ from forecourt.operators.graphs import reachable
 from forecourt.operators.joins import union_all
 from forecourt.schema import TABLES
 from forecourt.sources.tables import Tables
-from forecourt.workspace import concurrently, materialize
+from forecourt.workspace import materialize, materialize_all
 
 # Rows of these tables are in an extract only if they belong to one of its own stores.
 OWNED_TABLES = ("vehicles", "vehicle_sales", "vehicle_feat_map")
@@ -29,14 +29,10 @@ def extract(tables: Tables, store_ids: DataFrame) -> dict[str, DataFrame]:
     A buyer brings their own store, that store its manager, the manager perhaps another store, and
     so on. Stores that come in this way do not bring their vehicles.
     """
-    spark = store_ids.sparkSession
     vehicles = materialize(tables.vehicles.join(store_ids, "store_id", "semi"))
-    sales, links = concurrently(
-        spark,
-        [
-            lambda: materialize(tables.vehicle_sales.join(vehicles, "vehicle_id", "semi")),
-            lambda: materialize(tables.vehicle_feat_map.join(vehicles, "vehicle_id", "semi")),
-        ],
+    sales, links = materialize_all(
+        tables.vehicle_sales.join(vehicles, "vehicle_id", "semi"),
+        tables.vehicle_feat_map.join(vehicles, "vehicle_id", "semi"),
     )
     cut = {"vehicles": vehicles, "vehicle_sales": sales, "vehicle_feat_map": links}
 

@@ -4,8 +4,8 @@ Each log applies in `seq` order. A request takes effect when it and all earlier
 been received, and that time, `applied_at`, interleaves the logs.
 
 Nothing runs in sequence. What sign-ups and stock changes do is settled by their batch operators.
-A later request then sees a user if that user's moment precedes its own, and sees the opening stock
-plus a running total of the changes.
+A later request then sees a user if that user's moment precedes its own, and sees of each list the
+opening size plus a running total of the changes. What was stored from the start has a null moment.
 """
 
 from __future__ import annotations
@@ -16,34 +16,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import month_start, utc_date
 from forecourt.functions.text import non_empty, trimmed
-from forecourt.operators import reports
+from forecourt.operators import list_sizes
 from forecourt.operators.access import access_status, with_email_owner
-from forecourt.operators.administration import StockChanges, judge_changes, stock_movements
-from forecourt.operators.facts import unsold_vehicles
+from forecourt.operators.administration import judge_changes, stock_movements
 from forecourt.operators.identifiers import next_id
 from forecourt.operators.intake import is_inserted
 from forecourt.operators.joins import union_all
 from forecourt.operators.ordering import highest, total, with_preceding
 from forecourt.operators.registration import BUYER_ROLE, register_buyers
 from forecourt.operators.searches import SEARCH_ROUTE
-from forecourt.operators.stores import located_stores, per_store, store_profiles
-from forecourt.operators.transactions import recent_transactions
 from forecourt.sources.tables import Tables
-from forecourt.workspace import concurrently, materialize
+from forecourt.workspace import concurrently, materialize, materialize_all
 
 # Of requests that take effect at the same instant, those of an earlier log here go first.
 LOGS = ("registrations", "admin_requests", "api_requests")
-LIST_ROUTES = (
-    "vehicles",
-    "admin_list",
-    "inventory",
-    "monthly_sales",
-    "high_performing_stores",
-    "transactions",
-    "stores",
-    "store_zips",
-)
 
 _REQUEST = ["log_name", "seq"]
 
@@ -57,36 +45,32 @@ def replay_history(tables: Tables, today: date) -> DataFrame:
     - `reply_rows` is the number of rows in the answer to an allowed list or report. A vehicle list
       is narrowed by ZIP code only, as the rest of a search is applied by the front end.
 
-    The logs hold no sales, so the sales reports are those of `today` throughout.
+    The logs hold no sales, so every request sees all of them. The monthly report is that of the
+    month in which it was asked for.
     """
     first_id = functools.partial(next_id, tables)
-    timeline, sign_ups, changes, fixed = concurrently(
+    timeline, sign_ups, changes = concurrently(
         tables.vehicles.sparkSession,
         [
             lambda: materialize(_timeline(tables)),
             lambda: register_buyers(tables.registrations, tables.user_info, first_id("user_info")),
             lambda: judge_changes(tables.admin_requests, tables, first_id("vehicles"), today),
-            lambda: materialize(_fixed_list_sizes(tables, today)),
         ],
     )
     newcomers = _at_moment(sign_ups.where(is_inserted()), timeline, "registrations").select(
         "user_id", "email", F.lit(BUYER_ROLE).alias("user_role"), F.col("moment").alias("since")
     )
-    users = union_all([tables.user_info.select("user_id", "email", "user_role"), newcomers])
-    requests, stock = concurrently(
-        timeline.sparkSession,
-        [
-            lambda: materialize(_with_access(timeline, users)),
-            lambda: materialize(_stock_list_changes(tables, changes, timeline)),
-        ],
-    )
+    everyone = union_all([tables.user_info.select("user_id", "email", "user_role"), newcomers])
+    moved = _at_moment(stock_movements(changes, tables), timeline, "admin_requests")
+    users, moves = materialize_all(everyone, moved)
 
+    requests = _with_access(timeline, users)
     answers = union_all(
         [
             _answers("registrations", sign_ups, "user_id"),
             _answers("admin_requests", changes.outcomes, "vehicle_id"),
             _login_answers(timeline, users),
-            _list_answers(requests, union_all([fixed, stock])),
+            _list_answers(requests, list_sizes.size_changes(tables, moves, users)),
         ]
     )
     status = F.when(F.col("access") == "allowed", F.col("status"))
@@ -154,61 +138,12 @@ def _login_answers(timeline: DataFrame, users: DataFrame) -> DataFrame:
     return logins.select(*_REQUEST, status.alias("status"), user_id.alias("subject_id"))
 
 
-def _list_name(route: Column, zip_code: Column) -> Column:
-    """A route's list, or for a vehicle list with a ZIP code, that part of it."""
-    return F.concat_ws(" in ", route, F.when(route == SEARCH_ROUTE, zip_code))
-
-
-def _list_answers(requests: DataFrame, list_changes: DataFrame) -> DataFrame:
-    """The size of the list that each request reads: the sum of all earlier `list_changes`."""
-    wanted = _list_name(F.col("route"), non_empty(trimmed("zip_code")))
-    reads = requests.where((F.col("access") == "allowed") & F.col("route").isin(*LIST_ROUTES))
-    events = union_all([reads.select(*_REQUEST, "moment", wanted.alias("list")), list_changes])
-    counted = with_preceding(events, ["list"], ["moment"], {"reply_rows": total("change")})
-    return counted.dropna(subset="seq").select(*_REQUEST, "reply_rows")
-
-
-def _fixed_list_sizes(tables: Tables, today: date) -> DataFrame:
-    """The lists that no request changes, each as one `change` from before all moments."""
-    lists = {
-        "stores": tables.stores,
-        "store_zips": located_stores(tables).select("zip_code").distinct(),
-        "monthly_sales": reports.monthly_sales_by_body_type(tables, today),
-        "high_performing_stores": reports.high_performing_stores(tables),
-        "transactions": recent_transactions(tables),
-    }
-    rows = union_all(rows.select(F.lit(name).alias("list")) for name, rows in lists.items())
-    return rows.groupBy("list").agg(F.count("*").alias("change"))
-
-
-def _stock_list_changes(tables: Tables, changes: StockChanges, timeline: DataFrame) -> DataFrame:
-    """How the opening stock, whose moment is null, and each applied request change the lists."""
-    shelf, cars = ["store_id", "body_style"], F.col("cars")
-    opening = unsold_vehicles(tables).groupBy(*shelf).agg(F.count("*").alias("cars"))
-    moved = stock_movements(changes, tables).join(tables.vehicle_sales, "vehicle_id", "anti")
-    moves = _at_moment(moved, timeline, "admin_requests").select(
-        *shelf, "moment", F.when(is_inserted(), 1).otherwise(-1).alias("cars")
-    )
-    shelves = with_preceding(union_all([opening, moves]), shelf, ["moment"], {"had": total(cars)})
-
-    had = F.col("had")
-    shelves_in_use = (had + cars > 0).cast("bigint") - (had > 0).cast("bigint")
-    is_located = F.col("zip_code").isNotNull()
-    effects = [
-        (F.lit("admin_list"), cars),
-        (F.lit("vehicles"), F.when(is_located, cars)),
-        (_list_name(F.lit("vehicles"), F.col("zip_code")), F.when(is_located, cars)),
-        (F.lit("inventory"), F.when(F.col("manager_name").isNotNull(), shelves_in_use)),
-    ]
-    stores = (
-        tables.stores.select("store_id")
-        .join(located_stores(tables).select("store_id", "zip_code"), "store_id", "left")
-        .join(store_profiles(tables).select("store_id", "manager_name"), "store_id", "left")
-    )
-    each_effect = F.array(*[F.struct(name.alias("list"), by.alias("by")) for name, by in effects])
-    return (
-        shelves.join(per_store(stores, tables), "store_id")
-        .select("moment", F.inline(each_effect))
-        .groupBy("list", "moment")
-        .agg(F.sum("by").alias("change"))
-    )
+def _list_answers(requests: DataFrame, size_changes: DataFrame) -> DataFrame:
+    """The size of the list that each request reads: the sum of all earlier `size_changes`."""
+    route, month = F.col("route"), month_start(utc_date("moment.applied_at")).cast("string")
+    part = F.when(route == SEARCH_ROUTE, non_empty(trimmed("zip_code")))
+    wanted = list_sizes.list_name(route, part.when(route == "monthly_sales", month))
+    reads = requests.where((F.col("access") == "allowed") & route.isin(*list_sizes.LIST_ROUTES))
+    events = union_all([reads.select(*_REQUEST, "moment", wanted.alias("list")), size_changes])
+    sizes = with_preceding(events, ["list"], ["moment"], {"reply_rows": total("change")})
+    return sizes.dropna(subset="seq").select(*_REQUEST, "reply_rows")

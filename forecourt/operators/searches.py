@@ -15,7 +15,7 @@ from forecourt.operators.facts import sales_with_vehicles
 from forecourt.operators.joins import join_summary, union_all
 from forecourt.operators.ordering import lowest, total, with_preceding
 from forecourt.sources.tables import Tables
-from forecourt.workspace import checkpoint, concurrently, materialize, spread
+from forecourt.workspace import checkpoint, materialize, materialize_all, spread
 
 SEARCH_ROUTE = "vehicles"
 ATTRIBUTION_DAYS = 30
@@ -45,15 +45,10 @@ def replay_searches(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     3. A search drops two markers, at its price bounds, into each year of its scope. One sweep down
        the prices tells how many cars lie between them.
     """
-    asked, stock = concurrently(
-        requests.sparkSession,
-        [
-            lambda: checkpoint(_criteria(requests).distinct()),
-            lambda: materialize(_counted_stock(catalogue)),
-        ],
+    asked, stock = materialize_all(_criteria(requests).distinct(), _counted_stock(catalogue))
+    distinct, scopes = materialize_all(
+        asked.groupBy(*_CRITERIA).agg(F.min("seq").alias("search_id")), _scopes(asked)
     )
-    distinct = checkpoint(asked.groupBy(*_CRITERIA).agg(F.min("seq").alias("search_id")))
-    scopes = materialize(_scopes(distinct))
     offers = checkpoint(_stock_per_scope(stock, scopes))
     answers = _sweep_prices(offers, distinct.join(scopes, _SCOPE))
     answered = distinct.join(answers, "search_id").drop("search_id")
@@ -149,9 +144,7 @@ def _scopes(searches: DataFrame) -> DataFrame:
         return F.coalesce(*fitting, F.lit(0))
 
     step = F.least(step_of(F.col("min_price")), step_of(F.col("max_price")))
-    return searches.groupBy(*_SCOPE).agg(
-        F.min("search_id").alias("scope_id"), F.min(step).alias("step")
-    )
+    return searches.groupBy(*_SCOPE).agg(F.min("seq").alias("scope_id"), F.min(step).alias("step"))
 
 
 def _counted_stock(catalogue: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,6 +62,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent results side by side."""
+    return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 @contextmanager
 def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but read back in the session `spark` and removed after the block."""

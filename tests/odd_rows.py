@@ -180,6 +180,8 @@ def _sign_ups(sample: Sample, random: Random) -> None:
 
 
 def _access_log(sample: Sample, random: Random) -> None:
+    for days_ago in (110, 50):
+        sample.request("monthly_sales", received_at=NOON - timedelta(days=days_ago))
     emails = [None, "", "ZOE@example.test", " user2@example.test", "user2@example.test"]
     form = {
         "zip_code": [" 00142", "142", "absent", " "],

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from itertools import accumulate
+from itertools import accumulate, count
 
 from forecourt.operators.history import LOGS
 from forecourt.plans import changes_sql, dashboard_sql, users
+from forecourt.plans.shared_sql import SIGN_UPS
 from tests.support import by_key, run_sql
 
 
@@ -20,7 +22,7 @@ def in_order_of_effect(rows: dict[str, list[dict]]) -> list[tuple]:
         requests = sorted({row["seq"]: row for row in rows[log]}.items())
         moments = accumulate((row["received_at"] for _, row in requests), max)
         timeline += [(at, rank, seq, log, row) for at, (seq, row) in zip(moments, requests)]
-    return [(log, row) for *_, log, row in sorted(timeline)]
+    return [(log, {**row, "applied_at": at}) for at, _, _, log, row in sorted(timeline)]
 
 
 class Dealership:
@@ -30,13 +32,11 @@ class Dealership:
         def by_seq(sql: str) -> dict:
             return {row["seq"]: row for row in run_sql(sql, source).to_pylist()}
 
-        self.sign_ups = by_seq(changes_sql.REGISTER_BUYERS)
-        self.changes = by_seq(changes_sql.APPLY_ADMIN_CHANGES)
+        self.sign_ups = by_seq(f"WITH {SIGN_UPS} FROM sign_ups")
         self.forms = by_seq(changes_sql.INGEST_VEHICLES)
         fixed_lists = {
             "stores": dashboard_sql.STORES,
             "store_zips": dashboard_sql.STORE_ZIPS,
-            "monthly_sales": dashboard_sql.MONTHLY_SALES_BY_BODY_TYPE,
             "high_performing_stores": dashboard_sql.HIGH_PERFORMING_STORES,
             "transactions": dashboard_sql.RECENT_TRANSACTIONS,
         }
@@ -45,11 +45,16 @@ class Dealership:
         self.roles = {user["user_id"]: user["user_role"] for user in rows["user_info"]}
         self.owners = {email_key(user["email"]): user["user_id"] for user in rows["user_info"]}
         self.vehicles = {vehicle["vehicle_id"]: vehicle for vehicle in rows["vehicles"]}
-        self.sold = {sale["vehicle_id"] for sale in rows["vehicle_sales"]}
+        self.vehicle_ids = count(max(self.vehicles) + 1)
+        self.sales = [(sale["vehicle_id"], sale["purchase_date"]) for sale in rows["vehicle_sales"]]
         codes = {row["zip_code"] for row in rows["zip_codes"]}
         zips = {a["address_id"]: a["zip_code"] for a in rows["addresses"] if a["zip_code"] in codes}
         self.zip_of = {store["store_id"]: zips.get(store["address_id"]) for store in rows["stores"]}
-        self.managed = {s["store_id"] for s in rows["stores"] if s["manager_id"] in self.roles}
+        self.complete = {
+            store["store_id"]
+            for store in rows["stores"]
+            if store["manager_id"] in self.roles and store["address_id"] in zips
+        }
 
     def answer(self, log: str, request: dict) -> tuple:
         if log == "registrations":
@@ -63,36 +68,53 @@ class Dealership:
             return "unauthenticated", None, None
         if route.startswith("admin_") and role != "Admin":
             return "forbidden", None, None
-        if log == "admin_requests" and request["seq"] in self.changes:
-            return self.change(self.changes[request["seq"]])
-        return "allowed", None, self.list_size(route, request.get("criteria") or {})
-
-    def sign_up(self, outcome: dict) -> tuple:
-        if outcome["status"] == "inserted":
-            self.roles[outcome["user_id"]] = "Buyer"
-            self.owners[email_key(outcome["email"])] = outcome["user_id"]
-        return outcome["status"], outcome["user_id"], None
-
-    def change(self, outcome: dict) -> tuple:
-        if outcome["status"] == "inserted":
-            self.vehicles[outcome["vehicle_id"]] = self.forms[outcome["seq"]]
-        if outcome["status"] == "deleted":
-            del self.vehicles[outcome["vehicle_id"]]
-        return outcome["status"], outcome["vehicle_id"], None
-
-    def list_size(self, route: str, criteria: dict) -> int | None:
-        stock = [
-            (vehicle["store_id"], vehicle["body_style"], self.zip_of[vehicle["store_id"]])
-            for number, vehicle in self.vehicles.items()
-            if number not in self.sold and vehicle["store_id"] in self.zip_of
-        ]
-        wanted = (criteria.get("zip_code") or "").strip()
+        if (log, route) == ("admin_requests", "admin_add"):
+            return self.add(self.forms[request["seq"]])
+        if (log, route) == ("admin_requests", "admin_delete"):
+            return self.delete(request["path_id"] or "")
+        return "allowed", None, self.list_sizes(request).get(route)
+
+    def sign_up(self, form: dict) -> tuple:
+        if form["flaw"] != "missing_field" and email_key(form["email"]) in self.owners:
+            return "email_taken", None, None
+        if form["flaw"]:
+            return form["flaw"], None, None
+        number = self.owners[email_key(form["email"])] = max(self.roles) + 1
+        self.roles[number] = "Buyer"
+        return "inserted", number, None
+
+    def add(self, form: dict) -> tuple:
+        if form["status"] != "inserted":
+            return form["status"], None, None
+        number = next(self.vehicle_ids)
+        self.vehicles[number] = form
+        return "inserted", number, None
+
+    def delete(self, path_id: str) -> tuple:
+        digits = re.match(r"\s*[+-]?[0-9]+", path_id)
+        number = int(digits[0]) if digits else 0
+        if number == 0:
+            return "invalid_id", None, None
+        if number in dict(self.sales):
+            return "already_sold", None, None
+        if self.vehicles.pop(number, None) is None:
+            return "not_found", None, None
+        return "deleted", number, None
+
+    def list_sizes(self, request: dict) -> dict[str, int]:
+        shelf_of = {n: (car["store_id"], car["body_style"]) for n, car in self.vehicles.items()}
+        month = request["applied_at"].date().replace(day=1)
+        sold = {n for n, day in self.sales if day.replace(day=1) == month} & shelf_of.keys()
+        stock = [shelf_of[number] for number in shelf_of.keys() - dict(self.sales).keys()]
+        codes = [self.zip_of[store] for store, _ in stock if store in self.zip_of]
+        wanted = ((request.get("criteria") or {}).get("zip_code") or "").strip()
         return {
             **self.fixed,
-            "admin_list": len(stock),
-            "vehicles": sum(1 for *_, code in stock if code and wanted in ("", code)),
-            "inventory": len({shelf for shelf in stock if shelf[2] and shelf[0] in self.managed}),
-        }.get(route)
+            "admin_list": len(codes),
+            "vehicles": sum(wanted in ("", code) for code in codes if code),
+            "inventory": sum(store in self.complete for store, _ in set(stock)),
+            "monthly_sales": len({shelf_of[n] for n in sold if shelf_of[n][0] in self.complete}),
+        }
 
 
 def test_replay_equals_handling_the_requests_one_by_one(spark, odd_sample, odd_source):
