@@ -1,62 +1,24 @@
-"""What the logged vehicle searches would find, and which sales they led to."""
+"""The logged vehicle searches, and the sales they led to."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_date
-from forecourt.functions.parsing import read_double
-from forecourt.functions.text import non_empty, tidied, trimmed
-from forecourt.operators.catalogue import searched_title
+from forecourt.functions.text import non_empty
 from forecourt.operators.facts import sales_with_vehicles
 from forecourt.operators.joins import join_summary, union_all
-from forecourt.operators.ordering import lowest, total, with_preceding
 from forecourt.sources.tables import Tables
-from forecourt.workspace import checkpoint, materialize, materialize_all, spread
 
 SEARCH_ROUTE = "vehicles"
 ATTRIBUTION_DAYS = 30
 
-# The parts of a search that are matched by equality or containment. Empty text admits anything.
-_SCOPE = ["text", "store_zip", "body_style"]
-_CRITERIA = [*_SCOPE, "min_price", "max_price", "year_from", "year_to"]
-_ANY = ""
-# Round amounts that price bounds tend to be multiples of. Each divides those before it.
-_PRICE_STEPS = (10**9, 5000, 2500, 500, 100, 1)
-# A row of stock falls into dozens of scopes, so little of it makes a task.
-_STOCK_BYTES_PER_TASK = 30_000
-
 
 def logged_searches(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("route") == SEARCH_ROUTE)
 
 
-def replay_searches(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """For each logged search, how many vehicles of `catalogue` it finds and their lowest price.
-
-    The answer is exact, yet no search is ever paired with a vehicle:
-
-    1. Equal searches are answered once. Those with the same text, ZIP code and body style form a
-       scope.
-    2. The stock of each scope is counted per model year and price, through equality joins.
-    3. A search drops two markers, at its price bounds, into each year of its scope. One sweep down
-       the prices tells how many cars lie between them.
-    """
-    asked, stock = materialize_all(_criteria(requests).distinct(), _counted_stock(catalogue))
-    distinct, scopes = materialize_all(
-        asked.groupBy(*_CRITERIA).agg(F.min("seq").alias("search_id")), _scopes(asked)
-    )
-    offers = checkpoint(_stock_per_scope(stock, scopes))
-    answers = _sweep_prices(offers, distinct.join(scopes, _SCOPE))
-    answered = distinct.join(answers, "search_id").drop("search_id")
-    return asked.join(answered, _CRITERIA, "left").select(
-        "seq", F.zeroifnull("match_count").alias("match_count"), "lowest_price"
-    )
-
-
 def searches_before_sales(tables: Tables, days: int = ATTRIBUTION_DAYS) -> DataFrame:
     """For each sale, the buyer's searches on its day and the `days` before, and the last of them.
 
@@ -90,119 +52,3 @@ def searches_before_sales(tables: Tables, days: int = ATTRIBUTION_DAYS) -> DataF
         F.col("latest.seq").alias("last_search_seq"),
         (non_empty("latest.body_style") == F.col("body_style")).alias("body_style_matched"),
     )
-
-
-def texts_in_titles(texts: DataFrame, titles: DataFrame) -> DataFrame:
-    """The pairs of a `text` and a `title` that contains it.
-
-    A title offers only its substrings that start and are as long as some text, and these meet the
-    texts in an equality join.
-    """
-    shapes = texts.select(
-        F.substring("text", 1, 1).alias("initial"), F.char_length("text").alias("length")
-    ).distinct()
-    start, length = F.col("start"), F.col("length")
-    pieces = (
-        titles.withColumn("start", F.explode(F.sequence(F.lit(1), F.char_length("title"))))
-        .withColumn("initial", F.substring("title", start, 1))
-        .join(shapes, "initial")
-        .where(start + length - 1 <= F.char_length("title"))
-        .select("title", F.substring("title", start, length).alias("text"))
-    )
-    return join_summary(pieces, texts, ["text"], "semi").distinct()
-
-
-def _criteria(requests: DataFrame) -> DataFrame:
-    """Each delivered search, read as `catalogue.VehicleSearch` reads a form."""
-
-    def bound(field: str, if_open: float) -> Column:
-        number = read_double(F.col(f"criteria.{field}"))
-        return F.when(number != 0, number).otherwise(if_open).alias(field)
-
-    read = logged_searches(requests).select(
-        "seq",
-        tidied("criteria.search_text").alias("text"),
-        trimmed("criteria.zip_code").alias("store_zip"),
-        F.col("criteria.body_style"),
-        bound("min_price", -math.inf),
-        bound("max_price", math.inf),
-        bound("year_from", -math.inf),
-        bound("year_to", math.inf),
-    )
-    return read.fillna(_ANY, _SCOPE)
-
-
-def _scopes(searches: DataFrame) -> DataFrame:
-    """Each scope with an id and the widest `step` that all its price bounds are multiples of, or 0.
-
-    No search of the scope can tell prices apart that lie between the same two multiples.
-    """
-
-    def step_of(bound: Column) -> Column:
-        is_open = F.abs(bound) == math.inf
-        fitting = [F.when(is_open | (bound % step == 0), step) for step in _PRICE_STEPS]
-        return F.coalesce(*fitting, F.lit(0))
-
-    step = F.least(step_of(F.col("min_price")), step_of(F.col("max_price")))
-    return searches.groupBy(*_SCOPE).agg(F.min("seq").alias("scope_id"), F.min(step).alias("step"))
-
-
-def _counted_stock(catalogue: DataFrame) -> DataFrame:
-    alike = [searched_title().alias("title"), "store_zip", "body_style", "model_year", "price"]
-    return catalogue.groupBy(*alike).agg(F.count("*").alias("cars"))
-
-
-def _stock_per_scope(stock: DataFrame, scopes: DataFrame) -> DataFrame:
-    """The `cars` and their lowest `price` per `scope_id`, `model_year` and price `level`."""
-
-    def own_or_any(column: str) -> Column:
-        return F.explode(F.array_distinct(F.array(column, F.lit(_ANY))))
-
-    price, step = F.col("price").cast("double"), F.col("step")
-    between_steps = (F.floor(price / step) + F.ceil(price / step)) * step / 2
-    level = F.when(step > 0, between_steps).otherwise(price)
-    titles = stock.select("title").distinct()
-    found_by = texts_in_titles(scopes.select("text").distinct(), titles)
-    found_by = materialize(found_by.unionByName(titles.withColumn("text", F.lit(_ANY))))
-    return (
-        spread(stock, _STOCK_BYTES_PER_TASK)
-        .join(found_by, "title")
-        .withColumn("store_zip", own_or_any("store_zip"))
-        .withColumn("body_style", own_or_any("body_style"))
-        .join(scopes, _SCOPE)
-        .groupBy("scope_id", "model_year", level.alias("level"))
-        .agg(F.sum("cars").alias("cars"), F.min("price").alias("price"))
-    )
-
-
-def _sweep_prices(offers: DataFrame, searches: DataFrame) -> DataFrame:
-    """`match_count` and `lowest_price` for the `searches` that find something among `offers`.
-
-    Going down the prices, the marker of a maximum comes just before the cars at that price and the
-    marker of a minimum just after. A search finds the cars passed between its two markers.
-    """
-    lane = ["scope_id", "model_year"]
-    bounds = F.stack(F.lit(2), F.col("max_price"), F.lit(-1), F.col("min_price"), F.lit(1))
-    years = offers.groupBy("scope_id").agg(F.collect_set("model_year").alias("years"))
-    markers = (
-        join_summary(searches, years, ["scope_id"])
-        .withColumn("model_year", F.explode("years"))
-        .where(F.col("model_year").between(F.col("year_from"), F.col("year_to")))
-        .select(*lane, "search_id", bounds.alias("level", "side"))
-        .where((F.col("side") > 0) | (F.col("level") < math.inf))
-    )
-    swept = with_preceding(
-        union_all([offers.withColumn("side", F.lit(0)), markers]),
-        lane,
-        [F.desc("level"), "side", "search_id"],
-        {"passed": total("cars"), "cheapest": lowest("price")},
-    )
-    return (
-        swept.where(F.col("side") != 0)
-        .groupBy("search_id")
-        .agg(
-            F.sum(F.col("side") * F.col("passed")).alias("match_count"),
-            F.min(F.when(F.col("side") > 0, F.col("cheapest"))).alias("lowest_price"),
-        )
-        .where(F.col("match_count") > 0)
-    )

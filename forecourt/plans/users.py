@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import access, accounts, estimates, history, searches
+from forecourt.operators import access, accounts, estimates, history, search_replay, searches
 from forecourt.operators.catalogue import catalogue
 from forecourt.plans import defaults
 from forecourt.sources.tables import open_tables
@@ -39,7 +39,7 @@ def replay_request_history(
 def replay_searches(spark: SparkSession, source: str) -> DataFrame:
     """Run every logged search against today's stock, to see how much each finds."""
     tables = open_tables(spark, source)
-    return searches.replay_searches(tables.api_requests, catalogue(tables))
+    return search_replay.replay_searches(tables.api_requests, catalogue(tables))
 
 
 def search_to_purchase(spark: SparkSession, source: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forecourt.operators import graphs, joins, neighbours, ordering
-from forecourt.operators.searches import texts_in_titles
+from forecourt.operators.search_replay import texts_in_titles
 from forecourt.session import settings
 from tests.support import AS_IF_LARGE, assert_same_rows, by_key, tuples, values
 
