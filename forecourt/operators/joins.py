@@ -39,11 +39,11 @@ def join_summary(
 
     This stands in for a window over `keys`, which would put a hot key into one task. A plain join
     would do the same: it reuses the aggregate's partitioning, which adaptive execution cannot
-    split. Joining on the keys packed into a struct gives the summary a shuffle of its own.
+    split. Null-safe equality joins on derived keys, and so gives the summary a shuffle of its own.
     """
-    packed = F.struct(*keys)
-    right = summary.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(right, "_key", how).drop("_key")
+    renamed = {key: f"_summary_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

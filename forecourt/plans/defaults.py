@@ -26,7 +26,7 @@ FACETED_SEARCH = VehicleSearch(
 )
 WANTED_FEATURES = ("Heated Seats", "lane keeping", "ADAPTIVE CRUISE")
 
-# Where each model's training period ends. What follows is held out to judge the model by.
+# Where each model's training period ends. What follows is held out for testing.
 PRICE_TRAINING_END = date(2025, 3, 1)
 QUICK_SALE_TRAINING_END = date(2025, 1, 1)
 RECOMMENDATION_TRAINING_END = date(2025, 1, 1)
