@@ -19,7 +19,6 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from forecourt.models.registry import NoHistory
 from forecourt.plans import (
     changes,
     dashboard,
@@ -92,7 +91,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job, output, file_format = (options.pop(name) for name in ("job", "output", "format"))
     try:
         result = job(spark or build_session(), **options)
-    except (loads.LoadRefused, SchemaMismatch, NoHistory) as refusal:
+    except (loads.LoadRefused, SchemaMismatch) as refusal:
         print(f"forecourt: {refusal}", file=sys.stderr)
         return 1
     if result is not None and output:

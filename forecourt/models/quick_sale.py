@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_date
@@ -54,7 +54,8 @@ class QuickSaleModel:
         past = spread(materialize(labelled.select(*valuation.DESCRIPTION, "price", LABEL)))
         asking_price = valuation.train(past, "price")
         label = F.col(LABEL).cast("int").alias("label")
-        examples = training_set(_with_features(past, asking_price).select("features", label))
+        examples = _with_features(past, asking_price).select("features", label)
+        examples = training_set(examples, len(_inputs()), prior_labels=[0, 1])
         learner = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4)
         return cls(asking_price, learner.fit(examples))
 
@@ -74,13 +75,17 @@ class QuickSaleModel:
         return scored.select(*vehicles.columns, chance.alias("probability"))
 
 
-def _with_features(vehicles: DataFrame, asking_price: LinearRegressionModel) -> DataFrame:
+def _inputs() -> list[Column]:
     gap = valuation.log_price("price") - F.log("usual_price")
     is_of_kind = [
         F.expr(f"double({field.name} = '{choice}')")
         for field in VEHICLES.fields
         for choice in field.choices[1:]
     ]
-    numbers = [clamped(gap, -_WIDEST_PRICE_GAP, _WIDEST_PRICE_GAP), *valuation.wear().values()]
+    bounded_gap = clamped(gap, -_WIDEST_PRICE_GAP, _WIDEST_PRICE_GAP)
+    return [bounded_gap, *valuation.wear().values(), *is_of_kind]
+
+
+def _with_features(vehicles: DataFrame, asking_price: LinearRegressionModel) -> DataFrame:
     valued = valuation.with_value(vehicles, asking_price, "usual_price")
-    return valued.withColumn("features", array_to_vector(F.array(*numbers, *is_of_kind)))
+    return valued.withColumn("features", array_to_vector(F.array(*_inputs())))

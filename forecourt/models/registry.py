@@ -1,14 +1,17 @@
-"""Saving trained models in a target and loading the current ones for scoring."""
+"""Preparing training rows, saving trained models in a target and loading them for scoring."""
 
 from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Mapping
+import warnings
+from collections.abc import Mapping, Sequence
 from typing import TypeVar
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.sources.snapshots import Target
 from forecourt.workspace import checkpoint, concurrently
@@ -16,16 +19,20 @@ from forecourt.workspace import checkpoint, concurrently
 M = TypeVar("M", bound=MLReadable)
 
 
-class NoHistory(ValueError):
-    """There are no rows to train a model on."""
-
-
-def training_set(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once for the several passes of training, and insist that there are some."""
-    rows = checkpoint(rows)
-    if rows.isEmpty():
-        raise NoHistory("no rows lie before the end of the training period")
-    return rows
+def training_set(examples: DataFrame, width: int, prior_labels: Sequence[float]) -> DataFrame:
+    """Compute `examples`, with `features` of size `width` and a `label`, once for all passes.
+
+    A chain without history still needs scores. If there are no examples, `prior_labels` stand in
+    for them, which gives a model that says the same of every vehicle.
+    """
+    examples = checkpoint(examples)
+    if not examples.isEmpty():
+        return examples
+    warnings.warn("there is no history to train on; the model is a constant", stacklevel=2)
+    return examples.sparkSession.range(1).select(
+        array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"),
+        F.explode(F.lit(list(prior_labels))).alias("label"),
+    )
 
 
 def save_models(target: Target, models: Mapping[str, MLWritable]) -> None:

@@ -27,6 +27,7 @@ KINDS = ("body_style", "fuel_type", "vehicle_condition", "drivetrain", "transmis
 # The columns of a vehicle that its value is learned from.
 DESCRIPTION = ("brand", "model", "model_year", "mileage", *KINDS)
 
+_LOG_PRICES = tuple(map(math.log, PLAUSIBLE_PRICES))
 _HASHED_COLUMNS = 1024
 _RIDGE = 1e-3
 
@@ -46,12 +47,13 @@ def wear() -> dict[str, Column]:
 def train(vehicles: DataFrame, price: str) -> LinearRegressionModel:
     """Learn the column `price` of `vehicles` from their description."""
     examples = _with_features(vehicles).select("features", log_price(price).alias("label"))
-    return LinearRegression(solver="normal", regParam=_RIDGE).fit(training_set(examples))
+    examples = training_set(examples, _HASHED_COLUMNS, prior_labels=[sum(_LOG_PRICES) / 2])
+    return LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
 
 
 def with_value(vehicles: DataFrame, model: LinearRegressionModel, name: str) -> DataFrame:
     """Add the price that `model` expects, always a plausible one, as the column `name`."""
-    value = F.exp(clamped("prediction", *map(math.log, PLAUSIBLE_PRICES)))
+    value = F.exp(clamped("prediction", *_LOG_PRICES))
     return model.transform(_with_features(vehicles)).select(*vehicles.columns, value.alias(name))
 
 

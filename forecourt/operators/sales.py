@@ -30,27 +30,32 @@ TREND_MONTHS = 24
 
 def store_scorecard(tables: Tables) -> DataFrame:
     """Stock, sales, revenue, discounts and buyers of every store over all history."""
-    is_sold = F.col("trans_id").isNotNull()
-    is_first_row = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("trans_id")) == 1
+    is_available = F.col("trans_id").isNull()
+    listed = tables.vehicles.groupBy("store_id").agg(F.count("*").alias("vehicles_listed"))
     figures = (
         tables.vehicles.join(tables.vehicle_sales.drop("created_stamp"), "vehicle_id", "left")
-        .withColumn("is_first_row", is_first_row)
         .groupBy("store_id")
         .agg(
-            F.count_if("is_first_row").alias("vehicles_listed"),
-            F.count_if(F.col("is_first_row") & is_sold).alias("vehicles_sold"),
-            F.count_if(~is_sold).alias("vehicles_available"),
-            money_total(F.when(~is_sold, F.col("price"))).alias("stock_value"),
+            F.count_if(is_available).alias("vehicles_available"),
+            money_total(F.when(is_available, F.col("price"))).alias("stock_value"),
             money_total("sale_price").alias("revenue"),
             money_total(F.col("price") - F.col("sale_price")).alias("discount_total"),
             F.count_distinct("buyer_id").alias("distinct_buyers"),
         )
     )
+    sold = F.col("vehicles_listed") - F.col("vehicles_available")
     return (
         store_names(tables)
-        .join(figures, "store_id", "left")
+        .join(listed.join(figures, "store_id"), "store_id", "left")
         .fillna(0)
-        .withColumn("sell_through", F.try_divide("vehicles_sold", "vehicles_listed"))
+        .select(
+            "store_id",
+            "store_name",
+            "vehicles_listed",
+            sold.alias("vehicles_sold"),
+            *figures.drop("store_id").columns,
+            F.try_divide(sold, "vehicles_listed").alias("sell_through"),
+        )
     )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import month_start, start_of_day, utc_date
 from forecourt.operators import administration, removal, sales
 from forecourt.operators.identifiers import next_id
-from forecourt.operators.intake import is_inserted
 from forecourt.plans import defaults
 from forecourt.sources.snapshots import Snapshot, Target
 from forecourt.sources.tables import Tables, open_tables
@@ -53,7 +52,7 @@ def merge_admin_batch(target: Target, tables: Tables, batch: DataFrame, today: d
     draft.merge("vehicle_feat_map", remove=gone)
     draft.append("movements", administration.stock_movements(changes, current))
     draft.append("quarantine", changes.refused)
-    draft.state["next_vehicle_id"] += changes.outcomes.where(is_inserted()).count()
+    draft.state["next_vehicle_id"] += changes.added.count()
     if last_seq is not None:
         draft.state["last_seq"] = max(last_seq, stock.state.get("last_seq", last_seq))
     return draft.commit()

@@ -32,12 +32,18 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(pending, final):
             raise FileExistsError(final.toString())
 
+
+class ScratchFolder(Folder):
+    """A new folder below `parent`. It makes up its own name, so removing it harms nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
     def remove(self) -> None:
-        """Remove the folder now. Only for one that this run made."""
         self._files.delete(self._root, True)
 
     def remove_on_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for one that this run made."""
         self._files.deleteOnExit(self._root)
 
 

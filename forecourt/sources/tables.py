@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,10 @@ class SchemaMismatch(ValueError):
 
 
 class Tables:
-    """The dealership's tables, as attributes or by name. Each is opened on first use."""
+    """The dealership's tables, as attributes or by name.
+
+    Each is opened once, on first use, so all queries over one `Tables` see the same files.
+    """
 
     zip_codes: DataFrame
     addresses: DataFrame
@@ -36,13 +40,15 @@ class Tables:
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = functools.cache(read)
+        self._opening = threading.Lock()
 
     @classmethod
     def of(cls, frames: Mapping[str, DataFrame]) -> Tables:
         return cls(frames.__getitem__)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name)
+        with self._opening:
+            return self._read(name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in DDL:

@@ -13,7 +13,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.files import Folder, stored_bytes
+from forecourt.sources.files import ScratchFolder, stored_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -56,10 +56,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     the table in a join only if it is small, and estimates do not multiply up in a loop.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    Folder(spark, folder).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ScratchFolder(spark, shared_folder(spark))
+    rows.write.parquet(folder.path)
+    folder.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -70,12 +70,12 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 @contextmanager
 def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but read back in the session `spark` and removed after the block."""
-    folder = new_folder(spark, "table")
+    folder = ScratchFolder(spark, shared_folder(spark))
     try:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
-        Folder(spark, folder).remove()
+        folder.remove()
 
 
 def shuffle_width(rows: DataFrame) -> int:

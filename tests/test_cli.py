@@ -6,10 +6,11 @@ import inspect
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 from forecourt import cli
 from tests.support import values
 
-NEEDS_HISTORY = {"sale_price_model", "quick_sale_model"}
 NEEDS_OTHER_INPUT = {"load_jdbc", "build_warehouse", "read_change_files", "stream"}
 
 
@@ -39,9 +40,10 @@ def test_every_job_explains_itself():
     assert "rebuild_database" in cli.build_parser().format_help()
 
 
+@pytest.mark.filterwarnings("ignore:there is no history")
 def test_every_job_runs_on_empty_tables(spark, empty_sample):
     source = empty_sample.save()
-    names = sorted(cli.jobs().keys() - NEEDS_HISTORY - NEEDS_OTHER_INPUT)
+    names = sorted(cli.jobs().keys() - NEEDS_OTHER_INPUT)
     with ThreadPoolExecutor(4) as pool:
         counts = pool.map(lambda name: cli.jobs()[name](spark.newSession(), source).count(), names)
     assert {name: count for name, count in zip(names, counts) if count} == {

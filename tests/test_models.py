@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime
 
 import numpy as np
 import pytest
 
-from forecourt.models.registry import NoHistory
 from forecourt.plans import predictions
 from forecourt.plans.shared_sql import SOLD, UNSOLD, trim
 from tests.support import by_key, data_folder, run_sql, tuples, values
@@ -39,10 +38,18 @@ def test_held_out_sales_do_not_reach_the_price_model(spark, sample):
     }
 
 
-def test_training_without_history_is_refused(spark, sample):
-    sample.vehicle(1)
-    with pytest.raises(NoHistory):
-        predictions.sale_price_model(spark, sample.save())
+def test_without_history_the_models_warn_and_fall_back_to_a_constant(spark, sample):
+    sample.vehicle(1, created_stamp=datetime(2025, 2, 1, tzinfo=UTC))
+    with pytest.warns(UserWarning, match="no history"):
+        (price,) = values(predictions.sale_price_model(spark, sample.save()), "predicted_price")
+        (chance,) = values(predictions.quick_sale_model(spark, sample.save()), "probability")
+    assert 500 < price < 500_000 and chance == pytest.approx(0.5)
+
+
+def test_a_history_without_any_quick_sale_gives_no_chance_of_one(spark, sample):
+    for number, year in enumerate((2023, 2024, 2025)):
+        sample.vehicle(number, created_stamp=datetime(year, 2, 1, tzinfo=UTC))
+    assert values(predictions.quick_sale_model(spark, sample.save()), "probability") == [0]
 
 
 def test_quick_sales_are_ranked_well(spark, source):
