@@ -72,17 +72,17 @@ class VehicleSearch:
     year_to: Bound = None
 
     def conditions(self) -> dict[str, Column]:
-        """What each part of the form demands of a catalogue row."""
+        """What each filled-in part of the form demands of a catalogue row."""
         zip_code = (self.zip_code or "").strip(WHITE_SPACE)
         text = (self.text or "").strip(WHITE_SPACE).lower()
-        anything = F.lit(True)
-        return {
-            "zip_code": F.col("store_zip") == zip_code if zip_code else anything,
-            "body_style": F.col("body_style") == self.body_style if self.body_style else anything,
+        parts = {
+            "zip_code": [F.col("store_zip") == zip_code] if zip_code else [],
+            "body_style": [F.col("body_style") == self.body_style] if self.body_style else [],
             "model_year": _within(F.col("model_year"), self.year_from, self.year_to),
             "price": _within(F.col("price"), self.min_price, self.max_price),
-            "text": searched_title().contains(text) if text else anything,
+            "text": [searched_title().contains(text)] if text else [],
         }
+        return {part: _all_of(demands) for part, demands in parts.items() if demands}
 
 
 def searched_title() -> Column:
@@ -103,10 +103,13 @@ def catalogue(tables: Tables, search: VehicleSearch | None = None) -> DataFrame:
         address_line(non_empty("apartment_no")).alias("store_address"),
         F.col("zip_code").alias("store_zip"),
     )
+    conditions = search.conditions() if search else {}
+    if "zip_code" in conditions:
+        # Spark would apply the ZIP code only after it has shuffled all vehicles to meet the sales.
+        nearby = per_store(stores.where(conditions["zip_code"]), tables)
+        tables = tables.replacing(vehicles=tables.vehicles.join(nearby, "store_id", "semi"))
     listed = unsold_vehicles(tables).join(per_store(stores, tables), "store_id")
-    if search:
-        listed = listed.where(_all_of(search.conditions().values()))
-    return listed.select(*CATALOGUE_COLUMNS)
+    return listed.where(_all_of(conditions.values())).select(*CATALOGUE_COLUMNS)
 
 
 def deletable_vehicles(tables: Tables) -> DataFrame:
@@ -120,7 +123,7 @@ def search_facets(tables: Tables, search: VehicleSearch) -> DataFrame:
     All four facets are counted in one pass over the catalogue.
     """
     conditions = search.conditions()
-    matches_text = conditions.pop("text")
+    matches_text = conditions.pop("text", F.lit(True))
     values = {
         "zip_code": F.col("store_zip"),
         "body_style": F.col("body_style"),
@@ -149,9 +152,9 @@ def _all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions, F.lit(True))
 
 
-def _within(value: Column, low: Bound, high: Bound) -> Column:
+def _within(value: Column, low: Bound, high: Bound) -> list[Column]:
     sides = ((operator.ge, _limit(low, ROUND_CEILING)), (operator.le, _limit(high, ROUND_FLOOR)))
-    return _all_of(compare(value, limit) for compare, limit in sides if limit is not None)
+    return [compare(value, limit) for compare, limit in sides if limit is not None]
 
 
 def _limit(bound: Bound, inwards: str) -> int | Decimal | None:

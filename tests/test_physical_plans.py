@@ -51,6 +51,13 @@ def test_a_search_form_reaches_the_scans(spark, source):
     assert "GreaterThanOrEqual(price,999.50)" in plan and "LessThanOrEqual(model_year,2023)" in plan
 
 
+def test_a_zip_code_thins_out_the_vehicles_before_they_are_shuffled(spark, source):
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(catalogue(open_tables(spark, source), VehicleSearch(zip_code="00142")))
+    below_shuffle = plan.split("Exchange hashpartitioning(vehicle_id")[1]
+    assert re.search(r"BroadcastHashJoin \[store_id.*LeftSemi", below_shuffle)
+
+
 def test_stores_are_broadcast_only_while_their_table_is_small(spark, source, monkeypatch):
     with settings(spark, AS_IF_LARGE):
         few_stores = dashboard.inventory_by_body_type(spark, source)
