@@ -124,10 +124,10 @@ class Draft:
         """Add `rows`, dropping any stored rows with the same `key`."""
         self.merge(name, remove=rows.select(*key), add=rows)
 
-    def commit(self, side_by_side: bool = True) -> Snapshot:
-        """Write the changed tables and then make the new version the current one."""
-        target, writes = self.base.target, self._changes.values()
-        written = concurrently(target.spark, writes) if side_by_side else [run() for run in writes]
+    def commit(self, at_once: int | None = None) -> Snapshot:
+        """Write the changed tables, at most `at_once`, and then make the new version current."""
+        target = self.base.target
+        written = concurrently(target.spark, self._changes.values(), at_once)
         tables = self.base.tables | dict(zip(self._changes, written))
         snapshot = Snapshot(target, self.base.version + 1, tables, self.state)
         target.make_current(snapshot)

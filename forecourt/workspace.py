@@ -96,12 +96,14 @@ def spread(rows: DataFrame, bytes_per_task: int = 200_000) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_SPLIT_BYTES else rows
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order.
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
+    """Run independent Spark actions, at most `at_once`, and return their results in order.
 
     The actions keep the caller's job group and scheduler pool. If one fails, the error is raised
     after all have ended.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
