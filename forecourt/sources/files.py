@@ -16,6 +16,11 @@ class Folder:
         self._root = self._path_of(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers other than Spark."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._root, name))
 
@@ -40,6 +45,9 @@ class ScratchFolder(Folder):
         self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def remove(self) -> None:
         self._files.delete(self._root, True)
 

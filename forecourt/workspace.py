@@ -43,6 +43,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """The full URI of a new folder in the shared one, which lasts until the application ends."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    folder.create()
+    folder.remove_on_exit()
+    return folder.uri
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, and keep their partitions as they are in the shared folder."""
     shared_folder(rows.sparkSession)
