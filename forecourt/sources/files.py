@@ -1,4 +1,4 @@
-"""Small text files on any file system that Spark can reach, and the size of a table's files."""
+"""Small files on any file system that Spark can reach, and the size of a table's files."""
 
 from __future__ import annotations
 
@@ -24,16 +24,26 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._root, name))
 
+    def size_of(self, name: str) -> int:
+        return self._files.getContentSummary(self._path_of(self._root, name)).getLength()
+
+    def subfolders(self, name: str) -> list[str]:
+        entries = self._files.listStatus(self._path_of(self._root, name))
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._path_of(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         final = self._path_of(self._root, name)
         pending = self._path_of(self._root, f".{uuid.uuid4().hex}.pending")
         with closing(self._files.create(pending, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._files.exists(final) or not self._files.rename(pending, final):
             raise FileExistsError(final.toString())
 

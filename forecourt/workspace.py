@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from importlib import resources
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.files import ScratchFolder, stored_bytes
+from forecourt.sources.files import Folder, ScratchFolder, stored_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FULL_SPLIT_BYTES = 128 * 2**20
+_ARCHIVE = f"{__package__}.zip"
+_shipping = threading.Lock()
 
 T = TypeVar("T")
 
@@ -25,14 +31,17 @@ T = TypeVar("T")
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that holds intermediate results.
 
-    Only a local session that names none falls back to a temporary folder.
+    Only a local session that names none falls back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="forecourt-")
+        temporary = ScratchFolder(spark, tempfile.gettempdir())
+        temporary.create()
+        temporary.remove_on_exit()
+        folder = temporary.path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -57,15 +66,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Write `rows` as a Parquet table that lasts until the application ends, and read it back.
 
     This costs a little more than a checkpoint, but Spark then knows the true size. It broadcasts
-    the table in a join only if it is small, and estimates do not multiply up in a loop.
+    the table in a join only if it is small, and estimates do not multiply up in a loop. With
+    `split_by`, a filter on that column reads only the files of the values it asks for.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark))
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=split_by)
     folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -86,6 +96,28 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
         folder.remove()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this library, unless it has been sent to them already."""
+    context = spark.sparkContext
+    with _shipping:
+        if not any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
+            folder = scratch_path(spark)
+            Folder(spark, folder).create_file(_ARCHIVE, _zipped_package())
+            context.addPyFile(f"{folder}/{_ARCHIVE}")
+
+
+def _zipped_package() -> bytes:
+    content, pending = io.BytesIO(), [(__package__, resources.files(__package__))]
+    with zipfile.ZipFile(content, "w") as archive:
+        while pending:
+            name, entry = pending.pop()
+            if entry.is_dir():
+                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    return content.getvalue()
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
