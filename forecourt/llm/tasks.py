@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import itertools
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.llm.shared_files import write_file
 from forecourt.llm.words import offsets
-from forecourt.workspace import scratch_path
+from forecourt.workspace import ship_package
 
 BLOCK_BYTES = 2**19
 
-_PACKAGE = __name__.partition(".")[0]
-_ARCHIVE = f"{_PACKAGE}.zip"
-
 Columns = Mapping[str, object]
 
 
@@ -172,24 +165,5 @@ def run_to_end(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it has been sent to them already."""
-    context = spark.sparkContext
-    if any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [(_PACKAGE, resources.files(_PACKAGE))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    path = f"{scratch_path(spark)}/{_ARCHIVE}"
-    write_file(path, content.getvalue())
-    context.addPyFile(path)
-
-
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
