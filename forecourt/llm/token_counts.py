@@ -28,7 +28,7 @@ from forecourt.llm.tasks import Columns, annotate
 from forecourt.llm.words import offsets
 
 _UNKNOWN_PENALTY = 10.0
-# SentencePiece writes a space as this character.
+# SentencePiece writes a space as this character. Here it is a plain space again, which is one byte.
 _SPACE_MARK = "▁"
 _REMEMBERED_FRAGMENTS = 2**20
 _REMEMBERED_BYTES = 64
@@ -63,7 +63,8 @@ class UnigramCounter:
                 if score > best:
                     best, count = score, counts[-length] + 1
             if character not in self._characters and scores[-1] + self._unknown_score > best:
-                cost = len(character.encode()) if self._byte_fallback else not after_unknown
+                written = character.replace(" ", _SPACE_MARK).encode()
+                cost = len(written) if self._byte_fallback else not after_unknown
                 best, count = scores[-1] + self._unknown_score, counts[-1] + cost
                 after_unknown = True
             else:
