@@ -24,14 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import minhash, tasks
+from forecourt.llm.components import component_labels
 from forecourt.llm.sampling import uniform
 from forecourt.llm.words import offsets
-from forecourt.operators.graphs import connected_components
 from forecourt.operators.joins import broadcast_if_few, join_summary
 from forecourt.workspace import materialize
 
 # While stars are settled, each turn has this many times the hubs of the one before.
 _HUB_GROWTH = 16
+# Several turns are taken at once as long as a listed shingle meets at most this many hubs on average.
+_MEETINGS_PER_SHINGLE = 32
+
+_AS_HUB = {"node": "hub", "label": "hub_label", "size": "hub_size", "rest": "hub_rest"}
 
 
 @dataclass(frozen=True)
@@ -95,7 +99,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     stars = materialize(_stars(nodes))
     node_texts = _texts_of(stars, nodes, texts)
     stars = _compare(stars, node_texts, similarity)
-    labels = _settle(stars, _labels(stars.where("linked")), node_texts, similarity)
+    labels = component_labels(stars.where("linked").drop("linked"))
+    labels = _settle(stars, labels, node_texts, similarity)
 
     labelled = _with_label(nodes.select("node", "digest", "row.doc_id", "copies"), labels)
     groups = labelled.groupBy("label").agg(
@@ -151,12 +156,6 @@ def _compare(edges: DataFrame, node_texts: DataFrame, similarity: Similarity) ->
     return materialize(tasks.map_batches(with_hub.join(node_texts, "node"), judge, schema))
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    """The component `label` of each `node` that has a link."""
-    components = connected_components(links.select("hub", "node").toDF("a", "b"))
-    return materialize(components.select("node", F.col("group_id").alias("label")))
-
-
 def _with_label(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
@@ -173,14 +172,23 @@ def _settle(
     unsettled = stars.join(stars.where(~F.col("linked")).select("hub").distinct(), "hub")
     members = _with_label(_ends(unsettled), labels).join(node_texts, "node")
     prefixes = materialize(_prefixes(members, similarity))
-    for (turn,) in sorted(prefixes.select("turn").dropna().distinct().collect()):
-        edges = materialize(_possible_edges(_with_label(prefixes, labels), turn, similarity))
-        if edges.isEmpty():
-            continue
+    allowed, turn, last_turn = _MEETINGS_PER_SHINGLE * prefixes.count(), F.col("turn"), -1
+    while True:
+        current = prefixes if last_turn < 0 else _with_label(prefixes.drop("label"), labels)
+        hubs = current.where(turn > last_turn).withColumnsRenamed(_AS_HUB)
+        meetings = _meetings(current, hubs, similarity)
+        per_turn = dict(sorted(meetings.groupBy("turn").sum("hubs").collect()))
+        if not per_turn:
+            return labels
+        totals = zip(per_turn, itertools.accumulate(per_turn.values()))
+        last_turn = max((n for n, total in totals if total <= allowed), default=min(per_turn))
+
+        met = meetings.where(turn <= last_turn).join(hubs, ["shingle", "hub_label", "turn"])
+        edges = met.where(_may_match(similarity)).select("hub", "node").distinct()
         links = _compare(edges, node_texts, similarity).where("linked").drop("linked")
-        if not links.isEmpty():
-            labels = _labels(links.unionByName(labels.withColumnRenamed("label", "hub")))
-    return labels
+        labels = component_labels(links.union(labels))
+        if last_turn == max(per_turn):
+            return labels
 
 
 def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,10 +200,8 @@ def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
     """
     list_shingles = functools.partial(_list_shingles, similarity)
     sets = materialize(tasks.annotate(members, list_shingles, "shingles array<long>").drop("text"))
-    size = F.size("shingles").cast("long").alias("size")
-    held = sets.select("node", "label", size, "shingles").select(
-        "node", "label", "size", F.explode("shingles").alias("shingle")
-    )
+    own, size = ["node", "label", "size"], F.size("shingles").cast("long")
+    held = sets.withColumn("size", size).select(*own, F.explode("shingles").alias("shingle"))
     crossing = (
         held.groupBy("shingle")
         .agg(F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("crosses"))
@@ -210,37 +216,36 @@ def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
     turn = F.when(may_lead, F.floor(F.log(float(_HUB_GROWTH), draw)))
     return (
         join_summary(held, crossing, ["shingle"])
-        .groupBy("node", "size")
+        .groupBy(*own)
         .agg(commonest_first.alias("shared"))
-        .select("node", "size", F.posexplode(prefix).alias("place", "entry"))
-        .select("node", "size", "entry.shingle", rest.alias("rest"), turn.alias("turn"))
+        .select(*own, F.posexplode(prefix).alias("place", "entry"))
+        .select(*own, "entry.shingle", rest.alias("rest"), turn.alias("turn"))
     )
 
 
-def _possible_edges(prefixes: DataFrame, turn: int, similarity: Similarity) -> DataFrame:
-    """The edges from the hubs of one `turn` to the nodes of other components that may match them.
+def _meetings(prefixes: DataFrame, hubs: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each of `prefixes`, how many `hubs` of each other component and `turn` may match it.
 
-    A node first meets one summary per component, so that it never meets the hubs of its own.
+    A node meets one summary per component, so that it never meets the hubs of its own.
     """
-    hubs = prefixes.where(F.col("turn") == turn).select("shingle", "node", "label", "size", "rest")
-    hubs = hubs.toDF("shingle", "hub", "hub_label", "hub_size", "hub_rest")
-    components = hubs.groupBy("shingle", "hub_label").agg(
-        F.min("hub_size").alias("hub_size"), F.max("hub_rest").alias("hub_rest")
-    )
-    may_match = (F.col("hub_size") <= F.col("size")) & similarity.is_enough(
-        F.least("rest", "hub_rest"), F.col("size") + F.col("hub_size")
+    components = hubs.groupBy("shingle", "hub_label", "turn").agg(
+        F.min("hub_size").alias("hub_size"),
+        F.max("hub_rest").alias("hub_rest"),
+        F.count("*").alias("hubs"),
     )
     return (
-        prefixes.join(components, "shingle")
-        .where((F.col("label") != F.col("hub_label")) & may_match)
+        prefixes.drop("turn")
+        .join(components, "shingle")
+        .where((F.col("label") != F.col("hub_label")) & _may_match(similarity))
         .drop("hub_size", "hub_rest")
-        .join(hubs, ["shingle", "hub_label"])
-        .where(may_match)
-        .select("hub", "node")
-        .distinct()
     )
 
 
+def _may_match(similarity: Similarity) -> Column:
+    size, hub_size = F.col("size"), F.col("hub_size")
+    return (hub_size <= size) & similarity.is_enough(F.least("rest", "hub_rest"), size + hub_size)
+
+
 def _sketch(similarity: Similarity, texts: list[bytes]) -> tasks.Columns:
     hashes, sizes = minhash.shingle_hashes(texts, similarity.shingle_words)
     signature = minhash.signatures(hashes, sizes, similarity.bands * similarity.band_rows)
