@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import tasks
-from forecourt.llm.shared_files import mapped_array, write_file
+from forecourt.llm.shared_files import mapped_file, write_file
 from forecourt.llm.words import is_first, scramble
 from forecourt.workspace import scratch_path, shuffle_width, temporary_table
 
@@ -77,11 +77,10 @@ class TwiceSeen:
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """True for every hash that was seen twice, and for a few others."""
-        shard = tasks.shard_of(hashes, self.shards)
-        order, held = shard.argsort(), np.zeros(len(hashes), bool)
-        for number, run in tasks.runs(shard[order]):
-            part = BloomFilter(mapped_array(f"{self.folder}/{number}"))
-            held[order[run]] = part.may_hold(hashes[order[run]])
+        held = np.zeros(len(hashes), bool)
+        for shard, asked in tasks.by_shard(hashes, self.shards):
+            words = np.frombuffer(mapped_file(f"{self.folder}/{shard}"), np.uint64)
+            held[asked] = BloomFilter(words).may_hold(hashes[asked])
         return held
 
     def _route(self, hashes_of, batches) -> Iterator[tasks.Columns]:

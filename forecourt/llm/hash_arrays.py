@@ -1,77 +1,112 @@
 """Read-only tables from 64-bit hashes to rows of counts, as sorted arrays that workers memory-map.
 
-A table has one file per range of hashes. A file is a run of 64-bit words: three of header, the
-sorted keys, and the rows of counts.
+A table has one file per range of hashes. Sorted hashes share their leading bits with their
+neighbours, so a small directory stands for these bits, and leads a search to a dozen keys.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from forecourt.llm.shared_files import mapped_array, write_file
-from forecourt.llm.tasks import runs, shard_of
-from forecourt.llm.words import hash_rows, is_first
+from forecourt.llm.shared_files import MAX_MAPPED_FILES, mapped_file, write_file
+from forecourt.llm.tasks import by_shard
+from forecourt.llm.words import hash_rows, numbered, offsets
 
-_HEADER_WORDS = 3
+_KEYS_PER_BUCKET = 16
+
+
+class _Shard(NamedTuple):
+    """The arrays of a file, widest first so that all are aligned."""
+
+    rows: np.ndarray  # each distinct row of counts, once
+    keys: np.ndarray  # per hash, in order: all of it, or the 32 bits that follow its bucket's
+    directory: np.ndarray  # where each bucket starts in `keys`; their number is a power of two
+    codes: np.ndarray  # per hash, the number of its row
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table of `shards` files in `folder`, with `width` counts for each hash."""
+    """A table of `shards` files in `folder`, with `width` counts for each hash.
+
+    Unless it is `exact`, a hash takes about 6 bytes, and at any size of the table about one in 300
+    million absent hashes is mistaken for a stored one.
+    """
 
     folder: str
     shards: int
     width: int
+    exact: bool = False
 
     def write(self, shard: int, hashes: np.ndarray, columns: np.ndarray) -> None:
-        """Store one shard's sorted, distinct `hashes` in full, with the `columns` of counts."""
-        self._write(shard, hashes, columns.T, stretch=1, code_mask=0)
-
-    def write_compact(self, shard: int, hashes: np.ndarray, columns: np.ndarray) -> None:
-        """Like `write`, but in 8 bytes per hash, for counts that take few different values.
-
-        Each distinct row is stored once, and its number replaces the lowest bits of the key. The
-        shard's range is first stretched over all 64 bits, so a key loses little: with a million
-        keys and a thousand distinct rows, about one lookup in ten billion finds a wrong one.
+        """Store one shard's sorted, distinct `hashes` with the `columns` of their counts."""
+        kinds, codes = numbered(hash_rows(columns))
+        example = np.empty(len(kinds), np.int64)
+        example[codes] = np.arange(len(codes))
+        bits = (len(hashes) // _KEYS_PER_BUCKET).bit_length()
+        bucket, keys = self._split(hashes, bits)
+        arrays = _Shard(
+            columns.T[example].astype(np.uint64),
+            keys,
+            offsets(np.bincount(bucket, minlength=2**bits)).astype(np.uint32),
+            codes.astype(np.min_scalar_type(len(kinds))),
+        )
+        header = np.array([(array.size, array.itemsize) for array in arrays], np.uint64)
+        write_file(f"{self.folder}/{shard}", header, *arrays)
+
+    def look_up(
+        self, hashes: np.ndarray, derive: Callable[[np.ndarray], Sequence[np.ndarray]] = tuple
+    ) -> list[np.ndarray]:
+        """The columns of counts for `hashes`, with zeros for an absent one.
+
+        `derive` turns columns of counts into those that are wanted, row by row.
         """
-        _, example, code = np.unique(hash_rows(columns), return_index=True, return_inverse=True)
-        code_mask = np.uint64(2 ** len(example).bit_length() - 1)
-        keys = hashes * np.uint64(self.shards) & ~code_mask | code.astype(np.uint64)
-        self._write(shard, np.sort(keys), columns.T[example], self.shards, code_mask)
-
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The columns of counts for `hashes`, as signed integers; zeros for one that is absent."""
-        order = hashes.argsort()
-        ordered = hashes[order]
-        leads = is_first(ordered)
-        wanted = ordered[leads]
-        found = np.zeros((len(wanted), self.width), np.int64)
-        for shard, run in runs(shard_of(wanted, self.shards)):
-            keys, rows, stretch, code_mask = self._open(shard)
-            if len(keys):
-                sought = wanted[run] * stretch & ~code_mask
-                place = np.minimum(keys.searchsorted(sought), len(keys) - 1)
-                nearest = keys[place]
-                hit = np.flatnonzero(nearest & ~code_mask == sought)
-                found[run][hit] = rows[nearest[hit] & code_mask if code_mask else place[hit]]
-        slot = np.empty(len(hashes), np.int64)
-        slot[order] = np.cumsum(leads) - 1
-        return found.take(slot, axis=0).T
+        absent = derive(np.zeros((self.width, 1), np.int64))
+        results = [np.full(len(hashes), column[0]) for column in absent]
+        for number, asked in by_shard(hashes, self.shards):
+            shard = _open(f"{self.folder}/{number}")
+            found, codes = self._search(shard, hashes[asked])
+            asked, rows = asked[found], shard.rows.view(np.int64).reshape(-1, self.width)
+            if len(rows) > len(codes):
+                rows, codes = rows.take(codes, axis=0), slice(None)
+            for result, column in zip(results, derive(rows.T)):
+                result[asked] = column[codes]
+        return results
 
     def column(self, shard: int, number: int) -> np.ndarray:
         """One count of every hash in a shard."""
-        keys, rows, _, code_mask = self._open(shard)
-        return rows[:, number][keys & code_mask] if code_mask else rows[:, number]
-
-    def _write(self, shard: int, keys: np.ndarray, rows: np.ndarray, stretch, code_mask) -> None:
-        header = np.array([len(keys), stretch, code_mask], np.uint64)
-        write_file(f"{self.folder}/{shard}", header, keys, rows.astype(np.uint64))
-
-    def _open(self, shard: int):
-        words = mapped_array(f"{self.folder}/{shard}")
-        size, stretch, code_mask = words[:_HEADER_WORDS]
-        end = _HEADER_WORDS + int(size)
-        rows = words[end:].view(np.int64).reshape(-1, self.width)
-        return words[_HEADER_WORDS:end], rows, stretch, code_mask
+        rows, _, _, codes = _open(f"{self.folder}/{shard}")
+        return rows.view(np.int64)[number :: self.width][codes]
+
+    def _split(self, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Buckets and keys. The product stretches a shard's range of hashes over all 64 bits."""
+        stretched = hashes * np.uint64(self.shards)
+        keys = hashes if self.exact else (stretched >> 32 - bits).astype(np.uint32)
+        return (stretched >> 32 >> 32 - bits).view(np.int64), keys
+
+    def _search(self, shard: _Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of `hashes` are stored, and their codes, by a binary search in each bucket."""
+        bucket, sought = self._split(hashes, (len(shard.directory) - 2).bit_length())
+        place, end = (shard.directory[bucket + n].astype(np.int64) for n in (0, 1))
+        asked = np.flatnonzero(place < end)
+        place, last, sought = place[asked], end[asked] - 1, sought[asked]
+        for power in reversed(range(int((last - place).max(initial=0)).bit_length())):
+            probe = np.minimum(place + 2**power, last)
+            place += (probe - place) * (shard.keys[probe] <= sought)
+        hit = np.flatnonzero(shard.keys[place] == sought)
+        return asked[hit], shard.codes[place[hit]].astype(np.int64)
+
+
+@functools.lru_cache(MAX_MAPPED_FILES)
+def _open(uri: str) -> _Shard:
+    content = mapped_file(uri)
+    header = np.frombuffer(content, np.uint64, 2 * len(_Shard._fields))
+    arrays, start = [], header.nbytes
+    for size, width in header.reshape(-1, 2).tolist():
+        arrays.append(np.frombuffer(content, f"u{width}", size, start))
+        start += size * width
+    return _Shard(*arrays)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import tasks
 from forecourt.llm.sampling import sample_by_label
-from forecourt.llm.words import offsets, ranges
+from forecourt.llm.words import numbered, offsets, ranges
 
 UNDETERMINED = "und"
 
@@ -142,8 +142,7 @@ class LanguageIdentifier:
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """The bits of each non-empty text (columns) under each language's tree (rows)."""
-        grams = pa.array(_grams(texts, self.order)).dictionary_encode()
-        kinds, kind = grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)
+        kinds, kind = numbered(_grams(texts, self.order))
         ascending, starts = kinds.argsort(), offsets([len(text) for text in texts])[:-1]
         per_kind, bits = np.empty(len(kinds)), []
         for tree in self.trees.values():

@@ -16,7 +16,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.llm import ngram_counts, tasks
 from forecourt.llm.hash_arrays import HashArrays
@@ -56,7 +55,7 @@ class KneserNeyModel:
     ) -> KneserNeyModel:
         """Count all n-grams of all `docs`, repeated rows as often as they occur.
 
-        The model takes about 8 bytes per distinct n-gram. It is written to the new `folder`, from
+        The model takes about 6 bytes per distinct n-gram. It is written to the new `folder`, from
         which `load` reads it, or else lasts until the application ends. A task needs about 200
         bytes of memory for each of `shard_tokens`.
         """
@@ -101,7 +100,7 @@ class KneserNeyModel:
 
     @property
     def vocabulary(self) -> HashArrays:
-        return HashArrays(f"{self.folder}/words", self.word_shards, width=2)
+        return HashArrays(f"{self.folder}/words", self.word_shards, width=2, exact=True)
 
     @property
     def tables(self) -> list[HashArrays]:
@@ -155,15 +154,19 @@ class KneserNeyModel:
         before = np.uint64(0)
         for order, table in enumerate(self.tables, start=1):
             hashes = hash_rows([tokens ^ before])
-            sums = table.look_up(hashes)
-            discount = np.array([0, *self.discounts[order - 1]])[np.minimum(sums[COUNT], 3)]
-            np.divide(sums[COUNT] - discount + spare * chance, total, out=chance, where=total > 0)
-            if order < self.order:
+            count, *as_context = table.look_up(hashes, partial(self._discounted, order))
+            chance = np.where(total > 0, (count + spare * chance) / np.maximum(total, 1), chance)
+            if as_context:
                 # The n-gram that ends at one token is the context of the next.
-                total, spare = (np.roll(x, 1) for x in _left_over(sums, self.discounts[order]))
-                before = np.roll(hashes, 1)
+                total, spare, before = (np.roll(column, 1) for column in (*as_context, hashes))
         return chance[predicted]
 
+    def _discounted(self, order: int, sums: np.ndarray) -> list[np.ndarray]:
+        """The discounted counts of n-grams, and below the highest order their `_left_over`."""
+        discount = np.array([0, *self.discounts[order - 1]])[np.minimum(sums[COUNT], 3)]
+        as_context = _left_over(sums, self.discounts[order]) if order < self.order else ()
+        return [sums[COUNT] - discount, *as_context]
+
 
 def estimate_discounts(*kinds: int) -> list[float]:
     """The discounts for counts of 1, 2 and more, given how many n-grams have the counts 1 to 4."""

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import tasks
 from forecourt.llm.hash_arrays import HashArrays
-from forecourt.llm.words import Words, hash_rows, is_first, offsets, ranges
+from forecourt.llm.words import Words, hash_rows, is_first, numbered, offsets, ranges, sort_order
+from forecourt.session import settings
 
 # The numbers of the tokens that are not words of the vocabulary.
 UNKNOWN, START, END, _FIRST_WORD = range(4)
@@ -33,6 +34,8 @@ COUNT, TOTAL, REPEATED, TWOS, MORE = range(SUMS := 5)
 
 _RECORDS_AT_ONCE = 3 * 2**19
 _CODEC = "zstd"
+# Frees the files of a shuffle when its query ends, instead of at some later garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
@@ -40,7 +43,8 @@ def count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
     packets = tasks.map_batches(texts, partial(_route_words, vocabulary.shards), tasks.PACKETS)
     store = partial(_store_words, vocabulary)
     per_shard = tasks.reduce_shards(packets, vocabulary.shards, store, "words long, kinds long")
-    return tuple(per_shard.agg(F.sum("words"), F.sum("kinds")).first())
+    with settings(texts.sparkSession, _PROMPT_CLEANUP):
+        return tuple(per_shard.agg(F.sum("words"), F.sum("kinds")).first())
 
 
 def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays]) -> None:
@@ -51,7 +55,8 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArra
     for order in range(highest, 0, -1):
         store = partial(_store_ngrams, tables[order - 1], order, order == highest)
         packets = tasks.reduce_shards(packets, shards, store, tasks.PACKETS)
-    tasks.run_to_end(packets)
+    with settings(texts.sparkSession, _PROMPT_CLEANUP):
+        tasks.run_to_end(packets)
 
 
 def framed(words: Words, numbers: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,16 +84,17 @@ def _route_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tas
 def _store_words(vocabulary: HashArrays, shard: int, packets: Iterator[bytes]):
     hashes, _, (counts,) = _sum_packets(packets, key_rows=1, sum_rows=1)
     # Frequent words get low numbers, which compress well.
-    numbers = np.empty_like(counts)
+    numbers = np.empty(len(counts), np.uint64)
     by_frequency = np.argsort(counts, kind="stable")[::-1]
     numbers[by_frequency] = _FIRST_WORD + shard + vocabulary.shards * np.arange(len(counts))
     vocabulary.write(shard, hashes, np.stack([numbers, counts]))
     yield {"words": [int(counts.sum())], "kinds": [len(counts)]}
 
 
-def look_up_words(vocabulary: HashArrays, words: Words) -> np.ndarray:
+def look_up_words(vocabulary: HashArrays, words: Words) -> list[np.ndarray]:
     """The numbers and the training counts of `words`; `UNKNOWN` and 0 for a new one."""
-    return vocabulary.look_up(hash_rows([words.hashes()]))
+    kinds, kind = numbered(words.hashes())
+    return [column[kind] for column in vocabulary.look_up(hash_rows([kinds]))]
 
 
 def _route_ngrams(
@@ -111,7 +117,7 @@ def _store_ngrams(
     hashes, keys, sums = _sum_packets(packets, order, table.width)
     # With two starts, an n-gram only stands for a shorter one, which inherits its count.
     is_real = keys[1] != START if order > 1 else np.ones(len(hashes), bool)
-    table.write_compact(shard, hashes[is_real], sums[:, is_real])
+    table.write(shard, hashes[is_real], sums.compress(is_real, axis=1))
     if order > 1:
         yield _route(_shorter(keys, sums[COUNT], is_real, is_highest), order - 1, table.shards)
 
@@ -126,16 +132,18 @@ def _shorter(keys: np.ndarray, count: np.ndarray, is_real: np.ndarray, is_highes
     # thus travel with the suffix, and the many n-grams that occur once need no second record.
     (suffix if is_highest and len(keys) > 2 else context)[TOTAL] = count
     needed = is_real & context.any(axis=0)
-    return np.block([[keys[1:], keys[:-1, needed]], [suffix, context[:, needed]]])
+    contexts = np.vstack([keys[:-1].compress(needed, axis=1), context.compress(needed, axis=1)])
+    return np.hstack([np.vstack([keys[1:], suffix]), contexts])
 
 
 def _sum_equal(records: np.ndarray, key_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the distinct keys, and one summed record for each."""
     hashes = hash_rows(records[:key_rows])
-    order = hashes.argsort()
+    order = sort_order(hashes)
     hashes = hashes[order]
-    starts = np.flatnonzero(is_first(hashes))
-    sums = [np.add.reduceat(row[order], starts, dtype=np.uint64) for row in records[key_rows:]]
+    bounds = np.flatnonzero(np.append(is_first(hashes), True))
+    starts = bounds[:-1]
+    sums = [np.diff(offsets(row[order])[bounds]).view(np.uint64) for row in records[key_rows:]]
     highest = max(row.max(initial=0) for row in sums)
     kind = np.promote_types(records.dtype, np.min_scalar_type(highest))
     keys = records[:key_rows].take(order[starts], axis=1)
@@ -148,14 +156,15 @@ def _sum_packets(packets: Iterable[bytes], key_rows: int, sum_rows: int):
     unpacked = (_unpack(packet, key_rows + sum_rows) for packet in packets)
     for more in tasks.gathered(unpacked, _RECORDS_AT_ONCE):
         hashes, records = _sum_equal(np.hstack([records, more]), key_rows)
-    return hashes, records[:key_rows], records[key_rows:].astype(np.uint64)
+    return hashes, records[:key_rows], records[key_rows:]
 
 
 def _route(records: np.ndarray, key_rows: int, shards: int) -> tasks.Columns:
     hashes, records = _sum_equal(records, key_rows)
     shard = tasks.shard_of(hashes, shards)
-    first_key = records[0] >> max(int(records[0].max(initial=0)).bit_length() - 32, 0)
-    order = np.argsort(shard << 32 | first_key.astype(np.int64))
+    first_key = records[0].astype(np.uint64) << 64 - int(records[0].max(initial=1)).bit_length()
+    shard_bits = shards.bit_length()
+    order = sort_order(shard.view(np.uint64) << 64 - shard_bits | first_key >> shard_bits)
     return tasks.to_packets(shard[order], lambda run: _pack(records.take(order[run], axis=1)))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from forecourt.workspace import materialize
 
 # Well below the 65,530 mappings that Linux allows a process.
-_MAX_MAPPED_FILES = 2**15
+MAX_MAPPED_FILES = 2**14
 
 
 def write_file(uri: str, *parts: bytes | np.ndarray) -> None:
@@ -41,11 +41,11 @@ def write_file(uri: str, *parts: bytes | np.ndarray) -> None:
         files.move(pending, path)
 
 
-@functools.lru_cache(_MAX_MAPPED_FILES)
-def mapped_array(uri: str) -> np.ndarray:
-    """Memory-map a file of 64-bit words. The workers of a machine share its pages."""
+@functools.lru_cache(MAX_MAPPED_FILES)
+def mapped_file(uri: str) -> pa.Buffer:
+    """Memory-map a file that never changes. The workers of a machine share its pages."""
     with pa.memory_map(_local_path(uri)) as mapping:
-        return np.frombuffer(mapping.read_buffer(), np.uint64)
+        return mapping.read_buffer()
 
 
 class SideTable:

@@ -9,12 +9,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.llm.words import offsets
+from forecourt.llm.words import is_first, offsets
 from forecourt.workspace import ship_package
 
 BLOCK_BYTES = 2**19
@@ -136,11 +136,18 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def runs(shard: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each value of a sorted array of shard numbers, with the slice that holds it."""
-    starts = np.flatnonzero(np.diff(shard, prepend=-1)).tolist()
+    starts = np.flatnonzero(is_first(shard)).tolist()
     for start, end in itertools.pairwise([*starts, len(shard)]):
         yield int(shard[start]), slice(start, end)
 
 
+def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that some of `hashes` belong to, with their positions."""
+    shard = shard_of(hashes, shards).astype(np.min_scalar_type(-shards))
+    order = shard.argsort(kind="stable")
+    return ((number, order[run]) for number, run in runs(shard[order]))
+
+
 def to_packets(shard: np.ndarray, encode: Callable[[slice], bytes]) -> Columns:
     """The `PACKETS` for records that are sorted by their `shard`."""
     packets = {number: encode(records) for number, records in runs(shard)}

@@ -100,7 +100,9 @@ def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
 
 def offsets(sizes) -> np.ndarray:
     """Where each of several runs starts if they are laid end to end, and where the last ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return np.cumsum(bounds, out=bounds)
 
 
 def owners(sizes) -> np.ndarray:
@@ -125,3 +127,20 @@ def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct integers, ascending. On hashes this is several times as fast as `np.unique`."""
     ordered = np.sort(values)
     return ordered[is_first(ordered)]
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct integers in order of appearance, and for each of `values` its place in them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+def sort_order(hashes: np.ndarray) -> np.ndarray:
+    """`argsort` for unsigned 64-bit values that mostly differ in their high bits.
+
+    Sorting the values with their positions in place of the lowest bits is several times as fast.
+    """
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    nearly = hashes[order]
+    return order[nearly.argsort(kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order

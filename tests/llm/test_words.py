@@ -10,7 +10,7 @@ from pyarrow import fs
 
 from forecourt.llm import shared_files, tasks
 from forecourt.llm.sampling import sample_by_label
-from forecourt.llm.words import Words
+from forecourt.llm.words import Words, sort_order
 from tests.llm.corpus import table, words_of
 from tests.support import tuples
 
@@ -28,6 +28,12 @@ def test_words_equal_those_of_a_pattern_and_hash_alike_only_if_equal(block):
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_the_sort_order_also_heeds_the_lowest_bits(numbers):
+    assert [numbers[n] for n in sort_order(np.array(numbers, np.uint64))] == sorted(numbers)
+
+
 def test_blocks_cover_every_text_once_and_cut_none():
     block = pa.array([b"", b"a" * 50, b"b", b"c", b"d" * 9, b""])
     cut = [block[part].to_pylist() for part in tasks.blocks(block, 10)]
@@ -42,9 +48,9 @@ def test_shards_are_even_ranges_of_the_hashes(value, shards):
 
 
 def test_a_task_that_runs_twice_leaves_its_first_file(tmp_path):
-    for content in ([1, 2], [3]):
-        shared_files.write_file(f"file:{tmp_path}/a b/0", np.array(content, np.uint64))
-    assert shared_files.mapped_array(f"file://{tmp_path}/a b/0").tolist() == [1, 2]
+    for content in (b"first", b"second"):
+        shared_files.write_file(f"file:{tmp_path}/a b/0", content)
+    assert shared_files.mapped_file(f"file://{tmp_path}/a b/0").to_pybytes() == b"first"
     assert [path.name for path in (tmp_path / "a b").iterdir()] == ["0"]
 
 
@@ -56,8 +62,8 @@ def test_a_remote_file_is_mapped_through_the_executors_cache(tmp_path, monkeypat
 
     monkeypatch.setattr(shared_files, "_locate", with_remote)
     monkeypatch.setattr("pyspark.SparkFiles.getRootDirectory", lambda: str(tmp_path / "cache"))
-    shared_files.write_file("far://store/array", np.arange(3, dtype=np.uint64))
-    assert shared_files.mapped_array("far://store/array").tolist() == [0, 1, 2]
+    shared_files.write_file("far://store/array", np.arange(3, dtype=np.uint8))
+    assert list(shared_files.mapped_file("far://store/array")) == [0, 1, 2]
     assert len(list((tmp_path / "cache").iterdir())) == 1
 
 
