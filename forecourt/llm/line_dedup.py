@@ -75,7 +75,8 @@ def _dedup(docs: DataFrame, rule: LineRule, outputs: list[str]) -> DataFrame:
         "n_lines": F.col(found)["n_lines"],
         "n_dropped": F.zeroifnull(F.array_size(dropped)).cast("long"),
     }
-    return every_row.withColumns({name: results[name] for name in outputs}).drop(found, row, dropped)
+    wanted = {name: results[name] for name in outputs}
+    return every_row.withColumns(wanted).drop(found, row, dropped)
 
 
 def _confirmed_cuts(suspects: DataFrame, rule: LineRule) -> DataFrame:

@@ -32,7 +32,7 @@ from forecourt.workspace import materialize
 
 # While stars are settled, each turn has this many times the hubs of the one before.
 _HUB_GROWTH = 16
-# Several turns are taken at once as long as a listed shingle meets at most this many hubs on average.
+# Turns are taken together while the average rare shingle of a node meets at most this many hubs.
 _MEETINGS_PER_SHINGLE = 32
 
 _AS_HUB = {"node": "hub", "label": "hub_label", "size": "hub_size", "rest": "hub_rest"}

@@ -39,7 +39,7 @@ _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "t
 
 
 def count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
-    """Store the number and the count of each word, and return how many words and kinds there are."""
+    """Store each word's number and count, and return how many words and kinds there are."""
     packets = tasks.map_batches(texts, partial(_route_words, vocabulary.shards), tasks.PACKETS)
     store = partial(_store_words, vocabulary)
     per_shard = tasks.reduce_shards(packets, vocabulary.shards, store, "words long, kinds long")
@@ -169,7 +169,7 @@ def _route(records: np.ndarray, key_rows: int, shards: int) -> tasks.Columns:
 
 
 def _pack(records: np.ndarray) -> bytes:
-    """Compress records that are sorted by their first row: as its steps, and byte plane by plane."""
+    """Compress records that are sorted by their first row: that as steps, and all by byte plane."""
     records[0, 1:] = np.diff(records[0])
     planes = records.view(np.uint8).reshape(*records.shape, -1).transpose(0, 2, 1).tobytes()
     header = np.array([records.shape[1], records.itemsize], np.uint32).tobytes()

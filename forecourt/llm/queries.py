@@ -56,7 +56,8 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's toxicity, by a classifier that has not seen the labels of a third."""
     docs, held_out = read_documents(spark, source), _in_fold(1, of=3)
-    classifier = ToxicityClassifier.train(docs, read_table(spark, source, "labels").where(~held_out))
+    labels = read_table(spark, source, "labels")
+    classifier = ToxicityClassifier.train(docs, labels.where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted")
     return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 

@@ -47,7 +47,8 @@ def _fitting(strata: Column, room: int) -> Column:
     def take(so_far: Column, each: Column) -> Column:
         left = so_far["left"] - each["bytes"]
         taken = F.array_append(so_far["taken"], each["stratum"])
-        return F.when(left >= 0, F.struct(left.alias("left"), taken.alias("taken"))).otherwise(so_far)
+        with_this = F.struct(left.alias("left"), taken.alias("taken"))
+        return F.when(left >= 0, with_this).otherwise(so_far)
 
     def or_first(result: Column) -> Column:
         first = F.array(strata[0]["stratum"])

@@ -43,7 +43,7 @@ def lists(values: np.ndarray, sizes) -> pa.ListArray:
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut `texts` into runs of about `block_bytes`. No text is cut, so one can make a run longer."""
+    """Cut `texts` into runs of about `block_bytes`. No text is cut, so a run can be longer."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // block_bytes, prepend=-1))
     return itertools.starmap(slice, itertools.pairwise([*starts.tolist(), len(texts)]))

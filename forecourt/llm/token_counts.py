@@ -1,12 +1,13 @@
 """Counting the tokens of a unigram tokenizer without building them.
 
-An Aho-Corasick automaton lists all pieces of the vocabulary in a text. A Viterbi pass keeps, for each
-position, only the best score and the number of pieces that lead to it, so nothing is traced back.
+An Aho-Corasick automaton lists all pieces of the vocabulary in a text. A Viterbi pass keeps, for
+each position, only the best score and the number of pieces up to it, so nothing is traced back.
 
 The rules are those of SentencePiece's unigram encoder. Of equally good ways to reach a position,
-the one with the longest last piece wins. A character that is no piece scores ten less than the worst
-piece. It costs one token per byte if the vocabulary has byte pieces; otherwise a run of them is one
-token. Scores are added in double precision, so a word's count does not depend on the text before it.
+the one with the longest last piece wins. A character that is no piece scores ten less than the
+worst piece. It costs one token per byte if the vocabulary has byte pieces; otherwise a run of them
+is one token. Scores are added in double precision, as the `tokenizers` library does it, so a word's
+count does not depend on rounding in the text before it.
 """
 
 from __future__ import annotations

@@ -90,7 +90,7 @@ class ToxicityClassifier:
         return cls(ngrams, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add to each row a `score` from 0 to 1 that depends on its text alone; higher is more toxic.
+        """Add to each row a `score` that depends on its text alone, from 0 (clean) to 1 (toxic).
 
         A null or empty text has no features, and so gets the score of the intercept.
         """

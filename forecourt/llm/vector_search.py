@@ -2,7 +2,7 @@
 
 Cut two vectors into the same segments. Within a segment of n components, their squared distance is
 at least n times the sum of the squared differences of the means and of the standard deviations. As
-q.x = (|q|² + |x|² - distance²) / 2, that lower bound on the distance is an upper bound on the score.
+q.x = (|q|² + |x|² - distance²) / 2, a lower bound on the distance is an upper bound on the score.
 Candidates face it with ever shorter segments, and only the survivors are scored exactly.
 
 Each task keeps a block of candidates and streams all queries past it, a block at a time. Only the

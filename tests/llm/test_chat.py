@@ -50,7 +50,7 @@ def test_the_state_machine_flags_turns_out_of_order(spark):
         "uta": (False, 2, True),
         "-ua": (False, 1, True),
     }
-    rows = [(n, turn, roles[r], "") for n, said in enumerate(expected) for turn, r in enumerate(said)]
+    rows = [(n, t, roles[r], "") for n, said in enumerate(expected) for t, r in enumerate(said)]
     result = format_conversations(turns_of(spark, rows))
     actual = by_key(result, "conv_id", "in_order", "first_error", "is_complete")
     assert actual == dict(enumerate(expected.values()))
@@ -72,7 +72,7 @@ def test_digests_of_nulls_ties_and_repeated_rows_without_python(spark):
     assert chat_digests(turns_of(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [{"opening": "###"}, {"closing": "<turn>/"}, {"opening": "\\a"}])
-def test_ambiguous_markers_are_refused(markers):
+@pytest.mark.parametrize("closing", ["###", "<turn>/", "\\end"])
+def test_ambiguous_markers_are_refused(closing):
     with pytest.raises(ValueError, match="markers"):
-        ChatTemplate(**markers)
+        ChatTemplate(closing=closing)

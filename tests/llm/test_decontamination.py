@@ -65,7 +65,8 @@ def test_the_suffix_array_finds_longest_matches_and_all_occurrences(training, te
 def test_findings_equal_brute_force(spark, window):
     rng = random.Random(window)
     items = [(n, " ".join(corpus.prose(rng, rng.randint(2, 30), 6))) for n in range(12)]
-    items += [items[0], (None, "lost, id"), (50, None), (51, "?!"), (52, "École"), (2, "second text")]
+    items += [items[0], (None, "lost, id"), (50, None), (51, "?!"), (52, "École")]
+    items += [(2, "second text")]
     texts = [*corpus.ODD_TEXTS[:-1], "LOST-id second\ttext"]
     for _ in range(40):
         quoted = rng.choice(items[:12])[1].upper().split()[rng.randint(0, 5) :]
@@ -97,7 +98,7 @@ def test_a_twentieth_of_hit_words_removes_a_document_and_nothing_else_changes(sp
 def test_a_long_repetitive_item_in_a_long_repetitive_text(spark):
     docs = corpus.documents(spark, ["la " * 200_000])
     row = find_contamination(docs, benchmark_of(spark, [(7, "la " * 50_000)])).drop("text").first()
-    assert (row.n_hit, row.item_ids, tuple(row.longest_match)) == (200_000, ["7"], (50_000, 0, "7", 0))
+    assert (row.n_hit, row.item_ids, row.longest_match) == (200_000, ["7"], (50_000, 0, "7", 0))
 
 
 def test_the_blocks_of_a_large_benchmark_add_up(spark, monkeypatch):
@@ -112,4 +113,5 @@ def test_the_blocks_of_a_large_benchmark_add_up(spark, monkeypatch):
 def test_empty_tables(spark):
     clean = find_contamination(corpus.documents(spark, ["some text"]), benchmark_of(spark, []))
     assert values(clean, "contaminated") == [False]
-    assert find_contamination(corpus.documents(spark, []), benchmark_of(spark, [(1, "a")])).isEmpty()
+    benchmark = benchmark_of(spark, [(1, "a")])
+    assert find_contamination(corpus.documents(spark, []), benchmark).isEmpty()

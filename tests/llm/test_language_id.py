@@ -28,7 +28,8 @@ def textbook_bits(training, text, order):
     for n in range(order, len(text)):
         ruled_out = set()
         for length in range(order, -1, -1):
-            offered = {b: c for b, c in followers[text[n - length : n]].items() if b not in ruled_out}
+            seen = followers[text[n - length : n]]
+            offered = {byte: count for byte, count in seen.items() if byte not in ruled_out}
             if offered:
                 whole = sum(offered.values()) + len(offered)
                 bits -= math.log2(offered.get(text[n], len(offered)) / whole)
@@ -66,7 +67,8 @@ def model(spark):
 def test_new_texts_get_their_language(spark, model):
     rows = model.identify(labelled(spark, 2)).collect()
     assert all(row.lang_pred == row.lang and row.score > 0.99 for row in rows)
-    assert set(values(model.keep_identified(labelled(spark, 2), languages=["bb"]), "lang")) == {"bb"}
+    kept = model.keep_identified(labelled(spark, 2), languages=["bb"])
+    assert set(values(kept, "lang")) == {"bb"}
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):

@@ -24,7 +24,8 @@ def brute_force(rows, choose):
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    keepers = {k: choose(ids - {None}) for k, ids in holders.items() if len(k) > 19 and len(ids) > 2}
+    shared = {line: ids for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    keepers = {line: choose(ids - {None}) for line, ids in shared.items()}
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]

@@ -30,7 +30,7 @@ def brute_force(texts):
 
 
 def awkward_families(rng):
-    """Variants around the threshold, a drifting chain, and one passage with tails of all lengths."""
+    """Variants around the threshold, a drifting chain, and a passage with many tails."""
 
     def changed(words, places):
         edits = dict(zip(rng.sample(range(len(words)), places), corpus.prose(rng, places)))

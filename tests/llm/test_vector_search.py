@@ -29,8 +29,9 @@ def test_result_equals_brute_force_with_ties_and_a_hot_vector(spark, width, spre
     matrix = np.random.default_rng(width).integers(-spread, spread + 1, (900, width))
     matrix[::3] = matrix[0]
     rows = list(enumerate(matrix.tolist(), start=-100))
+    queries, candidates = vectors_of(spark, rows[::20]), vectors_of(spark, rows)
     with settings(spark, AS_IF_LARGE if width > 1 else {}):
-        found = tuples(top_k_inner_product(vectors_of(spark, rows[::20]), vectors_of(spark, rows), 5))
+        found = tuples(top_k_inner_product(queries, candidates, 5))
     assert_same_rows(found, list(brute_force(rows[::20], rows, 5)))
 
 
@@ -49,7 +50,8 @@ def test_odd_vectors(spark):
 
 def test_bounds_prune_most_smooth_vectors_and_never_a_winner():
     walks = np.random.default_rng(1).integers(-9, 10, (2000, 64)).cumsum(axis=1)
-    queries, candidates = Vectors.of(np.arange(20), walks[:20]), Vectors.of(np.arange(20, 2000), walks[20:])
+    vectors = Vectors.of(np.arange(2000), walks)
+    queries, candidates = vectors[:20], vectors[20:]
     scores = queries.values @ candidates.values.T
     to_beat = np.sort(scores)[:, -5]
     alive = np.zeros(scores.shape, bool)
