@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many documents share. Every row stays, with `n_chars` brought up to date."""
+    """Cut the lines that many documents share. Every row stays, and `n_chars` is updated."""
     cleaned = line_dedup.cut_shared_lines(docs, LINE_RULE)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply all stages to `documents`. Each result passes through the shared folder as Parquet."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
