@@ -8,27 +8,39 @@ stops half-way leaves the previous version readable. A target has one writer at
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.sources.files import Folder, stored_bytes
+from forecourt.sources.files import Folder
 from forecourt.workspace import concurrently, new_folder
 
-# Up to this size, rewriting a whole table is cheaper than looking for the files to rewrite.
-REWRITE_WHOLE_BYTES = 32 * 2**20
+# A table with a key is cut into hash buckets of about this size, so that a small batch reads and
+# rewrites only the few buckets of its own keys. Their number is bounded, as a manifest lists them.
+BUCKET_BYTES = 16 * 2**20
+MAX_BUCKETS = 2**16
+# Appended folders are folded into one when this many of a similar size have piled up.
+FOLDERS_PER_FOLD = 8
+
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie: folders or single files, relative to the target."""
+    """The folders that hold a table's rows, relative to the target.
+
+    With a `key`, there is one entry for each hash bucket of that column, null if it has no rows.
+    """
 
     file_format: str
     ddl: str
-    paths: list[str]
+    paths: list[str | None]
+    key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -46,12 +58,30 @@ class Snapshot:
     def paths(self, name: str) -> list[str]:
         if name not in self:
             raise KeyError(f"no table {name} is published in {self.target.root}")
-        return [f"{self.target.root}/{path}" for path in self.tables[name].paths]
+        return [f"{self.target.root}/{path}" for path in self.tables[name].paths if path]
 
     def read(self, name: str) -> DataFrame:
         paths, table = self.paths(name), self.tables[name]
         return self.target.spark.read.load(paths, format=table.file_format, schema=table.ddl)
 
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of `keys` in all its columns. Only their buckets are read."""
+        rows = self.read_parts(name, self.parts_with(name, keys))
+        return rows.join(keys, keys.columns, "semi").select(*rows.columns)
+
+    def parts_with(self, name: str, keys: DataFrame) -> Collection[int]:
+        """Which of a table's paths can hold one of `keys`."""
+        table = self.tables[name]
+        if len(table.paths) == 1 or table.key not in keys.columns:
+            return range(len(table.paths))
+        buckets = keys.select(_bucket_of(table.key, len(table.paths))).distinct()
+        return {bucket for (bucket,) in buckets.collect()}
+
+    def read_parts(self, name: str, parts: Collection[int]) -> DataFrame:
+        table = self.tables[name]
+        chosen = replace(table, paths=[table.paths[part] for part in parts])
+        return replace(self, tables={name: chosen}).read(name)
+
     def draft(self) -> Draft:
         return Draft(self)
 
@@ -62,6 +92,7 @@ class Target:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_folder(spark, "target")).rstrip("/")
+        self.folder = Folder(spark, self.root)
         self._manifests = Folder(spark, f"{self.root}/_versions")
 
     def current(self) -> Snapshot:
@@ -72,6 +103,9 @@ class Target:
                 version, step = version + step, step * 2
             else:
                 step //= 2
+        return self.at(version)
+
+    def at(self, version: int) -> Snapshot:
         if version == 0:
             return Snapshot(self, 0, {}, {})
         manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
@@ -85,7 +119,7 @@ class Target:
         """Replace the given tables together."""
         draft = self.draft()
         for name, rows in tables.items():
-            draft.replace(name, rows, file_format)
+            draft.replace(name, rows, file_format=file_format)
         return draft.commit()
 
     def make_current(self, snapshot: Snapshot) -> None:
@@ -103,22 +137,29 @@ class Draft:
         self.state = dict(base.state)
         self._changes: dict[str, Callable[[], StoredTable]] = {}
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        self._plan(name, lambda: self._write(name, rows, [], file_format))
+    def replace(self, name: str, *parts: DataFrame, file_format: str = "parquet") -> None:
+        """Let the table consist of `parts`, which are computed one after another."""
+        self._plan(name, lambda: self._write(name, parts, [], file_format))
+
+    def lay_out(self, name: str, rows: DataFrame, key: str, expected_bytes: int = 0) -> None:
+        """Like `replace`, but in hash buckets of `key`, for later lookups and merges."""
+        empty = [None] * _buckets_for(expected_bytes)
+        self._plan(name, lambda: self._write_buckets(name, rows, key, empty))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        earlier = self.base.tables[name].paths if name in self.base else []
-        self._plan(name, lambda: self._write(name, rows, earlier))
+        """Add `rows`. However often this happens, the table's folders stay few."""
+        self._plan(name, lambda: self._append(name, rows))
 
     def merge(self, name: str, remove: DataFrame, add: DataFrame | None = None) -> None:
         """Drop the stored rows that match a row of `remove` in all its columns, and `add` others.
 
-        Only files that hold a dropped row are rewritten.
+        The table is kept in buckets of the first of these columns. Only those that change are
+        rewritten.
         """
         if name in self.base or add is None:
-            self._plan(name, lambda: self._rewrite(name, remove, add))
+            self._plan(name, lambda: self._merge(name, remove, add))
         else:
-            self.replace(name, add)
+            self.lay_out(name, add, remove.columns[0])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add `rows`, dropping any stored rows with the same `key`."""
@@ -138,39 +179,91 @@ class Draft:
             raise ValueError(f"this draft already changes {name}")
         self._changes[name] = change
 
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.base.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
     def _write(
-        self, name: str, rows: DataFrame, kept: Sequence[str], file_format: str = "parquet"
+        self, name: str, parts: Sequence[DataFrame], kept: list, file_format: str = "parquet"
     ) -> StoredTable:
-        folder = f"{name}/{self.base.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(file_format).option("ignoreNullFields", False)
-        writer.save(f"{self.base.target.root}/{folder}")
-        ddl = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        return StoredTable(file_format, ddl, [*kept, folder])
-
-    def _rewrite(self, name: str, remove: DataFrame, add: DataFrame | None) -> StoredTable:
-        affected, kept = self.base.read(name), []
-        if stored_bytes(affected) > REWRITE_WHOLE_BYTES:
-            affected, kept = self._split_by_file(affected, remove)
-        rows = affected.join(remove, remove.columns, "anti").select(*affected.columns)
-        return self._write(name, rows if add is None else rows.unionByName(add), kept)
-
-    def _split_by_file(self, stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows of the files that hold one of `keys`, and the paths of the other files."""
-        located = stored.select(*keys.columns, "_metadata.file_path")
-        files = located.join(keys, keys.columns, "semi").select("file_path").distinct()
-        touched = {_relative(row.file_path) for row in files.collect()}
-        untouched = sorted(set(map(_relative, stored.inputFiles())) - touched)
-        if not touched:
-            return stored.limit(0), untouched
-        target = self.base.target
-        reader = target.spark.read.schema(stored.schema)
-        return reader.parquet(*(f"{target.root}/{path}" for path in touched)), untouched
+        folder = self._new_folder(name)
+        for rows in parts:
+            writer = rows.write.format(file_format).option("ignoreNullFields", False)
+            writer.save(f"{self.base.target.root}/{folder}", mode="append")
+        return StoredTable(file_format, _ddl(parts[0]), [*kept, folder])
+
+    def _append(self, name: str, rows: DataFrame) -> StoredTable:
+        """A folder is folded with all later ones once they are many and twice its size.
+
+        So both the number of folders and the times that a row is rewritten follow the logarithm of
+        the table's size.
+        """
+        if name not in self.base:
+            return self._write(name, [rows], [])
+        if rows.isEmpty():
+            return self.base.tables[name]
+        paths = self.base.tables[name].paths
+        if len(paths) >= FOLDERS_PER_FOLD:
+            sizes = [self.base.target.folder.size_of(path) for path in paths]
+            for first in range(len(paths) - FOLDERS_PER_FOLD + 1):
+                if 2 * sizes[first] <= sum(sizes[first + 1 :]):
+                    folded = self.base.read_parts(name, range(first, len(paths)))
+                    return self._write(name, [folded.unionByName(rows)], paths[:first])
+        return self._write(name, [rows], paths)
+
+    def _merge(self, name: str, remove: DataFrame, add: DataFrame | None) -> StoredTable:
+        table, key = self.base.tables[name], remove.columns[0]
+        keys = remove.select(key) if add is None else remove.select(key).union(add.select(key))
+        touched = self.base.parts_with(name, keys)
+        stored = self.base.read_parts(name, touched)
+        rows = stored.join(remove, remove.columns, "anti").select(*stored.columns)
+        kept = [None if part in touched else path for part, path in enumerate(table.paths)]
+        rows = rows if add is None else rows.unionByName(add)
+        return self._write_buckets(name, rows, key, kept if table.key == key else [None])
+
+    def _write_buckets(self, name: str, rows: DataFrame, key: str, kept: list) -> StoredTable:
+        """Fill the buckets that are not `kept`. Once they are twice too large, cut them anew."""
+        table, bytes_per_bucket = self._fill_buckets(name, rows, key, kept)
+        wanted = _buckets_for(bytes_per_bucket * len(kept))
+        if wanted <= 2 * len(kept):
+            return table
+        # The buckets at hand may be larger than the others, so measure them all.
+        wanted = _buckets_for(sum(map(self.base.target.folder.size_of, filter(None, table.paths))))
+        if wanted <= 2 * len(kept):
+            return table
+        whole = replace(self.base, tables={name: table}).read(name)
+        return self._fill_buckets(name, whole, key, [None] * wanted)[0]
+
+    def _fill_buckets(
+        self, name: str, rows: DataFrame, key: str, kept: list
+    ) -> tuple[StoredTable, float]:
+        target, folder, paths = self.base.target, self._new_folder(name), list(kept)
+        if len(paths) == 1:
+            rows.write.parquet(f"{target.root}/{folder}")
+            written = {0: folder}
+        else:
+            dealt = rows.withColumn(_BUCKET, _bucket_of(key, len(paths))).hint("rebalance", _BUCKET)
+            writer = dealt.sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET)
+            writer.parquet(f"{target.root}/{folder}")
+            parts = target.folder.subfolders(folder)
+            written = {int(part.partition("=")[2]): f"{folder}/{part}" for part in parts}
+        for bucket, path in written.items():
+            paths[bucket] = path
+        size = target.folder.size_of(folder) / max(len(written), 1)
+        return StoredTable("parquet", _ddl(rows), paths, key), size
 
 
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
-def _relative(file_uri: str) -> str:
-    """The `table/folder/file` with which the URI of a data file ends."""
-    return "/".join(file_uri.split("/")[-3:])
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+
+
+def _buckets_for(size: float) -> int:
+    return min(max(math.ceil(size / BUCKET_BYTES), 1), MAX_BUCKETS)
+
+
+def _bucket_of(key: str, buckets: int) -> Column:
+    """The key is hashed as text, so that its bucket does not depend on the width of an integer."""
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(buckets))

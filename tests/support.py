@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import Target, build_session
@@ -39,6 +42,8 @@ def local_session(warehouse: Path) -> SparkSession:
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -72,10 +77,12 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Compare as multisets; floats need to agree to nine places."""
 
-    def counted(rows: list[tuple]) -> Counter:
-        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+    def comparable(value):
+        if isinstance(value, tuple | list):
+            return tuple(map(comparable, value))
+        return round(value, 9) if isinstance(value, float) else value
 
-    got, wanted = counted(actual), counted(expected)
+    got, wanted = Counter(map(comparable, actual)), Counter(map(comparable, expected))
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, (
         f"{len(surplus)} surplus rows, such as {surplus[:3]}; "
@@ -101,6 +108,21 @@ def executed_plan(rows: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the plans of all its queries, also those behind a checkpoint or a write."""
+
+    def recorded() -> dict[int, object]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return {latest.apply(n).executionId(): latest.apply(n) for n in range(latest.size())}
+
+    plans, before = [], max(recorded(), default=-1)
+    yield plans
+    plans += [run.physicalPlanDescription() for n, run in recorded().items() if n > before]
+
+
 def all_text_below(folder: Path | str) -> str:
     """Everything in the Parquet and JSON files below `folder`, for checking what was written."""
     tables = (pq.ParquetFile(path).read().to_pydict() for path in Path(folder).rglob("*.parquet"))

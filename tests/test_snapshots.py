@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt import Target, workspace
 from forecourt.sources import snapshots
+from forecourt.sources.lookups import Lookups
 from tests.support import values
 
 
@@ -41,17 +42,45 @@ def test_the_latest_of_many_versions_is_found(target):
         assert (target.current().version, target.current().state) == (number, {"commits": number})
 
 
-def test_a_large_merge_rewrites_only_the_files_it_touches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "REWRITE_WHOLE_BYTES", 0)
+def test_a_small_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "BUCKET_BYTES", 4000)
     target = Target(spark, str(tmp_path / "with space"))
-    before = target.publish({"numbers": spark.range(0, 100, numPartitions=4)}).read("numbers")
+    target.publish({"numbers": spark.range(10)})
 
-    for remove, add in ((spark.range(10, 20), spark.range(200, 202)), (spark.range(-5, 0), None)):
+    def merged(remove, add=None):
         draft = target.draft()
         draft.merge("numbers", remove, add)
-        after = draft.commit().read("numbers")
-        assert sorted(values(after, "id")) == [*range(10), *range(20, 100), 200, 201]
-        assert len(set(before.inputFiles()) & set(after.inputFiles())) == 3
+        return set(draft.commit().paths("numbers"))
+
+    grown = merged(spark.range(5), spark.range(10, 10_000))
+    changed = merged(spark.range(7, 8), spark.range(-1, 0)) ^ grown
+    assert len(grown) >= 8 and 2 <= len(changed) <= 4
+    expected = [-1, 5, 6, *range(8, 10_000)]
+    assert sorted(values(target.current().read("numbers"), "id")) == expected
+    assert merged(spark.range(0)) == grown ^ changed
+    assert not merged(spark.range(-1, 10_000)) and target.current().read("numbers").isEmpty()
+
+
+def test_a_small_batch_looks_up_only_part_of_a_static_table(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "BUCKET_BYTES", 8000)
+    known = Lookups(squares=spark.range(10_000).selectExpr("id", "id * id AS square"))
+    found = known.matching("squares", spark.range(-1, 2).selectExpr("int(id * 9) AS n"), "n")
+    assert sorted(values(found, "square")) == [0, 81]
+    everything = known.matching("squares", spark.range(10_000), "id")
+    assert len(found.inputFiles()) <= 3 and len(everything.inputFiles()) >= 10
+
+
+def test_many_appends_leave_few_folders_and_empty_ones_none(spark, target, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLDERS_PER_FOLD", 3)
+
+    def appended(rows):
+        draft = target.draft()
+        draft.append("numbers", rows)
+        return draft.commit().paths("numbers")
+
+    folders = [appended(spark.range(n * 500, n * 500 + 500, numPartitions=1)) for n in range(24)]
+    assert max(map(len, folders)) <= 6 and appended(spark.range(0)) == folders[-1]
+    assert sorted(values(target.current().read("numbers"), "id")) == list(range(12_000))
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
