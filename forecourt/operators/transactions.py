@@ -26,9 +26,10 @@ PANEL_COLUMNS = (
     "body_style",
     "store_name",
 )
+VEHICLE_DETAILS = ("vehicle_id", "brand", "model", "model_year", "body_style", "store_id")
 
-# The shortlists that are tried before all sales are joined, in sales per place on the panel.
-_SHORTLISTS = (4, 1000)
+# The shortlist that is tried before all sales are joined, in sales per place on the panel.
+_SHORTLIST_FACTOR = 4
 
 
 def latest_first() -> list[Column]:
@@ -40,9 +41,7 @@ def sale_details(sales: DataFrame, tables: Tables, at_most: int | None = None) -
 
     If `sales` is known to hold `at_most` a few rows, the large tables are scanned, not shuffled.
     """
-    vehicles = tables.vehicles.select(
-        "vehicle_id", "brand", "model", "model_year", "body_style", "store_id"
-    )
+    vehicles = tables.vehicles.select(*VEHICLE_DETAILS)
     buyers = tables.user_info.select(
         F.col("user_id").alias("buyer_id"),
         full_name().alias("buyer_name"),
@@ -65,11 +64,11 @@ def recent_transactions(tables: Tables, size: int = PANEL_SIZE) -> DataFrame:
     A shortlist of the latest sales nearly always holds enough of them. All sales are joined only
     if it does not.
     """
-    for tried in (size * per_place for per_place in _SHORTLISTS):
-        shortlist = tables.vehicle_sales.orderBy(*latest_first()).limit(tried)
-        panel = latest_panel(sale_details(shortlist, tables, tried), size)
-        if panel.count() == size or tables.vehicle_sales.count() <= tried:
-            return panel
+    tried = size * _SHORTLIST_FACTOR
+    shortlist = tables.vehicle_sales.orderBy(*latest_first()).limit(tried)
+    panel = latest_panel(sale_details(shortlist, tables, tried), size)
+    if panel.count() == size or tables.vehicle_sales.count() <= tried:
+        return panel
     return latest_panel(sale_details(tables.vehicle_sales, tables), size)
 
 

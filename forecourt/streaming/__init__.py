@@ -2,4 +2,7 @@
 
 Each job takes `Tables` in which one or two tables are streams, and a `Target`, and returns a stream
 writer for `runtime.start`. No job sets a watermark: input may come weeks late and must still count.
+
+A micro-batch costs about its own size. What a job needs of the static tables is laid out by key
+once per start, and a batch reads and rewrites only the buckets of its own keys.
 """

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.dates import utc_hour
-from forecourt.operators.access import REFUSALS, acting_users, with_access_status
+from forecourt.operators.access import REFUSALS, with_access_status
 from forecourt.operators.visits import SILENCE_SECONDS, merge_visits, visit_pieces
+from forecourt.sources.lookups import Lookups
 from forecourt.sources.snapshots import Draft, Target
 from forecourt.sources.tables import Tables
-from forecourt.streaming.runtime import publish_batches
-from forecourt.workspace import checkpoint
+from forecourt.streaming.runtime import add_to_totals, publish_batches
 
 
 def access_denials(tables: Tables, target: Target) -> DataStreamWriter:
@@ -21,18 +21,14 @@ def access_denials(tables: Tables, target: Target) -> DataStreamWriter:
     A batch is counted per actor before it meets the users, so a busy account is a few rows.
     """
     key, status, requests = ["hour_start", "route"], F.col("status"), F.col("requests")
+    known = Lookups(roles=tables.user_info.select("user_id", "user_role"))
 
     def count(batch: DataFrame, draft: Draft) -> None:
         per_actor = batch.groupBy(*key, "actor_id").agg(F.count("*").alias("requests"))
-        judged = with_access_status(per_actor, acting_users(batch, tables.user_info))
-        refused = [F.when(status == name, requests).otherwise(0).alias(name) for name in REFUSALS]
-        counts = judged.select(*key, requests.alias("request_count"), *refused)
-        if "hourly_requests" in draft.base:
-            stored, touched = draft.base.read("hourly_requests"), batch.select(*key).distinct()
-            counts = counts.unionByName(stored.join(touched, key, "semi"))
-        sums = [F.sum(name).alias(name) for name in ("request_count", *REFUSALS)]
-        totals = checkpoint(counts.groupBy(*key).agg(*sums))
-        draft.upsert("hourly_requests", totals, key)
+        judged = with_access_status(per_actor, known.matching("roles", batch, "actor_id"))
+        refused = [F.sum(requests * (status == name).cast("int")).alias(name) for name in REFUSALS]
+        counts = judged.groupBy(*key).agg(F.sum(requests).alias("request_count"), *refused)
+        totals = add_to_totals(draft, "hourly_requests", counts, key)
         draft.upsert("access_denials", totals.where(F.greatest(*REFUSALS) > 0), key)
 
     hour = utc_hour("received_at").alias("hour_start")
@@ -43,15 +39,16 @@ def access_denials(tables: Tables, target: Target) -> DataStreamWriter:
 def user_visits(tables: Tables, target: Target) -> DataStreamWriter:
     """Keep `user_visits`, open ones included. A late request can join two stored visits.
 
-    A batch revisits only the stored visits that lie near its own requests.
+    A batch reads only the buckets of its own actors, and revisits the visits near its requests.
     """
 
     def extend(batch: DataFrame, draft: Draft) -> None:
         pieces = visit_pieces(batch)
         if "user_visits" not in draft.base:
-            draft.replace("user_visits", merge_visits(pieces))
+            draft.lay_out("user_visits", merge_visits(pieces), "actor_id")
             return
-        nearby = _visits_near(draft.base.read("user_visits"), pieces)
+        own = draft.base.read_matching("user_visits", batch.select("actor_id").distinct())
+        nearby = _visits_near(own, pieces)
         merged = merge_visits(nearby.unionByName(pieces))
         draft.merge("user_visits", remove=nearby.select("actor_id", "first_at"), add=merged)
 

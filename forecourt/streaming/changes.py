@@ -13,6 +13,8 @@ from forecourt.operators.access import ADMIN_ROLE
 from forecourt.operators.identifiers import next_id, with_new_ids
 from forecourt.operators.joins import broadcast_if_small
 from forecourt.schema import USER_INFO
+from forecourt.sources.files import stored_bytes
+from forecourt.sources.lookups import Lookups
 from forecourt.sources.snapshots import Draft, Target
 from forecourt.sources.tables import Tables
 from forecourt.streaming.runtime import publish_batches
@@ -42,14 +44,14 @@ def register_buyers(tables: Tables, target: Target, today: date) -> DataStreamWr
 
     If that sign-up arrives late, it replaces the buyer's details while the id stays.
     """
+    known = Lookups(emails=registration.email_keys(tables.user_info))
 
     def upsert(winners: DataFrame, draft: Draft) -> None:
         first_id = draft.state.get("next_id") or next_id(tables, "user_info")
-        taken = registration.email_keys(tables.user_info).join(winners, "email_key", "semi")
-        free = winners.join(taken, "email_key", "anti")
+        free = winners.join(known.matching("emails", winners, "email_key"), "email_key", "anti")
         if "new_users" in draft.base:
-            known = draft.base.read("new_users").join(winners, "email_key", "semi")
-            given = known.select("email_key", F.col("user_id").alias("given"))
+            earlier = draft.base.read_matching("new_users", winners.select("email_key"))
+            given = earlier.select("email_key", F.col("user_id").alias("given"))
             free = free.join(given, "email_key", "left")
         else:
             free = free.withColumn("given", F.lit(None).cast("bigint"))
@@ -73,9 +75,12 @@ def vehicle_deletes(tables: Tables, target: Target) -> DataStreamWriter:
 
     `removed_vehicles` records for each its first request, how many named it and its lost links.
     """
+    evidence = (*removal.STOCK_TABLES, "vehicle_sales")
+    known = Lookups(**{name: tables[name].select("vehicle_id") for name in evidence})
 
     def remove(named: DataFrame, draft: Draft) -> None:
-        standing = named.join(removal.standing_of(named, tables), "vehicle_id")
+        found = Tables(lambda name: known.matching(name, named, "vehicle_id"))
+        standing = named.join(removal.standing_of(named, found), "vehicle_id")
         removed = checkpoint(
             standing.where(F.col("is_stored") & ~F.col("is_sold")).select(
                 *named.columns, F.col("links").alias("links_removed")
@@ -87,7 +92,7 @@ def vehicle_deletes(tables: Tables, target: Target) -> DataStreamWriter:
             if name in draft.base:
                 draft.merge(name, remove=gone)
             else:
-                draft.replace(name, remaining)
+                draft.lay_out(name, remaining, "vehicle_id", stored_bytes(tables[name]))
 
     admins = tables.user_info.where(F.col("user_role") == ADMIN_ROLE)
     admin_ids = materialize(admins.select(F.col("user_id").alias("actor_id")))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.schema import DDL
 from forecourt.session import settings
 from forecourt.sources.snapshots import Draft, Target
-from forecourt.workspace import temporary_table
+from forecourt.workspace import checkpoint, temporary_table
 
 # Without a watermark, state grows with history. RocksDB keeps it on disk and off the heap.
 STATE_SETTINGS = {
@@ -60,13 +61,16 @@ def publish_batches(
     return writer.option("checkpointLocation", f"{target.root}/_stream")
 
 
-def upsert_groups(
-    aggregates: DataFrame, target: Target, table: str, key: Sequence[str]
-) -> DataStreamWriter:
-    """Keep `table` equal to streaming `aggregates` by upserting the groups a batch changes."""
-    return publish_batches(
-        aggregates, target, lambda changed, draft: draft.upsert(table, changed, key), "update"
-    )
+def add_to_totals(draft: Draft, table: str, figures: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `figures` to the sums that `table` keeps by `key`, and return the changed rows."""
+    kinds = {name: kind for name, kind in figures.dtypes if name not in key}
+    entries = figures = checkpoint(figures)
+    if table in draft.base:
+        entries = figures.unionByName(draft.base.read_matching(table, figures.select(*key)))
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in kinds.items()]
+    totals = entries.groupBy(*key).agg(*sums)
+    draft.merge(table, remove=figures.select(*key), add=totals)
+    return totals
 
 
 def start(

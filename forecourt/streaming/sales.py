@@ -3,28 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.operators import reports, sales, transactions
 from forecourt.operators.joins import union_all
+from forecourt.operators.stores import store_profiles
+from forecourt.sources.lookups import Lookups
 from forecourt.sources.snapshots import Draft, Target
 from forecourt.sources.tables import Tables
-from forecourt.streaming.runtime import publish_batches, upsert_groups
+from forecourt.streaming.runtime import add_to_totals, publish_batches
+from forecourt.workspace import materialize
 
 
 def monthly_sales(tables: Tables, target: Target) -> DataStreamWriter:
     """Keep `monthly_sales`: cars sold and revenue per store, month and body style.
 
-    The state is one row per group, so a late sale corrects its own month however old that is.
+    The table is its own state, so a late sale corrects its own month however old that is.
     """
-    return upsert_groups(sales.monthly_summary(tables), target, "monthly_sales", sales.SUMMARY_KEY)
+    known = Lookups(vehicles=tables.vehicles.select("vehicle_id", "store_id", "body_style"))
+
+    def add(batch: DataFrame, draft: Draft) -> None:
+        figures = sales.monthly_summary(_batch_tables(tables, batch, known))
+        add_to_totals(draft, "monthly_sales", figures, sales.SUMMARY_KEY)
+
+    return publish_batches(tables.vehicle_sales, target, add)
 
 
 def high_performing_stores(tables: Tables, target: Target) -> DataStreamWriter:
-    """Keep `high_performing_stores`, where a store-month appears once it passes the threshold."""
+    """Keep `high_performing_stores`, where a store-month appears once it passes the threshold.
+
+    The counts of all store-months are kept as `store_months`.
+    """
     key = ("store_id", "sale_year", "sale_month")
-    report = reports.high_performing_stores(tables)
-    return upsert_groups(report, target, "high_performing_stores", key)
+    known = Lookups(vehicles=tables.vehicles.select("vehicle_id", "store_id"))
+    profiles = materialize(store_profiles(tables))
+
+    def add(batch: DataFrame, draft: Draft) -> None:
+        figures = reports.sales_per_store_month(_batch_tables(tables, batch, known))
+        changed = add_to_totals(draft, "store_months", figures, key)
+        passed = changed.where(F.col("total_cars_sold") > reports.HIGH_PERFORMANCE_SALES)
+        draft.upsert("high_performing_stores", profiles.join(passed, "store_id"), key)
+
+    return publish_batches(tables.vehicle_sales, target, add)
 
 
 def recent_transactions(
@@ -34,11 +55,23 @@ def recent_transactions(
 
     The panel is its own state: a sale that is not on it can never return to it.
     """
+    known = Lookups(
+        vehicles=tables.vehicles.select(*transactions.VEHICLE_DETAILS),
+        users=tables.user_info.select("user_id", "first_name", "last_name", "email"),
+    )
 
     def refresh(batch: DataFrame, draft: Draft) -> None:
-        contenders = [transactions.recent_transactions(tables.replacing(vehicle_sales=batch), size)]
+        buyers = known.matching("users", batch, "buyer_id")
+        arrived = _batch_tables(tables, batch, known).replacing(user_info=buyers)
+        contenders = [transactions.recent_transactions(arrived, size)]
         if "recent_transactions" in draft.base:
             contenders.append(draft.base.read("recent_transactions"))
         draft.replace("recent_transactions", transactions.latest_panel(union_all(contenders), size))
 
     return publish_batches(tables.vehicle_sales, target, refresh)
+
+
+def _batch_tables(tables: Tables, batch: DataFrame, known: Lookups) -> Tables:
+    """`tables` with only the sales of one `batch` and their vehicles."""
+    vehicles = known.matching("vehicles", batch, "vehicle_id")
+    return tables.replacing(vehicle_sales=batch, vehicles=vehicles)

@@ -52,7 +52,8 @@ def tables(spark, odd_source):
 @pytest.fixture
 def run(spark, odd_sample, tables, target, tmp_path, monkeypatch):
     """Stream the odd rows through a job in three batches, crashing on both sides of a commit."""
-    monkeypatch.setattr(snapshots, "REWRITE_WHOLE_BYTES", 0)
+    monkeypatch.setattr(snapshots, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(snapshots, "MAX_BUCKETS", 3)
 
     def stream(job, *streamed):
         live = {}
