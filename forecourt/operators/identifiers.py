@@ -12,7 +12,7 @@ from forecourt.functions.dates import close_of_day
 from forecourt.operators.joins import broadcast_if_few, union_all
 from forecourt.operators.ordering import with_position
 from forecourt.schema import TABLES
-from forecourt.sources.tables import Tables
+from forecourt.sources.tables import NEXT_IDS, Tables
 
 NUMBERED_TABLES = (
     "addresses",
@@ -24,9 +24,15 @@ NUMBERED_TABLES = (
 )
 
 
-def next_id(tables: Tables, name: str) -> int:
-    """One above the highest id in the table; 1 if it is empty."""
-    return _first_free_id(tables, name).first().first_id
+def next_id(tables: Tables, name: str, wanted: int | None = None) -> int:
+    """One above the highest id that the table is known to have held; 1 if it has held none.
+
+    A `wanted` id is taken instead, unless it is lower, which raises `ValueError`.
+    """
+    free = _first_free_id(tables, name).first().first_id
+    if wanted is not None and wanted < free:
+        raise ValueError(f"the ids of {name} below {free} have been used, so {wanted} is not free")
+    return free if wanted is None else wanted
 
 
 def with_new_ids(requests: DataFrame, accepted: Column, name: str, first_id: int) -> DataFrame:
@@ -43,8 +49,8 @@ def assign_ids(
 ) -> DataFrame:
     """The id and stamp that each staged line gets when it is appended to its stored table.
 
-    Ids continue after the highest stored one. Where top rows were deleted, name the table in
-    `first_ids` to keep their ids from being used again.
+    Ids continue as `next_id` says. Where top rows were deleted by other means than a change job,
+    name the table in `first_ids` to keep their ids from being used again.
     """
     lines = staged.where(F.col("table_name").isin(*NUMBERED_TABLES)).select("line_no", "table_name")
     placed = with_position(lines, ["table_name", "line_no"], "place")
@@ -63,5 +69,7 @@ def assign_ids(
 
 def _first_free_id(tables: Tables, name: str, given: int | None = None) -> DataFrame:
     (key,) = TABLES[name].key
-    first_id = F.zeroifnull(F.max(key)) + 1 if given is None else F.lit(given).cast("bigint")
+    recorded = F.lit(tables.state.get(NEXT_IDS, {}).get(name))
+    free = F.greatest(F.zeroifnull(F.max(key)) + 1, recorded)
+    first_id = free if given is None else F.lit(given).cast("bigint")
     return tables[name].agg(F.lit(name).alias("table_name"), first_id.alias("first_id"))

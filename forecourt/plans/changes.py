@@ -1,50 +1,69 @@
-"""Jobs that apply a batch of changes. They write new tables and leave their source as it is."""
+"""Jobs that apply a batch of changes. They write new tables and leave their source as it is.
+
+A job writes only the tables that it changes. Its target also records the source and the next free
+ids, so it can be the source of any later job, and a deleted id is never given again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import start_of_day
 from forecourt.operators import administration, intake, registration, removal
 from forecourt.operators.accounts import with_managed_store
-from forecourt.operators.catalogue import VEHICLE_COLUMNS
+from forecourt.operators.catalogue import ADMIN_COLUMNS, VEHICLE_COLUMNS
+from forecourt.operators.facts import unsold_vehicles
 from forecourt.operators.identifiers import next_id
 from forecourt.operators.joins import union_all
+from forecourt.operators.stores import per_store, store_names
 from forecourt.plans import defaults
 from forecourt.schema import USER_INFO
-from forecourt.sources.snapshots import Target
-from forecourt.sources.tables import open_tables
+from forecourt.sources.snapshots import Snapshot, Target
+from forecourt.sources.tables import Tables, draft_changes, open_tables
+
+# For each change run that led to a target, the range of the vehicle ids it gave: [first, next].
+_RUNS = "vehicle_ids_by_run"
 
 
 def ingest_vehicles(
-    spark: SparkSession, source: str, target: str | None = None, today: date = defaults.TODAY
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    today: date = defaults.TODAY,
+    first_id: int | None = None,
 ) -> DataFrame:
     """Validate the add-vehicle requests, append the good ones under new ids and report on each."""
     tables = open_tables(spark, source)
-    first_id = next_id(tables, "vehicles")
+    first_id = next_id(tables, "vehicles", first_id)
     outcomes = intake.add_vehicles(tables.admin_requests, tables.stores, first_id)
-    Target(spark, target).publish(
-        {
-            "vehicles": tables.vehicles.unionByName(intake.new_vehicles(outcomes, today)),
-            "quarantine": intake.rejected_additions(outcomes),
-        }
-    )
+    added = intake.new_vehicles(outcomes, today)
+    changed = {
+        "vehicles": tables.vehicles.unionByName(added),
+        "quarantine": intake.rejected_additions(outcomes),
+    }
+    _publish(tables, Target(spark, target), changed, vehicles=_ids_given(first_id, added))
     return outcomes.select("seq", "status", *VEHICLE_COLUMNS, "store_id")
 
 
 def register_buyers(
-    spark: SparkSession, source: str, target: str | None = None, today: date = defaults.TODAY
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    today: date = defaults.TODAY,
+    first_id: int | None = None,
 ) -> DataFrame:
     """Add a buyer for each sign-up with an unseen email and a sound password; report on each."""
     tables = open_tables(spark, source)
-    first_id = next_id(tables, "user_info")
+    first_id = next_id(tables, "user_info", first_id)
     outcomes = registration.register_buyers(tables.registrations, tables.user_info, first_id)
     is_accepted = F.col("user_id").isNotNull()
     buyers = registration.as_new_buyers(outcomes.where(is_accepted), today)
-    users = tables.user_info.unionByName(buyers.select(*USER_INFO.column_types))
-    Target(spark, target).publish({"user_info": users})
+    changed = {"user_info": tables.user_info.unionByName(buyers.select(*USER_INFO.column_types))}
+    _publish(tables, Target(spark, target), changed, user_info=_ids_given(first_id, buyers))
     rejected = outcomes.where(~is_accepted).select("seq", "status")
     shown = ("user_id", *registration.DETAILS, "phone", "address_id", "user_role")
     return union_all([buyers.select("seq", "status", *shown), rejected])
@@ -56,20 +75,45 @@ def delete_unsold_vehicles(
     """Remove the unsold vehicles that delete requests name, with their links; report on each."""
     tables = open_tables(spark, source)
     outcomes = removal.judge_deletions(tables.admin_requests, tables)
-    Target(spark, target).publish(removal.stock_without(tables, removal.deleted_ids(outcomes)))
+    _publish_without(tables, Target(spark, target), removal.deleted_ids(outcomes))
     return outcomes
 
 
+def withdraw_vehicles(
+    spark: SparkSession, source: str, target: str | None = None, vehicle_ids: Sequence[int] = ()
+) -> DataFrame:
+    """Remove those of the given vehicles that are unsold, with their links, and list them."""
+    tables = open_tables(spark, source)
+    is_named = F.col("vehicle_id").isin([int(number) for number in vehicle_ids])
+    withdrawn = unsold_vehicles(tables).where(is_named).select("vehicle_id")
+    _publish_without(tables, Target(spark, target), withdrawn)
+    return withdrawn
+
+
 def apply_admin_changes(
-    spark: SparkSession, source: str, target: str | None = None, today: date = defaults.TODAY
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    today: date = defaults.TODAY,
+    first_id: int | None = None,
+    received_from: date | None = None,
+    received_before: date | None = None,
 ) -> DataFrame:
-    """Check rights, add and delete vehicles in request order, and report on each request."""
+    """Check rights, add and delete vehicles in request order, and report on each request.
+
+    The two days, in UTC, limit the run to the requests that were received in a period.
+    """
     tables = open_tables(spark, source)
-    first_id = next_id(tables, "vehicles")
-    changes = administration.judge_changes(tables.admin_requests, tables, first_id, today)
+    requests = tables.admin_requests
+    if received_from:
+        requests = requests.where(F.col("received_at") >= start_of_day(received_from))
+    if received_before:
+        requests = requests.where(F.col("received_at") < start_of_day(received_before))
+    first_id = next_id(tables, "vehicles", first_id)
+    changes = administration.judge_changes(requests, tables, first_id, today)
     grown = tables.replacing(vehicles=tables.vehicles.unionByName(changes.added))
-    stock = removal.stock_without(grown, changes.deleted)
-    Target(spark, target).publish({**stock, "quarantine": changes.refused})
+    changed = {**removal.stock_without(grown, changes.deleted), "quarantine": changes.refused}
+    _publish(tables, Target(spark, target), changed, vehicles=_ids_given(first_id, changes.added))
     return changes.outcomes
 
 
@@ -79,9 +123,62 @@ def backfill_manager_stores(
     """Set each manager's store to the one they manage, and show every user before and after."""
     tables = open_tables(spark, source)
     users = with_managed_store(tables.user_info, tables.stores)
-    after = Target(spark, target).publish({"user_info": users}).read("user_info")
+    after = _publish(tables, Target(spark, target), {"user_info": users}).read("user_info")
     before = tables.user_info.select("user_id", F.col("store_id").alias("old_store_id"))
     changed = ~F.col("store_id").eqNullSafe(F.col("old_store_id"))
     return before.join(after.select("user_id", "store_id"), "user_id").withColumn(
         "changed", changed
     )
+
+
+def stock_by_run(spark: SparkSession, source: str) -> DataFrame:
+    """List a target's unsold vehicles, each with the number of the change run that added it."""
+    tables = open_tables(spark, source)
+    runs = [
+        F.when(F.col("vehicle_id").between(first, end - 1), number)
+        for number, (first, end) in enumerate(tables.state.get(_RUNS, []), start=1)
+    ]
+    stock = unsold_vehicles(tables).join(per_store(store_names(tables), tables), "store_id")
+    added_in_run = F.coalesce(*runs, F.lit(None).cast("int")).alias("added_in_run")
+    return stock.select(*ADMIN_COLUMNS, added_in_run)
+
+
+def stock_after_changes(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    today: date = defaults.TODAY,
+    second_period: date = defaults.SECOND_CHANGE_PERIOD,
+) -> DataFrame:
+    """Carry the tables through three separate runs, and list the stock that the last one leaves.
+
+    The runs apply the earlier requests, withdraw the newest vehicle, and apply the later requests.
+    Each reads the one before and publishes to a folder of its own in the target: `run-1` and so on.
+    """
+    root = Target(spark, target).root
+    first, second, third = (f"{root}/run-{number}" for number in (1, 2, 3))
+    apply_admin_changes(spark, source, first, today, received_before=second_period)
+    newest = open_tables(spark, first).vehicles.agg(F.max("vehicle_id")).first()[0]
+    withdraw_vehicles(spark, first, second, [] if newest is None else [newest])
+    apply_admin_changes(spark, second, third, today, received_from=second_period)
+    return stock_by_run(spark, third)
+
+
+def _ids_given(first_id: int, added: DataFrame) -> range:
+    return range(first_id, first_id + added.count())
+
+
+def _publish_without(tables: Tables, target: Target, vehicle_ids: DataFrame) -> None:
+    free = next_id(tables, "vehicles")
+    _publish(tables, target, removal.stock_without(tables, vehicle_ids), vehicles=range(free, free))
+
+
+def _publish(
+    tables: Tables, target: Target, changed: Mapping[str, DataFrame], **ids_given: range
+) -> Snapshot:
+    draft = draft_changes(target, tables, {name: ids.stop for name, ids in ids_given.items()})
+    vehicle_ids = ids_given.get("vehicles", range(0))
+    draft.state[_RUNS] = [*tables.state.get(_RUNS, []), [vehicle_ids.start, vehicle_ids.stop]]
+    for name, rows in changed.items():
+        draft.replace(name, rows)
+    return draft.commit()

@@ -67,3 +67,29 @@ FROM (
                AS store_id
     FROM user_info u)
 """
+
+# Numbering the requests by period makes one log of the first and the third run.
+STOCK_AFTER_CHANGES = f"""
+WITH requests AS (
+    WITH {ADMINS_CHANGES}
+    SELECT * REPLACE (row_number() OVER (ORDER BY run, seq) AS seq)
+    FROM (SELECT *, if(received_at < TIMESTAMPTZ '2025-04-01 00:00:00+00', 1, 3) AS run
+          FROM requests)),
+{ADDITIONS}, {DELETIONS},
+cars AS (
+    SELECT vehicle_id, brand, model, model_year, price, body_style, fuel_type, store_id,
+           NULL::INTEGER AS added_in_run
+    FROM vehicles
+    UNION ALL
+    SELECT vehicle_id, stored[1], stored[2], stored[3]::INTEGER, stored[5]::DECIMAL(10, 2),
+           stored[10], stored[11], stored[16]::BIGINT, run
+    FROM additions JOIN requests USING (seq) WHERE status = 'inserted'),
+gone AS (SELECT vehicle_id, run FROM deletions JOIN requests USING (seq) WHERE status = 'deleted')
+SELECT cars.* EXCLUDE (store_id, added_in_run), store_name, added_in_run
+FROM cars JOIN stores USING (store_id)
+WHERE vehicle_id NOT IN (SELECT vehicle_id FROM gone UNION SELECT vehicle_id FROM vehicle_sales)
+  AND vehicle_id IS DISTINCT FROM (
+    SELECT max(vehicle_id) FROM cars
+    WHERE added_in_run IS DISTINCT FROM 3
+      AND vehicle_id NOT IN (SELECT vehicle_id FROM gone WHERE run = 1))
+"""

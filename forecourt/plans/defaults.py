@@ -10,6 +10,8 @@ TODAY = date(2025, 5, 20)
 HISTORY_START = date(2023, 6, 1)
 # The sales summary starts from the sales entered before this day.
 SUMMARY_FOUNDED = date(2025, 3, 1)
+# Where change requests are applied in two periods, the second begins on this day.
+SECOND_CHANGE_PERIOD = date(2025, 4, 1)
 
 ZIP_CODE = "00142"
 SEARCH = VehicleSearch(

@@ -1,78 +1,131 @@
 """Jobs that keep a target current batch by batch, and can stop and resume at any point.
 
-Each batch is published together with a note of how far the job has come. A batch that was cut off
-is therefore applied again in full, and one that was finished is skipped.
+Each batch is published together with a record of what it held. A batch that was cut off is
+therefore applied again in full, and one that was finished is skipped.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+import dataclasses
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_start, start_of_day, utc_date
 from forecourt.operators import administration, removal, sales
+from forecourt.operators.access import acting_users
 from forecourt.operators.identifiers import next_id
 from forecourt.plans import defaults
+from forecourt.sources.files import stored_bytes
 from forecourt.sources.snapshots import Snapshot, Target
-from forecourt.sources.tables import Tables, open_tables
-from forecourt.workspace import checkpoint, materialize
+from forecourt.sources.tables import NEXT_IDS, Tables, draft_changes, open_tables
+from forecourt.workspace import checkpoint, materialize, materialize_all
 
 
 def open_stock(target: Target, tables: Tables) -> Snapshot:
-    """The stock kept in `target`. On first use it is copied from `tables`."""
-    draft = target.draft()
-    if "next_vehicle_id" in draft.state:
-        return draft.base
+    """The stock kept in `target`. On first use it is copied from `tables`, laid out by vehicle."""
+    if "requests" in (stock := target.current()):
+        return stock
+    draft = draft_changes(target, tables, {"vehicles": next_id(tables, "vehicles")})
     for name in removal.STOCK_TABLES:
-        draft.replace(name, tables[name])
-    draft.state["next_vehicle_id"] = next_id(tables, "vehicles")
+        draft.lay_out(name, tables[name], "vehicle_id", stored_bytes(tables[name]))
+    draft.replace("requests", tables.admin_requests.limit(0))
     return draft.commit()
 
 
 def merge_admin_batch(target: Target, tables: Tables, batch: DataFrame, today: date) -> Snapshot:
     """Apply to the stock in `target` those requests of `batch` that it has not seen yet.
 
-    Only the files that lose a vehicle are rewritten. Applied requests are appended to the table
-    `movements` and refused ones to `quarantine`.
+    They are appended to the table `requests`, those that were applied also to `movements`, and the
+    refused ones to `quarantine`. Only the buckets of the stock that change are rewritten.
+
+    A request may be delivered after later ones were applied. The stock is then taken back to the
+    last version before it, and all requests since are applied anew, so that the result is always
+    that of one pass in `seq` order. Vehicles added since may get other ids.
     """
+    return _merge_admin_requests(target, tables, batch, today, batches=1)
+
+
+def _merge_admin_requests(
+    target: Target, tables: Tables, requests: DataFrame, today: date, batches: int
+) -> Snapshot:
     stock = open_stock(target, tables)
-    batch = materialize(_unseen(administration.change_requests(batch), stock))
+    pending = _not_recorded(administration.change_requests(requests), stock, "requests", "seq")
+    first_seq = pending.agg(F.min("seq")).first()[0]
+    if first_seq is None and "movements" in stock:
+        return stock
+    if first_seq is not None and first_seq < stock.state.get("last_seq", first_seq):
+        # In a single batch, so that a stop cannot lose the requests that were taken back.
+        stock, undone = _taken_back(stock, first_seq)
+        pending, batches = pending.unionByName(undone), 1
+
+    # The tables that never change are cut down once to what these requests ask about.
+    named = removal.read_deletions(pending).select("vehicle_id")
+    actors, sold = materialize_all(
+        acting_users(pending, tables.user_info),
+        tables.vehicle_sales.select("vehicle_id").join(named, "vehicle_id", "semi"),
+    )
+    static = tables.replacing(user_info=actors, vehicle_sales=sold)
+    for batch in in_seq_order(pending, batches):
+        stock = _apply_admin_batch(stock, static, batch, today)
+    return stock
+
+
+def _taken_back(stock: Snapshot, seq: int) -> tuple[Snapshot, DataFrame]:
+    """The stock before any request from `seq` on, to publish after `stock`, and those it lacks."""
+    earlier, undone = stock, stock.read("requests")
+    while "last_seq" in earlier.state and earlier.state["last_seq"] >= seq:
+        earlier = stock.target.at(earlier.state["previous_version"])
+    if "last_seq" in earlier.state:
+        undone = undone.where(F.col("seq") > earlier.state["last_seq"])
+    state = earlier.state | {"restored_version": earlier.version}
+    return dataclasses.replace(earlier, version=stock.version, state=state), undone
+
+
+def _apply_admin_batch(stock: Snapshot, static: Tables, batch: DataFrame, today: date) -> Snapshot:
     last_seq = batch.agg(F.max("seq")).first()[0]
     if last_seq is None and "movements" in stock:
         return stock
-
-    current = tables.replacing(**{name: stock.read(name) for name in removal.STOCK_TABLES})
-    changes = administration.judge_changes(batch, current, stock.state["next_vehicle_id"], today)
+    named = removal.read_deletions(batch).select("vehicle_id")
+    vehicles = materialize(stock.read_matching("vehicles", named))
+    links = stock.read_matching("vehicle_feat_map", named)
+    current = static.replacing(vehicles=vehicles, vehicle_feat_map=links)
+    first_id = stock.state[NEXT_IDS]["vehicles"]
+    changes = administration.judge_changes(batch, current, first_id, today)
     gone = changes.deleted
 
     draft = stock.draft()
     draft.merge("vehicles", remove=gone, add=changes.added.join(gone, "vehicle_id", "anti"))
     draft.merge("vehicle_feat_map", remove=gone)
+    draft.append("requests", batch)
     draft.append("movements", administration.stock_movements(changes, current))
     draft.append("quarantine", changes.refused)
-    draft.state["next_vehicle_id"] += changes.added.count()
+    draft.state[NEXT_IDS] = stock.state[NEXT_IDS] | {"vehicles": first_id + changes.added.count()}
+    draft.state["previous_version"] = draft.state.pop("restored_version", stock.version)
     if last_seq is not None:
-        draft.state["last_seq"] = max(last_seq, stock.state.get("last_seq", last_seq))
+        draft.state["last_seq"] = last_seq
     return draft.commit()
 
 
-def _unseen(requests: DataFrame, stock: Snapshot) -> DataFrame:
-    """The `requests` after the last applied `seq`, and earlier ones that were delivered late."""
-    if "last_seq" not in stock.state:
-        return requests
-    is_later = F.col("seq") > stock.state["last_seq"]
-    seen = stock.read("movements").select("seq").union(stock.read("quarantine").select("seq"))
-    return requests.where(is_later).unionByName(requests.where(~is_later).join(seen, "seq", "anti"))
+def _not_recorded(rows: DataFrame, done: Snapshot, record: str, key: str) -> DataFrame:
+    """A table of the `rows` whose `key` is not in the table `record`, if that exists.
+
+    Only the part of the record within the range of these keys is read.
+    """
+    if record in done:
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        seen = done.read(record).select(key).where(F.col(key).between(lowest, highest))
+        rows = rows.join(seen, key, "anti")
+    return materialize(rows)
 
 
 def in_seq_order(requests: DataFrame, batches: int) -> list[DataFrame]:
     """Cut `requests` into at most `batches` consecutive ranges of `seq` of about equal size."""
-    shares = [step / batches for step in range(1, batches + 1)]
-    quantiles = requests.agg(F.percentile_approx("seq", shares)).first()[0] or []
+    shares = [step / batches for step in range(1, batches)]
+    quantiles = shares and requests.agg(F.percentile_approx("seq", shares)).first()[0]
     parts, rest = [], requests
-    for cut in sorted(set(quantiles[:-1])):
+    for cut in sorted(set(quantiles or [])):
         parts.append(rest.where(F.col("seq") <= cut))
         rest = requests.where(F.col("seq") > cut)
     return [*parts, rest]
@@ -87,42 +140,42 @@ def resume_admin_changes(
 ) -> DataFrame:
     """Merge the pending administrator requests into the stock, and reconcile before and after."""
     tables, stock = open_tables(spark, source), Target(spark, target)
-    for batch in in_seq_order(tables.admin_requests, batches):
-        merge_admin_batch(stock, tables, batch, today)
-    final = stock.current()
+    final = _merge_admin_requests(stock, tables, tables.admin_requests, today, batches)
     after = tables.replacing(vehicles=final.read("vehicles"))
     return administration.reconcile(tables, after, final.read("movements"))
 
 
-def merge_sales_batch(target: Target, tables: Tables, entered_before: datetime) -> Snapshot:
-    """Add to `sales_summary` the sales entered since the last merge and before the given instant.
+def merge_sales_batch(target: Target, tables: Tables, batch: DataFrame) -> Snapshot:
+    """Add to `sales_summary` the sales of `batch` that it does not count yet, whatever their stamp.
 
-    The first merge founds the summary and also takes the sales without a stamp. A sale that was
-    entered late corrects the month in which it was made.
+    The first merge founds the summary. The ids of all merged sales are published with it, as
+    `counted_sales`. A sale that was entered late corrects the month in which it was made.
     """
-    draft, stamp = target.draft(), F.col("created_stamp")
-    if "sales_summary" in draft.base:
-        done = datetime.fromisoformat(draft.state["entered_before"])
-        if entered_before <= done:
-            return draft.base
-        batch = tables.vehicle_sales.where((stamp >= done) & (stamp < entered_before))
-        figures = sales.monthly_summary(tables.replacing(vehicle_sales=batch))
-        changed = checkpoint(sales.add_to_summary(draft.base.read("sales_summary"), figures))
-        draft.upsert("sales_summary", changed, sales.SUMMARY_KEY)
+    summary = target.current()
+    return _add_sales(summary, tables, _not_recorded(batch, summary, "counted_sales", "trans_id"))
+
+
+def _add_sales(summary: Snapshot, tables: Tables, new_sales: DataFrame) -> Snapshot:
+    draft = summary.draft()
+    figures = sales.monthly_summary(tables.replacing(vehicle_sales=new_sales))
+    if "sales_summary" not in summary:
+        founded = figures.withColumn("merge_result", F.lit("unchanged"))
+        draft.upsert("sales_summary", founded, sales.SUMMARY_KEY)
+    elif new_sales.isEmpty():
+        return summary
     else:
-        batch = tables.vehicle_sales.where(stamp.isNull() | (stamp < entered_before))
-        figures = sales.monthly_summary(tables.replacing(vehicle_sales=batch))
-        draft.replace("sales_summary", figures.withColumn("merge_result", F.lit("unchanged")))
-    draft.state["entered_before"] = entered_before.isoformat()
+        changed = checkpoint(sales.add_to_summary(summary.read("sales_summary"), figures))
+        draft.upsert("sales_summary", changed, sales.SUMMARY_KEY)
+    draft.append("counted_sales", new_sales.select("trans_id"))
     return draft.commit()
 
 
-def monthly_cutoffs(entered: DataFrame, since: date) -> list[datetime]:
-    """The start of `since`, then for each later month the instant just after its last entry."""
-    first, stamp = start_of_day(since), F.col("created_stamp")
-    per_month = entered.where(stamp >= first).groupBy(month_start(utc_date(stamp)))
-    elapsed = per_month.agg((F.max(stamp) - F.lit(first)).alias("elapsed")).collect()
-    return [first, *sorted(first + month.elapsed + timedelta.resolution for month in elapsed)]
+def by_month_of_entry(entered: DataFrame, since: date) -> list[DataFrame]:
+    """First the rows without a stamp or with one before `since`, then those of each later month."""
+    stamp = F.col("created_stamp")
+    month = F.when(stamp >= start_of_day(since), month_start(utc_date(stamp)))
+    months = entered.where(month.isNotNull()).select(month).distinct().collect()
+    return [entered.where(month.eqNullSafe(day)) for (day,) in ((None,), *sorted(months))]
 
 
 def refresh_sales_summary(
@@ -131,8 +184,11 @@ def refresh_sales_summary(
     target: str | None = None,
     since: date = defaults.SUMMARY_FOUNDED,
 ) -> DataFrame:
-    """Bring the stored monthly sales summary up to date, one month of entries at a time."""
-    tables, summary = open_tables(spark, source), Target(spark, target)
-    for cutoff in monthly_cutoffs(tables.vehicle_sales, since):
-        merge_sales_batch(summary, tables, cutoff)
-    return summary.current().read("sales_summary")
+    """Add all sales that the stored monthly summary lacks, one month of entries at a time."""
+    tables, summary = open_tables(spark, source), Target(spark, target).current()
+    pending = _not_recorded(tables.vehicle_sales, summary, "counted_sales", "trans_id")
+    described = tables.vehicles.select("vehicle_id", "store_id", "body_style")
+    tables = tables.replacing(vehicles=materialize(described.join(pending, "vehicle_id", "semi")))
+    for batch in by_month_of_entry(pending, since):
+        summary = _add_sales(summary, tables, batch)
+    return summary.read("sales_summary")

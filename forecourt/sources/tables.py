@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import threading
 from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schema import DDL, TABLES, Table
-from forecourt.sources.snapshots import Target
+from forecourt.sources.snapshots import Draft, Snapshot, Target
 from forecourt.workspace import concurrently
 
 CATALOG_PREFIX = "catalog:"
 
+# A target's state names the origin of the tables that it lacks, and the next free ids by table.
+ORIGIN, NEXT_IDS = "origin", "next_ids"
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -22,7 +27,8 @@ class SchemaMismatch(ValueError):
 class Tables:
     """The dealership's tables, as attributes or by name.
 
-    Each is opened once, on first use, so all queries over one `Tables` see the same files.
+    Each is opened once, on first use, so all queries over one `Tables` see the same files. `origin`
+    is their source and its version, and `state` what a job published with that version.
     """
 
     zip_codes: DataFrame
@@ -38,7 +44,14 @@ class Tables:
     registrations: DataFrame
     api_requests: DataFrame
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        origin: tuple[str, int] | None = None,
+        state: Mapping[str, Any] | None = None,
+    ):
+        self.origin = origin
+        self.state = state or {}
         self._read = functools.cache(read)
         self._opening = threading.Lock()
 
@@ -57,22 +70,28 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, but for those given."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        return Tables(
+            lambda name: frames[name] if name in frames else self[name], self.origin, self.state
+        )
 
 
 def open_tables(spark: SparkSession, source: str, verify: bool = False) -> Tables:
     """The tables in `source`: a folder with one `NAME.parquet` each, the target of a job, or
-    `catalog:DATABASE` for a database in Spark's catalog.
+    `catalog:DATABASE` for a database in Spark's catalog. The tables that a job left unchanged are
+    read from the version of its own source that it saw.
 
     Parquet reads an absent column as nulls. With `verify`, the eight stored tables are first
     compared with the declared schemas, and a difference raises `SchemaMismatch`.
     """
-    published = None if source.startswith(CATALOG_PREFIX) else Target(spark, source).current()
+    published = _published(spark, source)
 
     def read(name: str, declared: bool = True) -> DataFrame:
-        if published is None:
-            return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-        paths = published.paths(name) if name in published else [f"{source}/{name}.parquet"]
+        place, holder = source, published
+        while holder is not None and name not in holder and ORIGIN in holder.state:
+            place, holder = holder.state[ORIGIN][0], _published(spark, *holder.state[ORIGIN])
+        if holder is None:
+            return spark.table(f"{place.removeprefix(CATALOG_PREFIX)}.{name}")
+        paths = holder.paths(name) if name in holder else [f"{place}/{name}.parquet"]
         return spark.read.load(paths, "parquet", DDL[name] if declared else None)
 
     def check(table: Table) -> None:
@@ -80,7 +99,31 @@ def open_tables(spark: SparkSession, source: str, verify: bool = False) -> Table
 
     if verify:
         concurrently(spark, [functools.partial(check, table) for table in TABLES.values()])
-    return Tables(read)
+    if published is None:
+        return Tables(read, (source, 0))
+    return Tables(read, (published.target.folder.uri, published.version), published.state)
+
+
+def draft_changes(target: Target, tables: Tables, next_ids: Mapping[str, int]) -> Draft:
+    """Begin a version of `target` that holds the opened `tables`, but for those that it changes.
+
+    `next_ids` are those that the change moves on; the others are carried over. What the target
+    holds from another origin is left behind, as it would hide the tables of this one.
+    """
+    base, (source, _) = target.current(), tables.origin
+    if source != target.folder.uri and base.state.get(ORIGIN) != list(tables.origin):
+        base = dataclasses.replace(base, tables={}, state={ORIGIN: list(tables.origin)})
+    draft = base.draft()
+    carried = tables.state.get(NEXT_IDS, {}) | base.state.get(NEXT_IDS, {})
+    draft.state[NEXT_IDS] = carried | next_ids
+    return draft
+
+
+def _published(spark: SparkSession, source: str, version: int | None = None) -> Snapshot | None:
+    """A version of `source`, by default the latest. A plain folder has 0, and a catalog none."""
+    if source.startswith(CATALOG_PREFIX):
+        return None
+    return Target(spark, source).current() if version is None else Target(spark, source).at(version)
 
 
 def verify_columns(table: Table, rows: DataFrame) -> None:

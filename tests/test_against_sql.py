@@ -66,6 +66,7 @@ SQL = {
     changes.register_buyers: changes_sql.REGISTER_BUYERS,
     changes.delete_unsold_vehicles: changes_sql.DELETE_UNSOLD_VEHICLES,
     changes.apply_admin_changes: changes_sql.APPLY_ADMIN_CHANGES,
+    changes.stock_after_changes: changes_sql.STOCK_AFTER_CHANGES,
     changes.backfill_manager_stores: changes_sql.BACKFILL_MANAGER_STORES,
     users.resolve_users: users_sql.RESOLVE_USERS,
     users.audit_access: users_sql.AUDIT_ACCESS,

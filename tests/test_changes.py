@@ -6,8 +6,8 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from forecourt import open_tables
-from forecourt.plans import changes, incremental, users
+from forecourt import Target, open_tables
+from forecourt.plans import changes, dashboard, incremental, users
 from forecourt.sources import snapshots
 from tests.sample import PASSWORD, TODAY, minutes
 from tests.support import (
@@ -102,7 +102,7 @@ def test_a_new_vehicle_can_be_deleted_only_after_it_was_added(spark, sample, tar
 def test_batches_and_a_stop_give_the_same_stock_as_one_pass(
     spark, odd_source, target, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(snapshots, "REWRITE_WHOLE_BYTES", 0)
+    monkeypatch.setattr(snapshots, "BUCKET_BYTES", 2000)
     tables, at_once = open_tables(spark, odd_source), str(tmp_path / "at-once")
     outcomes = changes.apply_admin_changes(spark, odd_source, at_once)
 
@@ -122,20 +122,58 @@ def test_batches_and_a_stop_give_the_same_stock_as_one_pass(
         assert sum(values(balance, f"vehicles_{status}")) == applied > 0
 
 
-def test_a_request_delivered_after_its_batch_is_still_applied_once(spark, sample, target):
-    sample.add_request(seq=20)
-    sample.delete_request("1", seq=30)
-    incremental.resume_admin_changes(spark, sample.save(), target.root, batches=1)
-    sample.add_request(seq=10)
-    incremental.resume_admin_changes(spark, sample.save(), target.root, batches=1)
-    assert values(target.current().read("vehicles"), "vehicle_id") == [2]
-    assert target.current().state == {"last_seq": 30, "next_vehicle_id": 3}
+def test_late_requests_give_the_same_stock_as_one_pass(spark, sample, target, tmp_path):
+    def run_with_only_the_last(count: int) -> None:
+        log = sample.rows["admin_requests"]
+        sample.rows["admin_requests"] = log[-count:]
+        incremental.resume_admin_changes(spark, sample.save(), target.root, batches=count)
+        sample.rows["admin_requests"] = log
+
+    def stock(source: str) -> dict:
+        return by_key(open_tables(spark, source).vehicles, "vehicle_id", "brand")
+
+    sample.add_request({"Brand": "on time"}, seq=20)
+    sample.delete_request("2", seq=30)
+    run_with_only_the_last(2)
+    sample.add_request({"Brand": "late"}, seq=25)
+    run_with_only_the_last(1)
+    assert stock(target.root) == {1: "on time"}
+    sample.add_request({"Brand": "latest"}, seq=10)
+    run_with_only_the_last(1)
+
+    changes.apply_admin_changes(spark, sample.save(), str(tmp_path / "at-once"))
+    assert stock(target.root) == stock(str(tmp_path / "at-once")) == {1: "latest", 3: "late"}
+    state = target.current().state
+    assert (state["last_seq"], state["next_ids"]) == (30, {"vehicles": 4})
+    assert sorted(values(target.current().read("movements"), "seq")) == [10, 20, 25, 30]
+
+
+def test_separate_runs_never_reuse_an_id_and_each_serves_as_a_source(spark, sample, target):
+    sample.vehicle(5)
+    sample.feature(1, "fog lamps", [5, 7])
+    march = datetime(2025, 3, 31, 23, 59, tzinfo=UTC)
+    sample.add_request({"Brand": "later"})
+    sample.add_request({"Brand": "earlier"}, received_at=march)
+    sample.add_request({"Brand": "withdrawn"}, received_at=march)
+
+    listed = changes.stock_after_changes(spark, sample.save(), target.root)
+    expected = {5: ("Avro", None), 6: ("earlier", 1), 8: ("later", 3)}
+    assert by_key(listed, "vehicle_id", "brand", "added_in_run") == expected
+    second, last = f"{target.root}/run-2", f"{target.root}/run-3"
+    assert values(open_tables(spark, last, verify=True).vehicle_feat_map, "vehicle_id") == [5]
+
+    Target(spark, second).publish({"stores": open_tables(spark, second).stores.limit(0)})
+    assert sorted(values(dashboard.admin_vehicles(spark, last), "vehicle_id")) == [5, 6, 8]
+    with pytest.raises(ValueError, match="7 is not free"):
+        changes.ingest_vehicles(spark, second, first_id=7)
+    outcomes = changes.ingest_vehicles(spark, last, first_id=100)
+    assert sorted(values(outcomes, "vehicle_id")) == [100, 101, 102]
 
 
 def test_the_sales_summary_takes_each_sale_once_however_late(spark, sample, target):
     def sell(number, sold_in, entered_in):
         sample.vehicle(number)
-        stamp = entered_in and datetime(2025, entered_in, 9, number, tzinfo=UTC)
+        stamp = entered_in and datetime(2025, entered_in, 9, tzinfo=UTC)
         sample.sale(number, date(2025, sold_in, 5), "10", created_stamp=stamp)
 
     def refreshed() -> dict:
@@ -147,9 +185,15 @@ def test_the_sales_summary_takes_each_sale_once_however_late(spark, sample, targ
         sell(number, *months)
     expected = {1: (1, 10, "unchanged"), 2: (2, 20, "updated"), 3: (2, 20, "inserted")}
     assert refreshed() == expected
-    sell(6, sold_in=1, entered_in=4)
+    sell(6, sold_in=1, entered_in=12)
     assert refreshed() == {**expected, 1: (2, 20, "updated")}
 
+    for number, entered_in in enumerate([None, 1, 4, 12], start=7):
+        sell(number, 1, entered_in)
+    assert refreshed() == {**expected, 1: (6, 60, "updated")}
+    tables, before = open_tables(spark, sample.save()), target.current()
+    assert incremental.merge_sales_batch(target, tables, tables.vehicle_sales) == before
+
 
 def test_backfill_changes_only_the_store_and_only_once(spark, sample, target):
     sample.user(2, store_id=9, phone="555")
