@@ -33,6 +33,7 @@ from forecourt.plans import (
     users,
 )
 from forecourt.session import build_session
+from forecourt.sources.sql_statements import DumpRefused
 from forecourt.sources.tables import SchemaMismatch
 
 _JOB_MODULES = (
@@ -91,7 +92,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job, output, file_format = (options.pop(name) for name in ("job", "output", "format"))
     try:
         result = job(spark or build_session(), **options)
-    except (loads.LoadRefused, SchemaMismatch) as refusal:
+    except (loads.LoadRefused, DumpRefused, SchemaMismatch) as refusal:
         print(f"forecourt: {refusal}", file=sys.stderr)
         return 1
     if result is not None and output:

@@ -27,24 +27,37 @@ class SiftedLoad:
     quarantine: DataFrame
 
 
+def parse(staged: DataFrame, today: date) -> DataFrame:
+    """A table of `staging.read_rows` that marks the `valid` lines; only others keep `cells`."""
+    is_valid = F.array_size("faults").eqNullSafe(0)
+    as_given = F.when(~is_valid, F.col("cells"))
+    return materialize(read_rows(staged, today).withColumns({"valid": is_valid, "cells": as_given}))
+
+
 def typed_tables(rows: DataFrame, today: date) -> dict[str, DataFrame]:
-    """Valid rows of `staging.read_rows` as the eight stored tables."""
+    """Valid rows of `parse` as the eight stored tables. They are split by table in one pass."""
+    split = materialize(rows.select("values", "table_name"), split_by="table_name")
     return {
-        name: rows.where(F.col("table_name") == name).select(*stored_columns(table, today))
+        name: split.where(F.col("table_name") == name).select(*stored_columns(table, today))
         for name, table in TABLES.items()
     }
 
 
 def sift(staged: DataFrame, today: date) -> SiftedLoad:
-    """Keep the largest set of staged rows that meets every rule.
+    """Keep the largest set of staged rows that meets every rule."""
+    rows = parse(staged, today)
+    quarantine = rejected_lines(rows)
+    kept = rows.join(quarantine.select("line_no"), "line_no", "anti")
+    return SiftedLoad(typed_tables(kept, today), quarantine)
+
+
+def rejected_lines(rows: DataFrame) -> DataFrame:
+    """The rows of `parse` that cannot be loaded, as the quarantine of a `SiftedLoad`.
 
     A line is rejected as the first that applies of `misshapen`, `invalid` (it breaks a row rule),
     `duplicate` (it repeats an earlier valid line) and `orphaned` (it points to a row that is absent
     or itself rejected, at any depth). The last two are settled on keys and line numbers alone.
     """
-    is_valid = F.array_size("faults").eqNullSafe(0)
-    as_given = F.when(~is_valid, F.col("cells"))
-    rows = materialize(read_rows(staged, today).withColumns({"valid": is_valid, "cells": as_given}))
     valid = rows.where("valid")
     repeats = materialize(repeated_values(valid).select("line_no", "rule_name"))
     unmet = _unmet_needs(valid.join(repeats, "line_no", "anti"))
@@ -65,10 +78,7 @@ def sift(staged: DataFrame, today: date) -> SiftedLoad:
     quarantine = faulty.unionByName(
         valid.join(rejects, "line_no").withColumn("cells", F.col("values"))
     )
-    return SiftedLoad(
-        tables=typed_tables(valid.join(rejects, "line_no", "anti"), today),
-        quarantine=quarantine.select("line_no", "table_name", "outcome", "reasons", "cells"),
-    )
+    return quarantine.select("line_no", "table_name", "outcome", "reasons", "cells")
 
 
 def _unmet_needs(candidates: DataFrame) -> DataFrame:

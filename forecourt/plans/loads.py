@@ -14,7 +14,7 @@ from forecourt.operators.joins import union_all
 from forecourt.operators.reports import register_views
 from forecourt.plans import defaults
 from forecourt.schema import TABLES, VEHICLE_SALES
-from forecourt.sources import changes, jdbc, warehouse
+from forecourt.sources import changes, jdbc, sql_dump, warehouse
 from forecourt.sources.snapshots import Snapshot, Target
 from forecourt.sources.tables import Tables, open_tables
 from forecourt.workspace import materialize
@@ -51,6 +51,20 @@ def load_jdbc(spark: SparkSession, database: jdbc.Database, target: str | None =
     return inspection.column_profile(Tables(copied.read))
 
 
+def load_dump(dump: str, target: Target) -> Snapshot:
+    """Replace the eight tables by those in the files at `dump`, or raise `DumpRefused` instead."""
+    return target.publish(sql_dump.read_dump(target.spark, dump))
+
+
+def load_sql_dump(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load the eight tables from a SQL dump of the application's database, and profile them.
+
+    `source` is a dump file or a folder of them. Passwords are left behind. If any statement cannot
+    be read or applied, nothing is loaded.
+    """
+    return inspection.column_profile(Tables(load_dump(source, Target(spark, target)).read))
+
+
 def build_warehouse(
     spark: SparkSession, source: str, name: str, target: str, buckets: int = warehouse.BUCKETS
 ) -> DataFrame:
@@ -75,9 +89,8 @@ def assign_ids(
     return identifiers.assign_ids(tables.load_rows, tables, today, first_ids)
 
 
-def load_all_or_nothing(staged: DataFrame, target: Target, today: date) -> Snapshot:
-    """Replace the eight tables in `target` by `staged`, or raise `LoadRefused` and change none."""
-    rows = materialize(staging.read_rows(staged, today).drop("cells"))
+def load_all_or_nothing(rows: DataFrame, target: Target, today: date) -> Snapshot:
+    """Replace the eight tables by the `rows` of `loading.parse`, or raise `LoadRefused` instead."""
     per_rule = quality.all_violations(rows).groupBy("table_name", "rule_name").count().collect()
     if per_rule:
         raise LoadRefused({(table, rule): lines for table, rule, lines in per_rule})
@@ -88,7 +101,8 @@ def bulk_load(
     spark: SparkSession, source: str, target: str | None = None, today: date = defaults.TODAY
 ) -> DataFrame:
     """Reload all eight tables if every staged row meets every rule, and profile what was loaded."""
-    loaded = load_all_or_nothing(open_tables(spark, source).load_rows, Target(spark, target), today)
+    rows = loading.parse(open_tables(spark, source).load_rows, today)
+    loaded = load_all_or_nothing(rows, Target(spark, target), today)
     return inspection.column_profile(Tables(loaded.read))
 
 

@@ -242,3 +242,16 @@ def application_name(column: str) -> str:
     """What the web application calls a column: `store_id` is `StoreID`, `brand` is `Brand`."""
     words = ("ID" if word == "id" else word.capitalize() for word in column.split("_"))
     return _IRREGULAR_NAMES.get(column) or "".join(words)
+
+
+# The web application's names for the tables.
+APPLICATION_TABLES = {
+    "zip_codes": "ZipCodeData",
+    "addresses": "Address",
+    "user_info": "UserInfo",
+    "stores": "Store",
+    "vehicles": "Vehicle",
+    "vehicle_features": "VehicleFeature",
+    "vehicle_feat_map": "VehicleFeatMap",
+    "vehicle_sales": "Transactions",
+}

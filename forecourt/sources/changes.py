@@ -22,6 +22,8 @@ _LINE_DDL = (
 )
 _TYPED_FIELDS = {"seq": "bigint", "received_at": "timestamp", "actor_id": "bigint"}
 _MEMBERS = {"admin_add": VEHICLE_MEMBERS, "admin_delete": None, "register": SIGN_UP_MEMBERS}
+# Either end of the word "password", or a letter written as an escape, which could hide it.
+_MAY_HOLD_PASSWORD = r"(?i)passw|word\\*[\"']|\\u00[4-7]"
 
 
 def read_changes(spark: SparkSession, path: str, kind: Kind) -> DataFrame:
@@ -52,8 +54,10 @@ def change_batch(requests: DataFrame, kind: Kind) -> DataFrame:
 def corrupt_requests(requests: DataFrame, kind: Kind) -> DataFrame:
     """The corrupt requests of `read_changes`, with their `raw_text`.
 
-    The text of a sign-up is withheld, as it may hold a password.
+    The text of a sign-up is withheld, as it may hold a password. So is any other text that may name
+    one: a damaged line does not tell its kind.
     """
-    raw_text = F.lit(None) if kind == "register" else F.coalesce("raw_line", "payload", "path_id")
+    text = F.coalesce("raw_line", "payload", "path_id")
+    is_harmless = F.lit(kind != "register") & ~text.rlike(_MAY_HOLD_PASSWORD)
     corrupt = requests.where("is_corrupt")
-    return corrupt.select("seq", raw_text.cast("string").alias("raw_text")).distinct()
+    return corrupt.select("seq", F.when(is_harmless, text).alias("raw_text")).distinct()

@@ -11,7 +11,7 @@ import pytest
 from forecourt import cli
 from tests.support import values
 
-NEEDS_OTHER_INPUT = {"load_jdbc", "build_warehouse", "read_change_files", "stream"}
+NEEDS_OTHER_INPUT = {"load_jdbc", "load_sql_dump", "build_warehouse", "read_change_files", "stream"}
 
 
 def test_options_reach_the_job_and_the_result_is_written(spark, sample, tmp_path):

@@ -148,6 +148,16 @@ def test_sign_up_files_give_away_no_password(spark, tmp_path, target):
     assert PASSWORD not in str(tuples(batch)) + all_text_below(target.root)
 
 
+@pytest.mark.parametrize("kind", ["admin_add", "admin_delete", "register"])
+def test_a_damaged_sign_up_among_other_requests_leaks_nothing(spark, tmp_path, target, kind):
+    body = json.dumps({"password": PASSWORD, "email": "bo@example.test"})
+    line = json.dumps({"seq": 1, "payload": body, "route": "register"})
+    damaged = [line[:-30], line[line.index("word") :], line[:-30].replace("pass", r"\u0070ass")]
+    folder = change_files(tmp_path, *damaged, {"seq": 2, "payload": body[:-1]})
+    loads.read_change_files(spark, folder, target.root, kind)
+    assert set(values(target.current().read("corrupt_requests"), "raw_text")) == {None}
+
+
 def test_tables_survive_a_trip_through_a_database(spark, odd_source, target, monkeypatch):
     """Derby runs in memory inside the session's own process, without a server."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
@@ -157,11 +167,15 @@ def test_tables_survive_a_trip_through_a_database(spark, odd_source, target, mon
     for name in TABLES:
         spell = application_name if name == "vehicles" else str
         rows = original[name].toDF(*(spell(column).upper() for column in original[name].columns))
-        rows.write.jdbc(url, database.names.get(name, name))
+        rows.write.jdbc(url, database.name_of(name))
 
     monkeypatch.setattr(jdbc, "MIN_ROWS_PER_CONNECTION", 10)
-    parts = jdbc.read_table(spark, database, VEHICLES).groupBy(F.spark_partition_id()).count()
+    (whole,) = jdbc.read_table(spark, database, VEHICLES)
+    parts = whole.groupBy(F.spark_partition_id()).count()
     assert values(parts, "count") == [pytest.approx(original.vehicles.count() / 3, rel=0.1)] * 3
+    monkeypatch.setattr(jdbc, "MAX_ROWS_PER_RANGE", original.vehicles.count() // 7 + 1)
+    waves = jdbc.read_table(spark, database, VEHICLES)
+    assert [wave.rdd.getNumPartitions() for wave in waves] == [3, 3, 1]
     loads.load_jdbc(spark, database, target.root)
     copied = open_tables(spark, target.root, verify=True)
     for name in TABLES:
