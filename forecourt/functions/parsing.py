@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.numbers import clamped
 from forecourt.functions.text import WHITE_SPACE_CLASS, trimmed
 
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -19,6 +20,7 @@ _BEFORE_TODAY = r"^today-[0-9]{1,4}\z"
 
 _ROUNDS_TO_ZERO = 1e-3
 _FITS_NO_COLUMN = 1e19
+_MAX_HUNDREDTHS_DIGITS = 15
 
 
 def read_double(text: Column) -> Column:
@@ -38,6 +40,24 @@ def read_number(text: Column, kind: str) -> Column:
     return digits.try_cast(exact).try_cast(kind)
 
 
+def read_hundredths(text: Column, upward: bool) -> Column:
+    """A number as whole hundredths, rounded `upward` or else down; null if it is zero.
+
+    This works on the digits, so it is exact however many there are. A size beyond a trillion
+    becomes some other size beyond a trillion.
+    """
+    whole, fraction = (F.regexp_extract(text, p, 1) for p in (r"^[^0-9.]*([0-9]*)", r"\.([0-9]*)"))
+    exponent = F.zeroifnull(F.regexp_extract(text, "[eE]([+-]?[0-9]+)", 1).try_cast("double"))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(digits) - F.length(fraction) + exponent + 2
+    places = clamped(places, 0, _MAX_HUNDREDTHS_DIGITS).cast("int")
+    is_negative = trimmed(text).startswith("-")
+    grows = F.substr(digits, places + 1).rlike("[1-9]") & (is_negative != upward)
+    size = F.zeroifnull(F.rpad(digits, places, "0").try_cast("bigint")) + grows.cast("int")
+    sign = F.when(is_negative, -1).otherwise(1)
+    return F.when(text.rlike(_PADDED_NUMBER) & (digits != ""), sign * size)
+
+
 def read_date(text: Column, today: date) -> Column:
     """A date written as `YYYY-MM-DD`, `month_start+N` or `today-N`."""
     days = F.regexp_extract(text, r"[0-9]+\z", 0).try_cast("int")

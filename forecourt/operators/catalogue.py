@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 import operator
 import re
 from collections.abc import Iterable
@@ -50,7 +51,7 @@ ADMIN_COLUMNS = (
 )
 PRICE_FACET_STEP = 5000
 
-_BEYOND_ANY_VALUE = 1e12
+_BELOW_ANY_STEP, _BEYOND_ANY_VALUE = 1e-3, 1e12
 
 Bound = str | float | Decimal | None
 
@@ -160,9 +161,11 @@ def _within(value: Column, low: Bound, high: Bound) -> list[Column]:
 def _limit(bound: Bound, inwards: str) -> int | Decimal | None:
     """A literal that admits the same prices and years as `bound` and can reach the scan."""
     text = str(bound).strip(WHITE_SPACE)
-    if not re.fullmatch(NUMBER_PATTERN, text) or float(text) == 0:
+    if not re.fullmatch(NUMBER_PATTERN, text) or not re.match("[^eE]*[1-9]", text):
         return None
-    number = max(-_BEYOND_ANY_VALUE, min(float(text), _BEYOND_ANY_VALUE))
-    if number.is_integer():
-        return int(number)
-    return Decimal(repr(number)).quantize(Decimal("0.01"), inwards)
+    # The float only keeps extreme exponents away from the exact arithmetic.
+    size = abs(float(text))
+    if not _BELOW_ANY_STEP < size < _BEYOND_ANY_VALUE:
+        text = repr(math.copysign(_BELOW_ANY_STEP if size < 1 else _BEYOND_ANY_VALUE, float(text)))
+    limit = Decimal(text).quantize(Decimal("0.01"), inwards)
+    return int(limit) if limit == int(limit) else limit

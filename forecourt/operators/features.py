@@ -21,8 +21,8 @@ from forecourt.workspace import materialize, spread
 
 MIN_BUNDLE_SUPPORT = Fraction(2, 100)
 
-# A set of features holds dozens of bundles, so few sets make a task.
-_SETS_BYTES_PER_TASK = 20_000
+# Sets of features compress very well, so few bytes make a task.
+_SETS_BYTES_PER_TASK = 100_000
 
 
 def named_links(tables: Tables) -> DataFrame:
@@ -68,8 +68,8 @@ def feature_bundles(tables: Tables, min_support: Fraction = MIN_BUNDLE_SUPPORT)
     """Every set of two or more features that a share `min_support` of equipped vehicles has.
 
     Bundles grow by one feature per pass, and only frequent ones are extended (Apriori). Each pass
-    streams the distinct feature sets and shuffles nothing but partial counts. FP-growth would
-    gather all sets with a given feature in one task.
+    starts from the stored survivors of the one before and shuffles nothing but partial counts.
+    FP-growth would gather all sets with a given feature in one task.
     """
     equipment = materialize(
         named_links(tables)
@@ -82,13 +82,13 @@ def feature_bundles(tables: Tables, min_support: Fraction = MIN_BUNDLE_SUPPORT)
     equipped = equipment.agg(F.sum("cars")).first()[0] or 1
     needed = math.ceil(min_support * equipped)
 
-    held = spread(equipment, _SETS_BYTES_PER_TASK).withColumn("bundle", F.expr("array()"))
+    held = equipment.withColumn("bundle", F.array().cast("array<bigint>"))
     by_size: list[DataFrame] = []
-    while not by_size or not by_size[-1].isEmpty():
-        held = _with_one_more_feature(held)
-        counts = held.groupBy("bundle").agg(F.sum("cars").alias("vehicle_count"))
+    while not by_size or not held.isEmpty():
+        longer = _with_one_more_feature(spread(held, _SETS_BYTES_PER_TASK))
+        counts = longer.groupBy("bundle").agg(F.sum("cars").alias("vehicle_count"))
         by_size.append(materialize(counts.where(F.col("vehicle_count") >= needed)))
-        held = held.join(by_size[-1], "bundle", "semi")
+        held = materialize(longer.where(F.size("rest") > 0).join(by_size[-1], "bundle", "semi"))
 
     bundles = union_all(by_size).where(F.size("bundle") > 1)
     return bundles.select(

@@ -1,35 +1,35 @@
 """The most similar vehicles of each vehicle, found exactly and without comparing all pairs.
 
 Vehicles are points whose axes are price, mileage and model year; only those of one body style are
-compared. The search has three steps:
+compared. The search uses a packed R-tree whose levels are tables:
 
 1. Of vehicles at the very same point, only as many take part as can be anyone's match.
-2. A vehicle's neighbours along a space-filling curve give a radius that is sure to hold its
-   matches.
-3. It then looks up the few cells that this radius touches, in a grid whose cells are about that
-   size. Crowded regions thus use fine grids and outliers coarse ones, and the candidates per
-   vehicle stay few on average.
+2. The points are sorted along a space-filling curve and cut into small leaves. Runs of leaves form
+   the nodes of the next level, and so on. Each node knows the box around its points.
+3. A vehicle's own leaf gives a radius that is sure to hold its matches. It then descends the tree,
+   one join per level, into only those boxes that this radius reaches.
+
+Nodes have equal numbers of points, so crowded regions and outliers cost the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators import joins
-from forecourt.operators.joins import broadcast_if_few, join_summary, union_all
-from forecourt.operators.ordering import one_task_per_slice, top_per_group
+from forecourt.operators.joins import broadcast_if_few, join_summary
+from forecourt.operators.ordering import top_per_group, with_position
 from forecourt.workspace import checkpoint, shuffle_width
 
 MATCHES = 5
 # The difference in each column that counts as a distance of 1.
 AXIS_UNITS = {"price": 2000, "mileage": 10000, "model_year": 1}
 
-# Cells have a side of 2^level. The finest tell cents apart, and the coarsest hold every vehicle.
-_FINEST_LEVEL = -18
-_COARSEST_LEVEL = 36
+# A leaf has at least this many points per match, and a node at most this many children.
+_LEAF_FACTOR = 3
+_FAN_OUT = 8
+_NODE = ["body_style", "node"]
+
 # Widens a radius by more than floating-point arithmetic can be off.
 _SLACK = 1e-6
 # Shifts and masks that put a zero bit between the bits of a 32-bit number.
@@ -48,26 +48,37 @@ def similar_vehicles(vehicles: DataFrame, count: int = MATCHES) -> DataFrame:
     axes = [(F.col(name).cast("double") / unit).alias(name) for name, unit in AXIS_UNITS.items()]
     points = vehicles.select("vehicle_id", "body_style", F.struct(*axes).alias("point"))
     thinned = top_per_group(points, ["body_style", "point"], ["vehicle_id"], count + 1, "copy")
-    searchers = checkpoint(_with_radius(thinned, count))
+    curve = ["body_style", "point.model_year", "position", "vehicle_id"]
+    placed = with_position(thinned.withColumn("position", _curve_position()), curve, "place")
 
-    copies = _pairs_of_copies(points, searchers, count)
-    pairs = union_all([copies, *_pairs_within_radius(searchers)])
+    leaves = checkpoint(_leaves(placed, count))
+    pairs = _pairs_within_radius(_descend(_with_radius(leaves, count), leaves))
+    pairs = pairs.unionByName(_pairs_of_copies(points, placed, count))
     nearest_first = ["pair_distance", "similar_vehicle_id"]
     return top_per_group(pairs, ["vehicle_id"], nearest_first, count, "match_rank").select(
         "vehicle_id", "match_rank", "similar_vehicle_id", "pair_distance"
     )
 
 
-def _distance(one: Column, other: Column) -> Column:
-    gaps = [one[axis] - other[axis] for axis in AXIS_UNITS]
+def _length(gaps: list[Column]) -> Column:
     return F.sqrt(sum(gap * gap for gap in gaps))
 
 
-def _curve_position(point: Column) -> Column:
+def _distance_to(other: Column) -> Column:
+    return _length([F.col("point")[axis] - other[axis] for axis in AXIS_UNITS])
+
+
+def _distance_to_box() -> Column:
+    point, low, high = map(F.col, ("point", "low", "high"))
+    gaps = [F.greatest(low[a] - point[a], point[a] - high[a], F.lit(0)) for a in AXIS_UNITS]
+    return _length(gaps)
+
+
+def _curve_position() -> Column:
     """The place of a point's price and mileage on the Z-order curve."""
 
     def spread(axis: str) -> Column:
-        steps = F.floor(point[axis] * _CURVE_STEPS_PER_UNIT)
+        steps = F.floor(F.col("point")[axis] * _CURVE_STEPS_PER_UNIT)
         bits = F.least(F.greatest(steps, F.lit(0)), F.lit(2**31 - 1))
         for shift, mask in _BIT_SPREADING:
             bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(mask)
@@ -76,78 +87,70 @@ def _curve_position(point: Column) -> Column:
     return F.shiftleft(spread("price"), 1).bitwiseOR(spread("mileage"))
 
 
-def _with_radius(points: DataFrame, count: int) -> DataFrame:
-    """Add a `radius` that holds `count` other points, or all there are, and its grid `level`.
-
-    Any `count` points give a valid radius, so it does not matter where the curve is cut.
-    """
-    point, curve = F.col("point"), [F.col("point.model_year"), F.col("position"), "vehicle_id"]
-    stretch = Window.partitionBy("slice", "body_style").orderBy(*curve)
-    nearby = F.collect_list(point).over(stretch.rowsBetween(-count - 1, count + 1))
-    distances = F.sort_array(F.transform("nearby", lambda other: _distance(point, other)))
-    radius = F.coalesce(F.get(distances, count), F.lit(2.0 ** (_COARSEST_LEVEL - 1)))
-    level = F.greatest(F.ceil(F.log2("radius")) + 1, F.lit(_FINEST_LEVEL)).cast("int")
-    sliced = (
-        points.withColumn("position", _curve_position(point))
-        .repartitionByRange(shuffle_width(points), "body_style", *curve)
-        .withColumn("slice", F.spark_partition_id())
-    )
-    return (
-        one_task_per_slice(sliced, "slice")
-        .withColumn("nearby", nearby)
-        .select(*points.columns, radius.alias("radius"))
-        .withColumn("level", level)
+def _nodes(entries: DataFrame, low: str, high: str) -> DataFrame:
+    """Each `node` of `entries`, with the list of them and the box around their corners."""
+    return entries.groupBy(*_NODE).agg(
+        F.collect_list("entry").alias("entries"),
+        F.struct(*[F.min(F.col(low)[axis]).alias(axis) for axis in AXIS_UNITS]).alias("low"),
+        F.struct(*[F.max(F.col(high)[axis]).alias(axis) for axis in AXIS_UNITS]).alias("high"),
     )
 
 
-def _pairs_within_radius(searchers: DataFrame) -> Iterator[DataFrame]:
-    """Each searcher with the other points inside its radius.
-
-    Points are entered in the grid of every level in use. Most levels serve only a few outliers;
-    their lookups are broadcast, so that the points are shuffled just for the busy levels.
-    """
-    cells_per_searcher = 2 ** len(AXIS_UNITS)
-    users = dict(searchers.groupBy("level").count().collect())
-    rare, busy, lookups = [], [], 0
-    for level in sorted(users, key=users.get):
-        lookups += users[level] * cells_per_searcher
-        (rare if lookups <= joins.MAX_BROADCAST_ROWS else busy).append((level, lookups))
-
-    for group in filter(None, (rare, busy)):
-        levels, at_most = [level for level, _ in group], group[-1][1]
-        probes = _touched_cells(searchers.where(F.col("level").isin(levels)))
-        cell = ["body_style", "level", *AXIS_UNITS]
-        yield (
-            _occupied_cells(searchers, levels)
-            .join(broadcast_if_few(probes, at_most), cell)
-            .withColumn("pair_distance", _distance(F.col("point"), F.col("other")))
-            .where(F.col("pair_distance") <= F.col("radius"))
-            .where(F.col("vehicle_id") != F.col("similar_vehicle_id"))
-            .select("vehicle_id", "similar_vehicle_id", "pair_distance")
-        )
-
-
-def _cell_of(coordinate: Column) -> Column:
-    return F.floor(coordinate / F.pow(F.lit(2), "level"))
-
-
-def _occupied_cells(points: DataFrame, levels: list[int]) -> DataFrame:
-    return points.withColumn("level", F.explode(F.lit(levels))).select(
-        F.col("vehicle_id").alias("similar_vehicle_id"),
-        F.col("point").alias("other"),
-        "body_style",
-        "level",
-        *[_cell_of(F.col("point")[axis]).alias(axis) for axis in AXIS_UNITS],
+def _leaves(placed: DataFrame, count: int) -> DataFrame:
+    """Cut each body style's points into even leaves, numbered from 0."""
+    styles = placed.groupBy("body_style").agg(
+        F.min("place").alias("first"), F.count("*").alias("n")
+    )
+    leaves = F.greatest(F.floor(F.col("n") / (_LEAF_FACTOR * count + 1)), F.lit(1))
+    entries = join_summary(placed, styles, ["body_style"]).withColumns(
+        {
+            "node": F.floor((F.col("place") - F.col("first")) / F.col("n") * leaves),
+            "entry": F.struct("vehicle_id", "point"),
+        }
     )
+    return _nodes(entries.repartition(shuffle_width(placed), *_NODE), "point", "point")
+
+
+def _with_radius(leaves: DataFrame, count: int) -> DataFrame:
+    """Each point with a `radius` that holds `count` others, or all that its body style has."""
+    distances = F.sort_array(F.transform("entries.point", _distance_to))
+    radius = F.coalesce(F.get(distances, count) + _SLACK, F.lit(float("inf")))
+    points = leaves.select("body_style", "entries", F.inline("entries"))
+    return points.select("vehicle_id", "body_style", "point", radius.alias("radius"))
+
+
+def _descend(searchers: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Each searcher with the `entries` of every leaf that its radius reaches."""
+    widest, at_most = leaves.agg(F.max("node"), F.zeroifnull(F.sum(F.size("entries")))).first()
+    levels = [leaves]
+    while widest:
+        widest //= _FAN_OUT
+        children = levels[-1].withColumn("entry", F.struct("node", "low", "high"))
+        parents = children.withColumn("node", F.floor(F.col("node") / _FAN_OUT))
+        levels.append(checkpoint(_nodes(parents, "low", "high")))
+
+    own = searchers.columns
+    searchers = searchers.withColumn("node", F.lit(0))
+    for height, level in reversed(list(enumerate(levels))):
+        # Every searcher passes the few upper nodes, which are therefore best broadcast.
+        entries = levels[height - 1].count() if height else at_most
+        nodes = broadcast_if_few(level.select(*_NODE, "entries"), entries)
+        searchers = searchers.join(nodes, _NODE)
+        if height:
+            boxes = searchers.select(*own, F.inline("entries"))
+            searchers = boxes.where(_distance_to_box() <= F.col("radius")).select(*own, "node")
+    return searchers
 
 
-def _touched_cells(searchers: DataFrame) -> DataFrame:
-    reach = F.col("radius") + _SLACK
-    for axis in AXIS_UNITS:
-        centre = F.col("point")[axis]
-        cells = F.sequence(_cell_of(centre - reach), _cell_of(centre + reach))
-        searchers = searchers.withColumn(axis, F.explode(cells))
-    return searchers
+def _pairs_within_radius(at_leaves: DataFrame) -> DataFrame:
+    other = F.col("other")
+    return (
+        at_leaves.withColumn("other", F.explode("entries"))
+        .withColumn("pair_distance", _distance_to(other["point"]))
+        .where(F.col("pair_distance") <= F.col("radius"))
+        .where(F.col("vehicle_id") != other["vehicle_id"])
+        .select("vehicle_id", other["vehicle_id"].alias("similar_vehicle_id"), "pair_distance")
+    )
 
 
 def _pairs_of_copies(points: DataFrame, searchers: DataFrame, count: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Answering all logged searches at once, exactly, without pairing any search with a vehicle.
 
-1. Equal searches are answered once. Those with the same text, ZIP code and body style form a scope,
-   and the stock reaches its scopes through equality joins.
-2. Each scope's stock is counted per model year in nested bands of price, from single cents up.
+1. Equal searches are answered once. Those with the same text, ZIP code and body style form a scope.
+2. The stock is counted per model year in nested bands of price, from single cents up. These counts
+   are rolled up into the scopes one part at a time, and only as far as some search wants them.
 3. A search tiles its price range with the widest bands that fit, and adds up their counts. It thus
    meets a bounded number of counts, however much stock it finds.
 """
@@ -10,52 +10,39 @@
 from __future__ import annotations
 
 import itertools
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import clamped
-from forecourt.functions.parsing import read_double
+from forecourt.functions.parsing import read_hundredths
 from forecourt.functions.text import tidied, trimmed
 from forecourt.operators.catalogue import searched_title
 from forecourt.operators.joins import join_summary
 from forecourt.operators.searches import logged_searches
-from forecourt.workspace import materialize, materialize_all, spread
+from forecourt.workspace import materialize, materialize_all
 
 # The parts of a search that are matched by equality or containment. Empty text admits anything.
-_SCOPE = ["text", "store_zip", "body_style"]
+_SCOPE = ["store_zip", "body_style", "text"]
 _CRITERIA = [*_SCOPE, "from_cents", "below_cents", "year_from", "year_to"]
 _ANY = ""
 
 # The widths of the bands in cents. Each band lies in one of the next width, called its block.
 _WIDTHS = (1, 100, 5_000, 250_000, 25_000_000, 10**9, 10**11)
-_BLOCK = ["scope_id", "width", "block"]
-_BEYOND_ANY_PRICE = 10**8
-
-# A row of stock falls into dozens of scopes, so little of it makes a task.
-_STOCK_BYTES_PER_TASK = 30_000
+_BLOCK = ["width", "block"]
+_CENTS_BEYOND_ANY_PRICE = 10**10
 
 
 def replay_searches(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each logged search, how many vehicles of `catalogue` it finds and their lowest price."""
     asked, stock = materialize_all(_criteria(requests).distinct(), _counted_stock(catalogue))
-    distinct, scopes, found_by = materialize_all(
+    distinct, found_by = materialize_all(
         asked.groupBy(*_CRITERIA).agg(F.min("seq").alias("search_id")),
-        asked.groupBy(*_SCOPE).agg(F.min("seq").alias("scope_id")),
         _texts_that_find(stock, asked),
     )
-    tiles = materialize(_tiles(distinct.join(scopes, _SCOPE)))
-    in_scopes = (
-        spread(stock, _STOCK_BYTES_PER_TASK)
-        .join(found_by, "title")
-        .withColumn("store_zip", _own_or_any("store_zip"))
-        .withColumn("body_style", _own_or_any("body_style"))
-        .join(scopes, _SCOPE)
-    )
+    tiles = materialize(_tiles(distinct))
     answers = (
-        _counts_per_band(in_scopes, tiles.select(*_BLOCK).distinct())
-        .join(tiles, _BLOCK)
+        _counts_per_band(stock, found_by, tiles)
+        .join(tiles, [*_SCOPE, *_BLOCK])
         .where((F.col("band") >= F.col("start")) & (F.col("band") < F.col("stop")))
         .where(F.col("model_year").between(F.col("year_from"), F.col("year_to")))
         .groupBy("search_id")
@@ -92,30 +79,26 @@ def _criteria(requests: DataFrame) -> DataFrame:
     The price bounds become the first cent that is admitted and the first that no longer is.
     """
 
-    def bound(field: str, if_open: float) -> Column:
-        number = read_double(F.col(f"criteria.{field}"))
-        return F.when(number != 0, number).otherwise(if_open)
+    def cents(field: str, upward: bool, if_open: int) -> Column:
+        limit = F.coalesce(read_hundredths(F.col(f"criteria.{field}"), upward), F.lit(if_open))
+        return F.least(F.greatest(limit, F.lit(lowest)), F.lit(highest))
 
-    def in_dollars(field: str, if_open: float) -> Column:
-        return clamped(bound(field, if_open), -_BEYOND_ANY_PRICE, _BEYOND_ANY_PRICE)
+    def year(field: str, upward: bool, if_open: str) -> Column:
+        limit = read_hundredths(F.col(f"criteria.{field}"), upward) / 100
+        return F.coalesce(limit, F.lit(float(if_open))).alias(field)
 
-    low, high = (F.rint(F.col(name) * 100).cast("bigint") for name in ("min_price", "max_price"))
-    prices = {
-        "min_price": in_dollars("min_price", -math.inf),
-        "max_price": in_dollars("max_price", math.inf),
-    }
+    lowest, highest = -_CENTS_BEYOND_ANY_PRICE, _CENTS_BEYOND_ANY_PRICE
     return (
         logged_searches(requests)
-        .withColumns(prices)
         .select(
             "seq",
             tidied("criteria.search_text").alias("text"),
             trimmed("criteria.zip_code").alias("store_zip"),
             "criteria.body_style",
-            (low + (low / 100 < F.col("min_price")).cast("int")).alias("from_cents"),
-            (high + (high / 100 <= F.col("max_price")).cast("int")).alias("below_cents"),
-            bound("year_from", -math.inf).alias("year_from"),
-            bound("year_to", math.inf).alias("year_to"),
+            cents("min_price", True, lowest).alias("from_cents"),
+            (cents("max_price", False, highest - 1) + 1).alias("below_cents"),
+            year("year_from", True, "-inf"),
+            year("year_to", False, "inf"),
         )
         .fillna(_ANY, _SCOPE)
     )
@@ -164,17 +147,29 @@ def _tiles(searches: DataFrame) -> DataFrame:
         .select("*", F.stack(F.lit(2), *below, *above).alias("start", "stop"))
         .where(F.col("start") < F.col("stop"))
         .withColumn("block", _down_to(F.col("start"), "block_width"))
-        .select(*_BLOCK, "start", "stop", "search_id", "year_from", "year_to")
+        .select(*_SCOPE, *_BLOCK, "start", "stop", "search_id", "year_from", "year_to")
     )
 
 
-def _counts_per_band(stock: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The `cars` and their lowest `price` per model year and `band` of the wanted `blocks`."""
-    cents = F.col("cents")
-    return (
-        _for_each_width(stock.withColumn("cents", (F.col("price") * 100).cast("bigint")))
-        .withColumn("block", _down_to(cents, "block_width"))
-        .transform(join_summary, blocks, _BLOCK, "semi")
-        .groupBy(*_BLOCK, _down_to(cents, "width").alias("band"), "model_year")
-        .agg(F.sum("cars").alias("cars"), F.min("price").alias("price"))
-    )
+def _counts_per_band(stock: DataFrame, found_by: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The `cars` and their lowest `price` per scope, year and `band` in the blocks of `tiles`.
+
+    The texts come last: a title has many, and by then most ZIP codes and bands are summed away.
+    """
+
+    def wanted(counts: DataFrame, *parts: str) -> DataFrame:
+        key = [*_BLOCK, *parts]
+        return join_summary(counts, tiles.select(*key).distinct(), key, "semi")
+
+    def summed(counts: DataFrame) -> DataFrame:
+        alike = [name for name in counts.columns if name not in ("cars", "price")]
+        figures = [F.sum("cars").alias("cars"), F.min("price").alias("price")]
+        return counts.groupBy(*alike).agg(*figures)
+
+    cents = (F.col("price") * 100).cast("bigint")
+    places = {"block": _down_to(cents, "block_width"), "band": _down_to(cents, "width")}
+    counts = wanted(_for_each_width(stock).withColumns(places).drop("block_width"))
+    counts = summed(wanted(counts.withColumn("store_zip", _own_or_any("store_zip")), "store_zip"))
+    counts = counts.withColumn("body_style", _own_or_any("body_style"))
+    counts = summed(wanted(counts, "store_zip", "body_style"))
+    return summed(wanted(counts.join(found_by, "title").drop("title"), *_SCOPE))

@@ -13,7 +13,14 @@ from forecourt.operators.catalogue import VehicleSearch, catalogue
 from forecourt.operators.facts import unsold_vehicles
 from forecourt.plans import dashboard, loads, quality, sales, stock, users
 from forecourt.session import settings
-from tests.support import AS_IF_LARGE, assert_same_rows, data_folder, executed_plan, tuples
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    data_folder,
+    executed_plan,
+    plans_run,
+    tuples,
+)
 
 # Scales Spark's idea of a hot partition down to test sizes, and leaves other rules at the default.
 TINY_SKEW_THRESHOLDS = {
@@ -99,8 +106,10 @@ def test_cell_checks_are_one_scan_without_a_shuffle(spark, source, job):
     ],
 )
 def test_jobs_that_invite_all_pairs_use_only_equality_joins(spark, source, job):
-    plan = executed_plan(job(spark, source))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
+    with plans_run(spark) as plans:
+        last = executed_plan(job(spark, source))
+    assert "SinglePartition" not in last
+    assert plans and not re.search("Cartesian|NestedLoop|EvalPython|MapIn", "".join(plans))
 
 
 def test_a_warehouse_joins_vehicles_and_sales_without_a_shuffle(spark, source, tmp_path):

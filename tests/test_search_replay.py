@@ -5,6 +5,10 @@ from __future__ import annotations
 from decimal import Decimal
 from random import Random
 
+from pyspark.sql import functions as F
+
+from forecourt import open_tables
+from forecourt.operators.catalogue import VehicleSearch
 from forecourt.plans import users
 from tests.support import by_key
 
@@ -28,3 +32,28 @@ def test_price_ranges_of_any_size_with_bounds_on_and_beside_prices(spark, sample
 
     replayed = users.replay_searches(spark, sample.save())
     assert by_key(replayed, "seq", "match_count", "lowest_price") == expected
+
+
+def test_bounds_are_never_rounded_in_a_replay_or_a_live_search(spark, sample):
+    sample.vehicle(1, "20000", model_year=2020)
+    finds_it = {
+        ("max_price", "19999." + "9" * 60): False,
+        ("min_price", "20000.0000000000001"): False,
+        ("min_price", " +0.2E5"): True,
+        ("max_price", "2000000e-2"): True,
+        ("max_price", "1e-400"): False,
+        ("max_price", "-1e-" + "9" * 30): False,
+        ("min_price", "-1e400"): True,
+        ("min_price", "1e" + "9" * 30): False,
+        ("max_price", "0.00e7"): True,
+        ("year_to", "2019.99999999999999999"): False,
+        ("year_from", "2020.00000000000000001"): False,
+        ("year_from", "2020."): True,
+    }
+    expected = {sample.request("vehicles", criteria=dict([c])): n for c, n in finds_it.items()}
+    assert by_key(users.replay_searches(spark, sample.save()), "seq", "match_count") == expected
+
+    demands = [VehicleSearch(**dict([bound])).conditions().values() for bound in finds_it]
+    passes = [F.coalesce(*demand, F.lit(True)) for demand in demands]
+    live = open_tables(spark, sample.save()).vehicles.select(passes).first()
+    assert list(live) == list(finds_it.values())
