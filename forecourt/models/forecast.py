@@ -1,8 +1,8 @@
 """Next months' sales per store.
 
 A single store sells too little for a trend of its own. The chain's sales per day are therefore
-extended along their line of the last year, and shared out as in recent months. One-off peaks, such
-as a fleet deal, are cut down first so that they bend neither the line nor the shares.
+extended along a line, and shared out among the stores. All earlier months count for both, recent
+ones more. One-off peaks, such as a fleet deal, are cut down first so that they bend neither.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import months_after
+from forecourt.functions.dates import each_month, month_start, months_after
+from forecourt.operators.facts import sales_with_vehicles
 from forecourt.operators.reports import HIGH_PERFORMANCE_SALES
-from forecourt.operators.sales import sales_calendar
 from forecourt.sources.tables import Tables
 from forecourt.workspace import checkpoint
 
 FORECAST_MONTHS = 3
-TREND_MONTHS = 12
-SHARE_MONTHS = 6
+# After this many months, a month counts half as much for the line, and for the stores' shares.
+TREND_HALF_LIFE = 6
+SHARE_HALF_LIFE = 3
 # A month counts for at most this many times the store's median month, plus a few cars.
 PEAK_FACTOR = 1.5
 PEAK_ALLOWANCE = 5
@@ -29,49 +30,56 @@ PEAK_ALLOWANCE = 5
 def forecast_sales(tables: Tables, first_month: date, months: int = FORECAST_MONTHS) -> DataFrame:
     """Forecast and actual sales of every store for `months` months from `first_month`.
 
-    Only earlier sales enter the forecast.
+    All earlier sales enter the forecast, and no others.
     """
-    first_month, step = months_after(first_month, 0), F.col("step")
-    calendar = checkpoint(
-        sales_calendar(
-            tables, months_after(first_month, -TREND_MONTHS), TREND_MONTHS + months
-        ).withColumn("step", F.months_between("month_start", F.lit(first_month)))
+    first_month = months_after(first_month, 0)
+    step = F.months_between("month_start", F.lit(first_month))
+    sold = checkpoint(
+        sales_with_vehicles(tables)
+        .where(F.col("purchase_date") < months_after(first_month, months))
+        .groupBy("store_id", month_start("purchase_date").alias("month_start"))
+        .agg(F.count("*").alias("cars_sold"))
     )
 
-    usual = F.median(F.nullifzero("cars_sold")).over(Window.partitionBy("store_id"))
+    usual = F.median("cars_sold").over(Window.partitionBy("store_id"))
     steady = F.least("cars_sold", usual * PEAK_FACTOR + PEAK_ALLOWANCE)
-    history = calendar.where(step < 0).withColumn("per_day", steady / _days_in_month())
-    recent = F.sum(F.when(step >= -SHARE_MONTHS, F.col("per_day")))
-
-    chain = (
-        history.groupBy("step")
-        .agg(F.sum("per_day").alias("per_day"))
-        .where(F.col("per_day") > 0)
-        .agg(
-            F.coalesce(F.regr_intercept("per_day", step), F.avg("per_day")).alias("level"),
-            F.regr_slope("per_day", step).alias("slope"),
-            recent.alias("recent"),
-        )
-        .fillna(0.0)
-        .first()
-    )
-    shares = history.groupBy("store_id").agg(
-        F.zeroifnull(F.try_divide(recent, F.lit(chain.recent))).alias("share")
-    )
-    chain_per_day = F.greatest(chain.level + chain.slope * step, F.lit(0.0))
-    forecast = chain_per_day * _days_in_month() * F.col("share")
+    history = sold.where(step < 0).withColumns({"step": step, "per_day": steady / _days_in_month()})
+    recent = F.sum(F.col("per_day") * _weight(SHARE_HALF_LIFE))
+    chain = history.groupBy("step").agg(F.sum("per_day").alias("per_day"))
+    level, slope, all_recent = chain.agg(*_weighted_line(), F.zeroifnull(recent)).first()
+
+    shares = history.groupBy("store_id").agg(F.try_divide(recent, F.lit(all_recent)).alias("share"))
+    chain_per_day = F.greatest(level + slope * step, F.lit(0.0))
+    forecast = chain_per_day * _days_in_month() * F.zeroifnull("share")
     return (
-        calendar.where(step >= 0)
-        .join(shares, "store_id")
+        tables.stores.select("store_id", each_month(first_month, months).alias("month_start"))
+        .join(sold, ["store_id", "month_start"], "left")
+        .join(shares, "store_id", "left")
         .select(
             "store_id",
             "month_start",
-            F.col("cars_sold").alias("actual_sales"),
+            F.zeroifnull("cars_sold").alias("actual_sales"),
             forecast.alias("forecast_sales"),
             (forecast > HIGH_PERFORMANCE_SALES).alias("expected_high_performing"),
         )
     )
 
 
+def _weight(half_life: int) -> Column:
+    return F.pow(2.0, F.col("step") / half_life)
+
+
+def _weighted_line() -> tuple[Column, Column]:
+    """Aggregates for the level at step 0 and the slope of `per_day`, by weighted least squares."""
+    x, y, weight = F.col("step"), F.col("per_day"), _weight(TREND_HALF_LIFE)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    slope = F.try_divide(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) * mean(x))
+    slope = F.zeroifnull(F.when(F.count(x) > 1, slope))
+    return F.zeroifnull(mean(y) - slope * mean(x)), slope
+
+
 def _days_in_month() -> Column:
     return F.dayofmonth(F.last_day("month_start"))

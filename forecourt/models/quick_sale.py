@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import utc_date
 from forecourt.functions.numbers import clamped
 from forecourt.models import valuation
-from forecourt.models.registry import load_model, save_models, training_set
+from forecourt.models.registry import fit, load_model, save_models
 from forecourt.operators.facts import vehicles_with_outcome
 from forecourt.schema import VEHICLES
 from forecourt.sources.snapshots import Target
@@ -47,27 +47,29 @@ def listings(tables: Tables) -> DataFrame:
 class QuickSaleModel:
     asking_price: LinearRegressionModel
     quick_sale: LogisticRegressionModel
+    is_fallback: bool
 
     @classmethod
     def train(cls, labelled: DataFrame) -> QuickSaleModel:
         """Learn from rows of `listings`."""
         past = spread(materialize(labelled.select(*valuation.DESCRIPTION, "price", LABEL)))
-        asking_price = valuation.train(past, "price")
+        asking_price = valuation.train(past, "price").model
         label = F.col(LABEL).cast("int").alias("label")
         examples = _with_features(past, asking_price).select("features", label)
-        examples = training_set(examples, len(_inputs()), prior_labels=[0, 1])
         learner = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4)
-        return cls(asking_price, learner.fit(examples))
+        return cls(asking_price, *fit(learner, examples, len(_inputs()), prior_labels=[0, 1]))
 
     @classmethod
     def load(cls, target: Target) -> QuickSaleModel:
         return cls(
             load_model(target, "asking_price", LinearRegressionModel),
             load_model(target, "quick_sale", LogisticRegressionModel),
+            "quick_sale" in target.current().state.get("fallback_models", []),
         )
 
     def save(self, target: Target) -> None:
-        save_models(target, vars(self))
+        models = {"asking_price": self.asking_price, "quick_sale": self.quick_sale}
+        save_models(target, models, self.is_fallback)
 
     def with_probability(self, vehicles: DataFrame) -> DataFrame:
         scored = self.quick_sale.transform(_with_features(vehicles, self.asking_price))

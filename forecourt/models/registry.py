@@ -6,8 +6,9 @@ import functools
 import uuid
 import warnings
 from collections.abc import Mapping, Sequence
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame
@@ -19,33 +20,50 @@ from forecourt.workspace import checkpoint, concurrently
 M = TypeVar("M", bound=MLReadable)
 
 
-def training_set(examples: DataFrame, width: int, prior_labels: Sequence[float]) -> DataFrame:
-    """Compute `examples`, with `features` of size `width` and a `label`, once for all passes.
+class Fitted(NamedTuple):
+    """A model, and whether it is only a constant that stands in for want of history."""
+
+    model: Model
+    is_fallback: bool
+
+
+def fit(
+    learner: Estimator, examples: DataFrame, width: int, prior_labels: Sequence[float]
+) -> Fitted:
+    """Learn from `examples`, with `features` of size `width` and a `label`.
 
     A chain without history still needs scores. If there are no examples, `prior_labels` stand in
-    for them, which gives a model that says the same of every vehicle.
+    for them, which gives a fallback that says the same of every vehicle.
     """
     examples = checkpoint(examples)
     if not examples.isEmpty():
-        return examples
+        return Fitted(learner.fit(examples), is_fallback=False)
     warnings.warn("there is no history to train on; the model is a constant", stacklevel=2)
-    return examples.sparkSession.range(1).select(
+    stand_ins = examples.sparkSession.range(1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"),
         F.explode(F.lit(list(prior_labels))).alias("label"),
     )
+    return Fitted(learner.fit(stand_ins), is_fallback=True)
+
 
+def save_models(target: Target, models: Mapping[str, MLWritable], is_fallback: bool) -> None:
+    """Make `models` the current ones together. Earlier ones stay in their own folders.
 
-def save_models(target: Target, models: Mapping[str, MLWritable]) -> None:
-    """Make `models` the current ones together. Earlier ones stay in their own folders."""
+    Fallbacks are listed as such in the target's state, and never replace a trained model.
+    """
+    draft = target.draft()
+    current, fallbacks = draft.state.get("models", {}), set(draft.state.get("fallback_models", []))
+    if is_fallback and models.keys() & (current.keys() - fallbacks):
+        return
     folder = f"models/{uuid.uuid4().hex}"
     saves = [
         functools.partial(model.save, f"{target.root}/{folder}/{name}")
         for name, model in models.items()
     ]
     concurrently(target.spark, saves)
-    draft = target.draft()
-    saved = {name: f"{folder}/{name}" for name in models}
-    draft.state["models"] = draft.state.get("models", {}) | saved
+    draft.state["models"] = current | {name: f"{folder}/{name}" for name in models}
+    fallbacks = fallbacks | models.keys() if is_fallback else fallbacks - models.keys()
+    draft.state["fallback_models"] = sorted(fallbacks)
     draft.commit()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import clamped
 from forecourt.functions.text import tidied
-from forecourt.models.registry import training_set
+from forecourt.models.registry import Fitted, fit
 
 # Values outside these ranges are taken for typing errors and moved to the nearer end.
 PLAUSIBLE_PRICES = (500, 500_000)
@@ -44,11 +44,11 @@ def wear() -> dict[str, Column]:
     }
 
 
-def train(vehicles: DataFrame, price: str) -> LinearRegressionModel:
+def train(vehicles: DataFrame, price: str) -> Fitted:
     """Learn the column `price` of `vehicles` from their description."""
     examples = _with_features(vehicles).select("features", log_price(price).alias("label"))
-    examples = training_set(examples, _HASHED_COLUMNS, prior_labels=[sum(_LOG_PRICES) / 2])
-    return LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+    learner = LinearRegression(solver="normal", regParam=_RIDGE)
+    return fit(learner, examples, _HASHED_COLUMNS, prior_labels=[sum(_LOG_PRICES) / 2])
 
 
 def with_value(vehicles: DataFrame, model: LinearRegressionModel, name: str) -> DataFrame:

@@ -27,7 +27,8 @@ def sale_price_model(
     tables, models = open_tables(spark, source), Target(spark, target)
     day = F.col("purchase_date")
     past = sales_with_vehicles(tables).where(day < training_end)
-    save_models(models, {"sale_price": valuation.train(past, "sale_price")})
+    trained, is_fallback = valuation.train(past, "sale_price")
+    save_models(models, {"sale_price": trained}, is_fallback)
 
     held_out = (
         tables.vehicles.join(tables.vehicle_sales.drop("created_stamp"), "vehicle_id", "left")

@@ -46,6 +46,20 @@ def test_without_history_the_models_warn_and_fall_back_to_a_constant(spark, samp
     assert 500 < price < 500_000 and chance == pytest.approx(0.5)
 
 
+@pytest.mark.filterwarnings("ignore:there is no history")
+def test_a_fallback_is_marked_and_never_replaces_a_trained_model(spark, sample, target):
+    def price(training_end: date) -> float:
+        scored = predictions.sale_price_model(spark, sample.save(), target.root, training_end)
+        return by_key(scored, "vehicle_id", "predicted_price")[50]
+
+    sample.sold_vehicles(20, date(2025, 2, 28))
+    sample.vehicle(50)
+    assert price(date(2020, 1, 1)) != pytest.approx(19000)
+    assert target.current().state["fallback_models"] == ["sale_price"]
+    assert [price(date(2025, 3, 1)), price(date(2020, 1, 1))] == pytest.approx([19000] * 2)
+    assert target.current().state["fallback_models"] == []
+
+
 def test_a_history_without_any_quick_sale_gives_no_chance_of_one(spark, sample):
     for number, year in enumerate((2023, 2024, 2025)):
         sample.vehicle(number, created_stamp=datetime(year, 2, 1, tzinfo=UTC))
@@ -113,6 +127,15 @@ def test_the_forecast_ignores_a_fleet_deal_and_the_months_it_forecasts(spark, sa
     }
 
 
+def test_the_forecast_learns_from_all_earlier_months_and_most_from_recent_ones(spark, sample):
+    sample.store(2)
+    sample.sold_vehicles(31, date(2023, 7, 9), store_id=2)
+    sample.sold_vehicles(31, date(2025, 1, 9))
+    march = predictions.store_sales_forecast(spark, sample.save()).where("month(month_start) = 3")
+    expected = {1: 31 * 64 / 65, 2: 31 / 65}
+    assert by_key(march, "store_id", "forecast_sales") == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     ("job", "column", "low", "high"),
     [
