@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -17,6 +18,15 @@ WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
 
 # Letters with a precomposed accent all lie below this code point.
 _END_OF_ACCENTED_LETTERS = 0x3100
+# The combining marks that are accents: the general blocks, Hebrew and Arabic points, and the
+# voicing marks of kana. Other marks, such as the vowel signs of Indic scripts, tell words apart.
+_ACCENT = (
+    r"[\u0300-\u0362\u1ab0-\u1abe\u1dc0-\u1dc9\u20d0-\u20f0\ufe20-\ufe2f"
+    r"\u0591-\u05bd\u05bf\u05c1\u05c2\u064b-\u0652\u3099\u309a]"
+)
+# Letters that Unicode collation counts as plainer ones, although they have no decomposition.
+_STROKED = {"ð": "d", "ø": "o", "đ": "d", "ħ": "h", "ŀ": "l", "ł": "l"}
+_LIGATURES = {"ß": "ss", "æ": "ae", "ĳ": "ij", "œ": "oe"}
 
 
 def trimmed(text: Column | str) -> Column:
@@ -32,11 +42,14 @@ def tidied(text: Column | str) -> Column:
 def folded(text: Column | str) -> Column:
     """A key that is equal for texts that differ only in case and accents.
 
+    For the letters of European Latin alphabets, equality is that of `alphabetical`.
     Unlike a collated string, the key is plain bytes. It can therefore be hash-aggregated, stored
     and used as the key of streaming state.
     """
     lower = F.lower(text)
-    unaccented = F.regexp_replace(F.translate(lower, *_accent_table()), r"\p{Mn}", "")
+    unaccented = F.regexp_replace(F.translate(lower, *_accent_table()), _ACCENT, "")
+    for ligature, letters in _LIGATURES.items():
+        unaccented = F.replace(unaccented, F.lit(ligature), F.lit(letters))
     is_ascii = F.octet_length(text) == F.char_length(text)
     return F.when(is_ascii, lower).otherwise(unaccented)
 
@@ -61,8 +74,8 @@ def _accent_table() -> tuple[str, str]:
     """Lower-case letters that have a plainer form and those forms, as `translate` takes them."""
     plain = {}
     for letter in map(chr, range(0x80, _END_OF_ACCENTED_LETTERS)):
-        parts = unicodedata.normalize("NFD", letter)
-        base = "".join(part for part in parts if unicodedata.category(part) != "Mn").casefold()
+        base = re.sub(_ACCENT, "", unicodedata.normalize("NFD", letter)).casefold()
+        base = _STROKED.get(base, base)
         if letter.isalpha() and letter == letter.lower() and len(base) == 1 and base != letter:
             plain[letter] = base
     return "".join(plain), "".join(plain.values())

@@ -94,11 +94,13 @@ def time_to_sell(tables: Tables, today: date) -> DataFrame:
     """Per body style and week on the lot, the estimated share of vehicles that are still unsold.
 
     Averaging over sold cars would flatter slow stock. This Kaplan-Meier estimate also counts the
-    vehicles still unsold `today`, for as many weeks as they have been on offer.
+    vehicles still unsold `today`, for as many weeks as they have been on offer. Every week up to
+    the longest stay has a row, also one in which nothing happened.
     """
     is_sold = F.coalesce(F.col("sold_on") <= today, F.lit(False))
     days = F.greatest(F.datediff(F.least("sold_on", F.lit(today)), "listed_on"), F.lit(0))
     week, by_style = F.col("week_no"), Window.partitionBy("body_style")
+    after_previous = F.lag(week, 1, 0).over(by_style.orderBy(week)) + 1
     stays_unsold = 1 - F.col("cars_sold") / F.col("on_offer")
     return (
         vehicles_with_outcome(tables)
@@ -107,6 +109,9 @@ def time_to_sell(tables: Tables, today: date) -> DataFrame:
         .groupBy("body_style", (F.floor(days / 7) + 1).cast("int").alias("week_no"))
         .agg(F.count("*").alias("last_seen"), F.count_if(is_sold).alias("cars_sold"))
         .withColumn("on_offer", F.sum("last_seen").over(by_style.orderBy(week.desc())))
+        .withColumns({"event_week": week, "weeks": F.sequence(after_previous, week)})
+        .withColumn("week_no", F.explode("weeks"))
+        .withColumn("cars_sold", F.col("cars_sold") * (week == F.col("event_week")).cast("int"))
         .withColumn("share_unsold", F.product(stays_unsold).over(by_style.orderBy(week)))
         .select("body_style", "week_no", "on_offer", "cars_sold", "share_unsold")
     )

@@ -42,7 +42,8 @@ WITH stays AS (
 weekly AS (
     SELECT body_style, week_no, count(*) AS on_offer,
            count(*) FILTER (is_sold AND last_week = week_no) AS cars_sold
-    FROM (SELECT DISTINCT body_style, last_week::INTEGER AS week_no FROM stays)
+    FROM (SELECT body_style, unnest(range(1, max(last_week) + 1))::INTEGER AS week_no
+          FROM stays GROUP BY body_style)
     JOIN stays USING (body_style) WHERE last_week >= week_no GROUP BY ALL)
 SELECT *, product(1 - cars_sold / on_offer) OVER (PARTITION BY body_style ORDER BY week_no)
     AS share_unsold

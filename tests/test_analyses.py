@@ -53,6 +53,14 @@ def test_unsold_stock_counts_towards_time_to_sell_while_it_is_on_offer(spark, sa
     }
 
 
+def test_time_to_sell_carries_its_share_through_quiet_weeks(spark, sample):
+    for number in (1, 2):
+        sample.vehicle(number, created_stamp=listed(30))
+    sample.sale(1, TODAY - timedelta(days=20))
+    curve = by_key(stock.time_to_sell(spark, sample.save()), "week_no", "on_offer", "share_unsold")
+    assert curve == {1: (2, 1), 2: (2, 0.5), 3: (1, 0.5), 4: (1, 0.5), 5: (1, 0.5)}
+
+
 def test_outliers_lie_strictly_beyond_twice_or_half_the_lower_median(spark, sample):
     for number, price in enumerate(("49.99", "50", "100", "150", "200", "200.01")):
         sample.vehicle(number, price)

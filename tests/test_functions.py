@@ -37,6 +37,18 @@ def test_trimming_removes_any_white_space_but_only_at_the_ends(evaluate):
     assert evaluate(text.trimmed, cases) == cases
 
 
+def test_folded_keys_are_equal_where_the_sort_order_is(spark):
+    letters = [chr(n) for n in (*range(0x41, 0x7B), *range(0xC0, 0x180)) if chr(n).isalpha()]
+    words = [*letters, "ss", "ae", "oe", "ij", "e\u0301", "कुल", "कल", "กิน", "กน", "ά", "α"]
+    rows = spark.createDataFrame(pa.table({"word": words}))
+
+    def groups(key) -> list:
+        members = F.sort_array(F.collect_list("word")).alias("members")
+        return sorted(values(rows.groupBy(key("word")).agg(members), "members"))
+
+    assert groups(text.folded) == groups(text.alphabetical)
+
+
 def test_the_white_space_list_equals_the_white_space_class(spark):
     everything = "".join(map(chr, range(1, 0xD800)))
     found = F.regexp_replace(F.lit(everything), f"[^{text.WHITE_SPACE_CLASS}]", "")
