@@ -37,23 +37,19 @@ class BloomFilter:
         return cls(np.zeros(_words_for(count), np.uint64))
 
     def add(self, hashes: np.ndarray) -> None:
-        np.bitwise_or.at(self.words, *self._bits(hashes))
+        np.bitwise_or.at(self.words, hashes & len(self.words) - 1, _bits(hashes))
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        word, bits = self._bits(hashes)
-        return self.words[word] & bits == bits
+        return _bits(hashes) & ~self.words_of(hashes) == 0
+
+    def words_of(self, hashes: np.ndarray) -> np.ndarray:
+        return self.words[hashes & len(self.words) - 1]
 
     def shrunk_to(self, count: int) -> BloomFilter:
         """The same content, folded to the size that `count` hashes need."""
         size = min(_words_for(count), len(self.words))
         return BloomFilter(np.bitwise_or.reduce(self.words.reshape(-1, size)))
 
-    def _bits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        draws, bits = scramble(hashes), np.zeros_like(hashes)
-        for probe in range(_PROBES):
-            bits |= np.uint64(1) << (draws >> 6 * probe & 63)
-        return hashes & len(self.words) - 1, bits
-
 
 @dataclass(frozen=True)
 class TwiceSeen:
@@ -77,11 +73,11 @@ class TwiceSeen:
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """True for every hash that was seen twice, and for a few others."""
-        held = np.zeros(len(hashes), bool)
+        found = np.empty_like(hashes)
         for shard, asked in tasks.by_shard(hashes, self.shards):
             words = np.frombuffer(mapped_file(f"{self.folder}/{shard}"), np.uint64)
-            held[asked] = BloomFilter(words).may_hold(hashes[asked])
-        return held
+            found[asked] = BloomFilter(words).words_of(hashes[asked])
+        return _bits(hashes) & ~found == 0
 
     def _route(self, hashes_of, batches) -> Iterator[tasks.Columns]:
         """Send each hash to its shard, at most twice, so that a frequent one adds no load."""
@@ -91,10 +87,10 @@ class TwiceSeen:
             kept = np.concatenate([hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]]])
             yield tasks.to_packets(tasks.shard_of(kept, self.shards), lambda s: kept[s].tobytes())
 
-    def _fill(self, expected: int, shard: int, packets: Iterator[bytes]) -> tuple:
+    def _fill(self, expected: int, shard: int, pieces: Iterator[Iterator[bytes]]) -> tuple:
         once, twice = BloomFilter.with_room_for(expected), BloomFilter.with_room_for(expected)
         repeats = 0
-        arrays = (np.frombuffer(packet, np.uint64) for packet in packets)
+        arrays = (np.frombuffer(packet, np.uint64) for piece in pieces for packet in piece)
         for hashes in tasks.gathered(arrays, _HASHES_AT_ONCE // 256):
             hashes.sort()
             again = hashes[~is_first(hashes) | once.may_hold(hashes)]
@@ -105,5 +101,12 @@ class TwiceSeen:
         return ()
 
 
+def _bits(hashes: np.ndarray) -> np.ndarray:
+    draws, bits = scramble(hashes), np.zeros_like(hashes)
+    for probe in range(_PROBES):
+        bits |= np.uint64(1) << (draws >> 6 * probe & 63)
+    return bits
+
+
 def _words_for(count: int) -> int:
     return 2 ** int(count * _BITS_PER_HASH // 64).bit_length()

@@ -7,6 +7,7 @@ neighbours, so a small directory stands for these bits, and leads a search to a
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -33,31 +34,17 @@ class _Shard(NamedTuple):
 class HashArrays:
     """A table of `shards` files in `folder`, with `width` counts for each hash.
 
-    Unless it is `exact`, a hash takes about 6 bytes, and at any size of the table about one in 300
-    million absent hashes is mistaken for a stored one.
+    A file is built from so many `pieces`, each a range of its hashes. Unless the table is `exact`,
+    a hash takes about 6 bytes, and at any size of the table about one in 300 million absent hashes
+    is mistaken for a stored one.
     """
 
     folder: str
     shards: int
+    pieces: int
     width: int
     exact: bool = False
 
-    def write(self, shard: int, hashes: np.ndarray, columns: np.ndarray) -> None:
-        """Store one shard's sorted, distinct `hashes` with the `columns` of their counts."""
-        kinds, codes = numbered(hash_rows(columns))
-        example = np.empty(len(kinds), np.int64)
-        example[codes] = np.arange(len(codes))
-        bits = (len(hashes) // _KEYS_PER_BUCKET).bit_length()
-        bucket, keys = self._split(hashes, bits)
-        arrays = _Shard(
-            columns.T[example].astype(np.uint64),
-            keys,
-            offsets(np.bincount(bucket, minlength=2**bits)).astype(np.uint32),
-            codes.astype(np.min_scalar_type(len(kinds))),
-        )
-        header = np.array([(array.size, array.itemsize) for array in arrays], np.uint64)
-        write_file(f"{self.folder}/{shard}", header, *arrays)
-
     def look_up(
         self, hashes: np.ndarray, derive: Callable[[np.ndarray], Sequence[np.ndarray]] = tuple
     ) -> list[np.ndarray]:
@@ -82,7 +69,7 @@ class HashArrays:
         rows, _, _, codes = _open(f"{self.folder}/{shard}")
         return rows.view(np.int64)[number :: self.width][codes]
 
-    def _split(self, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    def split(self, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
         """Buckets and keys. The product stretches a shard's range of hashes over all 64 bits."""
         stretched = hashes * np.uint64(self.shards)
         keys = hashes if self.exact else (stretched >> 32 - bits).astype(np.uint32)
@@ -90,7 +77,7 @@ class HashArrays:
 
     def _search(self, shard: _Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of `hashes` are stored, and their codes, by a binary search in each bucket."""
-        bucket, sought = self._split(hashes, (len(shard.directory) - 2).bit_length())
+        bucket, sought = self.split(hashes, (len(shard.directory) - 2).bit_length())
         place, end = (shard.directory[bucket + n].astype(np.int64) for n in (0, 1))
         asked = np.flatnonzero(place < end)
         place, last, sought = place[asked], end[asked] - 1, sought[asked]
@@ -101,6 +88,48 @@ class HashArrays:
         return asked[hit], shard.codes[place[hit]].astype(np.int64)
 
 
+class ShardWriter:
+    """Builds one file of a table, and holds the pieces that it was given only in compact form."""
+
+    def __init__(self, table: HashArrays, shard: int):
+        self._table, self._shard = table, shard
+        self._bucket_sizes: np.ndarray | None = None
+        self._keys, self._rows, self._codes = [], [], []
+
+    def add(self, hashes: np.ndarray, columns: np.ndarray) -> None:
+        """Take the next piece: sorted, distinct `hashes` with the `columns` of their counts."""
+        if self._bucket_sizes is None:
+            buckets = len(hashes) * self._table.pieces // _KEYS_PER_BUCKET
+            self._bucket_sizes = np.zeros(2 ** buckets.bit_length(), np.int64)
+        bucket, keys = self._table.split(hashes, len(self._bucket_sizes).bit_length() - 1)
+        np.add.at(self._bucket_sizes, bucket, 1)
+        rows, codes = _distinct_rows(columns.T)
+        self._keys.append(keys)
+        self._rows.append(rows)
+        self._codes.append(codes)
+
+    def close(self) -> None:
+        rows, renumbered = _distinct_rows(np.concatenate(self._rows))
+        starts = offsets([len(own) for own in self._rows])
+        arrays = _Shard(
+            [rows],
+            self._keys,
+            [offsets(self._bucket_sizes).astype(np.uint32)],
+            [renumbered[start:][codes] for start, codes in zip(starts, self._codes)],
+        )
+        sizes = [(sum(part.size for part in parts), parts[0].itemsize) for parts in arrays]
+        path = f"{self._table.folder}/{self._shard}"
+        write_file(path, np.array(sizes, np.uint64), *itertools.chain(*arrays))
+
+
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct row once, and for each of `rows` its number, in the smallest type that fits."""
+    kinds, codes = numbered(hash_rows(rows.T))
+    example = np.empty(len(kinds), np.int64)
+    example[codes] = np.arange(len(codes))
+    return rows[example].astype(np.uint64), codes.astype(np.min_scalar_type(len(kinds)))
+
+
 @functools.lru_cache(MAX_MAPPED_FILES)
 def _open(uri: str) -> _Shard:
     content = mapped_file(uri)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -31,6 +32,9 @@ BASELINE_PSEUDO_COUNT = 0.1
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _MANIFEST = "model.json"
 _BLOCK_BYTES = 3 * 2**20
+# Every block of texts visits every file, so beyond this many files each takes several pieces.
+_FEW_FILES = 32
+_MAX_PIECES_PER_FILE = 32
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
@@ -41,8 +45,8 @@ class KneserNeyModel:
 
     folder: str
     order: int
-    word_shards: int
-    ngram_shards: int = 0
+    word_layout: Sequence[int]  # the number of files, and of pieces in each
+    ngram_layout: Sequence[int] = ()
     n_texts: int = 0
     n_tokens: int = 0
     n_kinds: int = 0  # distinct tokens
@@ -51,13 +55,13 @@ class KneserNeyModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, order: int = 3, folder: str | None = None, shard_tokens: int = 2**20
+        cls, docs: DataFrame, order: int = 3, folder: str | None = None, piece_tokens: int = 2**20
     ) -> KneserNeyModel:
         """Count all n-grams of all `docs`, repeated rows as often as they occur.
 
         The model takes about 6 bytes per distinct n-gram. It is written to the new `folder`, from
         which `load` reads it, or else lasts until the application ends. A task needs about 200
-        bytes of memory for each of `shard_tokens`.
+        bytes of memory for each of `piece_tokens`, the tokens that it counts at a time.
         """
         if order < 1:
             raise ValueError(f"the order must be at least 1, not {order}")
@@ -65,7 +69,7 @@ class KneserNeyModel:
         home = Folder(spark, folder or scratch_path(spark))
         if home.has("words"):
             raise FileExistsError(f"{home.uri} already holds a model")
-        model = cls(home.uri, order, word_shards=shuffle_width(docs), n_texts=docs.count())
+        model = cls(home.uri, order, _layout(shuffle_width(docs)), n_texts=docs.count())
 
         texts = docs.select(tasks.utf8("text").alias("text"))
         words, kinds = ngram_counts.count_words(texts, model.vocabulary)
@@ -74,7 +78,7 @@ class KneserNeyModel:
             model,
             n_tokens=n_tokens,
             n_kinds=kinds + bool(model.n_texts),
-            ngram_shards=max(-(-n_tokens // shard_tokens), cores),
+            ngram_layout=_layout(max(math.ceil(n_tokens / piece_tokens), cores)),
         )
         ngram_counts.count_ngrams(texts, model.vocabulary, model.tables)
         model = model._with_discounts(spark)
@@ -100,13 +104,13 @@ class KneserNeyModel:
 
     @property
     def vocabulary(self) -> HashArrays:
-        return HashArrays(f"{self.folder}/words", self.word_shards, width=2, exact=True)
+        return HashArrays(f"{self.folder}/words", *self.word_layout, width=2, exact=True)
 
     @property
     def tables(self) -> list[HashArrays]:
         return [
-            HashArrays(f"{self.folder}/{n}-grams", self.ngram_shards, SUMS if n < self.order else 1)
-            for n in range(1, self.order + 1)
+            HashArrays(f"{self.folder}/{order}-grams", *self.ngram_layout, width)
+            for order, width in enumerate([SUMS] * (self.order - 1) + [1], start=1)
         ]
 
     def _with_discounts(self, spark: SparkSession) -> KneserNeyModel:
@@ -114,7 +118,7 @@ class KneserNeyModel:
         tally = partial(_tally_counts, self.tables)
         schema = "order int, count long, kinds long, total long"
         rows = (
-            tasks.map_batches(spark.range(self.ngram_shards), tally, schema)
+            tasks.map_batches(spark.range(self.tables[0].shards), tally, schema)
             .groupBy("order", "count")
             .sum("kinds", "total")
             .collect()
@@ -178,6 +182,11 @@ def estimate_discounts(*kinds: int) -> list[float]:
     return list(_FALLBACK_DISCOUNTS)
 
 
+def _layout(pieces: int) -> tuple[int, int]:
+    per_file = min(math.ceil(pieces / _FEW_FILES), _MAX_PIECES_PER_FILE)
+    return math.ceil(pieces / per_file), per_file
+
+
 def _left_over(context: np.ndarray, discounts: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
     """A context's total, and how much of it the discounts leave to the next shorter context."""
     one, two, more = discounts

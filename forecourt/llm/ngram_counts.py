@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import tasks
-from forecourt.llm.hash_arrays import HashArrays
+from forecourt.llm.hash_arrays import HashArrays, ShardWriter
 from forecourt.llm.words import Words, hash_rows, is_first, numbered, offsets, ranges, sort_order
 from forecourt.session import settings
 
@@ -40,25 +40,30 @@ _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "t
 
 def count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
     """Store each word's number and count, and return how many words and kinds there are."""
-    packets = tasks.map_batches(texts, partial(_route_words, vocabulary.shards), tasks.PACKETS)
-    store = partial(_store_words, vocabulary)
-    per_shard = tasks.reduce_shards(packets, vocabulary.shards, store, "words long, kinds long")
+    packets = tasks.map_batches(texts, partial(_route_words, vocabulary), tasks.PACKETS)
+    store, schema = partial(_store_words, vocabulary), "words long, kinds long"
+    per_piece = tasks.reduce_shards(packets, vocabulary.shards, store, schema, vocabulary.pieces)
     with settings(texts.sparkSession, _PROMPT_CLEANUP):
-        return tuple(per_shard.agg(F.sum("words"), F.sum("kinds")).first())
+        return tuple(per_piece.agg(F.sum("words"), F.sum("kinds")).first())
 
 
 def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: list[HashArrays]) -> None:
-    """Fill `tables`, which are those of the orders from 1 up and have equally many shards."""
-    highest, shards = len(tables), tables[0].shards
-    route = partial(_route_ngrams, vocabulary, highest, shards)
+    """Fill `tables`, which are those of the orders from 1 up and are all cut alike."""
+    route = partial(_route_ngrams, vocabulary, tables[-1], len(tables))
     packets = tasks.map_batches(texts, route, tasks.PACKETS)
-    for order in range(highest, 0, -1):
-        store = partial(_store_ngrams, tables[order - 1], order, order == highest)
-        packets = tasks.reduce_shards(packets, shards, store, tasks.PACKETS)
+    for order, table in reversed(list(enumerate(tables, start=1))):
+        store = partial(_store_ngrams, table, order, order == len(tables))
+        packets = tasks.reduce_shards(packets, table.shards, store, tasks.PACKETS, table.pieces)
     with settings(texts.sparkSession, _PROMPT_CLEANUP):
         tasks.run_to_end(packets)
 
 
+def look_up_words(vocabulary: HashArrays, words: Words) -> list[np.ndarray]:
+    """The numbers and the training counts of `words`; `UNKNOWN` and 0 for a new one."""
+    kinds, kind = numbered(words.hashes())
+    return [column[kind] for column in vocabulary.look_up(hash_rows([kinds]))]
+
+
 def framed(words: Words, numbers: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The `numbers` of `words`, with `order - 1` starts before each text and an end after it.
 
@@ -71,34 +76,31 @@ def framed(words: Words, numbers: np.ndarray, order: int) -> tuple[np.ndarray, n
     return tokens, ranges(bounds[:-1] + order - 1, words.counts + 1)
 
 
-def _route_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+def _route_words(table: HashArrays, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     def counted(texts: list[bytes]) -> np.ndarray:
         hashes, counts = np.unique(Words.of(texts).hashes(), return_counts=True)
         return np.stack([hashes, counts.astype(np.uint64)])
 
     blocks = (counted(texts) for texts, _ in tasks.text_blocks(batches))
     for records in tasks.gathered(blocks, _RECORDS_AT_ONCE):
-        yield _route(records, 1, shards)
+        yield _route(records, 1, table)
 
 
-def _store_words(vocabulary: HashArrays, shard: int, packets: Iterator[bytes]):
-    hashes, _, (counts,) = _sum_packets(packets, key_rows=1, sum_rows=1)
-    # Frequent words get low numbers, which compress well.
-    numbers = np.empty(len(counts), np.uint64)
-    by_frequency = np.argsort(counts, kind="stable")[::-1]
-    numbers[by_frequency] = _FIRST_WORD + shard + vocabulary.shards * np.arange(len(counts))
-    vocabulary.write(shard, hashes, np.stack([numbers, counts]))
-    yield {"words": [int(counts.sum())], "kinds": [len(counts)]}
-
-
-def look_up_words(vocabulary: HashArrays, words: Words) -> list[np.ndarray]:
-    """The numbers and the training counts of `words`; `UNKNOWN` and 0 for a new one."""
-    kinds, kind = numbered(words.hashes())
-    return [column[kind] for column in vocabulary.look_up(hash_rows([kinds]))]
+def _store_words(vocabulary: HashArrays, shard: int, pieces: Iterator[Iterator[bytes]]):
+    writer, stride = ShardWriter(vocabulary, shard), vocabulary.shards * vocabulary.pieces
+    for piece, packets in enumerate(pieces, start=shard * vocabulary.pieces):
+        hashes, _, (counts,) = _sum_packets(packets, key_rows=1, sum_rows=1)
+        # Frequent words get low numbers, which compress well.
+        numbers = np.empty(len(counts), np.uint64)
+        by_frequency = np.argsort(counts, kind="stable")[::-1]
+        numbers[by_frequency] = _FIRST_WORD + piece + stride * np.arange(len(counts))
+        writer.add(hashes, np.stack([numbers, counts]))
+        yield {"words": [int(counts.sum())], "kinds": [len(counts)]}
+    writer.close()
 
 
 def _route_ngrams(
-    vocabulary: HashArrays, order: int, shards: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: HashArrays, table: HashArrays, order: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
     def ngrams(texts: list[bytes]) -> np.ndarray:
         words = Words.of(texts)
@@ -108,18 +110,21 @@ def _route_ngrams(
 
     blocks = (ngrams(texts) for texts, _ in tasks.text_blocks(batches))
     for records in tasks.gathered(blocks, _RECORDS_AT_ONCE):
-        yield _route(records, order, shards)
+        yield _route(records, order, table)
 
 
 def _store_ngrams(
-    table: HashArrays, order: int, is_highest: bool, shard: int, packets: Iterator[bytes]
+    table: HashArrays, order: int, is_highest: bool, shard: int, pieces: Iterator[Iterator[bytes]]
 ) -> Iterator[tasks.Columns]:
-    hashes, keys, sums = _sum_packets(packets, order, table.width)
-    # With two starts, an n-gram only stands for a shorter one, which inherits its count.
-    is_real = keys[1] != START if order > 1 else np.ones(len(hashes), bool)
-    table.write(shard, hashes[is_real], sums.compress(is_real, axis=1))
-    if order > 1:
-        yield _route(_shorter(keys, sums[COUNT], is_real, is_highest), order - 1, table.shards)
+    writer = ShardWriter(table, shard)
+    for packets in pieces:
+        hashes, keys, sums = _sum_packets(packets, order, table.width)
+        # With two starts, an n-gram only stands for a shorter one, which inherits its count.
+        is_real = keys[1] != START if order > 1 else np.ones(len(hashes), bool)
+        writer.add(hashes[is_real], sums.compress(is_real, axis=1))
+        if order > 1:
+            yield _route(_shorter(keys, sums[COUNT], is_real, is_highest), order - 1, table)
+    writer.close()
 
 
 def _shorter(keys: np.ndarray, count: np.ndarray, is_real: np.ndarray, is_highest: bool):
@@ -159,13 +164,14 @@ def _sum_packets(packets: Iterable[bytes], key_rows: int, sum_rows: int):
     return hashes, records[:key_rows], records[key_rows:]
 
 
-def _route(records: np.ndarray, key_rows: int, shards: int) -> tasks.Columns:
+def _route(records: np.ndarray, key_rows: int, table: HashArrays) -> tasks.Columns:
+    """Sum `records`, and pack them by the piece of `table` that each belongs to."""
     hashes, records = _sum_equal(records, key_rows)
-    shard = tasks.shard_of(hashes, shards)
+    pieces = table.shards * table.pieces
+    piece, piece_bits = tasks.shard_of(hashes, pieces), pieces.bit_length()
     first_key = records[0].astype(np.uint64) << 64 - int(records[0].max(initial=1)).bit_length()
-    shard_bits = shards.bit_length()
-    order = sort_order(shard.view(np.uint64) << 64 - shard_bits | first_key >> shard_bits)
-    return tasks.to_packets(shard[order], lambda run: _pack(records.take(order[run], axis=1)))
+    order = sort_order(piece.view(np.uint64) << 64 - piece_bits | first_key >> piece_bits)
+    return tasks.to_packets(piece[order], lambda run: _pack(records.take(order[run], axis=1)))
 
 
 def _pack(records: np.ndarray) -> bytes:

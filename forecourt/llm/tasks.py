@@ -18,6 +18,7 @@ from forecourt.llm.words import is_first, offsets
 from forecourt.workspace import ship_package
 
 BLOCK_BYTES = 2**19
+PACKETS = "piece int, packet binary"
 
 Columns = Mapping[str, object]
 
@@ -101,31 +102,31 @@ def map_batches(
     return rows.mapInArrow(over_partition, schema)
 
 
-PACKETS = "shard int, packet binary"
-
-
 def reduce_shards(
     packets: DataFrame,
     shards: int,
-    reduce: Callable[[int, Iterator[bytes]], Iterable[Columns]],
+    reduce: Callable[[int, Iterator[Iterator[bytes]]], Iterable[Columns]],
     schema: str,
+    pieces: int = 1,
 ) -> DataFrame:
     """Shuffle `PACKETS` to one task per shard, where `reduce` gets them as a stream.
 
-    A packet holds many records, which spares Spark a row for each. `reduce` also runs for a shard
-    that gets none.
+    A packet holds many records, which spares Spark a row for each. A shard has so many consecutive
+    `pieces`, which come one after another, also those without packets.
     """
-    wake_up = packets.sparkSession.range(shards, numPartitions=1).select(
-        F.col("id").cast("int").alias("shard"), F.lit(None).cast("binary").alias("packet")
+    wake_up = packets.sparkSession.range(shards * pieces, numPartitions=1).select(
+        F.col("id").cast("int").alias("piece"), F.lit(None).cast("binary").alias("packet")
     )
 
     def over_shard(batches):
-        for first in batches:
-            columns = (batch["packet"].drop_null() for batch in itertools.chain([first], batches))
-            yield from reduce(first["shard"][0].as_py(), (p.as_py() for c in columns for p in c))
+        rows = (row for b in batches for row in zip(b["piece"].to_pylist(), b["packet"]))
+        for shard, own in itertools.groupby(rows, lambda row: row[0] // pieces):
+            by_piece = (piece for _, piece in itertools.groupby(own, lambda row: row[0]))
+            contents = ((p.as_py() for _, p in piece if p.is_valid) for piece in by_piece)
+            yield from reduce(shard, contents)
 
-    dealt = packets.unionByName(wake_up).repartitionById(shards, "shard")
-    return map_batches(dealt, over_shard, schema)
+    dealt = packets.unionByName(wake_up).repartitionById(shards, F.expr(f"int(piece div {pieces})"))
+    return map_batches(dealt.sortWithinPartitions("piece"), over_shard, schema)
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -148,10 +149,10 @@ def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]
     return ((number, order[run]) for number, run in runs(shard[order]))
 
 
-def to_packets(shard: np.ndarray, encode: Callable[[slice], bytes]) -> Columns:
-    """The `PACKETS` for records that are sorted by their `shard`."""
-    packets = {number: encode(records) for number, records in runs(shard)}
-    return {"shard": list(packets), "packet": list(packets.values())}
+def to_packets(piece: np.ndarray, encode: Callable[[slice], bytes]) -> Columns:
+    """The `PACKETS` for records that are sorted by their `piece`."""
+    packets = {number: encode(records) for number, records in runs(piece)}
+    return {"piece": list(packets), "packet": list(packets.values())}
 
 
 def gathered(arrays: Iterable[np.ndarray], at_least: int) -> Iterator[np.ndarray]:

@@ -69,10 +69,11 @@ def skewed_texts(count, seed):
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_equal_the_textbook(spark, order):
+def test_scores_equal_the_textbook(spark, monkeypatch, order):
     training = skewed_texts(300, 1) + corpus.ODD_TEXTS + ["a copy of a text"] * 3
     docs = corpus.documents(spark, training)
-    model = KneserNeyModel.train(docs, order, shard_tokens=3000)
+    monkeypatch.setattr("forecourt.llm.language_model._FEW_FILES", 3)
+    model = KneserNeyModel.train(docs, order, piece_tokens=3000)
     textbook = Textbook(training, order)
     assert (model.n_tokens, model.discounts) == (textbook.frequency.total(), textbook.discounts)
     for row in model.score(corpus.documents(spark, training[280:] + skewed_texts(30, 2))).collect():
@@ -90,7 +91,8 @@ def test_a_stored_model_loads_and_its_probabilities_sum_to_one(spark, tmp_path):
     docs, folder = corpus.documents(spark, ["a b a c", "a b b", "c a b", ""]), str(tmp_path / "lm")
     KneserNeyModel.train(docs, folder=folder)
     model = KneserNeyModel.load(spark, folder)
-    words = [n for shard in range(model.word_shards) for n in model.vocabulary.column(shard, 0)]
+    vocabulary = model.vocabulary
+    words = [n for shard in range(vocabulary.shards) for n in vocabulary.column(shard, 0)]
     outcomes = [*words, ngram_counts.END, ngram_counts.UNKNOWN]
     start = ngram_counts.START
     for context in [(start, start), *((a, b) for a in [start, *words] for b in words)]:
