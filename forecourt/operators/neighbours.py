@@ -6,20 +6,23 @@ compared. The search uses a packed R-tree whose levels are tables:
 1. Of vehicles at the very same point, only as many take part as can be anyone's match.
 2. The points are sorted along a space-filling curve and cut into small leaves. Runs of leaves form
    the nodes of the next level, and so on. Each node knows the box around its points.
-3. A vehicle's own leaf gives a radius that is sure to hold its matches. It then descends the tree,
-   one join per level, into only those boxes that this radius reaches.
+3. A vehicle's own leaf gives a radius that is sure to hold its matches. Where the curve jumps, that
+   radius is far too wide, so its leaf along a second curve gives another, and the smaller counts.
+4. The vehicle descends the tree, one join per level, into only the boxes that its radius reaches.
 
-Nodes have equal numbers of points, so crowded regions and outliers cost the same.
+Leaves have equal numbers of points, so a vehicle meets about eight, however crowded its region is.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import broadcast_if_few, join_summary
 from forecourt.operators.ordering import top_per_group, with_position
-from forecourt.workspace import checkpoint, shuffle_width
+from forecourt.workspace import checkpoint, concurrently, shuffle_width
 
 MATCHES = 5
 # The difference in each column that counts as a distance of 1.
@@ -32,15 +35,14 @@ _NODE = ["body_style", "node"]
 
 # Widens a radius by more than floating-point arithmetic can be off.
 _SLACK = 1e-6
-# Shifts and masks that put a zero bit between the bits of a 32-bit number.
-_BIT_SPREADING = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
+# Each curve as the axes that it sorts by first, those that it then interleaves, and how far it
+# shifts them, so that the two do not jump in the same places.
+_CURVES = (
+    (["model_year"], ["price", "mileage"], 0.0),
+    ([], ["mileage", "model_year", "price"], 2**10 / 3),
 )
-_CURVE_STEPS_PER_UNIT = 2**15
+# Along a curve, all points beyond this many units count as equally far.
+_CURVE_EXTENT = 2**12
 
 
 def similar_vehicles(vehicles: DataFrame, count: int = MATCHES) -> DataFrame:
@@ -48,12 +50,17 @@ def similar_vehicles(vehicles: DataFrame, count: int = MATCHES) -> DataFrame:
     axes = [(F.col(name).cast("double") / unit).alias(name) for name, unit in AXIS_UNITS.items()]
     points = vehicles.select("vehicle_id", "body_style", F.struct(*axes).alias("point"))
     thinned = top_per_group(points, ["body_style", "point"], ["vehicle_id"], count + 1, "copy")
-    curve = ["body_style", "point.model_year", "position", "vehicle_id"]
-    placed = with_position(thinned.withColumn("position", _curve_position()), curve, "place")
-
-    leaves = checkpoint(_leaves(placed, count))
-    pairs = _pairs_within_radius(_descend(_with_radius(leaves, count), leaves))
-    pairs = pairs.unionByName(_pairs_of_copies(points, placed, count))
+    thinned = checkpoint(thinned)
+    cuts = [partial(_leaves, thinned, _curve(*curve), count) for curve in _CURVES]
+    leaves, other_leaves = concurrently(vehicles.sparkSession, cuts)
+    searchers = (
+        _with_radius(leaves.unionByName(other_leaves), count)
+        .repartition(shuffle_width(vehicles), "vehicle_id")
+        .groupBy(*points.columns)
+        .agg(F.min("radius").alias("radius"))
+    )
+    pairs = _pairs_within_radius(_descend(searchers, leaves))
+    pairs = pairs.unionByName(_pairs_of_copies(points, thinned, count))
     nearest_first = ["pair_distance", "similar_vehicle_id"]
     return top_per_group(pairs, ["vehicle_id"], nearest_first, count, "match_rank").select(
         "vehicle_id", "match_rank", "similar_vehicle_id", "pair_distance"
@@ -74,17 +81,21 @@ def _distance_to_box() -> Column:
     return _length(gaps)
 
 
-def _curve_position() -> Column:
-    """The place of a point's price and mileage on the Z-order curve."""
+def _curve(leading: list[str], interleaved: list[str], shift: float) -> list[Column]:
+    """Sort keys: the `leading` axes, and then the place of the others on the Z-order curve."""
+    point, stride = F.col("point"), len(interleaved)
+    width = 63 // stride
 
     def spread(axis: str) -> Column:
-        steps = F.floor(F.col("point")[axis] * _CURVE_STEPS_PER_UNIT)
-        bits = F.least(F.greatest(steps, F.lit(0)), F.lit(2**31 - 1))
-        for shift, mask in _BIT_SPREADING:
-            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(mask)
+        steps = F.floor((point[axis] + shift) * (2**width / _CURVE_EXTENT))
+        bits = F.least(F.greatest(steps, F.lit(0)), F.lit(2**width - 1))
+        for run in (16, 8, 4, 2, 1):
+            mask = sum(1 << (bit // run * run * stride + bit % run) for bit in range(width))
+            bits = bits.bitwiseOR(F.shiftleft(bits, run * (stride - 1))).bitwiseAND(mask)
         return bits
 
-    return F.shiftleft(spread("price"), 1).bitwiseOR(spread("mileage"))
+    place = sum(F.shiftleft(spread(axis), n) for n, axis in enumerate(reversed(interleaved)))
+    return [*(point[axis] for axis in leading), place]
 
 
 def _nodes(entries: DataFrame, low: str, high: str) -> DataFrame:
@@ -96,8 +107,10 @@ def _nodes(entries: DataFrame, low: str, high: str) -> DataFrame:
     )
 
 
-def _leaves(placed: DataFrame, count: int) -> DataFrame:
-    """Cut each body style's points into even leaves, numbered from 0."""
+def _leaves(points: DataFrame, curve: list[Column], count: int) -> DataFrame:
+    """Cut each body style's points along a `curve` into even leaves, numbered from 0."""
+    on_curve = points.withColumn("curve", F.struct(*curve))
+    placed = with_position(on_curve, ["body_style", "curve", "vehicle_id"], "place")
     styles = placed.groupBy("body_style").agg(
         F.min("place").alias("first"), F.count("*").alias("n")
     )
@@ -108,7 +121,7 @@ def _leaves(placed: DataFrame, count: int) -> DataFrame:
             "entry": F.struct("vehicle_id", "point"),
         }
     )
-    return _nodes(entries.repartition(shuffle_width(placed), *_NODE), "point", "point")
+    return checkpoint(_nodes(entries.repartition(shuffle_width(points), *_NODE), "point", "point"))
 
 
 def _with_radius(leaves: DataFrame, count: int) -> DataFrame:
