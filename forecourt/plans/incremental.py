@@ -158,9 +158,9 @@ def merge_sales_batch(target: Target, tables: Tables, batch: DataFrame) -> Snaps
 def _add_sales(summary: Snapshot, tables: Tables, new_sales: DataFrame) -> Snapshot:
     draft = summary.draft()
     figures = sales.monthly_summary(tables.replacing(vehicle_sales=new_sales))
-    if "sales_summary" not in summary:
+    if "counted_sales" not in summary:
         founded = figures.withColumn("merge_result", F.lit("unchanged"))
-        draft.upsert("sales_summary", founded, sales.SUMMARY_KEY)
+        draft.lay_out("sales_summary", founded, sales.SUMMARY_KEY[0])
     elif new_sales.isEmpty():
         return summary
     else:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.sources.files import Folder
-from forecourt.workspace import concurrently, new_folder
+from forecourt.workspace import concurrently, scratch_path
 
 # A table with a key is cut into hash buckets of about this size, so that a small batch reads and
 # rewrites only the few buckets of its own keys. Their number is bounded, as a manifest lists them.
@@ -87,11 +87,11 @@ class Snapshot:
 
 
 class Target:
-    """A folder that jobs publish to. Without `root` it is a new one in the shared workspace."""
+    """A folder that jobs publish to. Without `root` it lasts only until the application ends."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or new_folder(spark, "target")).rstrip("/")
+        self.root = (root or scratch_path(spark)).rstrip("/")
         self.folder = Folder(spark, self.root)
         self._manifests = Folder(spark, f"{self.root}/_versions")
 

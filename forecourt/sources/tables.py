@@ -110,9 +110,9 @@ def draft_changes(target: Target, tables: Tables, next_ids: Mapping[str, int]) -
     `next_ids` are those that the change moves on; the others are carried over. What the target
     holds from another origin is left behind, as it would hide the tables of this one.
     """
-    base, (source, _) = target.current(), tables.origin
-    if source != target.folder.uri and base.state.get(ORIGIN) != list(tables.origin):
-        base = dataclasses.replace(base, tables={}, state={ORIGIN: list(tables.origin)})
+    base, origin = target.current(), list(tables.origin or ())
+    if origin and origin[0] != target.folder.uri and origin != base.state.get(ORIGIN):
+        base = dataclasses.replace(base, tables={}, state={ORIGIN: origin})
     draft = base.draft()
     carried = tables.state.get(NEXT_IDS, {}) | base.state.get(NEXT_IDS, {})
     draft.state[NEXT_IDS] = carried | next_ids

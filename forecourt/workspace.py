@@ -47,11 +47,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 def scratch_path(spark: SparkSession) -> str:
     """The full URI of a new folder in the shared one, which lasts until the application ends."""
     folder = ScratchFolder(spark, shared_folder(spark))
