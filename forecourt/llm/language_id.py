@@ -1,7 +1,9 @@
 """Identifying the language of a text by prediction by partial matching (PPM).
 
 Each language has a tree of the byte contexts seen in its training texts. A text gets the language
-whose tree, with its counts frozen, would compress it into the fewest bits.
+whose tree, with its counts frozen, would compress it into the fewest bits. No stretch of a text
+counts against a language by more than a fixed number of bits, so that one foreign quotation, which
+can be very costly, does not outweigh all the rest.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ UNDETERMINED = "und"
 
 _LETTER = regex.compile(r"\p{L}")
 _BLOCK_BYTES = 2 * 2**20
+_STRETCH_BYTES = 64
+_MAX_EXCESS_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -140,15 +144,24 @@ class LanguageIdentifier:
         accepted = F.col(found)["lang_pred"].isin(wanted) & (F.col(found)["score"] >= min_score)
         return self._identify(docs, into=found).where(accepted).drop(found)
 
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The bits of each non-empty text (columns) under each language's tree (rows)."""
+    def code_lengths(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The exact bits of each non-empty text (columns) under each language's tree (rows).
+
+        The second result sums the limited excess of each stretch over its best language.
+        """
+        sizes = np.array([len(text) for text in texts])
+        stretches = -(-sizes // _STRETCH_BYTES)
+        starts = ranges(np.zeros_like(sizes), stretches) * _STRETCH_BYTES
+        starts += np.repeat(offsets(sizes)[:-1], stretches)
+
         kinds, kind = numbered(_grams(texts, self.order))
-        ascending, starts = kinds.argsort(), offsets([len(text) for text in texts])[:-1]
-        per_kind, bits = np.empty(len(kinds)), []
-        for tree in self.trees.values():
+        ascending, per_kind = kinds.argsort(), np.empty(len(kinds))
+        bits = np.empty((len(self.trees), len(starts)))
+        for row, tree in zip(bits, self.trees.values()):
             per_kind[ascending] = tree.code_lengths(kinds[ascending])
-            bits.append(np.add.reduceat(per_kind[kind], starts))
-        return np.array(bits)
+            np.add.reduceat(per_kind[kind], starts, out=row)
+        per_text = partial(np.add.reduceat, indices=offsets(stretches)[:-1], axis=1)
+        return per_text(bits), per_text(np.minimum(bits - bits.min(axis=0), _MAX_EXCESS_BITS))
 
     def _identify(self, docs: DataFrame, into: str | None = None) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(self)
@@ -178,11 +191,11 @@ def _predict(model: Broadcast, texts: list[bytes]) -> tasks.Columns:
     score, bits_per_byte = np.zeros(len(texts)), np.full(len(texts), np.nan)
     rows = [i for i, text in enumerate(texts) if _LETTER.search(text.decode(errors="replace"))]
     if rows and len(languages):
-        bits = model.value.code_lengths([texts[i] for i in rows])
-        fewest = bits.min(axis=0)
-        language[rows] = languages[bits.argmin(axis=0)]
-        score[rows] = 1 / np.exp2(fewest - bits).sum(axis=0)
-        bits_per_byte[rows] = fewest / [len(texts[i]) for i in rows]
+        bits, excess = model.value.code_lengths([texts[i] for i in rows])
+        best = excess.argmin(axis=0)
+        language[rows] = languages[best]
+        score[rows] = 1 / np.exp2(excess.min(axis=0) - excess).sum(axis=0)
+        bits_per_byte[rows] = bits[best, range(len(rows))] / [len(texts[i]) for i in rows]
     bits_or_null = pa.array(bits_per_byte, mask=np.isnan(bits_per_byte))
     return {"lang_pred": language, "score": score, "bits_per_byte": bits_or_null}
 

@@ -46,7 +46,7 @@ def textbook_bits(training, text, order):
 def test_code_lengths_are_exact_and_probabilities_sum_to_one(training, text, order):
     tree = ContextTree(*np.unique(_grams([training], order), return_counts=True), order)
     model = LanguageIdentifier({"one": tree}, order)
-    (bits,) = model.code_lengths([text, *(text + bytes([byte]) for byte in range(256))])
+    (bits,), _ = model.code_lengths([text, *(text + bytes([byte]) for byte in range(256))])
     assert bits[0] == pytest.approx(textbook_bits(training, text, order))
     assert np.exp2(bits[0] - bits[1:]).sum() == pytest.approx(1)
 
@@ -71,6 +71,15 @@ def test_new_texts_get_their_language(spark, model):
     assert set(values(kept, "lang")) == {"bb"}
 
 
+def test_a_costly_quotation_does_not_outweigh_the_rest_of_a_text():
+    own, foreign = b"kalo mitu ", b"akol schue "
+    samples = {"aa": own * 500, "bb": foreign * 500 + own * 3}
+    counted = {name: np.unique(_grams([samples[name]], 4), return_counts=True) for name in samples}
+    model = LanguageIdentifier({name: ContextTree(*counted[name], 4) for name in samples}, 4)
+    bits, excess = model.code_lengths([own * 30 + foreign * 10])
+    assert (bits.argmin(), excess.argmin()) == (1, 0)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.ODD_TEXTS))
     for row in model.identify(docs).collect():
