@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import threading
 import uuid
@@ -12,12 +11,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from importlib import resources
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.files import Folder, ScratchFolder, stored_bytes
+from forecourt.sources.files import ScratchFolder, stored_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -92,25 +92,28 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it has been sent to them already."""
+    """Let the executors import this library, unless it has been sent to them already.
+
+    The archive lies among the application's own files, from where Spark hands it to each executor.
+    """
     context = spark.sparkContext
     with _shipping:
         if not any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
-            folder = scratch_path(spark)
-            Folder(spark, folder).create_file(_ARCHIVE, _zipped_package())
-            context.addPyFile(f"{folder}/{_ARCHIVE}")
+            path = Path(SparkFiles.getRootDirectory(), "outgoing", _ARCHIVE)
+            path.parent.mkdir(exist_ok=True)
+            _zip_package(path)
+            context.addPyFile(str(path))
 
 
-def _zipped_package() -> bytes:
-    content, pending = io.BytesIO(), [(__package__, resources.files(__package__))]
-    with zipfile.ZipFile(content, "w") as archive:
+def _zip_package(path: Path) -> None:
+    pending = [(__package__, resources.files(__package__))]
+    with zipfile.ZipFile(path, "w") as archive:
         while pending:
             name, entry = pending.pop()
             if entry.is_dir():
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    return content.getvalue()
 
 
 def shuffle_width(rows: DataFrame) -> int:
