@@ -147,7 +147,8 @@ class LanguageIdentifier:
     def code_lengths(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The exact bits of each non-empty text (columns) under each language's tree (rows).
 
-        The second result sums the limited excess of each stretch over its best language.
+        The second result sums the excess of each stretch over its best language. That is limited
+        smoothly, since a hard limit would make ties common.
         """
         sizes = np.array([len(text) for text in texts])
         stretches = -(-sizes // _STRETCH_BYTES)
@@ -161,7 +162,8 @@ class LanguageIdentifier:
             per_kind[ascending] = tree.code_lengths(kinds[ascending])
             np.add.reduceat(per_kind[kind], starts, out=row)
         per_text = partial(np.add.reduceat, indices=offsets(stretches)[:-1], axis=1)
-        return per_text(bits), per_text(np.minimum(bits - bits.min(axis=0), _MAX_EXCESS_BITS))
+        excess = bits - bits.min(axis=0)
+        return per_text(bits), per_text(excess / (1 + excess / _MAX_EXCESS_BITS))
 
     def _identify(self, docs: DataFrame, into: str | None = None) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(self)
