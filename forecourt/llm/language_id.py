@@ -2,8 +2,8 @@
 
 Each language has a tree of the byte contexts seen in its training texts. A text gets the language
 whose tree, with its counts frozen, would compress it into the fewest bits. No stretch of a text
-counts against a language by more than a fixed number of bits, so that one foreign quotation, which
-can be very costly, does not outweigh all the rest.
+counts against a language by much more than a fixed number of bits, so that one foreign quotation,
+which can be very costly, does not outweigh all the rest.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ _LETTER = regex.compile(r"\p{L}")
 _BLOCK_BYTES = 2 * 2**20
 _STRETCH_BYTES = 64
 _MAX_EXCESS_BITS = 16
+# Bits beyond the limit count this much, or else texts in two languages would often tie.
+_TIE_BREAK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -147,8 +149,7 @@ class LanguageIdentifier:
     def code_lengths(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The exact bits of each non-empty text (columns) under each language's tree (rows).
 
-        The second result sums the excess of each stretch over its best language. That is limited
-        smoothly, since a hard limit would make ties common.
+        The second result sums the limited excess of each stretch over its best language.
         """
         sizes = np.array([len(text) for text in texts])
         stretches = -(-sizes // _STRETCH_BYTES)
@@ -163,7 +164,8 @@ class LanguageIdentifier:
             np.add.reduceat(per_kind[kind], starts, out=row)
         per_text = partial(np.add.reduceat, indices=offsets(stretches)[:-1], axis=1)
         excess = bits - bits.min(axis=0)
-        return per_text(bits), per_text(excess / (1 + excess / _MAX_EXCESS_BITS))
+        limited = np.minimum(excess, _MAX_EXCESS_BITS + excess * _TIE_BREAK)
+        return per_text(bits), per_text(limited)
 
     def _identify(self, docs: DataFrame, into: str | None = None) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(self)
