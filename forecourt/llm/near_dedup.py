@@ -5,7 +5,7 @@
 2. The signature's bands are buckets. A bucket yields a star, not pairs: every member is compared
    with the bucket's hub alone, on the full sets. The confirmed edges form components.
 3. Two members that fail against their hub may still match each other. Such stars are settled
-   exactly, through the rare shingles that two matching sets must share.
+   exactly, through the rare passages that two matching sets must share.
 
 So no link is made up, and one is missed only if its two sets share no band.
 """
@@ -20,9 +20,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.numbers import clamped
 from forecourt.llm import minhash, tasks
 from forecourt.llm.components import component_labels
 from forecourt.llm.sampling import uniform
@@ -32,8 +33,9 @@ from forecourt.workspace import materialize
 
 # While stars are settled, each turn has this many times the hubs of the one before.
 _HUB_GROWTH = 16
-# Turns are taken together while the average rare shingle of a node meets at most this many hubs.
-_MEETINGS_PER_SHINGLE = 32
+_MAX_TURNS = 8
+# Several turns are taken at once if their cost stays in this proportion to that of the stars.
+_MEETINGS_PER_STAR_EDGE = 32
 
 _AS_HUB = {"node": "hub", "label": "hub_label", "size": "hub_size", "rest": "hub_rest"}
 
@@ -96,9 +98,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    stars = materialize(_stars(nodes))
-    node_texts = _texts_of(stars, nodes, texts)
-    stars = _compare(stars, node_texts, similarity)
+    entries = materialize(_in_shared_buckets(nodes))
+    node_texts = _texts_of(nodes.join(entries.select("node").distinct(), "node"), texts)
+    stars = _compare(_stars(entries), node_texts, similarity)
     labels = component_labels(stars.where("linked").drop("linked"))
     labels = _settle(stars, labels, node_texts, similarity)
 
@@ -120,19 +122,21 @@ def _first_row() -> Column:
     return F.min(F.struct(F.col("row.doc_id").isNull(), "row"))["row"].alias("row")
 
 
-def _stars(nodes: DataFrame) -> DataFrame:
+def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each `node` with each `bucket` where it is not alone, and its `company` in all of them."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    company = F.sum("count").over(Window.partitionBy("node")) + uniform("node")
+    return join_summary(entries, shared, ["bucket"]).withColumn("company", company).drop("count")
+
+
+def _stars(entries: DataFrame) -> DataFrame:
     """The distinct edges from each bucket's `hub` to every other `node` in it.
 
-    The hub is the smallest set, which has the least text beside what the members share.
+    The hub is the member with the most company. Among the variants of a text, that is the one
+    nearest to the original, which most of them match.
     """
-    tie_break = F.shiftrightunsigned(F.xxhash64("digest"), 32)
-    rank = (F.shiftleft("size", 32) + tie_break).alias("rank")
-    entries = nodes.select("node", rank, "buckets").withColumn("bucket", F.explode("buckets"))
-    hubs = (
-        entries.groupBy("bucket")
-        .agg(F.min_by("node", "rank").alias("hub"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
+    hubs = entries.groupBy("bucket").agg(F.max_by("node", "company").alias("hub"))
     edges = join_summary(entries, hubs, ["bucket"]).select("hub", "node")
     return edges.where(F.col("hub") != F.col("node")).distinct()
 
@@ -141,9 +145,9 @@ def _ends(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
 
 
-def _texts_of(edges: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """A table of the `text` of each `node` that has an edge."""
-    wanted = materialize(nodes.select("node", "row").join(_ends(edges), "node"))
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """A table of the `text` of each `node`."""
+    wanted = materialize(nodes.select("node", "row"))
     found = texts.join(broadcast_if_few(wanted, at_most=wanted.count()), "row")
     return materialize(found.select("node", tasks.utf8("text").alias("text")).distinct())
 
@@ -165,87 +169,101 @@ def _settle(
 ) -> DataFrame:
     """`labels` after all links have been found among the members of stars with a failed edge.
 
-    The holders of a rare shingle take turns as its hub, a few at first and then ever more. Only
+    The holders of a rare passage take turns as its hub, a few at first and then ever more. Only
     nodes of different components are compared, and a large group of similar texts has become one
     component after the first turn or two.
     """
     unsettled = stars.join(stars.where(~F.col("linked")).select("hub").distinct(), "hub")
     members = _with_label(_ends(unsettled), labels).join(node_texts, "node")
-    prefixes = materialize(_prefixes(members, similarity))
-    allowed, turn, last_turn = _MEETINGS_PER_SHINGLE * prefixes.count(), F.col("turn"), -1
-    while True:
-        current = prefixes if last_turn < 0 else _with_label(prefixes.drop("label"), labels)
-        hubs = current.where(turn > last_turn).withColumnsRenamed(_AS_HUB)
-        meetings = _meetings(current, hubs, similarity)
-        per_turn = dict(sorted(meetings.groupBy("turn").sum("hubs").collect()))
-        if not per_turn:
-            return labels
-        totals = zip(per_turn, itertools.accumulate(per_turn.values()))
-        last_turn = max((n for n, total in totals if total <= allowed), default=min(per_turn))
-
-        met = meetings.where(turn <= last_turn).join(hubs, ["shingle", "hub_label", "turn"])
-        edges = met.where(_may_match(similarity)).select("hub", "node").distinct()
+    prefixes = materialize(_prefixes(_shared_passages(members, similarity), similarity))
+    allowed, done = _MEETINGS_PER_STAR_EDGE * stars.count(), -1
+    while costs := _costs_of_turns(prefixes, after=done):
+        totals = zip(costs, itertools.accumulate(costs.values()))
+        last = max((turn for turn, total in totals if total <= allowed), default=min(costs))
+        edges = _possible_edges(prefixes, F.col("turn").between(done + 1, last), similarity)
         links = _compare(edges, node_texts, similarity).where("linked").drop("linked")
-        labels = component_labels(links.union(labels))
-        if last_turn == max(per_turn):
-            return labels
+        labels, done = component_labels(links.union(labels)), last
+        if done == max(costs):
+            break
+        prefixes = _with_label(prefixes.drop("label"), labels)
+    return labels
 
 
-def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles of each `node` that can be the rarest it has in common with a linked set.
+def _shared_passages(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `node`, each `passage` that another component holds too, with its `length`.
 
-    This is prefix filtering (Xiao and others, 2008) on the shingles that occur in more than one
-    component. `rest` counts those of a node from this one on, and so bounds the overlap. `turn` is
-    null unless the overlap can be enough for a set that is at least as large as the node's.
+    A passage stands for all shingles that have the very same `holders`.
     """
     list_shingles = functools.partial(_list_shingles, similarity)
     sets = materialize(tasks.annotate(members, list_shingles, "shingles array<long>").drop("text"))
     own, size = ["node", "label", "size"], F.size("shingles").cast("long")
     held = sets.withColumn("size", size).select(*own, F.explode("shingles").alias("shingle"))
-    crossing = (
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("crosses"))
-        .where("crosses")
+    shingles = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("passage"),
+        (F.min("label") < F.max("label")).alias("crosses"),
     )
-    commonest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False)
-    least_overlap = F.ceil(F.col("size") * similarity.min_percent / 100).cast("int")
-    prefix = F.slice("shared", least_overlap, F.size("shared"))
-    rest = least_overlap.cast("long") + F.col("place")
-    draw = F.greatest(uniform("node") * F.col("entry.holders"), F.lit(1.0))
-    may_lead = similarity.is_enough(rest, 2 * F.col("size"))
-    turn = F.when(may_lead, F.floor(F.log(float(_HUB_GROWTH), draw)))
+    crossing = join_summary(held, shingles.where("crosses"), ["shingle"])
+    return crossing.groupBy(*own, "holders", "passage").agg(F.count("*").alias("length"))
+
+
+def _prefixes(passages: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `passages` of each node that can be the rarest it has in common with a linked set.
+
+    This is prefix filtering (Xiao and others, 2008). `rest` sums a node's passages from this one to
+    the commonest, and so bounds the overlap. `turn` is null unless that can be enough for a set at
+    least as large as the node's.
+    """
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "passage")
+    rest, size = F.col("rest"), F.col("size")
+    draw = F.log(float(_HUB_GROWTH), uniform("node") * F.col("holders"))
+    turn = F.when(similarity.is_enough(rest, 2 * size), F.floor(clamped(draw, 0, _MAX_TURNS - 1)))
     return (
-        join_summary(held, crossing, ["shingle"])
-        .groupBy(*own)
-        .agg(commonest_first.alias("shared"))
-        .select(*own, F.posexplode(prefix).alias("place", "entry"))
-        .select(*own, "entry.shingle", rest.alias("rest"), turn.alias("turn"))
+        passages.withColumn("rest", F.sum("length").over(commonest_first))
+        .where(similarity.is_enough(rest, size + rest))
+        .select("node", "label", "size", "passage", "rest", turn.alias("turn"))
     )
 
 
-def _meetings(prefixes: DataFrame, hubs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each of `prefixes`, how many `hubs` of each other component and `turn` may match it.
+def _costs_of_turns(prefixes: DataFrame, after: int) -> dict[int, int]:
+    """For each later turn, in order, how often its hubs meet a node of another component.
+
+    A turn in which they meet none is left out. This counts pairs without forming them.
+    """
+    names = [f"hubs_{turn}" for turn in range(_MAX_TURNS)]
+    hubs = [F.count_if(F.col("turn") == turn).alias(name) for turn, name in enumerate(names)]
+    components = prefixes.groupBy("passage", "label").agg(F.count("*").alias("nodes"), *hubs)
+
+    def meetings(name: str) -> Column:
+        nodes = F.col("nodes").cast("decimal(19,0)")
+        return (F.sum(name) * F.sum(nodes) - F.sum(F.col(name) * nodes)).alias(name)
+
+    costs = components.groupBy("passage").agg(*map(meetings, names)).agg(*map(F.sum, names)).first()
+    return {turn: int(cost) for turn, cost in enumerate(costs) if cost and turn > after}
+
 
-    A node meets one summary per component, so that it never meets the hubs of its own.
+def _possible_edges(prefixes: DataFrame, is_hub: Column, similarity: Similarity) -> DataFrame:
+    """The edges from some hubs to the nodes of other components that may match them.
+
+    A node first meets one summary per component, so that it never meets the hubs of its own.
     """
-    components = hubs.groupBy("shingle", "hub_label", "turn").agg(
-        F.min("hub_size").alias("hub_size"),
-        F.max("hub_rest").alias("hub_rest"),
-        F.count("*").alias("hubs"),
+    hubs = prefixes.where(is_hub).drop("turn").withColumnsRenamed(_AS_HUB)
+    components = hubs.groupBy("passage", "hub_label").agg(
+        F.min("hub_size").alias("hub_size"), F.max("hub_rest").alias("hub_rest")
     )
+    size, hub_size, overlap = F.col("size"), F.col("hub_size"), F.least("rest", "hub_rest")
+    may_match = (hub_size <= size) & similarity.is_enough(overlap, size + hub_size)
     return (
-        prefixes.drop("turn")
-        .join(components, "shingle")
-        .where((F.col("label") != F.col("hub_label")) & _may_match(similarity))
+        prefixes.join(components, "passage")
+        .where((F.col("label") != F.col("hub_label")) & may_match)
         .drop("hub_size", "hub_rest")
+        .join(hubs, ["passage", "hub_label"])
+        .where(may_match)
+        .select("hub", "node")
+        .distinct()
     )
 
 
-def _may_match(similarity: Similarity) -> Column:
-    size, hub_size = F.col("size"), F.col("hub_size")
-    return (hub_size <= size) & similarity.is_enough(F.least("rest", "hub_rest"), size + hub_size)
-
-
 def _sketch(similarity: Similarity, texts: list[bytes]) -> tasks.Columns:
     hashes, sizes = minhash.shingle_hashes(texts, similarity.shingle_words)
     signature = minhash.signatures(hashes, sizes, similarity.bands * similarity.band_rows)
@@ -264,8 +282,11 @@ def _list_shingles(similarity: Similarity, texts: list[bytes]) -> tasks.Columns:
 
 
 def _judge(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    # The edges of a node come one after another.
+    shingle_set = functools.lru_cache(4)(minhash.shingle_set)
+
     def are_linked(*texts: pa.BinaryScalar) -> bool:
-        left, right = (minhash.shingle_set(t.as_py(), similarity.shingle_words) for t in texts)
+        left, right = (shingle_set(text.as_py(), similarity.shingle_words) for text in texts)
         return similarity.is_enough(len(left & right), len(left) + len(right))
 
     for batch in batches:

@@ -29,18 +29,18 @@ def brute_force(texts):
     return [(n, len(sets[n]), group[n], n == group[n]) for n in range(len(texts))]
 
 
-def awkward_families(rng):
-    """Variants around the threshold, a drifting chain, and a passage with many tails."""
+def changed(rng, words, places):
+    edits = dict(zip(rng.sample(range(len(words)), places), corpus.prose(rng, places)))
+    return [edits.get(n, word) for n, word in enumerate(words)]
 
-    def changed(words, places):
-        edits = dict(zip(rng.sample(range(len(words)), places), corpus.prose(rng, places)))
-        return [edits.get(n, word) for n, word in enumerate(words)]
 
+def awkward_families(rng):
+    """Variants around the threshold, a drifting chain, and a passage with many tails."""
     base, long, passage = (corpus.prose(rng, length) for length in (100, 400, 70))
-    texts = [changed(base, rng.randint(1, 4)) for _ in range(80)]
+    texts = [changed(rng, base, rng.randint(1, 4)) for _ in range(80)]
     texts += [long[start : start + 100] for start in range(0, 300, 10)]
     texts += [passage + corpus.prose(rng, rng.randint(3, 60)) for _ in range(100)]
-    texts += [changed(words, 1) for words in rng.sample(texts, 40)]
+    texts += [changed(rng, words, 1) for words in rng.sample(texts, 40)]
     rng.shuffle(texts)
     return [" ".join(words) for words in texts]
 
@@ -53,7 +53,7 @@ def test_groups_equal_brute_force(spark):
 
 
 def test_members_that_fail_against_their_hub_still_find_each_other(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_MEETINGS_PER_SHINGLE", 0)
+    monkeypatch.setattr(near_dedup, "_MEETINGS_PER_STAR_EDGE", 0)
     texts = ["a hub that is like no other text", *awkward_families(random.Random(4))]
     nodes = corpus.documents(spark, texts).toDF("node", "text")
     star = nodes.where("node > 0").select(F.lit(0).cast("long").alias("hub"), "node")
@@ -73,7 +73,8 @@ def test_a_large_group_costs_comparisons_in_proportion_to_its_size(spark, monkey
     monkeypatch.setattr(near_dedup, "_compare", counting)
     rng = random.Random(5)
     base, passage = corpus.prose(rng, 120), corpus.prose(rng, 60)
-    texts = [[*base[: n % 120], f"own{n}", *base[n % 120 + 1 :]] for n in range(1000)]
+    # All these variants match their original, but most do not match each other.
+    texts = [changed(rng, base, 2) for _ in range(1000)]
     texts += [base] * 1000 + [passage + corpus.prose(rng, 30) for _ in range(1000)]
     grouped = group_near_duplicates(corpus.documents(spark, map(" ".join, texts)))
     assert grouped.where("kept").count() == 1001 and sum(compared) < 10 * len(texts)
