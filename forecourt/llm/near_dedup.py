@@ -177,16 +177,18 @@ def _settle(
     members = _with_label(_ends(unsettled), labels).join(node_texts, "node")
     prefixes = materialize(_prefixes(_shared_passages(members, similarity), similarity))
     allowed, done = _MEETINGS_PER_STAR_EDGE * stars.count(), -1
-    while costs := _costs_of_turns(prefixes, after=done):
+    while True:
+        prefixes = materialize(_still_open(prefixes, done, similarity))
+        if not (costs := _costs_of_turns(prefixes, done)):
+            return labels
         totals = zip(costs, itertools.accumulate(costs.values()))
         last = max((turn for turn, total in totals if total <= allowed), default=min(costs))
         edges = _possible_edges(prefixes, F.col("turn").between(done + 1, last), similarity)
         links = _compare(edges, node_texts, similarity).where("linked").drop("linked")
         labels, done = component_labels(links.union(labels)), last
         if done == max(costs):
-            break
+            return labels
         prefixes = _with_label(prefixes.drop("label"), labels)
-    return labels
 
 
 def _shared_passages(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -225,6 +227,14 @@ def _prefixes(passages: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _still_open(prefixes: DataFrame, after: int, similarity: Similarity) -> DataFrame:
+    """Those of `prefixes` whose overlap can be enough for their passage's smallest later hub."""
+    later_hubs = prefixes.where(F.col("turn") > after)
+    smallest = later_hubs.groupBy("passage").agg(F.min("size").alias("hub_size"))
+    may_match = similarity.is_enough(F.col("rest"), F.col("size") + F.col("hub_size"))
+    return join_summary(prefixes, smallest, ["passage"]).where(may_match).drop("hub_size")
+
+
 def _costs_of_turns(prefixes: DataFrame, after: int) -> dict[int, int]:
     """For each later turn, in order, how often its hubs meet a node of another component.
 
