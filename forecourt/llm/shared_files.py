@@ -1,6 +1,6 @@
 """Files in the shared folder that Python workers write and read themselves.
 
-What is too large to broadcast reaches the tasks this way, without passing through the driver. The
+What is too large to broadcast reaches the tasks this way, without being gathered anywhere. The
 folder may be a mounted one or on any file system that PyArrow knows, such as HDFS or S3.
 """
 
