@@ -19,7 +19,7 @@ from forecourt.functions.text import tidied, trimmed
 from forecourt.operators.catalogue import searched_title
 from forecourt.operators.joins import join_summary
 from forecourt.operators.searches import logged_searches
-from forecourt.workspace import materialize, materialize_all
+from forecourt.workspace import materialize, materialize_all, spread
 
 # The parts of a search that are matched by equality or containment. Empty text admits anything.
 _SCOPE = ["store_zip", "body_style", "text"]
@@ -31,6 +31,9 @@ _WIDTHS = (1, 100, 5_000, 250_000, 25_000_000, 10**9, 10**11)
 _BLOCK = ["width", "block"]
 _CENTS_BEYOND_ANY_PRICE = 10**10
 
+# A row of stock falls into many bands and scopes, so little of it makes a task.
+_STOCK_BYTES_PER_TASK = 30_000
+
 
 def replay_searches(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each logged search, how many vehicles of `catalogue` it finds and their lowest price."""
@@ -41,7 +44,7 @@ def replay_searches(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     tiles = materialize(_tiles(distinct))
     answers = (
-        _counts_per_band(stock, found_by, tiles)
+        _counts_per_band(spread(stock, _STOCK_BYTES_PER_TASK), found_by, tiles)
         .join(tiles, [*_SCOPE, *_BLOCK])
         .where((F.col("band") >= F.col("start")) & (F.col("band") < F.col("stop")))
         .where(F.col("model_year").between(F.col("year_from"), F.col("year_to")))
