@@ -30,6 +30,8 @@ _ESCAPES = {r"\0": "\0", r"\b": "\b", r"\n": "\n", r"\r": "\r", r"\t": "\t", r"\
 
 _REFUSED = "refused"
 _FAULTS_NAMED = 5
+# Keys compress so well that a task which Spark sizes by shuffled bytes would get far too many.
+_KEYS_PER_TASK = 250_000
 
 
 def read_dump(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -41,7 +43,9 @@ def read_dump(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """
     rows = materialize(_rows(_inserts(read_statements(spark, path))), split_by="table_name")
     own = {name: rows.where(F.col("table_name") == name) for name in (*TABLES, _REFUSED)}
-    faults = [own[_REFUSED], *(_row_faults(own[name], table) for name, table in TABLES.items())]
+    counts = dict(rows.groupBy("table_name").count().collect())
+    faults = [own[_REFUSED]]
+    faults += [_row_faults(own[name], table, counts.get(name, 0)) for name, table in TABLES.items()]
     named = union_all(faults).select("file", "fault").distinct().orderBy("file", "fault")
     if found := named.take(_FAULTS_NAMED):
         raise DumpRefused("; ".join(f"{file}: {fault}" for file, fault in found))
@@ -141,7 +145,7 @@ def _typed(table: Table) -> dict[str, str]:
     }
 
 
-def _row_faults(rows: DataFrame, table: Table) -> DataFrame:
+def _row_faults(rows: DataFrame, table: Table, row_count: int) -> DataFrame:
     name, typed = APPLICATION_TABLES[table.name], _typed(table)
     required = {field.name for field in table.stored_fields if field.required}
     cases = (
@@ -151,7 +155,9 @@ def _row_faults(rows: DataFrame, table: Table) -> DataFrame:
     )
     key = [f"{typed[column]} AS {column}" for column in table.key]
     checked = rows.selectExpr("file", f"CASE {' '.join(cases)} END AS fault", *key)
-    repeated = checked.groupBy(*table.key).count().where(F.col("count") > 1)
-    repeats = checked.join(repeated, list(table.key), "semi")
+    keys = checked.select("file", *table.key).dropna()
+    keys = keys.repartition(row_count // _KEYS_PER_TASK + 1, *table.key)
+    repeated = keys.groupBy(*table.key).count().where(F.col("count") > 1)
+    repeats = keys.join(repeated.hint("shuffle_hash"), list(table.key), "semi")
     repeats = repeats.withColumn("fault", F.lit(f"a row of {name} repeats a key"))
     return checked.where(F.col("fault").isNotNull()).unionByName(repeats).select("file", "fault")

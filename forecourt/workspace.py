@@ -8,7 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import partial
 from importlib import resources
 from pathlib import Path
@@ -17,11 +17,13 @@ from typing import TypeVar
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import settings
 from forecourt.sources.files import ScratchFolder, stored_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FULL_SPLIT_BYTES = 128 * 2**20
+_OPEN_FILES_PER_TASK = 32
 _ARCHIVE = f"{__package__}.zip"
 _shipping = threading.Lock()
 
@@ -61,6 +63,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task that writes to a few partition folders keeps a file open in each.
+
+    Spark would otherwise sort all the task's rows by folder first, in memory and then on disk.
+    """
+    return settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES_PER_TASK})
+
+
 def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Write `rows` as a Parquet table that lasts until the application ends, and read it back.
 
@@ -70,7 +80,8 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark))
-    rows.write.parquet(folder.path, partitionBy=split_by)
+    with unsorted_writes(spark) if split_by else nullcontext():
+        rows.write.parquet(folder.path, partitionBy=split_by)
     folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
 

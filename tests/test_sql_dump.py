@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from forecourt.plans import loads
 from forecourt.session import settings
 from forecourt.sources.sql_statements import DumpRefused, read_statements
 from tests.sample import PASSWORD
-from tests.support import all_text_below, by_key, tuples, values
+from tests.support import all_text_below, by_key, plans_run, tuples, values
 
 DUMP = rf"""
 -- The owner's dump; made by hand.
@@ -68,6 +69,25 @@ def test_every_value_survives_and_the_password_does_not(spark, dump, target):
     assert tables.stores.isEmpty() and PASSWORD not in all_text_below(target.root)
 
 
+def test_no_task_sorts_the_rows_that_it_parses(spark, dump, target):
+    with plans_run(spark) as plans:
+        loads.load_dump(str(dump), target)
+    (parsing,) = [plan for plan in plans if "MapInArrow" in plan and "WriteFiles" in plan]
+    assert "Sort" not in parsing
+
+
+def test_more_keys_are_compared_by_more_tasks(spark, dump, target, monkeypatch):
+    monkeypatch.setattr("forecourt.sources.sql_dump._KEYS_PER_TASK", 10, raising=False)
+    for name, vehicles in {"low": range(100), "high": range(99, 225)}.items():
+        links = ", ".join(f"(1, {vehicle}, NULL)" for vehicle in vehicles)
+        (dump / f"{name}.sql").write_text(f"INSERT INTO VehicleFeatMap VALUES {links};")
+    both = r"/high\.sql: [^;]*repeats a key; [^;]*/low\.sql: [^;]*repeats a key$"
+    with plans_run(spark) as plans, pytest.raises(DumpRefused, match=both):
+        loads.load_dump(str(dump), target)
+    tasks = re.findall(r"hashpartitioning\(feature_id#\w+, vehicle_id#\w+, (\d+)\)", "".join(plans))
+    assert set(tasks) == {"23"}
+
+
 def test_statements_do_not_depend_on_where_a_file_is_split(spark, dump):
     whole = sorted(values(read_statements(spark, str(dump)), "sql"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 23}):
