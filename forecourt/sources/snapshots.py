@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -17,8 +18,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import broadcast_if_few
 from forecourt.sources.files import Folder
-from forecourt.workspace import concurrently, scratch_path
+from forecourt.workspace import concurrently, materialize, scratch_path, unsorted_writes
 
 # A table with a key is cut into hash buckets of about this size, so that a small batch reads and
 # rewrites only the few buckets of its own keys. Their number is bounded, as a manifest lists them.
@@ -26,8 +28,12 @@ BUCKET_BYTES = 16 * 2**20
 MAX_BUCKETS = 2**16
 # Appended folders are folded into one when this many of a similar size have piled up.
 FOLDERS_PER_FOLD = 8
+# A merge rewrites its buckets in groups that lose about this many keys, few enough to broadcast.
+KEYS_PER_GROUP = 400_000
+# Rows that a merge adds get files of their own. Once in this many versions, they are folded in.
+VERSIONS_PER_FOLD = 8
 
-_BUCKET = "_bucket"
+_BUCKET, _GROUP = "_bucket", "_group"
 
 
 @dataclass(frozen=True)
@@ -144,7 +150,8 @@ class Draft:
     def lay_out(self, name: str, rows: DataFrame, key: str, expected_bytes: int = 0) -> None:
         """Like `replace`, but in hash buckets of `key`, for later lookups and merges."""
         empty = [None] * _buckets_for(expected_bytes)
-        self._plan(name, lambda: self._write_buckets(name, rows, key, empty))
+        dealt = _dealt(rows, key, len(empty))
+        self._plan(name, lambda: self._write_buckets(name, [dealt], key, empty))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows`. However often this happens, the table's folders stay few."""
@@ -154,7 +161,7 @@ class Draft:
         """Drop the stored rows that match a row of `remove` in all its columns, and `add` others.
 
         The table is kept in buckets of the first of these columns. Only those that change are
-        rewritten.
+        rewritten, and the rows that stay in them are shuffled only to fold small files in.
         """
         if name in self.base or add is None:
             self._plan(name, lambda: self._merge(name, remove, add))
@@ -168,7 +175,8 @@ class Draft:
     def commit(self, at_once: int | None = None) -> Snapshot:
         """Write the changed tables, at most `at_once`, and then make the new version current."""
         target = self.base.target
-        written = concurrently(target.spark, self._changes.values(), at_once)
+        with unsorted_writes(target.spark):
+            written = concurrently(target.spark, self._changes.values(), at_once)
         tables = self.base.tables | dict(zip(self._changes, written))
         snapshot = Snapshot(target, self.base.version + 1, tables, self.state)
         target.make_current(snapshot)
@@ -212,17 +220,50 @@ class Draft:
 
     def _merge(self, name: str, remove: DataFrame, add: DataFrame | None) -> StoredTable:
         table, key = self.base.tables[name], remove.columns[0]
-        keys = remove.select(key) if add is None else remove.select(key).union(add.select(key))
-        touched = self.base.parts_with(name, keys)
-        stored = self.base.read_parts(name, touched)
-        rows = stored.join(remove, remove.columns, "anti").select(*stored.columns)
-        kept = [None if part in touched else path for part, path in enumerate(table.paths)]
-        rows = rows if add is None else rows.unionByName(add)
-        return self._write_buckets(name, rows, key, kept if table.key == key else [None])
-
-    def _write_buckets(self, name: str, rows: DataFrame, key: str, kept: list) -> StoredTable:
+        buckets = len(table.paths)
+        if table.key != key or buckets == 1:
+            rows = _without(self.base.read(name), remove)
+            rows = rows if add is None else rows.unionByName(add)
+            return self._write_buckets(name, [rows], key, [None])
+
+        bucket = _bucket_of(key, buckets).alias(_BUCKET)
+        touched = remove.select(bucket, F.lit(1).alias("lost"))
+        touched = touched if add is None else touched.union(add.select(bucket, F.lit(0)))
+        if not (lost := dict(touched.groupBy(_BUCKET).sum("lost").collect())):
+            return table
+        parts = self._remaining(name, remove, lost)
+        if add is not None:
+            folds = (self.base.version + 1) % VERSIONS_PER_FOLD == 0
+            first = parts[0].unionByName(add if folds else _dealt(add, key, buckets))
+            # The empty unions give all parts the same column types.
+            parts = [first, *(part.unionByName(add.limit(0)) for part in parts[1:])]
+            parts = [_dealt(part, key, buckets) for part in parts] if folds else parts
+        kept = [None if part in lost else path for part, path in enumerate(table.paths)]
+        return self._write_buckets(name, parts, key, kept)
+
+    def _remaining(self, name: str, remove: DataFrame, lost: Mapping[int, int]) -> list[DataFrame]:
+        """What stays of each group of buckets. `lost` counts the rows of `remove` by bucket."""
+        table = self.base.tables[name]
+        count = min(math.ceil(sum(lost.values()) / KEYS_PER_GROUP) or 1, len(table.paths))
+        keys = remove.withColumn(_GROUP, _bucket_of(table.key, len(table.paths)) % count)
+        if count > 1:
+            keys = materialize(keys.hint("rebalance", _GROUP), split_by=_GROUP)
+        groups = defaultdict(list)
+        for bucket in lost:
+            groups[bucket % count].append(bucket)
+
+        def left_in(group: int) -> DataFrame:
+            own = keys.where(F.col(_GROUP) == group).drop(_GROUP)
+            own = broadcast_if_few(own, sum(lost[bucket] for bucket in groups[group]))
+            return _without(self.base.read_parts(name, groups[group]), own)
+
+        return [left_in(group) for group in groups]
+
+    def _write_buckets(
+        self, name: str, parts: Sequence[DataFrame], key: str, kept: list
+    ) -> StoredTable:
         """Fill the buckets that are not `kept`. Once they are twice too large, cut them anew."""
-        table, bytes_per_bucket = self._fill_buckets(name, rows, key, kept)
+        table, bytes_per_bucket = self._fill_buckets(name, parts, key, kept)
         wanted = _buckets_for(bytes_per_bucket * len(kept))
         if wanted <= 2 * len(kept):
             return table
@@ -231,25 +272,26 @@ class Draft:
         if wanted <= 2 * len(kept):
             return table
         whole = replace(self.base, tables={name: table}).read(name)
-        return self._fill_buckets(name, whole, key, [None] * wanted)[0]
+        return self._fill_buckets(name, [_dealt(whole, key, wanted)], key, [None] * wanted)[0]
 
     def _fill_buckets(
-        self, name: str, rows: DataFrame, key: str, kept: list
+        self, name: str, parts: Sequence[DataFrame], key: str, kept: list
     ) -> tuple[StoredTable, float]:
         target, folder, paths = self.base.target, self._new_folder(name), list(kept)
         if len(paths) == 1:
-            rows.write.parquet(f"{target.root}/{folder}")
+            for rows in parts:
+                rows.write.parquet(f"{target.root}/{folder}", mode="append")
             written = {0: folder}
         else:
-            dealt = rows.withColumn(_BUCKET, _bucket_of(key, len(paths))).hint("rebalance", _BUCKET)
-            writer = dealt.sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET)
-            writer.parquet(f"{target.root}/{folder}")
-            parts = target.folder.subfolders(folder)
-            written = {int(part.partition("=")[2]): f"{folder}/{part}" for part in parts}
+            for rows in parts:
+                writer = rows.withColumn(_BUCKET, _bucket_of(key, len(paths))).write
+                writer.parquet(f"{target.root}/{folder}", mode="append", partitionBy=_BUCKET)
+            filled = target.folder.subfolders(folder)
+            written = {int(part.partition("=")[2]): f"{folder}/{part}" for part in filled}
         for bucket, path in written.items():
             paths[bucket] = path
         size = target.folder.size_of(folder) / max(len(written), 1)
-        return StoredTable("parquet", _ddl(rows), paths, key), size
+        return StoredTable("parquet", _ddl(parts[0]), paths, key), size
 
 
 def _manifest_name(version: int) -> str:
@@ -260,6 +302,18 @@ def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
 
 
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, keys.columns, "anti").select(*rows.columns)
+
+
+def _dealt(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Bring the rows of each bucket together, so that it gets few files."""
+    if buckets == 1:
+        return rows
+    dealt = rows.withColumn(_BUCKET, _bucket_of(key, buckets)).hint("rebalance", _BUCKET)
+    return dealt.sortWithinPartitions(_BUCKET, key).drop(_BUCKET)
+
+
 def _buckets_for(size: float) -> int:
     return min(max(math.ceil(size / BUCKET_BYTES), 1), MAX_BUCKETS)
 

@@ -11,14 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.operators import intake, registration, removal
 from forecourt.operators.access import ADMIN_ROLE
 from forecourt.operators.identifiers import next_id, with_new_ids
-from forecourt.operators.joins import broadcast_if_small
+from forecourt.operators.joins import broadcast_if_few
 from forecourt.schema import USER_INFO
 from forecourt.sources.files import stored_bytes
 from forecourt.sources.lookups import Lookups
 from forecourt.sources.snapshots import Draft, Target
 from forecourt.sources.tables import Tables
 from forecourt.streaming.runtime import publish_batches
-from forecourt.workspace import checkpoint, materialize
+from forecourt.workspace import materialize
 
 
 def vehicle_intake(tables: Tables, target: Target, today: date) -> DataStreamWriter:
@@ -81,12 +81,12 @@ def vehicle_deletes(tables: Tables, target: Target) -> DataStreamWriter:
     def remove(named: DataFrame, draft: Draft) -> None:
         found = Tables(lambda name: known.matching(name, named, "vehicle_id"))
         standing = named.join(removal.standing_of(named, found), "vehicle_id")
-        removed = checkpoint(
+        removed = materialize(
             standing.where(F.col("is_stored") & ~F.col("is_sold")).select(
                 *named.columns, F.col("links").alias("links_removed")
             )
         )
-        gone = broadcast_if_small(removed.select("vehicle_id"), bounded_by=named)
+        gone = broadcast_if_few(removed.select("vehicle_id"), removed.count())
         draft.merge("removed_vehicles", remove=gone, add=removed)
         for name, remaining in removal.stock_without(tables, gone).items():
             if name in draft.base:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -123,6 +124,17 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     plans += [run.physicalPlanDescription() for n, run in recorded().items() if n > before]
 
 
+def bytes_shuffled(spark: SparkSession) -> int:
+    """How much the application has written to shuffles so far."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def bulky_text(seed: int) -> str:
+    """2,000 made-up characters that compress badly, so that moving their row shows."""
+    return random.Random(seed).randbytes(1000).hex()
+
+
 def all_text_below(folder: Path | str) -> str:
     """Everything in the Parquet and JSON files below `folder`, for checking what was written."""
     tables = (pq.ParquetFile(path).read().to_pydict() for path in Path(folder).rglob("*.parquet"))

@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forecourt import Target, workspace
+from forecourt.session import settings
 from forecourt.sources import snapshots
 from forecourt.sources.lookups import Lookups
-from tests.support import values
+from tests.support import AS_IF_LARGE, bulky_text, by_key, bytes_shuffled, values
 
 
 def test_a_failed_write_leaves_all_tables_as_they_were(spark, target):
@@ -61,6 +62,36 @@ def test_a_small_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path, mon
     assert not merged(spark.range(-1, 10_000)) and target.current().read("numbers").isEmpty()
 
 
+@pytest.mark.parametrize("keys_per_group", [1000, 100])
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, target, monkeypatch, keys_per_group):
+    monkeypatch.setattr(snapshots, "KEYS_PER_GROUP", keys_per_group, raising=False)
+    monkeypatch.setattr("forecourt.operators.joins.MAX_BROADCAST_ROWS", 2 * keys_per_group)
+    texts, schema = {n: bulky_text(n) for n in (None, *range(1000))}, "id long, text string"
+    draft = target.draft()
+    rows = spark.createDataFrame(list(texts.items()), schema)
+    draft.lay_out("texts", rows, "id", expected_bytes=8 * snapshots.BUCKET_BYTES)
+    draft, before = draft.commit().draft(), bytes_shuffled(spark)
+
+    with settings(spark, AS_IF_LARGE):
+        draft.merge("texts", spark.range(400), spark.createDataFrame([(7, "new")], schema))
+        merged = draft.commit()
+    assert bytes_shuffled(spark) - before < 100_000
+    expected = {n: text for n, text in texts.items() if n not in range(400)} | {7: "new"}
+    assert by_key(merged.read("texts"), "id", "text") == expected
+    assert values(merged.read_matching("texts", spark.range(6, 9)), "text") == ["new"]
+
+
+def test_the_files_that_merges_add_are_folded_in(spark, target, monkeypatch):
+    monkeypatch.setattr(snapshots, "VERSIONS_PER_FOLD", 4)
+    draft = target.draft()
+    draft.lay_out("numbers", spark.range(50), "id", expected_bytes=2 * snapshots.BUCKET_BYTES)
+    for first in (50, 100, 150):
+        draft = draft.commit().draft()
+        draft.upsert("numbers", spark.range(first, first + 50), ["id"])
+    numbers = draft.commit().read("numbers")
+    assert sorted(values(numbers, "id")) == list(range(200)) and len(numbers.inputFiles()) == 2
+
+
 def test_a_small_batch_looks_up_only_part_of_a_static_table(spark, monkeypatch):
     monkeypatch.setattr(snapshots, "BUCKET_BYTES", 8000)
     known = Lookups(squares=spark.range(10_000).selectExpr("id", "id * id AS square"))
