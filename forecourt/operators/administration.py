@@ -22,6 +22,8 @@ from forecourt.sources.tables import Tables
 from forecourt.workspace import materialize
 
 APPLIED_STATUSES = ("inserted", "deleted")
+# All that judging a request and recording its movement need to know of a stored vehicle.
+MOVED_COLUMNS = ("vehicle_id", "store_id", "body_style")
 
 
 @dataclass(frozen=True)
@@ -70,10 +72,9 @@ def judge_changes(requests: DataFrame, tables: Tables, first_id: int, today: dat
 
 def stock_movements(changes: StockChanges, tables: Tables) -> DataFrame:
     """The applied requests, each with the store and body style of its vehicle."""
-    moved = tables.vehicles.join(changes.deleted, "vehicle_id", "semi").unionByName(changes.added)
-    return changes.outcomes.join(moved, "vehicle_id").select(
-        "seq", "status", "vehicle_id", "store_id", "body_style"
-    )
+    deleted = tables.vehicles.join(changes.deleted, "vehicle_id", "semi")
+    moved = union_all(rows.select(*MOVED_COLUMNS) for rows in (deleted, changes.added))
+    return changes.outcomes.join(moved, "vehicle_id").select("seq", "status", *MOVED_COLUMNS)
 
 
 def reconcile(before: Tables, after: Tables, movements: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def _apply_admin_batch(stock: Snapshot, static: Tables, batch: DataFrame, today:
     if last_seq is None and "movements" in stock:
         return stock
     named = removal.read_deletions(batch).select("vehicle_id")
-    vehicles = materialize(stock.read_matching("vehicles", named))
+    vehicles = stock.read_matching("vehicles", named)
+    vehicles = materialize(vehicles.select(*administration.MOVED_COLUMNS))
     links = stock.read_matching("vehicle_feat_map", named)
     current = static.replacing(vehicles=vehicles, vehicle_feat_map=links)
     first_id = stock.state[NEXT_IDS]["vehicles"]

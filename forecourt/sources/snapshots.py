@@ -72,16 +72,13 @@ class Snapshot:
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match a row of `keys` in all its columns. Only their buckets are read."""
-        rows = self.read_parts(name, self.parts_with(name, keys))
-        return rows.join(keys, keys.columns, "semi").select(*rows.columns)
-
-    def parts_with(self, name: str, keys: DataFrame) -> Collection[int]:
-        """Which of a table's paths can hold one of `keys`."""
         table = self.tables[name]
-        if len(table.paths) == 1 or table.key not in keys.columns:
-            return range(len(table.paths))
-        buckets = keys.select(_bucket_of(table.key, len(table.paths))).distinct()
-        return {bucket for (bucket,) in buckets.collect()}
+        parts = range(len(table.paths))
+        if len(parts) > 1 and table.key in keys.columns:
+            parts = dict(keys.groupBy(_bucket_of(table.key, len(parts))).count().collect())
+            keys = broadcast_if_few(keys, sum(parts.values()))
+        rows = self.read_parts(name, parts)
+        return rows.join(keys, keys.columns, "semi").select(*rows.columns)
 
     def read_parts(self, name: str, parts: Collection[int]) -> DataFrame:
         table = self.tables[name]

@@ -8,14 +8,18 @@ import pytest
 
 from forecourt import Target, open_tables
 from forecourt.plans import changes, dashboard, incremental, users
+from forecourt.session import settings
 from forecourt.sources import snapshots
 from tests.sample import PASSWORD, TODAY, minutes
 from tests.support import (
+    AS_IF_LARGE,
     Stopped,
     StopsBeforePublishing,
     all_text_below,
     assert_same_rows,
+    bulky_text,
     by_key,
+    bytes_shuffled,
     tuples,
     values,
 )
@@ -122,6 +126,23 @@ def test_batches_and_a_stop_give_the_same_stock_as_one_pass(
         assert sum(values(balance, f"vehicles_{status}")) == applied > 0
 
 
+def test_a_batch_of_requests_does_not_shuffle_the_stock(spark, sample, target, monkeypatch):
+    monkeypatch.setattr(snapshots, "BUCKET_BYTES", 500_000)
+    for number in range(1, 1001):
+        sample.vehicle(number, model=bulky_text(number))
+    for number in range(1, 31):
+        sample.delete_request(str(number))
+    sample.add_request()
+    tables = open_tables(spark, sample.save())
+    incremental.open_stock(target, tables)
+
+    before = bytes_shuffled(spark)
+    with settings(spark, AS_IF_LARGE):
+        stock = incremental.merge_admin_batch(target, tables, tables.admin_requests, TODAY)
+    assert bytes_shuffled(spark) - before < 200_000
+    assert sorted(values(stock.read("vehicles"), "vehicle_id")) == list(range(31, 1002))
+
+
 def test_late_requests_give_the_same_stock_as_one_pass(spark, sample, target, tmp_path):
     def run_with_only_the_last(count: int) -> None:
         log = sample.rows["admin_requests"]
