@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.formats import full_name
-from forecourt.operators.joins import broadcast_if_few
+from forecourt.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
 from forecourt.operators.ordering import highest, total, with_position, with_preceding
 from forecourt.operators.stores import store_names
 from forecourt.schema import MONEY_TOTAL
@@ -30,6 +32,8 @@ VEHICLE_DETAILS = ("vehicle_id", "brand", "model", "model_year", "body_style", "
 
 # The shortlist that is tried before all sales are joined, in sales per place on the panel.
 _SHORTLIST_FACTOR = 4
+# A shortlist that does not fill the panel is followed by one this many times as long.
+_SHORTLIST_GROWTH = 32
 
 
 def latest_first() -> list[Column]:
@@ -47,9 +51,10 @@ def sale_details(sales: DataFrame, tables: Tables, at_most: int | None = None) -
         full_name().alias("buyer_name"),
         F.col("email").alias("buyer_email"),
     )
-    for table, key in ((vehicles, "vehicle_id"), (buyers, "buyer_id")):
+    stores = store_names(tables)
+    for table, key in ((vehicles, "vehicle_id"), (buyers, "buyer_id"), (stores, "store_id")):
         sales = (sales if at_most is None else broadcast_if_few(sales, at_most)).join(table, key)
-    return sales.join(store_names(tables), "store_id")
+    return sales
 
 
 def latest_panel(details: DataFrame, size: int) -> DataFrame:
@@ -58,18 +63,27 @@ def latest_panel(details: DataFrame, size: int) -> DataFrame:
     return with_position(panel, latest_first())
 
 
-def recent_transactions(tables: Tables, size: int = PANEL_SIZE) -> DataFrame:
+def recent_transactions(
+    tables: Tables, size: int = PANEL_SIZE, look_up: Callable[[DataFrame], Tables] | None = None
+) -> DataFrame:
     """The `size` latest sales whose buyer, vehicle and store are on record.
 
     A shortlist of the latest sales nearly always holds enough of them. All sales are joined only
-    if it does not.
+    if longer ones do not either. `look_up` may cut `tables` down to some sales and what they name.
     """
+
+    def panel_of(sales: DataFrame, at_most: int | None = None) -> DataFrame:
+        known = look_up(sales) if look_up else tables.replacing(vehicle_sales=sales)
+        return latest_panel(sale_details(known.vehicle_sales, known, at_most), size)
+
     tried = size * _SHORTLIST_FACTOR
-    shortlist = tables.vehicle_sales.orderBy(*latest_first()).limit(tried)
-    panel = latest_panel(sale_details(shortlist, tables, tried), size)
-    if panel.count() == size or tables.vehicle_sales.count() <= tried:
-        return panel
-    return latest_panel(sale_details(tables.vehicle_sales, tables), size)
+    while True:
+        panel = panel_of(tables.vehicle_sales.orderBy(*latest_first()).limit(tried), tried)
+        if panel.count() == size or tables.vehicle_sales.count() <= tried:
+            return panel
+        tried *= _SHORTLIST_GROWTH
+        if tried > MAX_BROADCAST_ROWS:
+            return panel_of(tables.vehicle_sales)
 
 
 def buyer_receipts(tables: Tables) -> DataFrame:

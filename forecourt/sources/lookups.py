@@ -4,25 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from forecourt.operators.joins import broadcast_if_few
 from forecourt.sources.files import stored_bytes
-from forecourt.sources.snapshots import Target
+from forecourt.sources.snapshots import Target, buckets_for
 from forecourt.workspace import scratch_path
 
 
 class Lookups:
     """Narrow tables, each laid out once by its first column, that last until the application ends.
 
-    A stream that joined the static tables themselves would scan them in every micro-batch.
+    A stream that joined the static tables themselves would scan them in every micro-batch. But a
+    batch with as many rows as there are buckets reads most of them anyway, so a table is copied
+    only when a smaller batch first asks for it.
     """
 
     def __init__(self, **tables: DataFrame):
         spark = next(iter(tables.values())).sparkSession
-        draft = Target(spark, scratch_path(spark)).draft()
-        for name, rows in tables.items():
-            draft.lay_out(name, rows, rows.columns[0], expected_bytes=stored_bytes(rows))
-        self._stored = draft.commit()
+        self._tables = tables
+        self._stored = Target(spark, scratch_path(spark)).current()
 
     def matching(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """The rows of the table `name` whose key occurs in `column` of `rows`."""
-        keys = rows.select(column).toDF(self._stored.tables[name].key)
-        return self._stored.read_matching(name, keys.distinct())
+        table = self._tables[name]
+        key = table.columns[0]
+        keys = rows.select(column).toDF(key).distinct()
+        if name not in self._stored:
+            asked, size = rows.count(), stored_bytes(table)
+            if asked == 0 or asked >= buckets_for(size):
+                return table.join(broadcast_if_few(keys, asked), key, "semi")
+            draft = self._stored.draft()
+            draft.lay_out(name, table, key, expected_bytes=size)
+            self._stored = draft.commit()
+        return self._stored.read_matching(name, keys)

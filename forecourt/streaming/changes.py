@@ -44,7 +44,7 @@ def register_buyers(tables: Tables, target: Target, today: date) -> DataStreamWr
 
     If that sign-up arrives late, it replaces the buyer's details while the id stays.
     """
-    known = Lookups(emails=registration.email_keys(tables.user_info))
+    known = Lookups(emails=materialize(registration.email_keys(tables.user_info)))
 
     def upsert(winners: DataFrame, draft: Draft) -> None:
         first_id = draft.state.get("next_id") or next_id(tables, "user_info")

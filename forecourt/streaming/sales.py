@@ -53,17 +53,22 @@ def recent_transactions(
 ) -> DataStreamWriter:
     """Keep `recent_transactions`, the panel of the latest sales.
 
-    The panel is its own state: a sale that is not on it can never return to it.
+    The panel is its own state: a sale that is not on it can never return to it. Buyers and
+    vehicles are looked up only for the latest sales of a batch, as long as these fill the panel.
     """
     known = Lookups(
         vehicles=tables.vehicles.select(*transactions.VEHICLE_DETAILS),
         users=tables.user_info.select("user_id", "first_name", "last_name", "email"),
     )
 
+    def look_up(latest: DataFrame) -> Tables:
+        latest = materialize(latest)
+        buyers = known.matching("users", latest, "buyer_id")
+        return _batch_tables(tables, latest, known).replacing(user_info=buyers)
+
     def refresh(batch: DataFrame, draft: Draft) -> None:
-        buyers = known.matching("users", batch, "buyer_id")
-        arrived = _batch_tables(tables, batch, known).replacing(user_info=buyers)
-        contenders = [transactions.recent_transactions(arrived, size)]
+        arrived = tables.replacing(vehicle_sales=batch)
+        contenders = [transactions.recent_transactions(arrived, size, look_up)]
         if "recent_transactions" in draft.base:
             contenders.append(draft.base.read("recent_transactions"))
         draft.replace("recent_transactions", transactions.latest_panel(union_all(contenders), size))

@@ -20,11 +20,14 @@ from forecourt.streaming import activity, changes, runtime, sales, stock
 from tests.odd_rows import BIG
 from tests.sample import PASSWORD, TODAY, minutes, write_rows
 from tests.support import (
+    AS_IF_LARGE,
     Stopped,
     StopsBeforePublishing,
     all_text_below,
     assert_same_rows,
+    bulky_text,
     by_key,
+    bytes_shuffled,
     tuples,
     values,
 )
@@ -88,6 +91,26 @@ def test_recent_transactions(run, spark, odd_source):
     assert tuples(result) == tuples(dashboard.recent_transactions(spark, odd_source))
 
 
+@pytest.mark.parametrize("dangling", [0, 20])
+def test_the_panel_is_kept_without_shuffling_the_vehicles(
+    spark, sample, target, tmp_path, monkeypatch, dangling
+):
+    monkeypatch.setattr(snapshots, "BUCKET_BYTES", 300_000)
+    for number in range(1, 1001):
+        sample.vehicle(number, model=bulky_text(number))
+        sample.sale(number)
+    sample.sold_vehicles(dangling, buyer_id=404)
+    write_rows(tmp_path / "landed" / "0.parquet", "vehicle_sales", sample.rows["vehicle_sales"])
+    landed = runtime.read_stream(spark, "vehicle_sales", str(tmp_path / "landed"))
+    live = open_tables(spark, sample.save()).replacing(vehicle_sales=landed)
+
+    before = bytes_shuffled(spark)
+    with settings(spark, AS_IF_LARGE):
+        runtime.start(spark, sales.recent_transactions(live, target, size=2)).awaitTermination()
+    assert bytes_shuffled(spark) - before < 200_000
+    assert values(target.current().read("recent_transactions"), "trans_id") == [1000, 999]
+
+
 def test_available_inventory(run, tables):
     result = run(stock.available_inventory, "vehicles", "vehicle_sales")
     prices = defaultdict(list)
